@@ -20,6 +20,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with its content. Only for folders that this run has made."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     file_system, location = _resolve(spark, pattern)

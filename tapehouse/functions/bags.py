@@ -4,28 +4,35 @@ Only top-level names count, a dot is an ordinary character, and of a repeated na
 counts. A value is numeric if it is a finite JSON number or true/false (1/0); "12.5" is not.
 """
 
-import math
-import re
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.evaluation import first_match, let
 
 EMPTY = "{}"
 
-_PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_. ]*")
+_PLAIN_NAME = r"^[A-Za-z][A-Za-z0-9_. ]*\z"
+_PLAIN_SCALAR = r'(-?\d{1,30}(?:\.\d+)?|"[^"]*")'
 
+# With more names the generated method grows past the size that the JVM is willing to compile.
+_MAX_INLINED_NAMES = 3
 
-def as_object(value: Column) -> Column:
-    """A variant's members as a map of variants; null unless it is an object."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+
+def members(bag: Column) -> Column:
+    """The top-level members of a stored bag, as a map of variants."""
+    return F.try_variant_get(F.try_parse_json(bag), "$", "map<string,variant>")
 
 
-def as_list(value: Column) -> Column:
-    """A variant's elements as an array of variants; null unless it is a list."""
-    return F.try_variant_get(value, "$", "array<variant>")
+def printed(bag: Column, name: Column | str) -> Column:
+    """The member `name` of a stored bag as JSON text; null if it is absent."""
+    return _read(bag, name, _PLAIN_SCALAR, F.to_json(members(bag)[name]))
+
+
+def text(bag: Column, name: str) -> Column:
+    """The member `name` of a stored bag, unescaped; null if it is absent or not a string."""
+    return _read(bag, name, r'"([^"]*)"', as_text(members(bag)[name]))
 
 
 def as_text(value: Column) -> Column:
@@ -33,10 +40,49 @@ def as_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def as_number(value: Column) -> Column:
-    """A variant as a double; null unless it is numeric."""
-    number = F.try_variant_get(value, "$", "double")
-    return F.when((F.schema_of_variant(value) != "STRING") & (F.abs(number) < math.inf), number)
+def as_number(json_text: Column) -> Column:
+    """A column of printed JSON values as doubles; null where they aren't numeric.
+
+    Spark prints an overflowing number in quotes, so that is left out like any string.
+    """
+    is_number = F.ascii(json_text).between(ord("-"), ord("9"))
+    return (
+        F.when(is_number, json_text.cast("double"))
+        .when(json_text == "true", 1.0)
+        .when(json_text == "false", 0.0)
+    )
+
+
+def with_numbers(rows: DataFrame, bag: str, **names: Column | str) -> DataFrame:
+    """For each `column=name`, add that member of a bag as a double, and the flag `has_<column>`."""
+
+    def read(name: Column | str) -> Column:
+        if len(names) <= _MAX_INLINED_NAMES:
+            return printed(F.col(bag), name)
+        parsed = let(members(F.col(bag)), lambda member: F.to_json(member[name]))
+        return _read(F.col(bag), name, _PLAIN_SCALAR, parsed)
+
+    return rows.withColumns({column: read(name) for column, name in names.items()}).withColumns(
+        {f"has_{column}": F.isnotnull(column) for column in names}
+        | {column: as_number(F.col(column)) for column in names}
+    )
+
+
+def _read(bag: Column, name: Column | str, usual_value: str, parsed: Column) -> Column:
+    """The same as `parsed`, which gets one member through the JSON parser, but mostly without it.
+
+    Parsing is the main cost of every series job, and reading a usual value straight from the
+    text is several times faster. That is safe in a bag without escapes or nested objects, where a
+    quoted name that a colon follows can only be a top-level name.
+    """
+    quoted, has_escapes = F.concat(F.lit('"'), F.lit(name), F.lit('"')), bag.contains("\\")
+    is_flat = ~F.substr(bag, F.lit(2)).contains("{")
+    after_last_mention = F.call_function("substring_index", bag, quoted, F.lit(-1))
+    usual = first_match(after_last_mention, rf"^: ?{usual_value}[,}}]")
+    return F.when(~F.lit(name).rlike(_PLAIN_NAME), parsed).when(
+        bag.contains(quoted) | has_escapes,
+        F.coalesce(F.when(~has_escapes & is_flat, usual), parsed),
+    )
 
 
 def json_type(type_name: Column) -> Column:
@@ -51,69 +97,28 @@ def json_type(type_name: Column) -> Column:
     )
 
 
-def members(bag: Column) -> Column:
-    """The top-level members of a stored bag, as a map of variants."""
-    return as_object(F.try_parse_json(bag))
+MemberGetter = Callable[[str, str], Column]
 
 
-def checked_members(submitted: Column) -> Column:
-    """The members of untrusted text; null unless all of it is exactly one JSON object.
+def read_untrusted(submitted: Column, read: Callable[[MemberGetter], Column]) -> Column:
+    """`read(get)` if all of the text is exactly one JSON object, else null.
 
-    Spark's parser stops after the first value and ignores what follows. Parsing the text inside
-    a list that ends in the text's own hash shows that nothing was left over.
+    `get(name, type)` gives a member as that Spark type, or null. Spark's parser stops after the
+    first value and ignores what follows, so the text is parsed inside a list that ends in the
+    text's own hash: finding the hash in second place shows that nothing was left over.
     """
-    seal = F.xxhash64(submitted).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), submitted, F.lit(","), seal, F.lit("]")))
+    seal = F.xxhash64(submitted)
+    sealed = F.concat(F.lit("["), submitted, F.lit(","), seal.cast("string"), F.lit("]"))
 
     def unseal(items: Column) -> Column:
-        intact = (F.size(items) == 2) & (F.get(items, 1).cast("string") == seal)
-        return F.when(intact, as_object(items[0]))
+        is_intact = F.try_variant_get(items, "$[1]", "bigint") == seal
+        is_object = F.try_variant_get(items, "$[0]", "struct<_:variant>").isNotNull()
+        result = read(lambda name, type_name: F.try_variant_get(items, f"$[0].{name}", type_name))
+        return F.when(is_intact & is_object, result)
 
-    return let(as_list(sealed), unseal)
+    return let(F.try_parse_json(sealed), unseal)
 
 
 def is_bag(submitted: Column) -> Column:
     """Whether untrusted text is one JSON object. False for null."""
-    return submitted.eqNullSafe(EMPTY) | checked_members(submitted).isNotNull()
-
-
-def number(bag: Column, name: str) -> Column:
-    """The member `name` of a stored bag as a double; null if it is absent or not numeric."""
-    return _read(bag, name, r"(-?\d{1,30}(?:\.\d+)?)", _number_text).cast("double")
-
-
-def text(bag: Column, name: str) -> Column:
-    """The member `name` of a stored bag, unescaped; null if it is absent or not a string."""
-    return _read(bag, name, r'"([^"\\]*)"', as_text)
-
-
-def has_value(bag: Column, name: str) -> Column:
-    """Whether a stored bag has the member `name` with a value other than JSON null."""
-    present = _read(bag, name, r'("[^"\\]*")', lambda value: first_match(F.to_json(value), "^([^n])"))
-    return present.isNotNull()
-
-
-def _read(bag: Column, name: str, usual_value: str, convert: Callable[[Column], Column]) -> Column:
-    """One member as text, by `convert` from its variant.
-
-    Parsing is the main cost of every series job, so the usual case is read straight from the
-    text, several times faster: a value that matches `usual_value` and that no nested object
-    precedes, in a bag without escapes that doesn't mention the name again. Any other bag goes
-    through the JSON parser.
-    """
-    parsed = convert(members(bag)[name])
-    if not _PLAIN_NAME.fullmatch(name):
-        return parsed
-    key = f'"\\Q{name}\\E"'
-    usual = rf"(?s)^\{{[^{{\\]*{key}: ?{usual_value}[,}}](?!.*?(?:{key}|\\))"
-    may_hold_name = bag.contains(f'"{name}"') | bag.contains("\\")
-    return F.when(may_hold_name, F.coalesce(first_match(bag, usual), parsed))
-
-
-def _number_text(value: Column) -> Column:
-    """A numeric variant as decimal text, else null. It mentions `value` only once.
-
-    Spark prints an overflowing number in quotes, so that is left out like any string.
-    """
-    printed = F.regexp_replace(F.regexp_replace(F.to_json(value), "^true", "1"), "^false", "0")
-    return first_match(printed, r"^(-?\d.*)")
+    return submitted.eqNullSafe(EMPTY) | read_untrusted(submitted, lambda _: F.lit(1)).isNotNull()

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapehouse.functions.evaluation import first_match
+from tapehouse.functions.evaluation import first_match, let
 
 Instant = datetime | date | str
 
@@ -34,6 +34,11 @@ def latest() -> Column:
     return instant(datetime.max)
 
 
+def from_zoned(time: Column) -> Column:
+    """A Spark `timestamp`, which is an instant, as the same instant's UTC clock time."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), instant("1970-01-01"))
+
+
 def between(time: Column, start: Instant | None, end: Instant | None) -> Column:
     """Whether `time` lies within inclusive bounds; a missing bound is open."""
     after_start = F.lit(True) if start is None else time >= instant(start)
@@ -97,6 +102,6 @@ def parse_time(value: Column) -> Column:
     type_name = F.schema_of_variant(value)
     seconds = F.try_variant_get(value, "$", "double")
     is_unix = (type_name != "BOOLEAN") & seconds.between(0, MAX_UNIX_SECONDS) & (seconds % 1 == 0)
-    return F.when(type_name == "STRING", parse_time_text(value.cast("string"))).when(
+    return F.when(type_name == "STRING", let(value.cast("string"), parse_time_text)).when(
         is_unix, F.timestamp_add("SECOND", seconds.cast("long"), instant("1970-01-01"))
     )

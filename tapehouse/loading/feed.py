@@ -1,6 +1,8 @@
 """Loading single points from the feed, which delivers at least once."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions import bags
@@ -18,14 +20,18 @@ def check_feed(feed: DataFrame) -> DataFrame:
 
     The identity must be complete and the three bags must be JSON objects. Works on streams.
     """
+    filled = feed.fillna(bags.EMPTY, ["quality", "provenance"])
+    return filled.withColumn("violation", once(_first_violation()))
 
-    def violation(field: str, problem: str):
+
+@cache
+def _first_violation() -> Column:
+    def violation(field: str, problem: str) -> Column:
         return F.struct(F.lit(field).alias("field"), F.lit(problem).alias("problem"))
 
     checks = [F.when(F.isnull(name), violation(name, "missing")) for name in [*POINT, "indicators"]]
     checks += [F.when(~bags.is_bag(F.col(name)), violation(name, "invalid")) for name in _BAGS]
-    filled = feed.fillna(bags.EMPTY, ["quality", "provenance"])
-    return filled.withColumn("violation", once(F.coalesce(*checks)))
+    return F.coalesce(*checks)
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:

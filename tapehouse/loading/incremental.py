@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions import times
 from tapehouse.operators import summaries
 from tapehouse.operators.series import CLOSE, with_value
-from tapehouse.scale.joins import absent_from
-from tapehouse.scale.ranks import first_by
+from tapehouse.scale.joins import first_absent
 from tapehouse.scale.scratch import reusable
 from tapehouse.schemas import POINT, SERIES
 from tapehouse.sources.revisions import RevisionLog, UpsertTable
@@ -41,8 +40,7 @@ class PointLedger:
         known = self.log.read(before=number).select(*POINT)
         if self.stored is not None:
             known = known.unionByName(self.stored.select(*POINT))
-        firsts = reusable(first_by(values, POINT, arrival))
-        return self.log.commit(number, absent_from(firsts, known, POINT))
+        return self.log.commit(number, first_absent(reusable(values), known, POINT, arrival))
 
 
 class SummaryTable:

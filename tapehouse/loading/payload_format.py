@@ -6,6 +6,7 @@ Unknown names are ignored. A batch is one row throughout, so judging it as a who
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,33 +88,32 @@ SECTIONS = {
 }
 
 
-def _with_document(payloads: DataFrame) -> DataFrame:
-    return payloads.withColumn("document", once(bags.checked_members(F.col("body")))).drop("body")
-
-
 def split_records(payloads: DataFrame) -> DataFrame:
     """One row per element of the three lists, as submitted, whether it is valid or not."""
-    lists = F.create_map(
-        *(part for name in SECTIONS for part in (F.lit(name), F.col("document")[name]))
-    )
-    members = F.col("members")
-    time = F.when(F.col("section") == "time_series", members["timestamp"]).otherwise(
-        members["valid_from"]
-    )
+
+    def lists(get: bags.MemberGetter) -> Column:
+        elements = F.array(*(get(name, "array<variant>") for name in SECTIONS))
+        return F.map_from_arrays(F.lit(list(SECTIONS)), elements)
+
+    def member(name: str) -> Column:
+        return F.try_variant_get("element", f"$.{name}", "variant")
+
+    is_point = F.col("section") == "time_series"
+    sections = F.explode(bags.read_untrusted(F.col("body"), lists))
     return (
-        _with_document(payloads)
-        .select("payload_id", F.explode(lists).alias("section", "list"))
-        .select("*", F.posexplode(bags.as_list(F.col("list"))).alias("position", "element"))
-        .withColumn("members", bags.as_object(F.col("element")))
+        payloads.select("payload_id", sections.alias("section", "elements"))
+        .select("*", F.posexplode("elements").alias("position", "element"))
+        .withColumn("time", F.when(is_point, member("timestamp")).otherwise(member("valid_from")))
+        .withColumn("record", F.to_json("element"))
         .select(
             "payload_id",
             "section",
             "position",
-            bags.as_text(members["asset_id"]).alias("asset_id"),
-            bags.as_text(members["source_id"]).alias("source_id"),
-            times.parse_time(time).alias("record_time"),
-            F.array_size(F.map_keys(members)).alias("field_count"),
-            F.to_json("element").alias("record"),
+            bags.as_text(member("asset_id")).alias("asset_id"),
+            bags.as_text(member("source_id")).alias("source_id"),
+            times.parse_time(F.col("time")).alias("record_time"),
+            F.array_size(F.json_object_keys("record")).alias("field_count"),
+            "record",
         )
     )
 
@@ -123,22 +123,12 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
 
     Defaults are filled in. The arrays of a batch with any violation are empty. Works on streams.
     """
-    document = F.col("document")
-    parsed = F.struct(
-        *(_parse(bags.as_list(document[name]), fields).alias(name) for name, fields in SECTIONS.items())
-    )
-    problems = F.when(document.isNull(), _whole("body", F.lit(NO_POSITION))).otherwise(
-        F.concat(*(_section_violations(name, document[name]) for name in SECTIONS))
-    )
-    accepted = F.size("violations") == 0
+    document, problems, sections = _checks()
     return (
-        _with_document(payloads)
-        .select("*", F.inline(F.array(parsed)))
+        payloads.withColumn("document", once(document))
         .withColumn("violations", once(problems))
-        .withColumns(
-            {name: F.coalesce(F.when(accepted, _filled(name)), F.array()) for name in SECTIONS}
-        )
-        .drop("document")
+        .withColumns(sections)
+        .drop("body", "document")
     )
 
 
@@ -147,21 +137,49 @@ def violations(checked: DataFrame) -> DataFrame:
     return checked.select("payload_id", "received_at", F.inline("violations"))
 
 
-def _parse(elements: Column, fields: tuple[Field, ...]) -> Column:
+@cache
+def _checks() -> tuple[Column, Column, dict[str, Column]]:
+    """The expressions of `check_payloads`. They are large, so a stream builds them only once."""
+    document = bags.read_untrusted(
+        F.col("body"), lambda get: F.struct(*(_parse(get, name).alias(name) for name in SECTIONS))
+    )
+    problems = F.when(F.isnull("document"), _whole("body", F.lit(NO_POSITION))).otherwise(
+        F.concat(*map(_section_violations, SECTIONS))
+    )
+    accepted = F.size("violations") == 0
+    sections = {name: F.coalesce(F.when(accepted, _filled(name)), F.array()) for name in SECTIONS}
+    return document, problems, sections
+
+
+def _parse(get: bags.MemberGetter, section: str) -> Column:
+    """A section's `records`, with a value and a problem per field; null if the section is absent."""
+    fields = SECTIONS[section]
+    names = [name for field in fields for name in (field.name, field.alias) if name]
+    elements = get(section, f"array<struct<{', '.join(f'{name}: variant' for name in names)}>>")
+
     def record(members: Column) -> Column:
-        values = (field.read(field.given(members)).alias(field.column) for field in fields)
-        return F.struct(members.alias("members"), *values)
+        def with_problems(values: Column) -> Column:
+            problems = F.array(*(field.problem(members, values[field.column]) for field in fields))
+            return F.struct(values.alias("values"), problems.alias("problems"))
+
+        values = F.struct(*(field.read(field.given(members)).alias(field.column) for field in fields))
+        return F.when(members.isNotNull(), let(values, with_problems))
+
+    def if_present(records: Column) -> Column:
+        is_present = records.isNotNull() | get(section, "variant").isNotNull()
+        return F.when(is_present, F.struct(records.alias("records")))
 
-    return F.transform(F.transform(elements, lambda element: bags.as_object(element)), record)
+    return let(F.transform(elements, record), if_present)
 
 
 def _filled(section: str) -> Column:
     def record(parsed: Column) -> Column:
+        values = parsed["values"]
         return F.struct(
-            *(F.coalesce(parsed[f.column], F.lit(f.default)).alias(f.column) for f in SECTIONS[section])
+            *(F.coalesce(values[f.column], F.lit(f.default)).alias(f.column) for f in SECTIONS[section])
         )
 
-    return F.transform(section, record)
+    return F.transform(f"document.{section}.records", record)
 
 
 def _violation(section: str, position: Column, field: str, problem: Column) -> Column:
@@ -178,18 +196,18 @@ def _whole(section: str, position: Column) -> Column:
     return F.array(_violation(section, position, "", F.lit("invalid")))
 
 
-def _section_violations(section: str, submitted: Column) -> Column:
+def _section_violations(section: str) -> Column:
     def of_record(record: Column, position: Column) -> Column:
-        members = record["members"]
         checks = [
-            _violation(section, position, field.name, field.problem(members, record[field.column]))
-            for field in SECTIONS[section]
+            _violation(section, position, field.name, record["problems"][index])
+            for index, field in enumerate(SECTIONS[section])
         ]
         failed = F.filter(F.array(*checks), lambda check: check["problem"].isNotNull())
-        return F.when(members.isNull(), _whole(section, position)).otherwise(failed)
+        return F.when(record.isNull(), _whole(section, position)).otherwise(failed)
 
+    parsed = F.col("document")[section]
     return (
-        F.when(submitted.isNull(), F.array())
-        .when(F.col(section).isNull(), _whole(section, F.lit(NO_POSITION)))
-        .otherwise(F.flatten(F.transform(section, of_record)))
+        F.when(parsed.isNull(), F.array())
+        .when(parsed["records"].isNull(), _whole(section, F.lit(NO_POSITION)))
+        .otherwise(F.flatten(F.transform(parsed["records"], of_record)))
     )

@@ -1,5 +1,6 @@
 """The whole warehouse in one restartable step: load everything that has landed, then publish."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.loading import bars, deactivations, feed, payloads
 from tapehouse.loading.bar_format import check_downloads
-from tapehouse.loading.load import load
+from tapehouse.loading.load import Submission, load
 from tapehouse.loading.payload_format import check_payloads
 from tapehouse.operators import catalog, signals
 from tapehouse.scale.concurrency import run_together
@@ -20,28 +21,29 @@ from tapehouse.schemas import (
     OBSERVATIONS,
     PAYLOADS,
     POINT_FEED,
+    REJECTIONS,
+    Channel,
 )
 from tapehouse.sources.landing import Landing
 from tapehouse.sources.revisions import PublishedTable
 from tapehouse.sources.warehouse import Warehouse
 
 
-def load_landed(
-    warehouse: Warehouse, landing: Landing, provider: bars.Provider = bars.DAILY_BARS
-) -> str:
-    """Load all four channels together, so that the earliest arrival wins across them."""
+def landed_submissions(
+    landing: Landing, provider: bars.Provider = bars.DAILY_BARS
+) -> list[Submission]:
+    """Check everything that has landed, and return one submission per channel."""
 
-    def checked(channel, check) -> DataFrame:
+    def checked(channel: Channel, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return materialize(check(landing.read(channel)))
 
-    submissions = run_together(
-        warehouse.spark,
+    return run_together(
+        landing.spark,
         lambda: payloads.submission(checked(PAYLOADS, check_payloads)),
         lambda: bars.submission(checked(BAR_DOWNLOADS, check_downloads), provider),
         lambda: feed.submission(checked(POINT_FEED, feed.check_feed)),
         lambda: deactivations.submission(landing.read(DEACTIVATIONS)),
     )
-    return load(warehouse, *submissions)
 
 
 def published(warehouse: Warehouse, name: str) -> PublishedTable:
@@ -66,11 +68,17 @@ def publish(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def refresh_warehouse(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str,
+    provider: bars.Provider = bars.DAILY_BARS,
 ) -> dict[str, DataFrame]:
-    """Load a landing folder and publish. Safe to run again after a failure at any point."""
+    """Load a landing folder and publish. Safe to run again after a failure at any point.
+
+    The four channels are loaded together, so the earliest arrival wins across them.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    load_landed(warehouse, Landing(spark, landing_dir))
+    load(warehouse, *landed_submissions(Landing(spark, landing_dir), provider))
     return publish(warehouse)
 
 
@@ -97,3 +105,16 @@ def holdings(warehouse: Warehouse) -> DataFrame:
         .fillna(0, counts)
         .select("asset_id", *counts, catalog.asset_state(F.col("kind")).alias("state"))
     )
+
+
+def rejection_causes(warehouse: Warehouse) -> DataFrame:
+    """How many deliveries each cause has turned away, and when it was first and last seen."""
+    return (
+        warehouse.read(REJECTIONS)
+        .groupBy("channel", "section", "field", "problem")
+        .agg(
+            F.count_distinct("delivery_id").alias("deliveries"),
+            F.min("ingested_at").alias("first_seen"),
+            F.max("ingested_at").alias("last_seen"),
+        )
+    )

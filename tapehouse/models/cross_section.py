@@ -91,7 +91,7 @@ def series_clusters(
         .drop("days")
     )
     moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in traits)).first()
-    if moments[0][0] is None:
+    if not any(spread for _, spread in moments):
         return profiles.withColumn("cluster", F.lit(0))
     scores = [
         (F.col(name) - mean) / spread if spread else F.lit(0.0)

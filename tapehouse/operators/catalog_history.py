@@ -184,6 +184,7 @@ def instrument_groups(asset_records: DataFrame, attribute: str = "security_code"
         asset_records.where(~is_marker())
         .select("asset_id", once(bags.text(F.col("attributes"), attribute)).alias("code"))
         .where(F.col("code") != "")
+        .distinct()
     )
     # Linking each holder of a code to its least holder connects them all without forming pairs.
     hubs = codes.groupBy("code").agg(F.min("asset_id").alias("b"))

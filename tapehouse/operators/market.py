@@ -20,10 +20,6 @@ MAX_DAILY_RETURN = 0.5
 MIN_RETURN_DAYS = 20
 
 
-def _indicators(*names: str) -> Column:
-    return F.struct(*(bags.number(F.col("indicators"), name).alias(name) for name in names))
-
-
 def daily_closes(observations: DataFrame, indicator: str = CLOSE) -> DataFrame:
     """Each series' last numeric value of every UTC `day`, as `close`."""
     values = only_values(observations.select(*POINT, "indicators"), indicator)
@@ -56,8 +52,8 @@ def return_vectors(observations: DataFrame, min_days: int = MIN_RETURN_DAYS) ->
 
 def weekly_bars(observations: DataFrame) -> DataFrame:
     """Open, high, low, close, volume and volume-weighted close of every week with a close."""
-    bar = _indicators("open", "high", "low", "close", "volume")
-    points = observations.select(*POINT, F.inline(F.array(bar)))
+    names = {name: name for name in ("open", "high", "low", "close", "volume")}
+    points = bags.with_numbers(observations, "indicators", **names)
 
     def ts_of(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.col("ts"))
@@ -77,12 +73,13 @@ def weekly_bars(observations: DataFrame) -> DataFrame:
 
 def quote_spreads(observations: DataFrame) -> DataFrame:
     """Each series' monthly mid price and bid-ask spread. Crossed quotes are only counted."""
-    bid, ask = F.col("quote.bid"), F.col("quote.ask")
+    bid, ask = F.col("bid"), F.col("ask")
     mid = F.when(bid <= ask, (bid + ask) / 2)
     spread = (ask - bid) / mid * 10_000
     return (
-        observations.select(*POINT, once(_indicators("bid", "ask")).alias("quote"))
-        .where((bid > 0) & (ask > 0))
+        bags.with_numbers(observations, "indicators", bid="bid", ask="ask")
+        .withColumn("is_quote", once((bid > 0) & (ask > 0)))
+        .where("is_quote")
         .groupBy(*SERIES, times.month_of(F.col("ts")).alias("month"))
         .agg(
             F.count("*").alias("quotes"),

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions import bags, times
-from tapehouse.functions.evaluation import once
 from tapehouse.operators.series import CLOSE, ordered_values, with_returns
 from tapehouse.scale.group_stats import GroupStats, per_group
 from tapehouse.schemas import POINT, SERIES
@@ -21,15 +20,11 @@ _MIN_MAD = 1e-12
 
 def price_violations(observations: DataFrame) -> DataFrame:
     """One row per point and broken price rule. Absent indicators break none."""
-    member = F.col("members")
-    numbers = F.struct(*(bags.as_number(member[name]).alias(name) for name in (*PRICES, "volume")))
-    points = observations.select(
-        "record_id", *POINT, bags.members(F.col("indicators")).alias("members")
-    ).select("*", F.inline(F.array(numbers)))
-
+    names = {name: name for name in (*PRICES, "volume")}
+    points = bags.with_numbers(observations, "indicators", **names)
     low, high = F.col("low"), F.col("high")
     rules = {
-        "non_numeric_price": reduce(or_, (member[p].isNotNull() & F.isnull(p) for p in PRICES)),
+        "non_numeric_price": reduce(or_, (F.col(f"has_{p}") & F.isnull(p) for p in PRICES)),
         "non_positive_price": F.least(*PRICES) <= 0,
         "low_above_high": low > high,
         "outside_range": (low <= high)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions import bags, ratings, times
 from tapehouse.functions.evaluation import once
 from tapehouse.operators import signals, summaries
-from tapehouse.operators.series import CLOSE, MAX_POINT_LIMIT, POINT_LIMIT, all_values
+from tapehouse.operators.series import CLOSE, MAX_POINT_LIMIT, POINT_LIMIT, with_value
 from tapehouse.scale.joins import as_of_join, lookup_join, narrowed, position_range_join
 from tapehouse.scale.ordered import Ordered, Scan, Scope
 from tapehouse.scale.scratch import materialize, reusable
@@ -27,6 +27,18 @@ def _of_operations(requests: DataFrame, *operations: str) -> DataFrame:
     return chosen.withColumn("indicator", F.coalesce("indicator", F.lit(CLOSE)))
 
 
+def _asked_values(observations: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each point of a series once per indicator that is asked of it, with that `value` or null."""
+    points = lookup_join(
+        observations.select(*POINT, "indicators"),
+        asked.select(*_QUESTION).distinct(),
+        SERIES,
+        spread_by="ts",
+        how="inner",
+    )
+    return reusable(with_value(points, F.col("indicator")))
+
+
 def _with_bounds(points: DataFrame, requests: DataFrame, keys: list[str]) -> Ordered:
     """The points of each key in time order, with two rows per request where its bounds fall."""
     bounds = F.array(
@@ -82,10 +94,8 @@ def answer_summary_requests(requests: DataFrame, observations: DataFrame) -> Dat
     adds up at most two runs of each length.
     """
     asked = _of_operations(requests, "summary")
-    points = narrowed(observations.select(*POINT, "indicators"), asked, SERIES)
-    values = reusable(narrowed(all_values(points), asked, _QUESTION))
     is_bound = (F.col("kind") != _POINT).cast("int")
-    cut = _with_bounds(values, asked, _QUESTION).annotate(
+    cut = _with_bounds(_asked_values(observations, asked), asked, _QUESTION).annotate(
         segment=Scan.total(is_bound, Scope.THROUGH), bounds=Scan.total(is_bound, Scope.WHOLE)
     )
     segments = materialize(
@@ -132,14 +142,17 @@ def answer_analytics_requests(requests: DataFrame, observations: DataFrame) -> D
     asked = _of_operations(requests, "trend", "forecast", "risk").select(
         "request_id", "operation", *_QUESTION
     )
-    operation = F.col("operation")
+    values = Ordered.of(_asked_values(observations, asked), _QUESTION, ["ts"])
+    analysed = signals.side_by_side(signals.measure(values), _QUESTION)
+    answers = lookup_join(asked, analysed, _QUESTION, spread_by="request_id")
 
-    def by_operation(trend: Column, forecast: Column, risk: Column) -> Column:
-        return F.when(operation == "trend", trend).when(operation == "risk", risk).otherwise(forecast)
+    def by_operation(trend: str, risk: str, forecast: Column) -> Column:
+        operation = F.col("operation")
+        chosen = F.when(operation == "trend", F.col(trend)).when(operation == "risk", F.col(risk))
+        return chosen.otherwise(forecast)
 
-    result = by_operation(F.col("percent_change"), F.col("forecast"), F.col("volatility"))
-    label = by_operation(F.col("direction"), F.lit(""), F.col("risk"))
-    answers = lookup_join(asked, signals.scorecard(observations, asked), _QUESTION, "request_id")
+    result = by_operation("percent_change", "volatility", F.col("forecast_next_value"))
+    label = by_operation("direction", "risk", F.lit(""))
     return answers.select(
         "request_id",
         "operation",
@@ -154,12 +167,11 @@ def answer_price_lookups(lookups: DataFrame, observations: DataFrame) -> DataFra
 
     A point's price is its close, or else its quoted price. The least provider wins a tie.
     """
-    indicators = F.col("indicators")
-    price = F.coalesce(bags.number(indicators, CLOSE), bags.number(indicators, "quoted_price"))
     lookups = reusable(lookups)
+    points = narrowed(observations, lookups, ["asset_id"])
     prices = reusable(
-        narrowed(observations, lookups, ["asset_id"])
-        .select(*POINT, once(price).alias("price"))
+        bags.with_numbers(points, "indicators", close=CLOSE, quote="quoted_price")
+        .select(*POINT, once(F.coalesce("close", "quote")).alias("price"))
         .where(F.isnotnull("price"))
     )
     answered = as_of_join(
@@ -171,7 +183,6 @@ def answer_price_lookups(lookups: DataFrame, observations: DataFrame) -> DataFra
         into="point",
         spread_by="lookup_id",
         prefer=[F.col("source_id")],
-        try_broadcast=False,
     )
     return answered.select(
         "lookup_id", "point.price", F.col("point.ts").alias("price_ts"), "point.source_id"

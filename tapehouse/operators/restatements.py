@@ -42,32 +42,30 @@ def dropped_corrections(submissions: DataFrame, observations: DataFrame) -> Data
     The first write of an identity wins, so these corrections never reach the store. A value
     that is absent or not numeric counts as null.
     """
-    submitted = materialize(submissions.select("submission_id", "received_at", *POINT, "indicators"))
+    columns = ["submission_id", "received_at", *POINT, "indicators"]
+    submitted = materialize(submissions.select(*columns).distinct())
     stored = narrowed(observations.select(*POINT, "indicators"), submitted, POINT)
     # A stored point has no arrival time, and nulls sort first.
     contenders = submitted.unionByName(stored, allowMissingColumns=True)
     kept = first_by(contenders, POINT, ["received_at", "submission_id"]).select(
         *POINT, F.col("submission_id").alias("kept_id"), F.col("indicators").alias("kept")
     )
-    dropped = (
-        lookup_join(submitted, kept, POINT, spread_by="submission_id", how="inner")
-        .where(F.col("indicators") != F.col("kept"))
-        .distinct()
-    )
+    compared = lookup_join(submitted, kept, POINT, spread_by="submission_id", how="inner")
+    dropped = compared.where(F.col("indicators") != F.col("kept"))
     values = F.map_zip_with(
         bags.members(F.col("kept")),
         bags.members(F.col("indicators")),
-        lambda _, old, new: F.struct(bags.as_number(old).alias("old"), bags.as_number(new).alias("new")),
+        lambda _, old, new: F.array(F.to_json(old), F.to_json(new)),
     )
     return (
-        dropped.select("*", F.explode(values).alias("indicator", "value"))
-        .where(~F.col("value.old").eqNullSafe(F.col("value.new")))
+        dropped.select("*", F.explode(values).alias("indicator", "printed"))
         .select(
             "submission_id",
             "indicator",
             *POINT,
-            F.col("value.old").alias("kept_value"),
-            F.col("value.new").alias("dropped_value"),
+            bags.as_number(F.col("printed")[0]).alias("kept_value"),
+            bags.as_number(F.col("printed")[1]).alias("dropped_value"),
             F.col("kept_id").isNull().alias("kept_is_stored"),
         )
+        .where(~F.col("kept_value").eqNullSafe(F.col("dropped_value")))
     )

@@ -4,7 +4,7 @@ A point's position `idx` counts all points of its series. Points whose indicator
 are skipped afterwards, so they leave gaps in the positions; calendar gaps don't.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions import bags, ratings, times
@@ -22,26 +22,25 @@ def in_time_order(points: DataFrame) -> Ordered:
     return Ordered.of(points, SERIES, ["ts"])
 
 
-def with_value(points: DataFrame, indicator: str = CLOSE) -> DataFrame:
+def with_value(points: DataFrame, indicator: Column | str = CLOSE) -> DataFrame:
     """Replace `indicators` by `value`: one indicator, null where it isn't numeric."""
-    return points.withColumn("value", bags.number(F.col("indicators"), indicator)).drop("indicators")
+    return bags.with_numbers(points, "indicators", value=indicator).drop("indicators", "has_value")
 
 
 def only_values(points: DataFrame, indicator: str = CLOSE) -> DataFrame:
     """Like `with_value`, without the points whose indicator isn't numeric."""
-    value = once(bags.number(F.col("indicators"), indicator))
-    return points.withColumn("value", value).drop("indicators").where(F.col("value").isNotNull())
+    return _numeric(points.withColumn("value", bags.printed(F.col("indicators"), indicator)))
 
 
 def all_values(points: DataFrame) -> DataFrame:
     """Replace `indicators` by one row `(indicator, value)` per numeric member."""
     members = F.explode(bags.members(F.col("indicators"))).alias("indicator", "value")
-    return (
-        points.select("*", members)
-        .drop("indicators")
-        .withColumn("value", once(bags.as_number(F.col("value"))))
-        .where(F.col("value").isNotNull())
-    )
+    return _numeric(points.select("*", members).withColumn("value", F.to_json("value")))
+
+
+def _numeric(printed: DataFrame) -> DataFrame:
+    values = printed.drop("indicators").withColumn("value", once(bags.as_number(F.col("value"))))
+    return values.where(F.isnotnull("value"))
 
 
 def ordered_values(observations: DataFrame, indicator: str = CLOSE) -> Ordered:
@@ -146,9 +145,8 @@ def downsample(observations: DataFrame, indicator: str = CLOSE, max_values: int
     if max_values < 4:
         raise ValueError("max_values must be at least 4")
     values = ordered_values(observations, indicator).annotate(place=Scan.position(), n=Scan.size())
-    bucket = F.when(F.col("n") <= max_values, F.col("place")).otherwise(
-        F.expr(f"place * {max_values // 4} div n")
-    )
+    is_short = F.col("n") <= max_values
+    bucket = F.expr(f"place * {max_values // 4} div n")
     point = F.struct("ts", "value")
     kept = F.array(
         F.min(point),
@@ -156,5 +154,6 @@ def downsample(observations: DataFrame, indicator: str = CLOSE, max_values: int
         F.min_by(point, F.struct("value", "ts")),
         F.min_by(point, F.struct(-F.col("value"), "ts")),
     )
-    buckets = values.rows.groupBy(*SERIES, bucket.alias("bucket")).agg(kept.alias("kept"))
-    return buckets.select(*SERIES, F.inline(F.array_distinct("kept")))
+    buckets = values.rows.where(~is_short).groupBy(*SERIES, bucket).agg(kept.alias("kept"))
+    thinned = buckets.select(*SERIES, F.inline(F.array_distinct("kept")))
+    return thinned.union(values.rows.where(is_short).select(*POINT, "value"))

@@ -8,11 +8,18 @@ All four take the same options:
     max_points  look only at that many of the oldest points of each series
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions import ratings, times
-from tapehouse.functions.ratings import DEFAULT_LIMITS, MIN_RISK_VALUES, MIN_TREND_VALUES, RiskLimits
+from tapehouse.functions.ratings import (
+    DEFAULT_LIMITS,
+    MIN_RISK_VALUES,
+    MIN_TREND_VALUES,
+    RiskLimits,
+)
 from tapehouse.operators import summaries
 from tapehouse.operators.series import CLOSE, all_values, in_time_order, with_value
 from tapehouse.scale.joins import narrowed
@@ -51,7 +58,10 @@ def series_trend(
 ) -> DataFrame:
     """The change from the first to the last value, labelled up, down or flat."""
     return partial_summaries(observations, indicator, series, max_points).select(
-        *SERIES, *trend_columns(flat_percent), _message(MIN_TREND_VALUES, NEEDS_TWO)
+        *SERIES,
+        *trend_columns(flat_percent),
+        *_given_two_values(first=F.col("first"), last=F.col("last")),
+        _message(MIN_TREND_VALUES, NEEDS_TWO),
     )
 
 
@@ -64,7 +74,10 @@ def series_forecast(
 ) -> DataFrame:
     """The least-squares line of value on position, continued one step past the last value."""
     return _measured(observations, indicator, series, max_points).select(
-        *SERIES, *forecast_columns(), _message(MIN_TREND_VALUES, NEEDS_TWO)
+        *SERIES,
+        *_given_two_values(training_rows=F.col("count"), last_value=F.col("last")),
+        *forecast_columns(),
+        _message(MIN_TREND_VALUES, NEEDS_TWO),
     )
 
 
@@ -89,35 +102,19 @@ def risk_signal(
 
 def series_signals(observations: DataFrame, indicator: str = CLOSE) -> DataFrame:
     """Summary, trend, forecast and risk of one indicator side by side, from one sort."""
-    return _measured(observations, indicator, None, None).select(
-        *SERIES,
-        *summaries.statistics(),
-        *trend_columns()[:3],
-        *forecast_columns()[2:],
-        *risk_columns(),
-    )
-
+    return side_by_side(_measured(observations, indicator, None, None), SERIES)
 
-def scorecard(observations: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """The main signals for every numeric indicator of every series.
 
-    `wanted`, a table of `(asset_id, source_id, indicator)`, allows other rows to be left out.
-    """
-    points = observations.select(*POINT, "indicators")
-    if wanted is not None:
-        points = narrowed(points, wanted, SERIES)
-    values = in_time_order(points).annotate(idx=Scan.position()).transform(all_values)
-    if wanted is not None:
-        values = values.transform(lambda rows: narrowed(rows, wanted, [*SERIES, "indicator"]))
-    values = values.within("indicator").annotate(previous=Scan.previous(F.col("value")))
-    signals = _aggregate(values).select(
-        *values.keys,
-        *summaries.statistics()[:4],
-        *trend_columns(),
-        *forecast_columns(),
-        *risk_columns(),
+def scorecard(observations: DataFrame) -> DataFrame:
+    """The main signals for every numeric indicator of every series."""
+    values = (
+        in_time_order(observations.select(*POINT, "indicators"))
+        .annotate(idx=Scan.position())
+        .transform(all_values)
+        .within("indicator")
+        .annotate(previous=Scan.previous(F.col("value")))
     )
-    return signals.select(
+    return side_by_side(_aggregate(values), values.keys).select(
         *values.keys,
         "count",
         "average",
@@ -130,6 +127,13 @@ def scorecard(observations: DataFrame, wanted: DataFrame | None = None) -> DataF
     )
 
 
+def side_by_side(measures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The columns of all four signals from the rows of `measure`."""
+    return measures.select(
+        *keys, *summaries.statistics(), *trend_columns(), *forecast_columns(), *risk_columns()
+    )
+
+
 def partial_summaries(
     observations: DataFrame,
     indicator: str = CLOSE,
@@ -192,17 +196,13 @@ def trend_columns(flat_percent: float = ratings.FLAT_PERCENT) -> list[Column]:
     percent = F.when(F.col("count") >= MIN_TREND_VALUES, ratings.percent_change(first, last))
     return [
         ratings.direction(percent, flat_percent).alias("direction"),
-        *_given_two_values(
-            absolute_change=last - first, percent_change=percent, first=first, last=last
-        ),
+        *_given_two_values(absolute_change=last - first, percent_change=percent),
     ]
 
 
 def forecast_columns() -> list[Column]:
     """The forecast of a row of `measure`."""
     return _given_two_values(
-        training_rows=F.col("count"),
-        last_value=F.col("last"),
         forecast_next_value=F.col("intercept") + F.col("slope") * (F.col("last_idx") + 1),
         model_slope=F.col("slope"),
         model_intercept=F.col("intercept"),

@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions import bags
-from tapehouse.loading import bar_format, bars, deactivations, feed, payload_format, payloads, refresh
+from tapehouse.functions.identity import record_id
+from tapehouse.loading import (
+    bar_format,
+    bars,
+    deactivations,
+    feed,
+    payload_format,
+    payloads,
+    refresh,
+)
 from tapehouse.loading.load import load
 from tapehouse.operators import signals
 from tapehouse.operators.series import CLOSE
@@ -21,6 +30,7 @@ from tapehouse.schemas import (
     POINT,
     POINT_FEED,
     RECORD_TABLES,
+    REJECTIONS,
     Channel,
     StoredTable,
 )
@@ -81,11 +91,12 @@ def append_asset_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_payload_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that the valid batches add to the store, read back from it."""
     stored = _table_after_payloads(spark, data_dir, OBSERVATIONS)
-    return stored.where(F.col("channel") == PAYLOADS.name).select(
+    added = stored.where(F.col("channel") == PAYLOADS.name)
+    return bags.with_numbers(added, "indicators", close=CLOSE).select(
         *POINT,
         *["payload_id", "position", "ingested_at", "indicators", "quality", "provenance"],
         F.size(F.json_object_keys("indicators")).alias("indicator_count"),
-        bags.number(F.col("indicators"), CLOSE).alias("close"),
+        "close",
     )
 
 
@@ -117,11 +128,21 @@ def daily_bar_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_format.receipts(bar_format.check_downloads(downloads))
 
 
+def bars_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the price load: every bar that it would submit, with its line and record id."""
+    checked = bar_format.check_downloads(read_deliveries(spark, data_dir, BAR_DOWNLOADS))
+    return bars.as_bars(
+        bars.submission(checked)[OBSERVATIONS],
+        F.col("position").alias("line_number"),
+        record_id(OBSERVATIONS).alias("record_id"),
+    )
+
+
 def ingest_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed price files into all three tables, and read the new bars back."""
     warehouse, landing = working_copy(spark, data_dir, *RECORD_TABLES, BAR_DOWNLOADS)
     bars.ingest_daily_bars(spark, landing.root, warehouse.root)
-    return bars.stored_bars(warehouse)
+    return bars.as_bars(warehouse.read(OBSERVATIONS))
 
 
 def daily_bar_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +195,14 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts(DATA_SOURCES).union(counts(ASSET_RECORDS)).union(counts(OBSERVATIONS))
 
 
+def delivery_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record why deliveries on any channel are turned away, and count them by cause."""
+    warehouse, landing = working_copy(spark, data_dir, *CHANNELS)
+    submissions = refresh.landed_submissions(landing)
+    load(warehouse, *({REJECTIONS: submission[REJECTIONS]} for submission in submissions))
+    return refresh.rejection_causes(warehouse)
+
+
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all four channels, publish, and return each series' signals with its catalog names."""
     warehouse, landing = working_copy(spark, data_dir, *RECORD_TABLES, *CHANNELS)

@@ -330,6 +330,14 @@ SELECT download_id, status, (status = 'loaded')::BIGINT AS sources, sources AS a
 FROM checked
 """
 
+BARS_TO_OBSERVATIONS = f"""
+WITH {BARS}
+SELECT asset_id, ts, 'dailybars-public' AS source_id, download_id, provider_symbol, open, high, low,
+    close, volume, line_number,
+    {record_id("observations", "asset_id", "source_id", "ts")} AS record_id
+FROM succeeded JOIN parsed USING (download_id)
+"""
+
 INGEST_DAILY_BARS = f"""
 WITH {BARS}
 SELECT * FROM new_bars
@@ -393,3 +401,32 @@ SELECT table_name, entity_id, count(*) FILTER (was_stored) AS rows_before, count
 FROM held
 GROUP BY ALL
 """
+
+DELIVERY_REJECTIONS = f"""
+WITH {_VIOLATIONS}, {BARS}, {FEED},
+causes(channel, section, field, problem, id, arrival) AS (
+    SELECT 'payloads', section, field, problem, payload_id, received_at
+    FROM violations JOIN payloads USING (payload_id)
+    UNION ALL
+    SELECT 'bar_downloads', '', coalesce(bad_field, ''), status, download_id, fetched_at
+    FROM checked WHERE status <> 'loaded'
+    UNION ALL
+    SELECT 'deactivations', '', 'valid_from', 'missing', request_id, received_at
+    FROM deactivations WHERE valid_from IS NULL
+    UNION ALL
+    SELECT 'point_feed', '',
+        CASE WHEN asset_id IS NULL THEN 'asset_id' WHEN source_id IS NULL THEN 'source_id'
+            WHEN ts IS NULL THEN 'ts'
+            WHEN json_type(try_cast(indicators AS JSON)) IS DISTINCT FROM 'OBJECT' THEN 'indicators'
+            WHEN json_type(try_cast(quality AS JSON)) IS DISTINCT FROM 'OBJECT' THEN 'quality'
+            ELSE 'provenance' END,
+        if(asset_id IS NULL OR source_id IS NULL OR ts IS NULL OR indicators IS NULL,
+            'missing', 'invalid'),
+        submission_id, received_at
+    FROM checked_feed WHERE NOT is_valid
+)
+SELECT channel, section, field, problem, count(DISTINCT id) AS deliveries,
+    min(arrival) AS first_seen, max(arrival) AS last_seen
+FROM causes
+GROUP BY ALL
+"""

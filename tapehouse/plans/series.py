@@ -29,6 +29,12 @@ def series_head(
     return head.select(*SERIES, "position", "ts", "record_id", "indicators")
 
 
+def series_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point's place in its series, which is what the forecast lines are fitted against."""
+    points = read_table(spark, data_dir, OBSERVATIONS).select("record_id", *SERIES, "ts")
+    return series.series_positions(points).select(*points.columns, "idx")
+
+
 def indicator_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric indicators of all points as one long table."""
     return series.indicator_values(read_table(spark, data_dir, OBSERVATIONS))

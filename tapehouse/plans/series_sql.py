@@ -35,6 +35,11 @@ WHERE ts BETWEEN TIMESTAMP '2026-02-01' AND TIMESTAMP '2026-06-01'
 QUALIFY position < 500
 """
 
+SERIES_POSITION = f"""
+WITH {VALUES}
+SELECT record_id, asset_id, source_id, ts, idx FROM points
+"""
+
 INDICATOR_VALUES = f"""
 WITH {VALUES}
 SELECT asset_id, source_id, ts, indicator, idx, value FROM numbers

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions import times
 from tapehouse.scale import sizing
+from tapehouse.scale.census import Census
 from tapehouse.scale.ordered import Ordered, Scan, Scope
+from tapehouse.scale.ranks import first_by
 
 MAX_BROADCAST_KEYS = 1_000_000
 MAX_BROADCAST_HISTORY = 64
@@ -19,20 +21,19 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
 
     With too many keys to broadcast all rows stay, so use this only to save work.
     """
-    wanted_keys = wanted.select(*keys)
-    if not sizing.is_small(wanted):
-        wanted_keys = wanted_keys.distinct()
-        if wanted_keys.count() > MAX_BROADCAST_KEYS:
-            return rows
-    return rows.join(F.broadcast(wanted_keys), list(keys), "left_semi")
+    if not sizing.is_small(wanted) and wanted.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key isn't in `stored`. Few rows never cause a shuffle of a large table."""
+def first_absent(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The first row of each key that `stored` lacks. Few rows never shuffle a large table."""
     stored = stored.select(*keys)
     if not sizing.is_small(stored):
         stored = narrowed(stored, rows, keys)
-    return rows.join(stored, list(keys), "left_anti")
+    return first_by(rows, keys, order).join(stored, list(keys), "left_anti")
 
 
 def lookup_join(
@@ -43,7 +44,7 @@ def lookup_join(
     how: str = "left",
     rows_per_key: int = 1,
 ) -> DataFrame:
-    """Join `rows`, in which a key may be crowded, to at most `rows_per_key` rows of `lookup`.
+    """Join `rows`, in which a key may be crowded, to about `rows_per_key` rows of `lookup` each.
 
     The rows of a crowded key are salted with a hash of `spread_by`, and its lookup rows are
     repeated once per salt. `how` is 'left' or 'inner'.
@@ -55,7 +56,7 @@ def lookup_join(
     if small_lookup:
         return rows.join(F.broadcast(lookup), keys, how)
     limit = max(sizing.block_rows(rows.sparkSession) // rows_per_key, 1)
-    crowded = sizing.crowded_groups(rows, keys, limit).toArrow()
+    crowded = Census.of(rows.select(*keys), limit).crowded(keys, limit).toArrow()
     if not crowded.num_rows:
         return rows.join(lookup, keys, how)
     sizes = sizing.to_broadcast(rows.sparkSession, crowded)
@@ -81,7 +82,6 @@ def as_of_join(
     into: str,
     spread_by: str,
     prefer: Sequence[Column] = (),
-    try_broadcast: bool = True,
 ) -> DataFrame:
     """Add to each probe, as the struct `into`, its key's latest record with `since <= at`.
 
@@ -89,8 +89,8 @@ def as_of_join(
     of one instant the least by `prefer` wins. `spread_by` is a probe column that tells apart
     probes of one key and instant.
 
-    With `try_broadcast`, a small table whose histories are all short is broadcast. Otherwise
-    probes and records are sorted together, so the work grows with their sum, not their product.
+    A small table whose histories are all short is broadcast. Otherwise probes and records are
+    sorted together, so the work grows with their sum and never with their product.
     """
     keys = list(keys)
     fields = [name for name in records.columns if name not in keys]
@@ -99,7 +99,7 @@ def as_of_join(
         *keys, F.col(since).alias("_since"), rank.alias("_rank"), F.struct(*fields).alias(into)
     )
     cutoff = F.coalesce(F.col(at), times.latest())
-    if try_broadcast and _has_short_histories(records, keys):
+    if _is_worth_broadcasting(records, probes, keys):
         return _join_periods(probes, records, keys, cutoff, into)
 
     events = probes.withColumns(
@@ -118,10 +118,10 @@ def as_of_join(
     return merged.where(F.col("_turn") > 0).select(*probes.columns, f"_best.{into}")
 
 
-def _has_short_histories(records: DataFrame, keys: list[str]) -> bool:
-    if not sizing.is_small(records):
+def _is_worth_broadcasting(records: DataFrame, probes: DataFrame, keys: list[str]) -> bool:
+    if not sizing.is_small(records) or sizing.input_bytes(probes) <= sizing.input_bytes(records):
         return False
-    return sizing.crowded_groups(records, keys, MAX_BROADCAST_HISTORY).isEmpty()
+    return records.groupBy(*keys).count().where(F.col("count") > MAX_BROADCAST_HISTORY).isEmpty()
 
 
 def _join_periods(

@@ -22,6 +22,8 @@ from pyspark.sql.types import TimestampNTZType
 
 from tapehouse.functions import times
 from tapehouse.scale import sizing
+from tapehouse.scale.census import Census
+from tapehouse.scale.scratch import materialize
 
 # Slices have equal width, not equal size, so cut several times more than an even spread needs.
 _OVERSLICING = 4
@@ -125,22 +127,27 @@ class Ordered:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     blocks: tuple[str, ...] = ()
+    regrouped: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
-        """Count the groups and cut the crowded ones. `order` holds numbers or times, never null.
+        """Find the crowded groups and cut them. `order` holds numbers or times, never null.
 
-        Counting reads the key and order columns a few times, so call this on stored rows and do
+        That takes one pass over the key and order columns, so call this on stored rows and do
         any costly work afterwards, with `transform`.
         """
         ordered = cls(rows, tuple(keys), tuple(order))
         if sizing.is_small(rows):
             return ordered
         limit = sizing.block_rows(rows.sparkSession)
-        while (crowded := ordered._crowded_blocks(limit).toArrow()).num_rows:
+        census = Census.of(rows.select(*keys, *order), limit).stored()
+        while (crowded := ordered._crowded_blocks(census, limit).toArrow()).num_rows:
             # Blocks grow with the root of the largest group, so that its summaries fit a task too.
             limit = max(limit, math.isqrt(_OVERSLICING * max(crowded["_rows"].to_pylist())))
-            ordered = ordered._sliced(sizing.to_broadcast(rows.sparkSession, crowded), limit)
+            block = f"_block{len(ordered.blocks)}"
+            cut = partial(ordered._cut, sizing.to_broadcast(rows.sparkSession, crowded), limit, block)
+            census = Census(cut(census.rows).where(F.col(block) > 0), census.share)
+            ordered = replace(ordered, frame=cut(ordered.frame), blocks=(*ordered.blocks, block))
         return ordered
 
     @property
@@ -164,13 +171,16 @@ class Ordered:
 
     def within(self, *keys: str) -> Ordered:
         """Group by further keys as well. The blocks stay valid, so nothing is counted again."""
-        return replace(self, keys=(*self.keys, *keys))
+        return replace(self, keys=(*self.keys, *keys), regrouped=True)
 
     def annotate(self, **scans: Scan) -> Ordered:
         """Add one column per scan."""
         frame, carried = self.frame, {name: F.lit(None) for name in scans}
         if self.blocks:
             carries = self.carries(**{f"_carried_{name}": scan for name, scan in scans.items()})
+            if self.regrouped:
+                # Once Spark knows their size it broadcasts them, and needn't shuffle by new keys.
+                carries = materialize(carries)
             frame = frame.join(carries, self.partition, "left")
             carried = {name: F.col(f"_carried_{name}") for name in scans}
         columns = {}
@@ -226,9 +236,8 @@ class Ordered:
         is_time = isinstance(self.frame.schema[name].dataType, TimestampNTZType)
         return times.unix_seconds(value) if is_time else value.cast("double")
 
-    def _crowded_blocks(self, limit: int) -> DataFrame:
-        """The newest blocks above `limit`, each with the first order column that varies in it."""
-        newest = self.frame.where(F.col(self.blocks[-1]) > 0) if self.blocks else self.frame
+    def _crowded_blocks(self, census: Census, limit: int) -> DataFrame:
+        """The blocks above `limit`, each with the range of the first order column that varies."""
         spans = [
             F.when(
                 F.min(name) < F.max(name),
@@ -241,22 +250,24 @@ class Ordered:
             for name in self.order
         ]
         span = F.coalesce(*spans).alias("_span")
+        least = F.struct(*(F.min(name).alias(name) for name in self.order)).alias("_least")
         width = F.col("_span.high") - F.col("_span.low")
-        crowded = sizing.crowded_groups(newest, self.partition, limit, span)
+        crowded = census.crowded(self.partition, limit, span, least)
         return crowded.where((width > 0) & (width < math.inf))
 
-    def _sliced(self, crowded: DataFrame, limit: int) -> Ordered:
-        """Number the slices of equal width of every crowded block in a new block column."""
+    def _cut(self, crowded: DataFrame, limit: int, block: str, rows: DataFrame) -> DataFrame:
+        """Number the slices of equal width of every crowded block in the new column `block`."""
         span = F.col("_span")
-        coordinate = F.coalesce(
-            *(F.when(span["column"] == c, self._coordinate(c, F.col(c))) for c in self.order)
-        )
-        share = (coordinate - span["low"]) / (span["high"] - span["low"])
-        slices = F.greatest(F.col("_rows") * _OVERSLICING / limit, F.lit(_MIN_SLICES))
-        block = f"_block{len(self.blocks)}"
-        frame = (
-            self.frame.join(crowded, self.partition, "left")
-            .withColumn(block, F.coalesce(F.floor(share * slices) + 1, F.lit(0)))
-            .drop("_rows", "_span")
-        )
-        return replace(self, frame=frame, blocks=(*self.blocks, block))
+        slices = F.greatest(F.ceil(F.col("_rows") * _OVERSLICING / limit), F.lit(_MIN_SLICES))
+        number = F.when(span.isNull(), 0)
+        for name in self.order:
+            share = (self._coordinate(name, F.col(name)) - span["low"]) / (span["high"] - span["low"])
+            inside = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+            # An earlier column that was constant in the census may still differ in a few rows.
+            number = (
+                number.when(span["column"] == name, F.floor(inside * slices) + 1)
+                .when(F.col(name) < F.col("_least")[name], 1)
+                .when(F.col(name) > F.col("_least")[name], slices + 1)
+            )
+        numbered = rows.join(crowded, self.partition, "left").withColumn(block, number)
+        return numbered.drop("_rows", "_span", "_least")

@@ -6,14 +6,19 @@ A written table outlives any executor, so work built on it survives their loss.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapehouse import files
 from tapehouse.scale.sizing import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_staged: ContextVar[list[str]] = ContextVar("staged")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,10 +44,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back, which cuts their lineage."""
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
+    _staged.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that `materialize` made inside, and only those.
+
+    Outside such a block they stay, since a lazy result may still have to read them.
+    """
+    made: list[str] = []
+    token = _staged.set(made)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for path in made:
+            files.remove_folder(spark, path)
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """`rows` for several readers: written once, unless recomputing them is cheaper."""
     return rows if is_small(rows) else materialize(rows)

@@ -1,16 +1,14 @@
 """Size checks that choose between plans. They affect speed and balance, never a result."""
 
-from collections.abc import Sequence
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_ROWS_SETTING = "spark.tapehouse.blockRows"
 DEFAULT_BLOCK_ROWS = 100_000
 
 MAX_SMALL_BYTES = 10 << 20
-MAX_CROWDED_GROUPS = 50_000
+MAX_COLLECTED_ROWS = 50_000
 _BYTES_PER_CORE = 32 << 20
 
 
@@ -42,26 +40,8 @@ def spread(rows: DataFrame, unique_column: str) -> DataFrame:
     return rows.repartition(cores, unique_column)
 
 
-def crowded_groups(
-    rows: DataFrame, keys: Sequence[str], limit: int, *measures: Column
-) -> DataFrame:
-    """The groups with more than `limit` rows, with their size as `_rows` and any other measures.
-
-    Only the `MAX_CROWDED_GROUPS` largest are listed, which makes the list safe to broadcast.
-    A group left out is processed unsplit, and holds less than 1/50,000 of the rows.
-    """
-    return (
-        rows.dropna(subset=list(keys))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), *measures)
-        .where(F.col("_rows") > limit)
-        .orderBy(F.desc("_rows"))
-        .limit(MAX_CROWDED_GROUPS)
-    )
-
-
 def to_broadcast(spark: SparkSession, bounded: pa.Table) -> DataFrame:
-    """A collected table of at most `MAX_CROWDED_GROUPS` rows as the broadcast side of a join."""
-    if bounded.num_rows > MAX_CROWDED_GROUPS:
+    """A collected table of at most `MAX_COLLECTED_ROWS` rows as the broadcast side of a join."""
+    if bounded.num_rows > MAX_COLLECTED_ROWS:
         raise ValueError(f"{bounded.num_rows} rows are too many to broadcast")
     return F.broadcast(spark.createDataFrame(bounded))

@@ -13,27 +13,26 @@ that time and its path. At high volume prefer JSON Lines: millions of small file
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tapehouse import session
+from tapehouse import files, session
 from tapehouse.functions import times
 from tapehouse.scale.sizing import spread
 from tapehouse.schemas import BAR_DOWNLOADS, PAYLOADS, Channel
-from tapehouse.sources import files
-from tapehouse.sources.tables import empty_table
+from tapehouse.sources.tables import conform, empty_table
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def _file_stamp(channel: Channel) -> list[Column]:
-    modified = F.unix_micros("_metadata.file_modification_time")
-    arrival = F.timestamp_add("MICROSECOND", modified, times.instant("1970-01-01"))
+    modified = F.col("_metadata.file_modification_time")
     return [
         F.xxhash64("_metadata.file_path", modified).alias(channel.id_column),
-        arrival.alias(channel.time_column),
+        times.from_zoned(modified).alias(channel.time_column),
     ]
 
 
@@ -66,7 +65,7 @@ class Landing:
     def deliver(self, channel: Channel, deliveries: DataFrame) -> None:
         """Land a table of deliveries as new JSON Lines files."""
         folder = f"{self.root}/{channel.name}/{uuid.uuid4().hex}"
-        writer = spread(deliveries, channel.id_column).write
+        writer = spread(conform(deliveries, channel.ddl), channel.id_column).write
         writer.option("timestampNTZFormat", _TIME_FORMAT).json(folder)
 
     def read(self, channel: Channel) -> DataFrame:
@@ -75,11 +74,13 @@ class Landing:
         return _unite(parts, channel) if parts else empty_table(self.spark, channel.ddl)
 
     def stream(self, channel: Channel, max_files_per_batch: int | None = None) -> DataFrame:
-        """The deliveries of a channel as they land, from those of its folders that exist now."""
+        """The deliveries of a channel as they land."""
+        # A stream can only be resumed with the same sources, so all its folders must exist.
+        files.make_folder(self.spark, f"{self.root}/{channel.name}")
+        if channel in _SINGLE_FILES:
+            files.make_folder(self.spark, f"{self.root}/{_SINGLE_FILES[channel][0]}")
         options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
         parts = self._parts(channel, lambda: self.spark.readStream.options(**options))
-        if not parts:
-            raise FileNotFoundError(f"{self.root} has no folder for {channel.name}")
         return _unite(parts, channel)
 
     def _parts(
@@ -99,6 +100,4 @@ class Landing:
 
 
 def _unite(parts: list[DataFrame], channel: Channel) -> DataFrame:
-    schema = empty_table(parts[0].sparkSession, channel.ddl).schema
-    united, *others = [part.to(schema) for part in parts]
-    return united.unionByName(others[0]) if others else united
+    return reduce(lambda a, b: a.union(b), (conform(part, channel.ddl) for part in parts))

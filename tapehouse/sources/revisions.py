@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse import files
 from tapehouse.scale.ranks import last_by
-from tapehouse.sources import files
-from tapehouse.sources.tables import empty_table
+from tapehouse.sources.tables import conform, empty_table
 
 _COMPLETE = re.compile(r"(?P<folder>.*/revision=(?P<number>\d+)/attempt=[^/]+)/_SUCCESS")
 
@@ -42,7 +42,7 @@ class RevisionLog:
         folder = self.folders().get(number)
         if folder is None:
             folder = f"{self.path}/revision={number}/attempt=a{uuid.uuid4().hex}"
-            rows.to(empty_table(self.spark, self.ddl).schema).write.parquet(folder)
+            conform(rows, self.ddl).write.parquet(folder)
             if not files.exists(self.spark, f"{folder}/_SUCCESS"):
                 raise RuntimeError("Revisions need the _SUCCESS markers of the output committer")
         return self.spark.read.schema(self.ddl).parquet(folder)
@@ -112,8 +112,14 @@ class UpsertTable:
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
 
+    def has(self, number: int) -> bool:
+        """Whether a revision is complete."""
+        return number in self.log.folders()
+
     def upsert(self, number: int, changed: DataFrame) -> None:
         """Store the changed rows as a revision, unless it exists."""
+        if self.has(number):
+            return
         if number % self.snapshot_every == 0:
             unchanged = self.read(before=number).join(changed, self.keys, "left_anti")
             changed = unchanged.unionByName(changed.select(*unchanged.columns))

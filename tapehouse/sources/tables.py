@@ -1,8 +1,10 @@
 """Reading an export: a folder that holds each table as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tapehouse import session
+from tapehouse.functions import times
 from tapehouse.scale.sizing import spread
 from tapehouse.schemas import Channel, Table
 
@@ -18,6 +20,14 @@ def read_deliveries(spark: SparkSession, data_dir: str, channel: Channel) -> Dat
     return spread(read_table(spark, data_dir, channel), channel.id_column)
 
 
+def conform(rows: DataFrame, ddl: str) -> DataFrame:
+    """`rows` with exactly the given columns. Missing ones are null, and instants become UTC."""
+    zoned = [name for name, type_name in rows.dtypes if type_name == "timestamp"]
+    if zoned:
+        rows = rows.withColumns({name: times.from_zoned(rows[name]) for name in zoned})
+    return rows.to(StructType.fromDDL(ddl))
+
+
 def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     return spark.range(1).selectExpr(f"inline(cast(null as array<struct<{ddl}>>))").limit(0)

@@ -7,17 +7,14 @@ one writer per table at a time.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tapehouse import session
+from tapehouse import files, session
 from tapehouse.functions import times
 from tapehouse.functions.identity import record_id
 from tapehouse.scale import sizing
-from tapehouse.scale.joins import absent_from
-from tapehouse.scale.ranks import first_by
+from tapehouse.scale.joins import first_absent
 from tapehouse.schemas import LINEAGE_DDL, RECORD_TABLES, REJECTIONS, StoredTable
-from tapehouse.sources import files
-from tapehouse.sources.tables import empty_table
+from tapehouse.sources.tables import conform, empty_table
 
 # The order in which competing submissions of one identity arrived.
 ARRIVAL = ["ingested_at", "channel", "delivery_id", "position"]
@@ -62,7 +59,7 @@ class Warehouse:
 
     def restore(self, table: StoredTable, rows: DataFrame) -> None:
         """Create a table from rows stored elsewhere, as they are. Fails if the table exists."""
-        self._write(table, _with_month(table, rows), "errorifexists")
+        self._write(table, _with_month(table, conform(rows, _ddl(table))), "errorifexists")
 
     def append_absent(self, table: StoredTable, candidates: DataFrame, load_id: str) -> None:
         """Append the first candidate, by `ARRIVAL`, of each identity that the table lacks."""
@@ -72,22 +69,15 @@ class Warehouse:
         if table.month_of and not sizing.is_small(stored):
             months = [row.month for row in candidates.select("month").distinct().collect()]
             stored = stored.where(F.col("month").isin(months))
-        firsts = first_by(candidates, identity, [name for name in ARRIVAL if name not in identity])
-        absent = absent_from(firsts, stored, identity).withColumns(
+        order = [name for name in ARRIVAL if name not in identity]
+        absent = first_absent(candidates, stored, identity, order).withColumns(
             {"record_id": record_id(table), "load_id": F.lit(load_id)}
         )
         # Rebalancing gives files of even size however the new rows are spread over the months.
         self._write(table, absent.hint("rebalance", *_partitioning(table)), "append")
 
     def _write(self, table: StoredTable, rows: DataFrame, mode: str) -> None:
-        present = set(rows.columns)
-        rows = rows.selectExpr(
-            *(
-                f"cast({f.name if f.name in present else 'null'} as {f.dataType.simpleString()})"
-                f" as {f.name}"
-                for f in StructType.fromDDL(_ddl(table))
-            )
-        )
+        rows = conform(rows, _ddl(table))
         writer = rows.sortWithinPartitions(*_partitioning(table), *table.identity).write.mode(mode)
         writer.partitionBy(_partitioning(table)).parquet(self.path(table))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions import times
 from tapehouse.loading.incremental import SERIES_DDL
 from tapehouse.operators import catalog
-from tapehouse.scale.joins import absent_from
+from tapehouse.scale.joins import first_absent
 from tapehouse.scale.ordered import Scope
 from tapehouse.scale.scratch import reusable
 from tapehouse.schemas import ACTIVE, INACTIVE, POINT, POINT_FEED
@@ -32,9 +32,10 @@ class UnlistedPoints(FeedJob):
         )
 
     def process(self, batch: DataFrame, number: int) -> None:
-        points = reusable(batch.select("submission_id", *POINT))
-        points = catalog.with_source_version(points, self.data_sources, "ts", [], "submission_id")
-        points = catalog.with_asset_record(points, self.asset_records, "ts", ["reason"], "submission_id")
+        key = "submission_id"
+        points = reusable(batch.select(key, *POINT).distinct())
+        points = catalog.with_source_version(points, self.data_sources, "ts", [], key)
+        points = catalog.with_asset_record(points, self.asset_records, "ts", ["reason"], key)
         state, source_known = catalog.asset_state(F.col("asset.record_kind")), F.isnotnull("source")
         found = points.where((state != ACTIVE) | ~source_known).select(
             "submission_id",
@@ -44,7 +45,7 @@ class UnlistedPoints(FeedJob):
             F.when(state == INACTIVE, F.col("asset.reason")).alias("reason"),
         )
         reported = self.findings.read(before=number)
-        self.findings.commit(number, absent_from(reusable(found.distinct()), reported, ["submission_id"]))
+        self.findings.commit(number, first_absent(reusable(found), reported, [key], [key]))
 
     def read(self) -> DataFrame:
         """One row per submission with a finding."""
@@ -89,7 +90,8 @@ class FeedSessions(StreamJob):
         )
 
     def process(self, batch: DataFrame, number: int) -> None:
-        unseen = absent_from(batch.distinct(), self.seen.read(before=number), ["submission_id"])
+        key = ["submission_id"]
+        unseen = first_absent(batch, self.seen.read(before=number), key, key)
         # No pause within one gap's width can end a session, so such a slot collapses to one row.
         slot = F.floor(times.unix_seconds(F.col("received_at")) / self.gap.total_seconds())
         pieces = (

@@ -12,6 +12,7 @@ from tapehouse.operators.series import in_time_order, with_value
 from tapehouse.scale.joins import narrowed
 from tapehouse.scale.ordered import Scope
 from tapehouse.scale.ranks import first_by
+from tapehouse.scale.scratch import reusable
 from tapehouse.schemas import DEACTIVATIONS, POINT, POINT_FEED, SERIES
 from tapehouse.sources.revisions import UpsertTable
 from tapehouse.streaming.runner import StreamJob
@@ -79,15 +80,16 @@ class AssetAvailability(StreamJob):
 class RiskSignals(FeedJob):
     """Every series' risk signal over its stored and fed points.
 
-    Return statistics are kept per series and month. A batch measures again only the months in
-    which it has points, and then joins up each changed series' months.
+    The stored closes are extracted once, and return statistics are kept per series and month. A
+    batch measures again only the months in which it has points, and then joins up the months of
+    each changed series.
     """
 
     def __init__(self, observations: DataFrame, root: str):
         super().__init__(root)
         spark = observations.sparkSession
         self.stored = observations.select(*POINT, "indicators")
-        self.ledger = PointLedger(spark, f"{root}/points", self.stored)
+        self.ledger = PointLedger(spark, f"{root}/points")
         self.months = UpsertTable(
             spark,
             f"{root}/months",
@@ -103,18 +105,14 @@ class RiskSignals(FeedJob):
         )
 
     def initialize(self) -> None:
-        if 0 not in self.signals.log.folders():
-            self._measure(0, with_value(self.stored), only=None)
+        if not self.signals.has(0):
+            self._measure(0, self.ledger.log.commit(0, with_value(self.stored)), only=None)
 
     def process(self, batch: DataFrame, number: int) -> None:
         month = times.month_of(F.col("ts"))
         touched = self.ledger.admit(number, batch).select(*SERIES, month.alias("month"))
-
-        def in_touched_months(points: DataFrame) -> DataFrame:
-            return narrowed(points.withColumn("month", month), touched, touched.columns)
-
-        fed = in_touched_months(self.ledger.log.read(before=number + 1).select(*POINT, "value"))
-        self._measure(number, with_value(in_touched_months(self.stored)).unionByName(fed), touched)
+        values = self.ledger.log.read(before=number + 1).select(*POINT, "value", month.alias("month"))
+        self._measure(number, reusable(narrowed(values, touched, touched.columns)), touched)
 
     def read(self) -> DataFrame:
         """One row per series."""
