@@ -5,6 +5,8 @@ failure or by mistake, therefore adds exactly the rows that are still missing. T
 one writer per table at a time.
 """
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,10 @@ from tapehouse.sources.tables import conform, empty_table
 # The order in which competing submissions of one identity arrived.
 ARRIVAL = ["ingested_at", "channel", "delivery_id", "position"]
 
+# Hadoop's committer publishes everything in the pending folder with this number. If all writes
+# shared the default one, a load would also publish the files that a killed load left there.
+_PENDING_FOLDER_OPTION = "mapreduce.job.application.attempt.id"
+
 
 class Warehouse:
     """The tables under one root folder."""
@@ -77,9 +83,14 @@ class Warehouse:
         self._write(table, absent.hint("rebalance", *_partitioning(table)), "append")
 
     def _write(self, table: StoredTable, rows: DataFrame, mode: str) -> None:
-        rows = conform(rows, _ddl(table))
-        writer = rows.sortWithinPartitions(*_partitioning(table), *table.identity).write.mode(mode)
-        writer.partitionBy(_partitioning(table)).parquet(self.path(table))
+        (
+            conform(rows, _ddl(table))
+            .sortWithinPartitions(*_partitioning(table), *table.identity)
+            .write.mode(mode)
+            .option(_PENDING_FOLDER_OPTION, secrets.randbits(31))
+            .partitionBy(_partitioning(table))
+            .parquet(self.path(table))
+        )
 
 
 def _partitioning(table: StoredTable) -> list[str]:

@@ -9,6 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse import schemas
+from tapehouse.scale.sizing import BLOCK_ROWS_SETTING
+
+# Plans a few rows like a huge table: nothing counts as small, and 13 rows crowd a group.
+LARGE_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BLOCK_ROWS_SETTING: "12"}
 
 _TYPES = {
     "string": pa.string(),

@@ -7,10 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tapehouse import session
-from tapehouse.scale.sizing import BLOCK_ROWS_SETTING
 from tapehouse.sources.warehouse import Warehouse
 from tests import odd_export
-from tests.building import settings
+from tests.building import LARGE_PLANS, settings
 
 
 @pytest.fixture(scope="session")
@@ -32,8 +31,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def large_plans(spark: SparkSession) -> Iterator[None]:
-    """Plan a few rows like a huge table: nothing counts as small, and 12 rows crowd a group."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BLOCK_ROWS_SETTING: "12"}):
+    with settings(spark, LARGE_PLANS):
         yield
 
 

@@ -1,16 +1,23 @@
-"""Every job with an exact result against its plain SQL definition."""
+"""Every job with an exact result against its plain SQL definition, on three exports.
+
+The odd export runs with the plans for large tables, so its crowded groups really are split.
+"""
 
 import inspect
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
+import pyarrow as pa
 import pytest
 
+from tests.building import LARGE_PLANS
 from tests.comparing import assert_same_rows, run_sql
 
 AREAS = ["series", "catalogs", "loads", "audits", "markets", "models", "streams"]
 
 
-def _jobs():
+def _jobs() -> Iterator[tuple]:
     for area in AREAS:
         module = import_module(f"tapehouse.plans.{area}")
         definitions = import_module(f"tapehouse.plans.{area}_sql")
@@ -19,20 +26,40 @@ def _jobs():
                 yield job, getattr(definitions, name.upper(), None)
 
 
-WITH_SQL = [pytest.param(job, sql, id=job.__name__) for job, sql in _jobs() if sql]
+SQL = dict(_jobs())
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, odd_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
+    """Runs the selected jobs ahead of their tests, several at a time: alone, each is mostly idle."""
+    large = spark.newSession()
+    for key, value in LARGE_PLANS.items():
+        large.conf.set(key, value)
+    inputs = {"sample": (spark, sample_dir), "odd": (large, odd_dir), "empty": (spark, empty_dir)}
 
+    def run(job, export: str) -> tuple[pa.Table, str]:
+        result = job(*inputs[export])
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-@pytest.mark.parametrize(("job", "sql"), WITH_SQL)
-def test_on_the_sample_export(spark, sample_dir, job, sql):
-    assert_same_rows(job(spark, sample_dir).toArrow(), run_sql(sample_dir, sql))
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(p["job"], p["export"]): pool.submit(run, p["job"], p["export"]) for p in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("job", "sql"), WITH_SQL)
-def test_on_odd_rows_with_the_plans_for_large_tables(spark, odd_dir, large_plans, job, sql):
-    expected = run_sql(odd_dir, sql)
-    assert expected.num_rows > 0
-    result = job(spark, odd_dir)
-    assert_same_rows(result.toArrow(), expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+@pytest.mark.parametrize("job", [job for job in SQL if SQL[job]])
+@pytest.mark.parametrize("export", ["sample", "odd", "empty"])
+def test_job_matches_its_definition(request, results, job, export):
+    expected = run_sql(request.getfixturevalue(f"{export}_dir"), SQL[job])
+    assert (expected.num_rows == 0) == (export == "empty")
+    rows, plan = results[job, export].result()
+    assert_same_rows(rows, expected)
+    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert unwanted not in plan
+
+
+@pytest.mark.parametrize("job", [job for job in SQL if not SQL[job]])
+@pytest.mark.parametrize("export", ["empty"])
+def test_other_jobs_accept_empty_tables(results, job, export):
+    rows, _ = results[job, export].result()
+    assert rows.num_rows == 0

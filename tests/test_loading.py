@@ -5,6 +5,7 @@ All deliveries here are made up.
 
 import json
 import os
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -129,6 +130,16 @@ def test_a_repeated_point_keeps_its_record_id_and_its_first_value(spark, warehou
     assert tuples(warehouse.read(OBSERVATIONS), "indicators") == [('{"close": 1}',)]
 
 
+def test_files_left_by_a_killed_load_are_not_published_by_the_next(spark, warehouse, tmp_path):
+    fed, killed = submissions(spark, (0, 1)), Warehouse(spark, f"{tmp_path}/killed")
+    feed.append_points(killed, fed)
+    # This is where a finished task's output waits until its job commits.
+    pending = f"{warehouse.path(OBSERVATIONS)}/_temporary/0/task_202601010000_0001_m_000000"
+    shutil.copytree(killed.path(OBSERVATIONS), pending)
+    feed.append_points(warehouse, fed)
+    assert warehouse.read(OBSERVATIONS).count() == 1
+
+
 def test_deactivating_twice_stores_one_marker(spark, warehouse):
     requests = frame(spark, DEACTIVATIONS.ddl, [(1, day(200), "unknown", day(3)), (2, day(200), "a")])
     for outcome in ("inserted", "existing"):
