@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tapehouse import files, session
 from tapehouse.functions import times
 from tapehouse.loading import bars, deactivations, feed, payloads, refresh
+from tapehouse.loading.bar_format import ROW_LIMIT
 from tapehouse.operators import catalog, catalog_history, series, signals
 from tapehouse.scale.scratch import short_lived_stages
 from tapehouse.schemas import (
@@ -24,16 +25,18 @@ from tapehouse.schemas import (
 )
 from tapehouse.sources.landing import Landing
 from tapehouse.sources.warehouse import Warehouse
+from tapehouse.streaming import runner
+from tapehouse.streaming.ingest import BarIngest, PayloadIngest, PointIngest
 
 Arguments = argparse.Namespace
 Command = Callable[[Warehouse, Arguments], DataFrame]
 
 _LOADERS = {
     "payloads": (PAYLOADS, payloads.load_payloads),
-    "bars": (BAR_DOWNLOADS, bars.load_downloads),
     "points": (POINT_FEED, feed.append_points),
     "deactivations": (DEACTIVATIONS, deactivations.deactivate_assets),
 }
+_STREAMS = {"payloads": PayloadIngest, "bars": BarIngest, "points": PointIngest}
 _SIGNALS = {
     "summary": signals.series_summary,
     "trend": signals.series_trend,
@@ -47,10 +50,23 @@ _JSON_OPTIONS = {
 
 
 def _load(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    channel, loader = _LOADERS[args.channel]
+    channel, loader = _LOADERS[args.name.removeprefix("load-")]
     return loader(warehouse, Landing(warehouse.spark, args.landing).read(channel))
 
 
+def _load_bars(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    downloads = Landing(warehouse.spark, args.landing).read(BAR_DOWNLOADS)
+    defaults = {name: getattr(args, name) for name in ("asset_class", "region", "currency")}
+    limited = downloads.fillna({"row_limit": args.limit})
+    return bars.load_downloads(warehouse, limited, bars.Provider(**defaults))
+
+
+def _stream(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    job = _STREAMS[args.channel](warehouse, f"{warehouse.root}/streams/{args.channel}")
+    runner.start(job, Landing(warehouse.spark, args.landing), args.every).awaitTermination()
+    return refresh.rejection_causes(warehouse)
+
+
 def _refresh(warehouse: Warehouse, args: Arguments) -> DataFrame:
     refresh.refresh_warehouse(warehouse.spark, args.landing, warehouse.root)
     return refresh.rejection_causes(warehouse)
@@ -136,11 +152,22 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--series", nargs=2, metavar=("ASSET", "SOURCE"), help="default: all")
         return with_bounds(added)
 
-    added = command("load", _load, "load one channel and give its receipts", writes=True)
-    added.add_argument("channel", choices=_LOADERS)
-    added.add_argument("landing", help="the landing folder")
-    added = command("refresh", _refresh, "load and publish; list rejections", writes=True)
-    added.add_argument("landing", help="the landing folder")
+    def from_landing(name: str, run: Command, summary: str) -> argparse.ArgumentParser:
+        added = command(name, run, summary, writes=True)
+        added.add_argument("landing", help="the landing folder")
+        return added
+
+    from_landing("refresh", _refresh, "load all inputs and publish; lists causes of rejection")
+    for name in _LOADERS:
+        from_landing(f"load-{name}", _load, f"load the landed {name}; gives their receipts")
+    added = from_landing("load-bars", _load_bars, "load price files; options are their defaults")
+    added.add_argument("--limit", type=int, default=ROW_LIMIT, help="how many last bars to load")
+    added.add_argument("--asset-class", default=bars.DAILY_BARS.asset_class)
+    added.add_argument("--region", default=bars.DAILY_BARS.region)
+    added.add_argument("--currency", default=bars.DAILY_BARS.currency)
+    added = from_landing("stream", _stream, "load only what has landed since the last time")
+    added.add_argument("channel", choices=_STREAMS)
+    added.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     added = command("deactivate", _deactivate, "mark an asset unavailable", writes=True)
     added.add_argument("asset_id")
     added.add_argument("valid_from", **time)

@@ -91,7 +91,8 @@ def parse_time_text(text: Column) -> Column:
     """A date, or a date and time with optional fraction and zone, in UTC; else null."""
     local = first_match(text, rf"^({_DATE}(?:\z|{_CLOCK})){_ZONE}?\z").try_cast("timestamp_ntz")
     sign = F.substring(text, -6, 1)
-    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
+    hours = F.substring(text, -5, 2).try_cast("int")
+    minutes = hours * 60 + F.substring(text, -2, 2).try_cast("int")
     has_offset = sign.isin("+", "-") & (F.substring(text, -3, 1) == ":")
     to_utc = F.when(~has_offset, 0).when(sign == "+", -minutes).otherwise(minutes)
     return F.timestamp_add("MINUTE", to_utc, local)

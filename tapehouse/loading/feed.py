@@ -60,7 +60,8 @@ def append_points(warehouse: Warehouse, feed: DataFrame, load_id: str | None = N
     submitted = submission(materialize(check_feed(feed)))
     load_id = load(warehouse, submitted, load_id=load_id)
     existing = F.col("outcome") == "existing"
-    answers = outcomes(warehouse, OBSERVATIONS, submitted[OBSERVATIONS], load_id, "record_id").select(
+    accepted = outcomes(warehouse, OBSERVATIONS, submitted[OBSERVATIONS], load_id, "record_id")
+    answers = accepted.select(
         "delivery_id",
         "outcome",
         F.when(~existing, F.col("stored.delivery_id")).alias("first_submission_id"),

@@ -86,7 +86,7 @@ class SummaryTable:
         self.apply(number, valid_rows)
 
     def read(self) -> DataFrame:
-        """The summaries, with the number of fed points in each and the `action` that they caused."""
+        """The summaries, with the number of fed points in each and the resulting `action`."""
         action = (
             F.when(F.col("new_points") == 0, "unchanged")
             .when(F.col("new_points") == F.col("points"), "inserted")

@@ -152,7 +152,7 @@ def _checks() -> tuple[Column, Column, dict[str, Column]]:
 
 
 def _parse(get: bags.MemberGetter, section: str) -> Column:
-    """A section's `records`, with a value and a problem per field; null if the section is absent."""
+    """A section's `records`, with a value and a problem per field; null if it is absent."""
     fields = SECTIONS[section]
     names = [name for field in fields for name in (field.name, field.alias) if name]
     elements = get(section, f"array<struct<{', '.join(f'{name}: variant' for name in names)}>>")
@@ -162,8 +162,8 @@ def _parse(get: bags.MemberGetter, section: str) -> Column:
             problems = F.array(*(field.problem(members, values[field.column]) for field in fields))
             return F.struct(values.alias("values"), problems.alias("problems"))
 
-        values = F.struct(*(field.read(field.given(members)).alias(field.column) for field in fields))
-        return F.when(members.isNotNull(), let(values, with_problems))
+        values = [field.read(field.given(members)).alias(field.column) for field in fields]
+        return F.when(members.isNotNull(), let(F.struct(*values), with_problems))
 
     def if_present(records: Column) -> Column:
         is_present = records.isNotNull() | get(section, "variant").isNotNull()
@@ -173,13 +173,13 @@ def _parse(get: bags.MemberGetter, section: str) -> Column:
 
 
 def _filled(section: str) -> Column:
-    def record(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.struct(
-            *(F.coalesce(values[f.column], F.lit(f.default)).alias(f.column) for f in SECTIONS[section])
-        )
+    def value(record: Column, field: Field) -> Column:
+        return F.coalesce(record["values"][field.column], F.lit(field.default)).alias(field.column)
 
-    return F.transform(f"document.{section}.records", record)
+    return F.transform(
+        f"document.{section}.records",
+        lambda record: F.struct(*(value(record, field) for field in SECTIONS[section])),
+    )
 
 
 def _violation(section: str, position: Column, field: str, problem: Column) -> Column:

@@ -14,7 +14,9 @@ from tapehouse.schemas import (
     OBSERVATIONS,
     PAYLOADS,
     REJECTIONS,
+    SERIES,
     VERSION,
+    StoredTable,
 )
 from tapehouse.sources.landing import Landing
 from tapehouse.sources.warehouse import Warehouse
@@ -44,10 +46,11 @@ def _versions(checked: DataFrame, section: str, id_column: str) -> DataFrame:
 
 def submission(checked: DataFrame) -> Submission:
     """The records of the accepted batches and the violations of the others."""
+    points = _records(checked, "time_series")
     return {
         DATA_SOURCES: _versions(checked, "sources", "source_id"),
         ASSET_RECORDS: _versions(checked, "assets", "asset_id"),
-        OBSERVATIONS: _records(checked, "time_series").withColumn("record_kind", F.lit(OBSERVATION)),
+        OBSERVATIONS: points.withColumn("record_kind", F.lit(OBSERVATION)),
         REJECTIONS: violations(checked).select(
             "section", "field", "problem", *lineage(PAYLOADS, F.col("position"))
         ),
@@ -56,27 +59,24 @@ def submission(checked: DataFrame) -> Submission:
 
 def stored_records(warehouse: Warehouse) -> DataFrame:
     """Every stored record that came from a batch, with its place in it and its `load_id`."""
-    sections = [
-        warehouse.read(table)
-        .where(F.col("channel") == PAYLOADS.name)
-        .select(
+
+    def of_section(section: str, table: StoredTable, time: str) -> DataFrame:
+        loaded = warehouse.read(table).where(F.col("channel") == PAYLOADS.name)
+        unused_ids = {name: F.lit(None) for name in SERIES if name not in table.identity}
+        return loaded.withColumns(unused_ids).select(
             F.col("delivery_id").alias("payload_id"),
             F.lit(section).alias("section"),
             "position",
-            *(
-                (F.col(name) if name in table.identity else F.lit(None).cast("string")).alias(name)
-                for name in ("asset_id", "source_id")
-            ),
+            *SERIES,
             F.col(time).alias("record_time"),
             "load_id",
         )
-        for section, table, time in [
-            ("sources", DATA_SOURCES, "valid_from"),
-            ("assets", ASSET_RECORDS, "valid_from"),
-            ("time_series", OBSERVATIONS, "ts"),
-        ]
-    ]
-    return sections[0].union(sections[1]).union(sections[2])
+
+    return (
+        of_section("time_series", OBSERVATIONS, "ts")
+        .union(of_section("assets", ASSET_RECORDS, "valid_from"))
+        .union(of_section("sources", DATA_SOURCES, "valid_from"))
+    )
 
 
 def receipts(checked: DataFrame, warehouse: Warehouse, load_id: str) -> DataFrame:
@@ -96,7 +96,9 @@ def receipts(checked: DataFrame, warehouse: Warehouse, load_id: str) -> DataFram
     return submitted.join(stored, "payload_id", "left").fillna(0, list(new_counts.values()))
 
 
-def load_payloads(warehouse: Warehouse, payloads: DataFrame, load_id: str | None = None) -> DataFrame:
+def load_payloads(
+    warehouse: Warehouse, payloads: DataFrame, load_id: str | None = None
+) -> DataFrame:
     """Load a table of batches and return their receipts."""
     checked = materialize(check_payloads(payloads))
     return receipts(checked, warehouse, load(warehouse, submission(checked), load_id=load_id))
@@ -104,4 +106,5 @@ def load_payloads(warehouse: Warehouse, payloads: DataFrame, load_id: str | None
 
 def ingest_payloads(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> DataFrame:
     """Load the batches in a landing folder and return their receipts."""
-    return load_payloads(Warehouse(spark, warehouse_dir), Landing(spark, landing_dir).read(PAYLOADS))
+    payloads = Landing(spark, landing_dir).read(PAYLOADS)
+    return load_payloads(Warehouse(spark, warehouse_dir), payloads)

@@ -83,7 +83,7 @@ def refresh_warehouse(
 
 
 def holdings(warehouse: Warehouse) -> DataFrame:
-    """Per asset, the versions, markers, points and series that the warehouse holds, and its state."""
+    """Per asset, its state and the number of its stored versions, markers, points and series."""
     is_marker = catalog.is_marker()
     records = (
         warehouse.read(ASSET_RECORDS)

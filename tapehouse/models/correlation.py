@@ -72,17 +72,15 @@ def correlated_series(
             "returns",
         )
     )
-    members = materialize(
-        Ordered.of(vectors, ["shape"], ["tie"]).annotate(idx=Scan.position(), copies=Scan.size()).rows
-    )
+    by_shape = Ordered.of(vectors, ["shape"], ["tie"])
+    members = materialize(by_shape.annotate(idx=Scan.position(), copies=Scan.size()).rows)
     shapes = members.where(F.col("idx") == 0).select("shape", "copies", "days", "returns")
-    by_day = shapes.select(F.posexplode("days").alias("place", "day")).groupBy("day")
-    starts = by_day.agg(F.count_if(F.col("place") == 0).alias("shapes")).collect()
-    calendar = np.array(sorted(row.day for row in starts))
+    days = shapes.select(F.explode("days").alias("day")).distinct().collect()
+    calendar = np.array(sorted(row.day for row in days))
 
     # Days that only one of two series has dilute the cosine of their whole vectors.
     similarity = min_correlation * min_overlap
-    banding = Banding.for_recall(sum(row.shapes for row in starts), similarity, recall)
+    banding = Banding.for_recall(shapes.count(), similarity, recall)
     with_itself = shapes.where(F.col("copies") > 1).selectExpr("shape as a", "shape as b")
     candidates = _candidates(shapes, calendar, banding, similarity, seed).union(with_itself)
     matches = _measured(reusable(candidates), shapes, calendar).where(
@@ -145,7 +143,7 @@ def _measured(candidates: DataFrame, shapes: DataFrame, calendar: np.ndarray) ->
         )
 
     pairs = candidates
-    for side, other in ("ab", "ba"):
+    for side, other in (("a", "b"), ("b", "a")):
         vector = F.struct("copies", "days", "returns").alias(f"vector_{side}")
         vectors = shapes.select(F.col("shape").alias(side), vector)
         pairs = lookup_join(pairs, vectors, [side], spread_by=other, how="inner")

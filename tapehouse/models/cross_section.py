@@ -31,7 +31,7 @@ def market_factor(observations: DataFrame, min_days: int = MIN_RETURN_DAYS) -> D
     )
     calendar = sorted(row.day for row in returns.select("day").distinct().collect())
     if not calendar:
-        return returns.select(*SERIES, "days", F.lit(0.0).alias("loading"), F.lit(0.0).alias("explained_share"))
+        return returns.selectExpr(*SERIES, "days", "0d as loading", "0d as explained_share")
     slots = pa.table({"day": calendar, "slot": pa.array(range(len(calendar)), pa.int32())})
     vectors = materialize(
         returns.join(to_broadcast(returns.sparkSession, slots), "day")
@@ -47,11 +47,13 @@ def market_factor(observations: DataFrame, min_days: int = MIN_RETURN_DAYS) -> D
     both_signs = F.explode(F.array("entries", F.transform("entries", lambda entry: -entry)))
     mirrored = vectors.select(both_signs.alias("entries"))
     features = array_to_vector(F.col("entries"))
-    factor = PCA(k=1, inputCol="features", outputCol="score").fit(mirrored.withColumn("features", features))
+    pca = PCA(k=1, inputCol="features", outputCol="score")
+    factor = pca.fit(mirrored.withColumn("features", features))
     scored = factor.transform(vectors.withColumn("features", features))
     loading = vector_to_array(F.col("score"))[0]
 
-    total, explained, squares = scored.agg(F.sum(loading), F.sum(loading**2), F.sum("squares")).first()
+    sums = scored.agg(F.sum(loading), F.sum(loading**2), F.sum("squares"))
+    total, explained, squares = sums.first()
     return scored.select(
         *SERIES,
         "days",

@@ -15,6 +15,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SKETCH_WORDS = 4
 SKETCH_BITS = 64 * SKETCH_WORDS
 
+# The GARCH search, in (persistence, alpha's share of it).
+_COARSE_GRID = list(itertools.product((0, 0.3, 0.6, 0.8, 0.9, 0.97), (0.03, 0.1, 0.25, 0.6)))
+_NEIGHBOURS = np.array(list(itertools.product((0, -1, 1), repeat=2)))
+_FIRST_STEP = 0.15
+_STEP_SHRINK = 0.65
+
 
 def on_calendar(days: pd.Series, returns: pd.Series, calendar: np.ndarray) -> np.ndarray:
     """A matrix with one row per series and one column per calendar day, NaN where it has none."""
@@ -33,11 +39,12 @@ def centered(matrix: np.ndarray) -> np.ndarray:
 
 
 def correlations(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
-    """Row by row, the days that both matrices have and the correlation over them (0 if constant)."""
+    """Row by row, the number of common days and the correlation over them (0 if constant)."""
     common = ~np.isnan(a) & ~np.isnan(b)
     varies = np.ones(len(a), dtype=bool)
     for side in (a, b):
-        varies &= side.min(1, where=common, initial=np.inf) < side.max(1, where=common, initial=-np.inf)
+        least = side.min(axis=1, where=common, initial=np.inf)
+        varies &= least < side.max(axis=1, where=common, initial=-np.inf)
     a, b = (centered(np.where(common, side, np.nan)) for side in (a, b))
     scale = np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
     correlation = np.divide((a * b).sum(axis=1), scale, out=np.zeros(len(a)), where=varies)
@@ -91,11 +98,9 @@ def fit_garch(returns: pd.Series, max_persistence: float, refinements: int) -> p
     def best_of(points: np.ndarray) -> np.ndarray:
         return points[np.arange(len(points)), filtered(points)[0].argmin(axis=1), None]
 
-    coarse = np.array(list(itertools.product((0, 0.3, 0.6, 0.8, 0.9, 0.97), (0.03, 0.1, 0.25, 0.6))))
-    best = best_of(np.tile(coarse, (len(matrix), 1, 1)))
-    around = np.array(list(itertools.product((0, -1, 1), repeat=2)))
+    best = best_of(np.tile(_COARSE_GRID, (len(matrix), 1, 1)))
     for refinement in range(refinements):
-        best = best_of((best + around * 0.15 * 0.65**refinement).clip(0, 1))
+        best = best_of((best + _NEIGHBOURS * _FIRST_STEP * _STEP_SHRINK**refinement).clip(0, 1))
     _, alpha, persistence, level = (column[:, 0] for column in filtered(best))
     return pd.DataFrame(
         {

@@ -65,7 +65,8 @@ def train_line(
     observations: DataFrame, asset_id: str, source_id: str, indicator: str = CLOSE
 ) -> LineModel | None:
     """Fit one series, however long, across the cluster. None if it has fewer than two values."""
-    training = materialize(_placed_values(one_series(observations, asset_id, source_id), indicator).rows)
+    points = one_series(observations, asset_id, source_id)
+    training = materialize(_placed_values(points, indicator).rows)
     if len(training.take(MIN_TREND_VALUES)) < MIN_TREND_VALUES:
         return None
     stages = [
@@ -77,8 +78,8 @@ def train_line(
 
 def longest_series(observations: DataFrame, indicator: str = CLOSE) -> tuple[str, str] | None:
     """The ids of the series with the most numeric values, the least ids on a tie."""
-    counts = only_values(observations.select(*SERIES, "indicators"), indicator).groupBy(*SERIES).count()
-    longest = counts.orderBy(F.desc("count"), *SERIES).first()
+    values = only_values(observations.select(*SERIES, "indicators"), indicator)
+    longest = values.groupBy(*SERIES).count().orderBy(F.desc("count"), *SERIES).first()
     return None if longest is None else (longest.asset_id, longest.source_id)
 
 
@@ -91,7 +92,8 @@ def backtest(observations: DataFrame, indicator: str = CLOSE) -> DataFrame:
     x, y = F.col("idx").cast("double"), F.col("value")
     sums = {"n": F.lit(1), "sum_x": x, "sum_y": y, "sum_xx": x * x, "sum_xy": x * y}
     values = _placed_values(observations, indicator).annotate(
-        previous=Scan.previous(y), **{name: Scan.total(term, Scope.BEFORE) for name, term in sums.items()}
+        previous=Scan.previous(y),
+        **{name: Scan.total(term, Scope.BEFORE) for name, term in sums.items()},
     )
     n, sum_x, sum_y, sum_xx, sum_xy = map(F.col, sums)
     slope = F.try_divide(n * sum_xy - sum_x * sum_y, n * sum_xx - sum_x * sum_x)
@@ -124,29 +126,41 @@ def robust_forecast(
     Each pass drops for good the values more than `max_residual` root mean squared residuals off
     the line. The column `rounds` counts the passes that dropped any.
     """
-    value, idx, dropped_in = F.col("value"), F.col("idx"), F.col("dropped_in")
-    line = signals.line_aggregates(F.when(dropped_in.isNull(), value), idx)
+    value, idx, settled = F.col("value"), F.col("idx"), F.col("settled")
+    line = signals.line_aggregates(value, idx) | {"kept": F.count("*"), "first_idx": F.min(idx)}
+    whole = {"size": F.count("*"), "largest": F.max(F.abs(value)), "last_idx": F.max(idx)}
+    fit = F.struct("kept", "slope", "intercept")
     residual = F.abs(value - (F.col("intercept") + F.col("slope") * idx))
     tolerance = F.greatest(max_residual * signals.line_rmse(), signals.NOISE * F.col("largest"))
-    pulls_line = dropped_in.isNull() & (residual > tolerance)
+    is_first = idx == F.col("first_idx")
+    dropped_some = ~settled & (F.col("kept") < F.col("fit.kept"))
+    after_pass = {
+        "fit": F.when(dropped_some, fit).otherwise(F.col("fit")),
+        "rounds": F.col("rounds") + dropped_some.cast("int"),
+        "settled": ~dropped_some,
+    }
 
     def refit(values: DataFrame, stats: GroupStats) -> DataFrame:
-        values = values.withColumn("dropped_in", F.lit(None).cast("int"))
-        values = stats.attach(values, largest=F.max(F.abs(value)), **line)
-        for number in range(1, max_refits + 1):
-            if stats.rules_out(values, pulls_line):
-                break
-            values = values.withColumn("dropped_in", F.when(pulls_line, number).otherwise(dropped_in))
-            values = stats.attach(values, **line)
-        slope, intercept = F.first("slope"), F.first("intercept")
-        return values.groupBy(*SERIES).agg(
-            F.coalesce(F.max(dropped_in), F.lit(0)).alias("rounds"),
-            F.count_if(dropped_in.isNull()).alias("kept_values"),
-            F.count(dropped_in).alias("dropped_values"),
-            slope.alias("model_slope"),
-            intercept.alias("model_intercept"),
-            (intercept + slope * (F.max(idx) + 1)).alias("forecast_next_value"),
+        values = (
+            stats.attach(values, **whole, **line)
+            .where(F.col("size") >= MIN_TREND_VALUES)
+            .withColumns({"fit": fit, "rounds": F.lit(0), "settled": F.lit(False)})
         )
+        for _ in range(max_refits):
+            if stats.rules_out(values, ~settled & (residual > tolerance)):
+                break
+            values = stats.attach(values.where(settled | (residual <= tolerance)), **line)
+            # A series whose line has settled goes on as a single row that carries its fit.
+            values = values.withColumns(after_pass).where(~settled | is_first)
+        return values.where(is_first).select(*SERIES, "rounds", "size", "last_idx", "fit.*")
 
-    fits = per_group(_placed_values(observations, indicator), refit)
-    return fits.where(F.col("kept_values") + F.col("dropped_values") >= MIN_TREND_VALUES)
+    forecast = F.col("intercept") + F.col("slope") * (F.col("last_idx") + 1)
+    return per_group(_placed_values(observations, indicator), refit).select(
+        *SERIES,
+        "rounds",
+        F.col("kept").alias("kept_values"),
+        (F.col("size") - F.col("kept")).alias("dropped_values"),
+        F.col("slope").alias("model_slope"),
+        F.col("intercept").alias("model_intercept"),
+        forecast.alias("forecast_next_value"),
+    )

@@ -63,8 +63,8 @@ def predict_risk(observations: DataFrame, month: date, seed: int = 1) -> DataFra
     forest = RandomForestClassifier(
         numTrees=40, maxDepth=4, minInstancesPerNode=5, weightCol="weight", seed=seed
     ).fit(training.withColumns({"label": label, "weight": F.get(weights, label)}))
-    predicted = F.get(levels, F.col("prediction").cast("int"))
-    return forest.transform(upcoming).select(*SERIES, "actual_risk", predicted.alias("predicted_risk"))
+    predicted = F.get(levels, F.col("prediction").cast("int")).alias("predicted_risk")
+    return forest.transform(upcoming).select(*SERIES, "actual_risk", predicted)
 
 
 def accuracy_by_level(predictions: DataFrame) -> DataFrame:

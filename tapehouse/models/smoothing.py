@@ -28,10 +28,11 @@ def smoothing_forecast(
         place=Scan.position(), previous=Scan.previous(F.col("value"))
     )
     steps = values.rows.select(
-        *SERIES, "place", "value", F.coalesce(F.col("value") - F.col("previous"), F.lit(0.0)).alias("step")
+        *SERIES, "place", "value", F.zeroifnull(F.col("value") - F.col("previous")).alias("step")
     )
     names = {f"error{i}": alpha for i, alpha in enumerate(sorted(alphas))}
-    errors = decayed_sums(steps, SERIES, "place", "step", {name: 1 - a for name, a in names.items()})
+    decays = {name: 1 - alpha for name, alpha in names.items()}
+    errors = decayed_sums(steps, SERIES, "place", "step", decays)
     fits = [
         F.struct(
             F.sum(F.col(name) * F.col(name)).alias("squares"),

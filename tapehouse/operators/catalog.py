@@ -6,7 +6,7 @@ afterwards, so an older version never brings back a deactivated asset. A marker
 of the same instant.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions import times
@@ -63,10 +63,17 @@ def page(snapshot: DataFrame, id_column: str, offset: int = 0, limit: int = PAGE
     order = _list_order(id_column)
     if offset > _MAX_TOP_K_OFFSET:
         # A top-k would pull all skipped rows through one task.
-        listed = numbered(snapshot, order, "list_offset")
-        return listed.where(F.col("list_offset").between(offset, offset + limit - 1)).orderBy(*order)
-    place = F.row_number().over(Window.orderBy(*order)).cast("long") + (offset - 1)
-    return snapshot.orderBy(*order).offset(offset).limit(limit).withColumn("list_offset", place)
+        on_page = F.col("list_offset").between(offset, offset + limit - 1)
+        return numbered(snapshot, order, "list_offset").where(on_page).orderBy(*order)
+    age = times.newest_first(F.col("valid_from"))
+    entries = F.sort_array(F.collect_list(F.struct(age, id_column, F.struct("*").alias("row"))))
+    return (
+        snapshot.orderBy(*order)
+        .offset(offset)
+        .limit(limit)
+        .select(F.posexplode(entries).alias("place", "entry"))
+        .select("entry.row.*", (F.col("place").cast("long") + offset).alias("list_offset"))
+    )
 
 
 def _list_order(id_column: str) -> list[Column]:
@@ -154,7 +161,7 @@ def describe_points(
         asset_records.groupBy("asset_id")
         .agg(F.min("valid_from").alias("first"))
         .where(F.col("first") > times.earliest())
-        .select("asset_id", times.earliest().alias("valid_from"), F.lit(not_yet_valid).alias("record_kind"))
+        .withColumns({"valid_from": times.earliest(), "record_kind": F.lit(not_yet_valid)})
     )
     records = asset_records.unionByName(preludes, allowMissingColumns=True)
 

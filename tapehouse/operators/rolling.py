@@ -58,7 +58,8 @@ def rolling_risk(
     def measures(rows: DataFrame, window: WindowSpec) -> DataFrame:
         recent = window.rowsBetween(1 - lookback, 0)
         change = ratings.simple_return(F.lag("value").over(window), F.col("value"))
-        return rows.withColumns({"change": change, "seen": F.row_number().over(window)}).withColumns(
+        changes = rows.withColumns({"change": change, "seen": F.row_number().over(window)})
+        return changes.withColumns(
             {
                 "return_observations": F.count("change").over(recent),
                 "volatility": F.coalesce(F.stddev_pop("change").over(recent), F.lit(0.0)),
@@ -66,7 +67,8 @@ def rolling_risk(
             }
         )
 
-    rated = ordered_values(observations, indicator).trailing(max(lookback, MIN_RISK_VALUES), measures)
+    values = ordered_values(observations, indicator)
+    rated = values.trailing(max(lookback, MIN_RISK_VALUES), measures)
     return rated.rows.where(F.col("seen") >= MIN_RISK_VALUES).select(
         *POINT,
         "return_observations",

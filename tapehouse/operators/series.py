@@ -82,7 +82,7 @@ def series_head(
     start: times.Instant | None = None,
     end: times.Instant | None = None,
 ) -> DataFrame:
-    """The earliest `limit` points of every series within inclusive bounds, with their `position`."""
+    """Every series' earliest `limit` points within inclusive bounds, with their `position`."""
     if not 1 <= limit <= MAX_POINT_LIMIT:
         raise ValueError(f"limit must be from 1 to {MAX_POINT_LIMIT}")
     placed = series_positions(observations.where(times.between(F.col("ts"), start, end)))

@@ -170,7 +170,7 @@ def _aggregate(values: Ordered) -> DataFrame:
 
 
 def line_aggregates(y: Column, x: Column) -> dict[str, Column]:
-    """The least-squares line through the rows where `y` isn't null, and the input of `line_rmse`."""
+    """The least-squares line through the rows with a `y`, and the input of `line_rmse`."""
     return {
         "slope": F.regr_slope(y, x),
         "intercept": F.regr_intercept(y, x),

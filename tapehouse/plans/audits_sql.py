@@ -66,7 +66,8 @@ bars AS (
         bool_or(is_price AND value <= 0) AS non_positive,
         map(list(indicator), list(value)) AS v
     FROM (
-        SELECT *, indicator IN ('open', 'high', 'low', 'close', 'quoted_price', 'bid', 'ask') AS is_price
+        SELECT *, indicator IN ('open', 'high', 'low', 'close', 'quoted_price', 'bid', 'ask')
+            AS is_price
         FROM point_members
     )
     GROUP BY ALL
@@ -91,7 +92,8 @@ SELECT * FROM checks WHERE rule IS NOT NULL
 SERIES_GAPS = """
 WITH pairs AS (
     SELECT asset_id, source_id,
-        lag(day) OVER (PARTITION BY asset_id, source_id ORDER BY day) AS day_before, day AS day_after
+        lag(day) OVER (PARTITION BY asset_id, source_id ORDER BY day) AS day_before,
+        day AS day_after
     FROM (SELECT DISTINCT asset_id, source_id, ts::DATE AS day FROM observations)
 ),
 skipped AS (SELECT *, unnest(range(day_before + 1, day_after, INTERVAL 1 DAY)) AS day FROM pairs)
@@ -119,7 +121,8 @@ WHERE n >= 20 AND mad >= 1e-12 AND abs(score) > 6
 
 SOURCE_RECONCILIATION = f"""
 WITH {DAILY_RETURNS}
-SELECT asset_id, day, source_id, close, count(*) OVER d AS sources, median(close) OVER d AS consensus,
+SELECT asset_id, day, source_id, close, count(*) OVER d AS sources,
+    median(close) OVER d AS consensus,
     (close - consensus) / nullif(abs(consensus), 0) AS deviation
 FROM daily_closes
 WINDOW d AS (PARTITION BY asset_id, day)

@@ -30,8 +30,15 @@ def sources_as_of(spark: SparkSession, data_dir: str, as_of: Instant = "2026-04-
     """The first page of the providers known at a past time, newest description first."""
     sources = catalog.sources_as_of(read_table(spark, data_dir, DATA_SOURCES), as_of)
     return catalog.page(sources, "source_id").select(
-        *["source_id", "list_offset", "record_id", "name", "vendor_type", "api_url", "license"],
-        *["attributes", "valid_from"],
+        "source_id",
+        "list_offset",
+        "record_id",
+        "name",
+        "vendor_type",
+        "api_url",
+        "license",
+        "attributes",
+        "valid_from",
     )
 
 
@@ -50,8 +57,16 @@ def lookup_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def asset_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every asset's versions and markers in order, with the period that each one held."""
     return catalog_history.asset_history(read_table(spark, data_dir, ASSET_RECORDS)).select(
-        *["record_id", "asset_id", "position", "record_kind", "status", "symbol", "name", "reason"],
-        *["valid_from", "valid_to"],
+        "record_id",
+        "asset_id",
+        "position",
+        "record_kind",
+        "status",
+        "symbol",
+        "name",
+        "reason",
+        "valid_from",
+        "valid_to",
     )
 
 
@@ -98,6 +113,6 @@ def observations_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asset_coverage(spark: SparkSession, data_dir: str, as_of: Instant = "2026-07-01") -> DataFrame:
-    """The catalog against the store: assets with no or stale points, and points without an asset."""
+    """The assets with no or stale points, and the points without an asset in the catalog."""
     records = read_table(spark, data_dir, ASSET_RECORDS)
     return profiles.asset_coverage(records, read_table(spark, data_dir, OBSERVATIONS), as_of)

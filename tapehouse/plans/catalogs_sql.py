@@ -46,7 +46,8 @@ WHERE entity = 'source'
 
 ASSET_HISTORY = f"""
 WITH {PERIODS}
-SELECT record_id, asset_id, position, record_kind, status, symbol, name, reason, valid_from, valid_to
+SELECT record_id, asset_id, position, record_kind, status, symbol, name, reason, valid_from,
+    valid_to
 FROM asset_periods
 """
 

@@ -126,7 +126,8 @@ close_signals AS (
 RETURNS = f"""{VALUES},
 point_returns AS (
     SELECT asset_id, source_id, ts, value, lag(ts) OVER w AS previous_ts,
-        lag(value) OVER w AS previous_value, (value - previous_value) / previous_value AS simple_return
+        lag(value) OVER w AS previous_value,
+        (value - previous_value) / previous_value AS simple_return
     FROM closes
     WINDOW w AS (PARTITION BY asset_id, source_id ORDER BY ts)
     QUALIFY previous_value <> 0
@@ -134,7 +135,9 @@ point_returns AS (
 
 DAILY_RETURNS = f"""{VALUES},
 daily_closes AS (
-    SELECT asset_id, source_id, ts::DATE AS day, arg_max(value, ts) AS close FROM closes GROUP BY ALL
+    SELECT asset_id, source_id, ts::DATE AS day, arg_max(value, ts) AS close
+    FROM closes
+    GROUP BY ALL
 ),
 daily_returns AS (
     SELECT *, (close - lag(close) OVER w) / nullif(lag(close) OVER w, 0) AS daily_return
@@ -150,7 +153,8 @@ checked_feed AS (
         coalesce(asset_id IS NOT NULL AND source_id IS NOT NULL AND ts IS NOT NULL
             AND json_type(try_cast(indicators AS JSON)) = 'OBJECT'
             AND json_type(try_cast(coalesce(quality, '{{}}') AS JSON)) = 'OBJECT'
-            AND json_type(try_cast(coalesce(provenance, '{{}}') AS JSON)) = 'OBJECT', false) AS is_valid
+            AND json_type(try_cast(coalesce(provenance, '{{}}') AS JSON)) = 'OBJECT',
+            false) AS is_valid
     FROM point_feed
 ),
 valid_feed AS MATERIALIZED (SELECT * FROM checked_feed WHERE is_valid),

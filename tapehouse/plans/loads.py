@@ -74,16 +74,37 @@ def ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_source_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source catalog after adding the provider versions of the valid batches."""
     return _table_after_payloads(spark, data_dir, DATA_SOURCES).select(
-        *["source_id", "valid_from", "name", "vendor_type", "api_url", "license", "attributes"],
-        *["ingested_at", "status", "record_kind", "record_id", "payload_id"],
+        "source_id",
+        "valid_from",
+        "name",
+        "vendor_type",
+        "api_url",
+        "license",
+        "attributes",
+        "ingested_at",
+        "status",
+        "record_kind",
+        "record_id",
+        "payload_id",
     )
 
 
 def append_asset_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset catalog after adding the asset versions of the valid batches."""
     return _table_after_payloads(spark, data_dir, ASSET_RECORDS).select(
-        *["asset_id", "valid_from", "record_kind", "symbol", "name", "asset_class", "region"],
-        *["currency", "description", "attributes", "ingested_at", "status", "record_id"],
+        "asset_id",
+        "valid_from",
+        "record_kind",
+        "symbol",
+        "name",
+        "asset_class",
+        "region",
+        "currency",
+        "description",
+        "attributes",
+        "ingested_at",
+        "status",
+        "record_id",
         "payload_id",
     )
 
@@ -94,7 +115,12 @@ def append_payload_points(spark: SparkSession, data_dir: str) -> DataFrame:
     added = stored.where(F.col("channel") == PAYLOADS.name)
     return bags.with_numbers(added, "indicators", close=CLOSE).select(
         *POINT,
-        *["payload_id", "position", "ingested_at", "indicators", "quality", "provenance"],
+        "payload_id",
+        "position",
+        "ingested_at",
+        "indicators",
+        "quality",
+        "provenance",
         F.size(F.json_object_keys("indicators")).alias("indicator_count"),
         "close",
     )
@@ -149,7 +175,8 @@ def daily_bar_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the provider and each downloaded asset, keeping what the catalog already says."""
     catalogs = (DATA_SOURCES, ASSET_RECORDS)
     warehouse, _ = working_copy(spark, data_dir, *catalogs)
-    checked = materialize(bar_format.check_downloads(read_deliveries(spark, data_dir, BAR_DOWNLOADS)))
+    downloads = read_deliveries(spark, data_dir, BAR_DOWNLOADS)
+    checked = materialize(bar_format.check_downloads(downloads))
     submitted = bars.submission(checked)
     load(warehouse, {table: submitted[table] for table in catalogs})
     return bars.registered_assets(checked, warehouse)
@@ -162,8 +189,10 @@ def daily_bars_to_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     source_id = F.lit(bars.DAILY_BARS.source_id).alias("source_id")
     registered = warehouse.read(ASSET_RECORDS).select("asset_id", source_id)
     summaries = signals.partial_summaries(warehouse.read(OBSERVATIONS), series=registered)
-    trends = summaries.select("asset_id", F.zeroifnull("points").alias("bars"), *signals.trend_columns())
-    return trends.select("asset_id", "bars", "percent_change", "direction")
+    count = F.zeroifnull("points").alias("bars")
+    return summaries.select("asset_id", count, *signals.trend_columns()).select(
+        "asset_id", "bars", "percent_change", "direction"
+    )
 
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,10 +215,9 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def counts(table: StoredTable) -> DataFrame:
         entity = F.col(table.identity[0]).alias("entity_id")
-        return (
-            warehouse.read(table)
-            .groupBy(F.lit(table.name).alias("table_name"), entity)
-            .agg(F.count_if(F.isnull("load_id")).alias("rows_before"), F.count("*").alias("rows_after"))
+        entities = warehouse.read(table).groupBy(F.lit(table.name).alias("table_name"), entity)
+        return entities.agg(
+            F.count_if(F.isnull("load_id")).alias("rows_before"), F.count("*").alias("rows_after")
         )
 
     return counts(DATA_SOURCES).union(counts(ASSET_RECORDS)).union(counts(OBSERVATIONS))

@@ -18,8 +18,8 @@ def _time(value: str) -> str:
         WHEN regexp_full_match({text(value)}, '{_TIME_FORM}')
             THEN try_cast(regexp_replace({text(value)}, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
                 - coalesce(try_cast(nullif(ltrim(
-                    regexp_extract({text(value)}, '[+-]\d\d:\d\d$'), '+'), '') || ':00' AS INTERVAL),
-                    INTERVAL 0 SECOND)
+                    regexp_extract({text(value)}, '[+-]\d\d:\d\d$'), '+'), '') || ':00'
+                    AS INTERVAL), INTERVAL 0 SECOND)
         WHEN json_type({value}) <> 'BOOLEAN' AND {number(value)} BETWEEN 0 AND 2e10
             AND {number(value)} % 1 = 0 THEN make_timestamp(({number(value)})::BIGINT * 1000000)
     END"""
@@ -45,7 +45,8 @@ elements AS MATERIALIZED (
     SELECT * EXCLUDE (stamp), {text(_field("asset_id"))} AS asset_id,
         {text(_field("source_id"))} AS source_id, {_time("stamp")} AS record_time
     FROM (
-        SELECT *, if(section = 'time_series', {_field("timestamp")}, {_field("valid_from")}) AS stamp
+        SELECT *,
+            if(section = 'time_series', {_field("timestamp")}, {_field("valid_from")}) AS stamp
         FROM listed
     )
 )"""
@@ -69,7 +70,8 @@ rules(section, fields, kind, need) AS (VALUES
 given AS (
     SELECT *, coalesce(json_extract(record, '$.' || field),
         if(field = 'class', {_field("asset_class")}, NULL)) AS member
-    FROM elements JOIN (SELECT section, unnest(fields) AS field, kind, need FROM rules) USING (section)
+    FROM elements
+    JOIN (SELECT section, unnest(fields) AS field, kind, need FROM rules) USING (section)
     WHERE json_type(record) = 'OBJECT'
 ),
 violations(payload_id, section, position, field, problem) AS (
@@ -172,8 +174,8 @@ lines AS (
 BARS = rf"""{_LINES},
 parsed AS (
     SELECT download_id, line_number,
-        if(regexp_full_match(date_text, '\d{{4}}-\d\d-\d\d'), try_cast(date_text AS TIMESTAMP), NULL)
-            AS ts,
+        if(regexp_full_match(date_text, '\d{{4}}-\d\d-\d\d'),
+            try_cast(date_text AS TIMESTAMP), NULL) AS ts,
         {_decimal("open_text")} AS open, {_decimal("high_text")} AS high,
         {_decimal("low_text")} AS low, {_decimal("close_text")} AS close,
         try_cast(trunc({_decimal("volume_text")}) AS BIGINT) AS volume,
@@ -222,7 +224,8 @@ SELECT * FROM violations
 INGEST_PAYLOADS = f"""
 WITH {PAYLOAD_RECORDS}
 SELECT payload_id, payload_id NOT IN (SELECT payload_id FROM violations) AS accepted,
-    count(*) FILTER (section = 'sources') AS sources, count(*) FILTER (section = 'assets') AS assets,
+    count(*) FILTER (section = 'sources') AS sources,
+    count(*) FILTER (section = 'assets') AS assets,
     count(*) FILTER (section = 'time_series') AS time_series,
     count(n.record) FILTER (section = 'sources') AS new_sources,
     count(n.record) FILTER (section = 'assets') AS new_assets,

@@ -68,7 +68,8 @@ class_days AS (
     WHERE record_kind = 'version'
     GROUP BY ALL
 )
-SELECT *, 100 * product(1 + index_return) OVER (PARTITION BY asset_class ORDER BY day) AS index_level
+SELECT *,
+    100 * product(1 + index_return) OVER (PARTITION BY asset_class ORDER BY day) AS index_level
 FROM class_days
 """
 

@@ -14,12 +14,14 @@ LIMIT 1
 FORECAST_BACKTEST = f"""
 WITH {VALUES},
 errors AS (
-    SELECT asset_id, source_id, max(abs(value)) OVER (PARTITION BY asset_id, source_id) / 1e6 AS noise,
+    SELECT asset_id, source_id,
+        max(abs(value)) OVER (PARTITION BY asset_id, source_id) / 1e6 AS noise,
         value - regr_intercept(value, idx) OVER w - idx * regr_slope(value, idx) OVER w AS fitted,
         value - last_value(value) OVER w AS naive
     FROM closes
     WINDOW w AS (
-        PARTITION BY asset_id, source_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        PARTITION BY asset_id,
+        source_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     QUALIFY count(*) OVER w >= 2
 ),
 totals AS (
@@ -44,7 +46,8 @@ remaining AS (
     UNION ALL
     SELECT asset_id, source_id, idx, value, pass + 1, largest, last_idx, n
     FROM (
-        SELECT *, value - regr_intercept(value, idx) OVER f - idx * regr_slope(value, idx) OVER f AS miss
+        SELECT *,
+            value - regr_intercept(value, idx) OVER f - idx * regr_slope(value, idx) OVER f AS miss
         FROM remaining
         WHERE pass < 10
         WINDOW f AS (PARTITION BY asset_id, source_id)
@@ -53,7 +56,8 @@ remaining AS (
         3 * sqrt(avg(miss ** 2) OVER (PARTITION BY asset_id, source_id)), largest / 1e6)
 ),
 fits AS (
-    SELECT asset_id, source_id, pass, n, last_idx, count(*) AS kept, regr_slope(value, idx) AS slope,
+    SELECT asset_id, source_id, pass, n, last_idx, count(*) AS kept,
+        regr_slope(value, idx) AS slope,
         regr_intercept(value, idx) AS intercept
     FROM remaining
     GROUP BY ALL
@@ -99,7 +103,8 @@ SELECT asset_id, source_id, day, daily_return FROM daily_returns
 ALL_CORRELATED_PAIRS = f"""
 WITH {DAILY_RETURNS},
 counted AS (SELECT *, count(*) OVER (PARTITION BY asset_id, source_id) AS n FROM daily_returns)
-SELECT a.asset_id AS asset_a, a.source_id AS source_a, b.asset_id AS asset_b, b.source_id AS source_b,
+SELECT a.asset_id AS asset_a, a.source_id AS source_a, b.asset_id AS asset_b,
+    b.source_id AS source_b,
     count(*) AS common_days, corr(a.daily_return, b.daily_return) AS correlation
 FROM counted a JOIN counted b USING (day)
 WHERE [a.asset_id, a.source_id] < [b.asset_id, b.source_id]

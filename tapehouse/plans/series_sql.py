@@ -125,7 +125,8 @@ SELECT asset_id, source_id,
     CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated'
         ELSE 'unchanged' END AS action,
     count(*) FILTER (is_new) AS new_points, count(value) AS count, min(value) AS min,
-    max(value) AS max, avg(value) AS average, arg_min(value, ts) AS first, arg_max(value, ts) AS last
+    max(value) AS max, avg(value) AS average, arg_min(value, ts) AS first,
+    arg_max(value, ts) AS last
 FROM combined
 GROUP BY asset_id, source_id
 """

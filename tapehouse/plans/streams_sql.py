@@ -24,7 +24,8 @@ FROM new_feed
 
 STREAM_DAILY_SUMMARIES = f"""
 WITH {FEED}
-SELECT asset_id, source_id, ts::DATE AS day, count(*) AS count, min(value) AS min, max(value) AS max,
+SELECT asset_id, source_id, ts::DATE AS day, count(*) AS count, min(value) AS min,
+    max(value) AS max,
     avg(value) AS average, arg_min(value, ts) AS first, arg_max(value, ts) AS last
 FROM first_feed
 WHERE value IS NOT NULL
@@ -65,7 +66,8 @@ QUALIFY previous_risk <> risk
 
 STREAM_ASSET_AVAILABILITY = """
 WITH records AS (
-    SELECT asset_id, status, valid_from, symbol, reason, NULL::TIMESTAMP AS received_at, 0 AS request_id
+    SELECT asset_id, status, valid_from, symbol, reason, NULL::TIMESTAMP AS received_at,
+        0 AS request_id
     FROM asset_records
     UNION ALL
     SELECT asset_id, 'inactive', valid_from, NULL, coalesce(reason, 'not available anymore'),
@@ -96,11 +98,13 @@ WITH submissions AS (
     FROM (SELECT DISTINCT * FROM point_feed WHERE source_id IS NOT NULL)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (starts_anew) OVER (PARTITION BY source_id ORDER BY received_at) AS run
+    SELECT *,
+        count(*) FILTER (starts_anew) OVER (PARTITION BY source_id ORDER BY received_at) AS run
     FROM submissions
 )
 SELECT source_id, min(received_at) AS session_start, max(received_at) AS session_end,
-    count(*) AS submissions, count(*) FILTER (ts < received_at - INTERVAL 24 HOUR) AS late_submissions
+    count(*) AS submissions,
+    count(*) FILTER (ts < received_at - INTERVAL 24 HOUR) AS late_submissions
 FROM numbered
 GROUP BY source_id, run
 """

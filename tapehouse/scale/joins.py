@@ -14,6 +14,7 @@ from tapehouse.scale.ranks import first_by
 MAX_BROADCAST_KEYS = 1_000_000
 MAX_BROADCAST_HISTORY = 64
 PAGE_ROWS = 128
+_SALTS_PER_TASK = 4
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,7 +61,8 @@ def lookup_join(
     if not crowded.num_rows:
         return rows.join(lookup, keys, how)
     sizes = sizing.to_broadcast(rows.sparkSession, crowded)
-    salts = F.coalesce(F.ceil(F.col("_rows") / limit), F.lit(1))
+    most_salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.coalesce(F.ceil(F.col("_rows") / limit), F.lit(1)), F.lit(most_salts))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(sizes, keys, "left").withColumn("_salt", salt).drop("_rows")

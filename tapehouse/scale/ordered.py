@@ -145,7 +145,8 @@ class Ordered:
             # Blocks grow with the root of the largest group, so that its summaries fit a task too.
             limit = max(limit, math.isqrt(_OVERSLICING * max(crowded["_rows"].to_pylist())))
             block = f"_block{len(ordered.blocks)}"
-            cut = partial(ordered._cut, sizing.to_broadcast(rows.sparkSession, crowded), limit, block)
+            spans = sizing.to_broadcast(rows.sparkSession, crowded)
+            cut = partial(ordered._cut, spans, limit, block)
             census = Census(cut(census.rows).where(F.col(block) > 0), census.share)
             ordered = replace(ordered, frame=cut(ordered.frame), blocks=(*ordered.blocks, block))
         return ordered
@@ -259,9 +260,10 @@ class Ordered:
         """Number the slices of equal width of every crowded block in the new column `block`."""
         span = F.col("_span")
         slices = F.greatest(F.ceil(F.col("_rows") * _OVERSLICING / limit), F.lit(_MIN_SLICES))
+        width = span["high"] - span["low"]
         number = F.when(span.isNull(), 0)
         for name in self.order:
-            share = (self._coordinate(name, F.col(name)) - span["low"]) / (span["high"] - span["low"])
+            share = (self._coordinate(name, F.col(name)) - span["low"]) / width
             inside = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
             # An earlier column that was constant in the census may still differ in a few rows.
             number = (

@@ -24,7 +24,7 @@ def decayed_sums(
 ) -> DataFrame:
     """Add the recurrence over `value` for each named decay in [0, 1).
 
-    `place` numbers each key's rows from 0 without gaps.
+    `place` numbers each key's rows from 0 without gaps. Values must be below 1e200.
     """
     if not all(0 <= decay < 1 for decay in decays.values()):
         raise ValueError("decays must be at least 0 and below 1")

@@ -33,7 +33,8 @@ class RiskAlerts(FeedJob):
         self.alerts = RevisionLog(
             spark,
             f"{root}/alerts",
-            f"submission_id bigint, {SERIES_DDL}, ts timestamp_ntz, previous_risk string, risk string",
+            f"""submission_id bigint, {SERIES_DDL}, ts timestamp_ntz, previous_risk string,
+            risk string""",
         )
         self.states = UpsertTable(
             spark,
@@ -71,7 +72,8 @@ def _as_points(ledger_rows: DataFrame) -> DataFrame:
 
 def _with_neighbours(arrivals: DataFrame, states: DataFrame, history: DataFrame) -> DataFrame:
     """The states, and the arrivals with the points just `before` and `after` them as they came."""
-    rows = arrivals.withColumn("newest", F.col("point")).unionByName(states, allowMissingColumns=True)
+    arrivals = arrivals.withColumn("newest", F.col("point"))
+    rows = arrivals.unionByName(states, allowMissingColumns=True)
     is_late = F.coalesce(F.col("point.ts") < F.col("before.ts"), F.lit(False)).cast("int")
     placed = materialize(
         Ordered.of(rows, SERIES, _ARRIVAL)
@@ -80,8 +82,8 @@ def _with_neighbours(arrivals: DataFrame, states: DataFrame, history: DataFrame)
         .rows.withColumn("is_late", is_late == 1)
     )
     on_time, late = placed.where(~F.col("is_late")), placed.where("is_late")
-    settled = on_time.select(*SERIES, "point").union(narrowed(history, late, SERIES).select(*SERIES, "point"))
-    return on_time.unionByName(_place_late(late, settled.dropna()), allowMissingColumns=True)
+    settled = narrowed(history, late, SERIES).union(on_time.select(*history.columns).dropna())
+    return on_time.unionByName(_place_late(late, settled), allowMissingColumns=True)
 
 
 def _place_late(late: DataFrame, settled: DataFrame) -> DataFrame:

@@ -64,11 +64,12 @@ class AssetAvailability(StreamJob):
     def process(self, batch: DataFrame, number: int) -> None:
         markers = deactivations.markers(batch)
         present = self.states.read(before=number, only=markers)
+        precedence = [times.newest_first(F.col("valid_from")), ~catalog.is_marker()]
         # The present record has no arrival, and nulls sort first: it beats a repeat of itself.
         winners = first_by(
             present.unionByName(markers, allowMissingColumns=True),
             ["asset_id"],
-            [times.newest_first(F.col("valid_from")), ~catalog.is_marker(), "ingested_at", "delivery_id"],
+            [*precedence, "ingested_at", "delivery_id"],
         )
         self.states.upsert(number, winners.where(F.isnotnull("delivery_id")))
 
@@ -109,9 +110,9 @@ class RiskSignals(FeedJob):
             self._measure(0, self.ledger.log.commit(0, with_value(self.stored)), only=None)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        month = times.month_of(F.col("ts"))
-        touched = self.ledger.admit(number, batch).select(*SERIES, month.alias("month"))
-        values = self.ledger.log.read(before=number + 1).select(*POINT, "value", month.alias("month"))
+        month = times.month_of(F.col("ts")).alias("month")
+        touched = self.ledger.admit(number, batch).select(*SERIES, month)
+        values = self.ledger.log.read(before=number + 1).select(*POINT, "value", month)
         self._measure(number, reusable(narrowed(values, touched, touched.columns)), touched)
 
     def read(self) -> DataFrame:
@@ -127,29 +128,24 @@ class RiskSignals(FeedJob):
 def _join_months(months: DataFrame) -> DataFrame:
     """The risk signal from monthly statistics and the returns that bridge the months."""
     previous = F.last("last", True).over(Scope.BEFORE.window(SERIES, ["month"]))
-    bridge, mean = F.col("bridge"), F.col("mean")
-    own_sum = F.coalesce(F.col("returns") * F.col("return_mean"), F.lit(0.0))
-    returns = F.col("returns") + bridge.isNotNull().cast("int")
-    whole = Window.partitionBy(*SERIES)
-
-    def squares(count, center, variance):
-        return F.coalesce(F.sum(count * (variance + (center - mean) ** 2)), F.lit(0.0))
-
-    within = squares(F.col("returns"), F.col("return_mean"), F.col("return_variance"))
-    latest = F.coalesce("latest_return", bridge)
+    # A bridging return counts as a part of its own, just before the month that it leads into.
+    both_parts = """stack(2,
+        0, 1L, bridge, 0d, bridge,
+        1, returns, return_mean, return_variance, latest_return
+    ) as (part, size, mean, variance, latest)"""
+    size, mean = F.when(F.isnotnull("mean"), F.col("size")), F.col("mean")
+    series = Window.partitionBy(*SERIES)
+    squares = F.sum(size * (F.col("variance") + (mean - F.col("overall_mean")) ** 2))
+    place = F.when(size.isNotNull(), F.struct("month", "part"))
     return (
         months.withColumn("bridge", ratings.simple_return(previous, F.col("first")))
-        .withColumn(
-            "mean",
-            F.try_divide(
-                F.sum(own_sum + F.coalesce(bridge, F.lit(0.0))).over(whole), F.sum(returns).over(whole)
-            ),
-        )
+        .selectExpr(*SERIES, "month", "count", both_parts)
+        .withColumn("overall_mean", F.sum(size * mean).over(series) / F.sum(size).over(series))
         .groupBy(*SERIES)
         .agg(
-            F.sum("count").alias("count"),
-            F.try_divide(within + squares(1, bridge, 0), F.sum(returns)).alias("return_variance"),
-            F.max_by(latest, F.when(latest.isNotNull(), F.col("month"))).alias("latest_return"),
+            F.sum(F.col("count") * F.col("part")).alias("count"),
+            (squares / F.sum(size)).alias("return_variance"),
+            F.max_by("latest", place).alias("latest_return"),
         )
         .select(*SERIES, F.col("count").alias("value_count"), *signals.risk_columns())
     )

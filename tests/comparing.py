@@ -9,7 +9,12 @@ import pyarrow as pa
 
 from tapehouse import schemas
 
-TABLES = (*schemas.RECORD_TABLES, *schemas.CHANNELS, schemas.CATALOG_LOOKUPS, schemas.SERIES_REQUESTS)
+TABLES = (
+    *schemas.RECORD_TABLES,
+    *schemas.CHANNELS,
+    schemas.CATALOG_LOOKUPS,
+    schemas.SERIES_REQUESTS,
+)
 
 _JSON_COLUMNS = {"attributes", "indicators", "quality", "provenance", "record"}
 

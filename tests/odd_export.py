@@ -18,6 +18,7 @@ from tests.comparing import TABLES
 
 ASSETS = ["hot"] * 4 + ["a", "A", "a ", "b", "é", "asset-x-us", "asset-y", "z"]
 SOURCES = ["feed", "feed", "Feed", "dailybars-public"]
+QUALITIES = ["{}", '{"flag":null}', '{"flag":"x"}', '{"flag":false}']
 ODD_VALUES = [0, 0, -3.5, True, False, None, "12.5", "a,b}", [1], {"close": 9}, 10_000, 1.5e-05]
 
 
@@ -67,11 +68,13 @@ class _Draw(random.Random):
         return day(self.randrange(0, 180, 3) + self.choice([0, 0, 0, 2.5 / 24]))
 
     def arrival(self):
-        return day(181) + timedelta(minutes=self.randrange(0, 3000, 30), microseconds=self.randrange(2))
+        minutes = self.randrange(0, 3000, 30)
+        return day(181) + timedelta(minutes=minutes, microseconds=self.randrange(2))
 
     def indicators(self, price, odd_share=0.1):
-        names = self.choice([["open", "high", "low", "close", "volume"]] * 3 + [["close", "bid", "ask"]])
-        names = names + self.choice([[]] * 6 + [["quoted_price"], ["Close"], ["adj.close"], ["écart"]])
+        bar, quote = ["open", "high", "low", "close", "volume"], ["close", "bid", "ask"]
+        extras = [["quoted_price"], ["Close"], ["adj.close"], ["écart"]]
+        names = self.choice([bar, bar, bar, quote]) + self.choice([[]] * 6 + extras)
         return {
             name: self.choice(ODD_VALUES)
             if self.random() < odd_share
@@ -82,11 +85,9 @@ class _Draw(random.Random):
     def sources(self):
         rows = []
         for number in range(30):
-            source_id, since = self.choice(["feed", "feed", "dailybars-public", "x"]), self.catalog_time()
-            described = {"name": f"Provider {number}", "vendor_type": "sample", "attributes": "{}"}
-            rows.append(
-                version(source_id, since, source_id=source_id, license=self.maybe("open"), **described)
-            )
+            source_id = self.choice(["feed", "feed", "dailybars-public", "x"])
+            row = version(source_id, self.catalog_time(), source_id=source_id, vendor_type="sample")
+            rows.append(row | {"name": f"Provider {number}", "license": self.maybe("open")})
         return _once_each(rows)
 
     def asset_records(self):
@@ -129,7 +130,7 @@ class _Draw(random.Random):
                 lineage = {
                     "source_id": source_id,
                     "ingested_at": ts + timedelta(hours=self.choice([-1, 0, 0, 24, 24.5, 900])),
-                    "quality": self.choice(["{}", '{"flag":null}', '{"flag":"x"}', '{"flag":false}']),
+                    "quality": self.choice(QUALITIES),
                     "provenance": self.choice(
                         ["{}", '{"dataset":"d\\u00e9"}', '{"dataset":1,"provider":"p"}']
                     ),
@@ -167,26 +168,30 @@ class _Draw(random.Random):
 
         def tick():
             ids = {"asset_id": self.asset(), "source_id": self.choice(SOURCES)}
-            return ids | {"timestamp": self.stamp(self.market_time()), "indicators": self.indicators(90)}
+            timestamp = self.stamp(self.market_time())
+            return ids | {"timestamp": timestamp, "indicators": self.indicators(90)}
 
         def source():
             return dated({"source_id": self.choice(SOURCES), "name": f"N{self.randrange(99)}"})
 
         makers = {"sources": source, "assets": asset, "time_series": tick}
-        document = {name: [make() for _ in range(self.randrange(5))] for name, make in makers.items()}
+        document = {
+            name: [make() for _ in range(self.randrange(5))] for name, make in makers.items()
+        }
         flaws = [{"assets": None}, {"sources": [1, {"name": 5}]}, {"time_series": {}}, {"other": 1}]
         text = json.dumps(document | self.choice([{}] * 20 + flaws), indent=self.maybe(1, 0.3))
         return self.choice([text] * 30 + [None, "", text[:-3], f"[{text}]", text + "}"])
 
     def download(self, number):
-        layouts = ["Date,Open,High,Low,Close,Volume"] * 6 + ["Note,Volume,Close,Low,High,Open,Date"] * 3
+        layouts = ["Date,Open,High,Low,Close,Volume"] * 6
+        layouts += ["Note,Volume,Close,Low,High,Open,Date"] * 3
         header = self.choice([*layouts, "Date,Close"]).split(",")
         lines = [",".join(header)]
         for _ in range(self.randrange(12)):
             fields = {name: f"{self.uniform(90, 110):.2f}" for name in header}
             fields |= {"Date": str(self.market_time().date()), "Note": '"a,b"'}
-            flaws = [{"Close": ""}, {"Date": ""}, {"Open": "NaN"}, {"Volume": ""}, {"Low": " +1e1 "}]
-            fields |= self.choice([{}] * 25 + flaws)
+            flaws = {"Close": "", "Date": "", "Open": "NaN", "Volume": "", "Low": " +1e1 "}
+            fields |= self.choice([{}] * 25 + [{name: text} for name, text in flaws.items()])
             line = ",".join(fields[name] for name in header)
             lines.append(self.choice([line] * 30 + ["", line[:16]]))
         return (
@@ -204,7 +209,8 @@ class _Draw(random.Random):
         return number, self.arrival(), self.asset(), self.maybe(self.catalog_time()), reason
 
     def lookup(self, number):
-        entity, name = self.choice([("asset", self.asset())] * 2 + [("source", self.choice(SOURCES))])
+        asset, source = ("asset", self.asset()), ("source", self.choice(SOURCES))
+        entity, name = self.choice([asset, asset, source])
         as_of = self.catalog_time() - timedelta(microseconds=self.randrange(2))
         return number, self.arrival(), entity, name, self.maybe(as_of, 0.6)
 

@@ -71,7 +71,8 @@ def test_pages_out_of_range_are_refused(asset_records, offset, limit):
 def test_a_symbol_handed_from_asset_to_asset_is_no_conflict(spark, large_plans):
     rows = [version("squatter", day(100.5), symbol=" t "), marker("squatter", day(102))]
     for number in range(200):
-        rows += [version(f"a{number}", day(number), symbol="T"), marker(f"a{number}", day(number + 1))]
+        rows.append(version(f"a{number}", day(number), symbol="T"))
+        rows.append(marker(f"a{number}", day(number + 1)))
     conflicts = catalog_history.symbol_conflicts(frame(spark, ASSET_RECORDS.ddl, rows))
     assert tuples(conflicts, "asset_a", "asset_b", "overlap_from", "overlap_until") == [
         ("a100", "squatter", day(100.5), day(101)),

@@ -13,9 +13,10 @@ def folder(spark, tmp_path_factory) -> str:
     root = tmp_path_factory.mktemp("cli")
     since = {"valid_from": "2026-01-01"}
     ids = {"asset_id": "a", "source_id": "feed"}
+    described = {"symbol": "A", "name": "A Inc", "class": "stock", "region": "US"}
     batch = {
         "sources": [{"source_id": "feed", "name": "Feed"} | since],
-        "assets": [ids | {"symbol": "A", "name": "A Inc", "class": "stock", "region": "US"} | since],
+        "assets": [ids | described | since],
         "time_series": [
             ids | {"timestamp": f"2026-05-0{number}", "indicators": {"close": close}}
             for number, close in enumerate([100, 105, 103, 110], start=1)
@@ -61,6 +62,20 @@ def test_a_deactivated_asset_is_found_only_in_the_past(ask, folder):
     assert main([folder, "asset", "a", "--as-of", "2026-06-02"]) == 1
 
 
+def test_price_files_can_be_loaded_with_options_or_streamed(spark, tmp_path, capsys):
+    def run(*argv: str) -> list[dict]:
+        assert main([f"{tmp_path}/warehouse", *argv]) == 0
+        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+
+    (tmp_path / "price_files").mkdir()
+    lines = ["Date,Open,High,Low,Close,Volume", "2026-01-02,1,1,1,1,1", "2026-01-05,2,2,2,2,2"]
+    (tmp_path / "price_files" / "x.csv").write_text("\n".join(lines))
+    assert run("load-bars", str(tmp_path), "--limit", "1", "--region", "EU")[0]["new_bars"] == 1
+    assert run("stream", str(tmp_path), "bars") == []
+    assert run("details")[0]["count"] == 2
+    assert run("asset", "asset-x")[0]["region"] == "EU"
+
+
 def test_mistakes_are_usage_errors(folder, capsys):
     for argv in ([folder, "assets", "--limit", "0"], [f"{folder}-typo", "assets"]):
         with pytest.raises(SystemExit, match="2"):

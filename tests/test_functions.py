@@ -95,8 +95,8 @@ def test_json_times(spark):
     invalid += ['"2026-01-01T24:00:00"', '"2026-01-01T00:00:00.1234567"', '"2026-01-01\\n"']
     invalid += ['"2026-01-01T00:00:00+0530"', '"1767225600"', "-1", "1.5", "20000000001", "true"]
     invalid += ["null", "[0]", "1e999"]
-    parsed = evaluate(spark, lambda text: times.parse_time(F.parse_json(text)), [*expected, *invalid])
-    assert parsed == expected | dict.fromkeys(invalid)
+    expected |= dict.fromkeys(invalid)
+    assert evaluate(spark, lambda text: times.parse_time(F.parse_json(text)), expected) == expected
 
 
 def test_instants_are_utc_however_they_are_given(spark):
@@ -145,7 +145,7 @@ def test_symbols_and_asset_ids(spark):
 
 
 def test_record_ids_tell_similar_identities_apart(spark):
-    identities = [("a:1", "b", day(0)), ("a", "1:b", day(0)), ("a", "b", day(0)), ("b", "a", day(0))]
+    identities = [(*ids, day(0)) for ids in [("a:1", "b"), ("a", "1:b"), ("a", "b"), ("b", "a")]]
     identities.append(("a", "b", day(0) + timedelta(microseconds=1)))
     rows = frame(spark, "asset_id string, source_id string, ts timestamp_ntz", identities * 2)
     assert rows.select(record_id(OBSERVATIONS)).distinct().count() == len(identities)

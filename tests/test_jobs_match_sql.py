@@ -31,7 +31,7 @@ SQL = dict(_jobs())
 
 @pytest.fixture(scope="module")
 def results(request, spark, sample_dir, odd_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
-    """Runs the selected jobs ahead of their tests, several at a time: alone, each is mostly idle."""
+    """Runs the selected jobs ahead of their tests, several at a time to keep the cores busy."""
     large = spark.newSession()
     for key, value in LARGE_PLANS.items():
         large.conf.set(key, value)

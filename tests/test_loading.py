@@ -11,7 +11,15 @@ from pathlib import Path
 
 import pytest
 
-from tapehouse.loading import bar_format, bars, deactivations, feed, payload_format, payloads, refresh
+from tapehouse.loading import (
+    bar_format,
+    bars,
+    deactivations,
+    feed,
+    payload_format,
+    payloads,
+    refresh,
+)
 from tapehouse.loading.incremental import SummaryTable
 from tapehouse.operators import catalog, signals
 from tapehouse.plans import loads
@@ -141,7 +149,8 @@ def test_files_left_by_a_killed_load_are_not_published_by_the_next(spark, wareho
 
 
 def test_deactivating_twice_stores_one_marker(spark, warehouse):
-    requests = frame(spark, DEACTIVATIONS.ddl, [(1, day(200), "unknown", day(3)), (2, day(200), "a")])
+    dated, undated = (1, day(200), "unknown", day(3)), (2, day(200), "a")
+    requests = frame(spark, DEACTIVATIONS.ddl, [dated, undated])
     for outcome in ("inserted", "existing"):
         answers = deactivations.deactivate_assets(warehouse, requests)
         assert tuples(answers, "request_id", "outcome", "reason") == [
@@ -172,9 +181,11 @@ def test_a_download_stores_its_last_bars_with_catalog_rows_once(spark, warehouse
 def test_lines_are_filtered_then_cut_then_parsed(spark):
     header = "Date,Open,High,Low,Close,Volume\n"
     blank_volume, blank_close = "2026-01-03,1,1,1,1,\n", "2026-01-01,1,1,1,,1\n"
-    texts = [header, header + blank_volume, header + blank_volume + "2026-01-02,1,1,1,1,1\n" + blank_close]
+    good = "2026-01-02,1,1,1,1,1\n"
+    texts = [header, header + blank_volume, header + blank_volume + good + blank_close]
     rows = [(n, day(200), "x", None, None, None, None, 1, text) for n, text in enumerate(texts)]
-    checked = by_key(bar_format.check_downloads(frame(spark, BAR_DOWNLOADS.ddl, rows)), "download_id")
+    downloads = frame(spark, BAR_DOWNLOADS.ddl, rows)
+    checked = by_key(bar_format.check_downloads(downloads), "download_id")
     assert (checked[0]["status"], checked[0]["bars"]) == ("loaded", [])
     assert (checked[1]["status"], checked[1]["bad_field"]) == ("bad_value", "Volume")
     assert [bar["date"] for bar in checked[2]["bars"]] == [day(1)]
@@ -198,7 +209,7 @@ def test_single_files_are_loaded_in_the_order_of_their_modification(spark, wareh
     assert tuples(receipts, "asset_id", "new_bars") == [("asset-^a+b c-us", 2)]
 
 
-def test_a_refresh_that_stops_amid_its_points_ends_like_an_unbroken_one(spark, odd_dir, monkeypatch):
+def test_an_interrupted_refresh_ends_like_an_unbroken_one(spark, odd_dir, monkeypatch):
     warehouse, landing = working_copy(spark, odd_dir, *RECORD_TABLES, *CHANNELS)
     append = Warehouse.append_absent
 
@@ -230,7 +241,7 @@ def test_a_refresh_that_stops_amid_its_points_ends_like_an_unbroken_one(spark, o
             PARTITION BY asset_id, source_id, ts ORDER BY ingested_at, channel, delivery_id) = 1
     """
     points = warehouse.read(OBSERVATIONS)
-    added = points.dropna(subset=["channel"]).select(*POINT, "ingested_at", "channel", "delivery_id")
+    added = points.select(*POINT, "ingested_at", "channel", "delivery_id").dropna()
     assert_same_rows(added.toArrow(), run_sql(odd_dir, earliest_arrivals))
     resumed = published["series_signals"]
     assert_same_rows(resumed.toArrow(), signals.series_signals(points).toArrow())

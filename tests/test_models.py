@@ -138,7 +138,8 @@ def test_correlated_pairs_among_copies_constants_and_bare_qualifiers(spark, eith
         series[f"twin{n:02}b"] = [...] * 19 + prices(base[19:] + draw.normal(0, 0.004, 100))
     found = correlation.correlated_series(closes(spark, **series))
 
-    table = pd.DataFrame({k: pd.Series([np.nan if x is ... else x for x in v]) for k, v in series.items()})
+    table = pd.DataFrame({name: pd.Series(values) for name, values in series.items()})
+    table = table.map(lambda value: np.nan if value is ... else value)
     returns = (table / table.shift() - 1).sort_index(axis=1)
     common, counts = returns.notna().T.astype(int) @ returns.notna(), returns.count()
     expected = {
@@ -166,7 +167,8 @@ def test_garch_recovers_known_parameters_and_tracks_the_true_volatility(spark):
     assert fitted["alpha"].mean() == pytest.approx(alpha, abs=0.02)
     assert fitted["beta"].mean() == pytest.approx(beta, abs=0.03)
     errors = fitted[["forecast_volatility", "long_run_volatility"]].sub(pd.Series(truth), axis=0)
-    assert errors["forecast_volatility"].abs().mean() < errors["long_run_volatility"].abs().mean() / 3
+    forecast_error, long_run_error = errors.abs().mean()
+    assert forecast_error < long_run_error / 3
 
 
 def test_return_quantiles_are_within_their_rank_error(spark, data_dir):
@@ -185,4 +187,5 @@ def test_coverage_estimates_are_close(spark, data_dir):
     exact = run_sql(data_dir, audits_sql.EXACT_SOURCE_COVERAGE).to_pandas().set_index(index)
     estimated = result_of(audits.approx_source_coverage, spark, data_dir, index)
     assert estimated["points"].to_dict() == exact["points"].to_dict()
-    assert estimated["approx_assets"].to_dict() == pytest.approx(exact["assets"].to_dict(), rel=0.05)
+    close_to_exact = pytest.approx(exact["assets"].to_dict(), rel=0.05)
+    assert estimated["approx_assets"].to_dict() == close_to_exact

@@ -100,10 +100,10 @@ def test_rows_that_cannot_be_told_apart_are_left_together(spark, large_plans):
 @pytest.mark.parametrize("history", [5, 90])
 def test_as_of_join(spark, either_plan, history):
     draw = random.Random(2)
-    versions = sorted({("hot", day(draw.randrange(60)), draw.choice("xyz")) for _ in range(history)})
-    versions.append(("cold", day(30), "x"))
-    moments = [None, None, day(-1), *map(day, range(0, 60, 7))]
-    probes = [(n, draw.choice(["hot", "hot", "cold", "?"]), draw.choice(moments)) for n in range(400)]
+    drawn = {("hot", day(draw.randrange(60)), draw.choice("xyz")) for _ in range(history)}
+    versions = [*sorted(drawn), ("cold", day(30), "x")]
+    keys, moments = ["hot", "hot", "cold", "?"], [None, None, day(-1), *map(day, range(0, 60, 7))]
+    probes = [(number, draw.choice(keys), draw.choice(moments)) for number in range(400)]
     joined = joins.as_of_join(
         frame(spark, "id bigint, key string, at timestamp_ntz", probes),
         frame(spark, "key string, since timestamp_ntz, label string", versions),
@@ -126,9 +126,8 @@ def test_lookup_join_spreads_a_crowded_key(spark, large_plans):
     rows = spark.range(3_000).selectExpr("id", "if(id % 2 = 0, 0, id) as key")
     lookup = spark.range(2_000).selectExpr("id as key", "-id as answer")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = records(
-            joins.lookup_join(rows, lookup, ["key"], "id").withColumn("task", F.spark_partition_id())
-        )
+        answered = joins.lookup_join(rows, lookup, ["key"], "id")
+        joined = records(answered.withColumn("task", F.spark_partition_id()))
     assert sorted(row["id"] for row in joined) == list(range(3_000))
     assert all(row["answer"] == (-row["key"] if row["key"] < 2_000 else None) for row in joined)
     assert len({row["task"] for row in joined if row["key"] == 0}) == 8
