@@ -53,10 +53,10 @@ def as_number(json_text: Column) -> Column:
     )
 
 
-def with_numbers(rows: DataFrame, bag: str, **names: Column | str) -> DataFrame:
+def with_numbers(rows: DataFrame, bag: str, **names: str) -> DataFrame:
     """For each `column=name`, add that member of a bag as a double, and the flag `has_<column>`."""
 
-    def read(name: Column | str) -> Column:
+    def read(name: str) -> Column:
         if len(names) <= _MAX_INLINED_NAMES:
             return printed(F.col(bag), name)
         parsed = let(members(F.col(bag)), lambda member: F.to_json(member[name]))
@@ -79,10 +79,8 @@ def _read(bag: Column, name: Column | str, usual_value: str, parsed: Column) ->
     is_flat = ~F.substr(bag, F.lit(2)).contains("{")
     after_last_mention = F.call_function("substring_index", bag, quoted, F.lit(-1))
     usual = first_match(after_last_mention, rf"^: ?{usual_value}[,}}]")
-    return F.when(~F.lit(name).rlike(_PLAIN_NAME), parsed).when(
-        bag.contains(quoted) | has_escapes,
-        F.coalesce(F.when(~has_escapes & is_flat, usual), parsed),
-    )
+    is_usual = F.lit(name).rlike(_PLAIN_NAME) & ~has_escapes & is_flat
+    return F.when(bag.contains(quoted) | has_escapes, F.coalesce(F.when(is_usual, usual), parsed))
 
 
 def json_type(type_name: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions import bags, ratings, times
 from tapehouse.functions.evaluation import once
 from tapehouse.operators import signals, summaries
-from tapehouse.operators.series import CLOSE, MAX_POINT_LIMIT, POINT_LIMIT, with_value
+from tapehouse.operators.series import CLOSE, MAX_POINT_LIMIT, POINT_LIMIT, only_values
 from tapehouse.scale.joins import as_of_join, lookup_join, narrowed, position_range_join
 from tapehouse.scale.ordered import Ordered, Scan, Scope
 from tapehouse.scale.scratch import materialize, reusable
@@ -27,18 +27,6 @@ def _of_operations(requests: DataFrame, *operations: str) -> DataFrame:
     return chosen.withColumn("indicator", F.coalesce("indicator", F.lit(CLOSE)))
 
 
-def _asked_values(observations: DataFrame, asked: DataFrame) -> DataFrame:
-    """Each point of a series once per indicator that is asked of it, with that `value` or null."""
-    points = lookup_join(
-        observations.select(*POINT, "indicators"),
-        asked.select(*_QUESTION).distinct(),
-        SERIES,
-        spread_by="ts",
-        how="inner",
-    )
-    return reusable(with_value(points, F.col("indicator")))
-
-
 def _with_bounds(points: DataFrame, requests: DataFrame, keys: list[str]) -> Ordered:
     """The points of each key in time order, with two rows per request where its bounds fall."""
     bounds = F.array(
@@ -94,8 +82,12 @@ def answer_summary_requests(requests: DataFrame, observations: DataFrame) -> Dat
     adds up at most two runs of each length.
     """
     asked = _of_operations(requests, "summary")
+    questions = asked.select(*_QUESTION).distinct()
+    points = observations.select(*POINT, "indicators")
+    points = lookup_join(points, questions, SERIES, spread_by="ts", how="inner")
+    values = reusable(only_values(points, F.col("indicator")))
     is_bound = (F.col("kind") != _POINT).cast("int")
-    cut = _with_bounds(_asked_values(observations, asked), asked, _QUESTION).annotate(
+    cut = _with_bounds(values, asked, _QUESTION).annotate(
         segment=Scan.total(is_bound, Scope.THROUGH), bounds=Scan.total(is_bound, Scope.WHOLE)
     )
     segments = materialize(
@@ -142,8 +134,7 @@ def answer_analytics_requests(requests: DataFrame, observations: DataFrame) -> D
     asked = _of_operations(requests, "trend", "forecast", "risk").select(
         "request_id", "operation", *_QUESTION
     )
-    values = Ordered.of(_asked_values(observations, asked), _QUESTION, ["ts"])
-    analysed = signals.side_by_side(signals.measure(values), _QUESTION)
+    analysed = signals.scorecard(observations, wanted=asked)
     answers = lookup_join(asked, analysed, _QUESTION, spread_by="request_id")
 
     def by_operation(trend: str, risk: str, forecast: Column) -> Column:
@@ -151,7 +142,7 @@ def answer_analytics_requests(requests: DataFrame, observations: DataFrame) -> D
         chosen = F.when(operation == "trend", F.col(trend)).when(operation == "risk", F.col(risk))
         return chosen.otherwise(forecast)
 
-    result = by_operation("percent_change", "volatility", F.col("forecast_next_value"))
+    result = by_operation("percent_change", "volatility", F.col("forecast"))
     label = by_operation("direction", "risk", F.lit(""))
     return answers.select(
         "request_id",

@@ -22,12 +22,12 @@ def in_time_order(points: DataFrame) -> Ordered:
     return Ordered.of(points, SERIES, ["ts"])
 
 
-def with_value(points: DataFrame, indicator: Column | str = CLOSE) -> DataFrame:
+def with_value(points: DataFrame, indicator: str = CLOSE) -> DataFrame:
     """Replace `indicators` by `value`: one indicator, null where it isn't numeric."""
     return bags.with_numbers(points, "indicators", value=indicator).drop("indicators", "has_value")
 
 
-def only_values(points: DataFrame, indicator: str = CLOSE) -> DataFrame:
+def only_values(points: DataFrame, indicator: Column | str = CLOSE) -> DataFrame:
     """Like `with_value`, without the points whose indicator isn't numeric."""
     return _numeric(points.withColumn("value", bags.printed(F.col("indicators"), indicator)))
 

@@ -102,19 +102,27 @@ def risk_signal(
 
 def series_signals(observations: DataFrame, indicator: str = CLOSE) -> DataFrame:
     """Summary, trend, forecast and risk of one indicator side by side, from one sort."""
-    return side_by_side(_measured(observations, indicator, None, None), SERIES)
+    return _side_by_side(_measured(observations, indicator, None, None), SERIES)
 
 
-def scorecard(observations: DataFrame) -> DataFrame:
-    """The main signals for every numeric indicator of every series."""
+def scorecard(observations: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The main signals for every numeric indicator of every series.
+
+    Given `wanted`, a table of `(asset_id, source_id, indicator)`, other rows may be left out.
+    """
+
+    def wanted_values(points: DataFrame) -> DataFrame:
+        values = all_values(points)
+        return values if wanted is None else narrowed(values, wanted, [*SERIES, "indicator"])
+
     values = (
-        in_time_order(observations.select(*POINT, "indicators"))
+        in_time_order(_points(observations, wanted))
         .annotate(idx=Scan.position())
-        .transform(all_values)
+        .transform(wanted_values)
         .within("indicator")
         .annotate(previous=Scan.previous(F.col("value")))
     )
-    return side_by_side(_aggregate(values), values.keys).select(
+    return _side_by_side(_aggregate(values), values.keys).select(
         *values.keys,
         "count",
         "average",
@@ -127,13 +135,6 @@ def scorecard(observations: DataFrame) -> DataFrame:
     )
 
 
-def side_by_side(measures: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The columns of all four signals from the rows of `measure`."""
-    return measures.select(
-        *keys, *summaries.statistics(), *trend_columns(), *forecast_columns(), *risk_columns()
-    )
-
-
 def partial_summaries(
     observations: DataFrame,
     indicator: str = CLOSE,
@@ -221,6 +222,12 @@ def risk_columns(limits: RiskLimits = DEFAULT_LIMITS) -> list[Column]:
     ]
 
 
+def _side_by_side(measures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return measures.select(
+        *keys, *summaries.statistics(), *trend_columns(), *forecast_columns(), *risk_columns()
+    )
+
+
 def _given_two_values(**columns: Column) -> list[Column]:
     enough = F.col("count") >= MIN_TREND_VALUES
     return [F.when(enough, column).alias(name) for name, column in columns.items()]

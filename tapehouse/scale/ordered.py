@@ -10,7 +10,6 @@ the effect of the other blocks in. Without a crowded group the plan is the plain
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
@@ -18,17 +17,10 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
-from tapehouse.functions import times
-from tapehouse.scale import sizing
-from tapehouse.scale.census import Census
+from tapehouse.scale.blocks import with_blocks
 from tapehouse.scale.scratch import materialize
 
-# Slices have equal width, not equal size, so cut several times more than an even spread needs.
-_OVERSLICING = 4
-_MIN_SLICES = 64
-
 
 class Scope(Enum):
     """Which rows of its group a row's aggregate covers."""
@@ -120,7 +112,7 @@ class Ordered:
     """Rows grouped by `keys` and sorted by `order`, with crowded groups cut into blocks.
 
     `blocks` names the columns that number a row's block. They sort like the rows, and are 0 in
-    groups that were left whole.
+    groups that were left whole. `regrouped` tells that keys were added after the cut.
     """
 
     frame: DataFrame
@@ -136,20 +128,8 @@ class Ordered:
         That takes one pass over the key and order columns, so call this on stored rows and do
         any costly work afterwards, with `transform`.
         """
-        ordered = cls(rows, tuple(keys), tuple(order))
-        if sizing.is_small(rows):
-            return ordered
-        limit = sizing.block_rows(rows.sparkSession)
-        census = Census.of(rows.select(*keys, *order), limit).stored()
-        while (crowded := ordered._crowded_blocks(census, limit).toArrow()).num_rows:
-            # Blocks grow with the root of the largest group, so that its summaries fit a task too.
-            limit = max(limit, math.isqrt(_OVERSLICING * max(crowded["_rows"].to_pylist())))
-            block = f"_block{len(ordered.blocks)}"
-            spans = sizing.to_broadcast(rows.sparkSession, crowded)
-            cut = partial(ordered._cut, spans, limit, block)
-            census = Census(cut(census.rows).where(F.col(block) > 0), census.share)
-            ordered = replace(ordered, frame=cut(ordered.frame), blocks=(*ordered.blocks, block))
-        return ordered
+        frame, blocks = with_blocks(rows, keys, order)
+        return cls(frame, tuple(keys), tuple(order), tuple(blocks))
 
     @property
     def rows(self) -> DataFrame:
@@ -232,44 +212,3 @@ class Ordered:
         latest_first = F.sort_array(F.flatten(F.collect_list("_tail").over(earlier)), asc=False)
         lent = tails.select(*self.partition, F.slice(latest_first, 1, depth).alias("_rows"))
         return lent.select(*self.partition, F.inline("_rows"))
-
-    def _coordinate(self, name: str, value: Column) -> Column:
-        is_time = isinstance(self.frame.schema[name].dataType, TimestampNTZType)
-        return times.unix_seconds(value) if is_time else value.cast("double")
-
-    def _crowded_blocks(self, census: Census, limit: int) -> DataFrame:
-        """The blocks above `limit`, each with the range of the first order column that varies."""
-        spans = [
-            F.when(
-                F.min(name) < F.max(name),
-                F.struct(
-                    F.lit(name).alias("column"),
-                    self._coordinate(name, F.min(name)).alias("low"),
-                    self._coordinate(name, F.max(name)).alias("high"),
-                ),
-            )
-            for name in self.order
-        ]
-        span = F.coalesce(*spans).alias("_span")
-        least = F.struct(*(F.min(name).alias(name) for name in self.order)).alias("_least")
-        width = F.col("_span.high") - F.col("_span.low")
-        crowded = census.crowded(self.partition, limit, span, least)
-        return crowded.where((width > 0) & (width < math.inf))
-
-    def _cut(self, crowded: DataFrame, limit: int, block: str, rows: DataFrame) -> DataFrame:
-        """Number the slices of equal width of every crowded block in the new column `block`."""
-        span = F.col("_span")
-        slices = F.greatest(F.ceil(F.col("_rows") * _OVERSLICING / limit), F.lit(_MIN_SLICES))
-        width = span["high"] - span["low"]
-        number = F.when(span.isNull(), 0)
-        for name in self.order:
-            share = (self._coordinate(name, F.col(name)) - span["low"]) / width
-            inside = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
-            # An earlier column that was constant in the census may still differ in a few rows.
-            number = (
-                number.when(span["column"] == name, F.floor(inside * slices) + 1)
-                .when(F.col(name) < F.col("_least")[name], 1)
-                .when(F.col(name) > F.col("_least")[name], slices + 1)
-            )
-        numbered = rows.join(crowded, self.partition, "left").withColumn(block, number)
-        return numbered.drop("_rows", "_span", "_least")
