@@ -16,6 +16,11 @@ EMPTY = "{}"
 _PLAIN_NAME = r"^[A-Za-z][A-Za-z0-9_. ]*\z"
 _PLAIN_SCALAR = r'(-?\d{1,30}(?:\.\d+)?|"[^"]*")'
 
+# Most submitted bags hold only decimals and simple strings, which is quicker to see than to parse.
+_SIMPLE_STRING = r'"[ !#-\[\]-~]*+"'
+_SIMPLE_MEMBER = rf"{_SIMPLE_STRING}: ?(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?|{_SIMPLE_STRING})"
+_SIMPLE_BAG = rf"^\{{(?:{_SIMPLE_MEMBER}(?:, ?{_SIMPLE_MEMBER})*+)?\}}\z"
+
 # With more names the generated method grows past the size that the JVM is willing to compile.
 _MAX_INLINED_NAMES = 3
 
@@ -119,4 +124,5 @@ def read_untrusted(submitted: Column, read: Callable[[MemberGetter], Column]) ->
 
 def is_bag(submitted: Column) -> Column:
     """Whether untrusted text is one JSON object. False for null."""
-    return submitted.eqNullSafe(EMPTY) | read_untrusted(submitted, lambda _: F.lit(1)).isNotNull()
+    parses = read_untrusted(submitted, lambda _: F.lit(True)).isNotNull()
+    return F.when(submitted.rlike(_SIMPLE_BAG), True).otherwise(parses)

@@ -86,34 +86,49 @@ def answer_summary_requests(requests: DataFrame, observations: DataFrame) -> Dat
     points = observations.select(*POINT, "indicators")
     points = lookup_join(points, questions, SERIES, spread_by="ts", how="inner")
     values = reusable(only_values(points, F.col("indicator")))
+    segments = materialize(_segments(values, asked))
+    parts = lookup_join(
+        _runs_needed(segments), _runs(segments), [*_QUESTION, "level", "run"], "request_id"
+    )
+    return summaries.merge(parts, ["request_id", "indicator"]).select(
+        "request_id", "indicator", *summaries.statistics(), summaries.message()
+    )
+
+
+def _segments(values: DataFrame, asked: DataFrame) -> DataFrame:
+    """A summary of each segment's values, and a row for the bound that opens the segment."""
     is_bound = (F.col("kind") != _POINT).cast("int")
     cut = _with_bounds(values, asked, _QUESTION).annotate(
         segment=Scan.total(is_bound, Scope.THROUGH), bounds=Scan.total(is_bound, Scope.WHOLE)
     )
-    segments = materialize(
-        summaries.summarize(cut.rows, [*_QUESTION, "bounds", "segment", "kind", "request_id"])
-    )
-    level = F.explode(F.sequence(F.lit(0), F.length(F.bin("bounds")) - 1))
+    return summaries.summarize(cut.rows, [*_QUESTION, "bounds", "segment", "kind", "request_id"])
+
 
-    runs = summaries.merge(
+def _each_level() -> Column:
+    """One row per run length `2^level` that fits the series' segments."""
+    return F.explode(F.sequence(F.lit(0), F.length(F.bin("bounds")) - 1))
+
+
+def _runs(segments: DataFrame) -> DataFrame:
+    in_runs = (
         segments.where(F.col("kind") == _POINT)
-        .withColumn("level", level)
-        .withColumn("run", F.expr("shiftright(segment, level)")),
-        [*_QUESTION, "level", "run"],
+        .withColumn("level", _each_level())
+        .withColumn("run", F.expr("shiftright(segment, level)"))
     )
-    needed = (
+    return summaries.merge(in_runs, [*_QUESTION, "level", "run"])
+
+
+def _runs_needed(segments: DataFrame) -> DataFrame:
+    """The runs that make up each request. The run -1 is empty, and keeps a request without any."""
+    return (
         segments.where(F.col("kind") != _POINT)
         .groupBy(*_QUESTION, "bounds", "request_id")
         .agg(_at(_START, "segment").alias("start"), _at(_END, "segment").alias("stop"))
-        .withColumn("level", level)
+        .withColumn("level", _each_level())
         .select(*_QUESTION, "request_id", "level", F.explode_outer(_covering_runs()).alias("run"))
         .where(F.col("run").isNotNull() | (F.col("level") == 0))
         .fillna({"run": -1})
     )
-    parts = lookup_join(needed, runs, [*_QUESTION, "level", "run"], spread_by="request_id")
-    return summaries.merge(parts, ["request_id", "indicator"]).select(
-        "request_id", "indicator", *summaries.statistics(), summaries.message()
-    )
 
 
 def _covering_runs() -> Column:

@@ -67,11 +67,12 @@ def lookup_join(
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(sizes, keys, "left").withColumn("_salt", salt).drop("_rows")
 
-    return (
-        salted(rows, F.pmod(F.xxhash64(spread_by), salts))
-        .join(salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    if rows_per_key > 1:
+        # If Spark broadcast a few `rows`, one task would produce all the output of a crowded key.
+        repeated = repeated.hint("merge")
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def as_of_join(
@@ -95,6 +96,8 @@ def as_of_join(
     sorted together, so the work grows with their sum and never with their product.
     """
     keys = list(keys)
+    if sizing.is_small(probes) and not sizing.is_small(records):
+        records = narrowed(records, probes, keys)
     fields = [name for name in records.columns if name not in keys]
     rank = F.struct(times.newest_first(F.col(since)), *prefer)
     records = records.select(

@@ -32,12 +32,12 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= min(threshold, MAX_SMALL_BYTES)
 
 
-def spread(rows: DataFrame, unique_column: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that is costly per row but has too few file splits."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if input_bytes(rows) > cores * _BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores, unique_column)
+    return rows.repartition(cores)
 
 
 def to_broadcast(spark: SparkSession, bounded: pa.Table) -> DataFrame:

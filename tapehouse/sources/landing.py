@@ -65,7 +65,7 @@ class Landing:
     def deliver(self, channel: Channel, deliveries: DataFrame) -> None:
         """Land a table of deliveries as new JSON Lines files."""
         folder = f"{self.root}/{channel.name}/{uuid.uuid4().hex}"
-        writer = spread(conform(deliveries, channel.ddl), channel.id_column).write
+        writer = spread(conform(deliveries, channel.ddl)).write
         writer.option("timestampNTZFormat", _TIME_FORMAT).json(folder)
 
     def read(self, channel: Channel) -> DataFrame:

@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def read_deliveries(spark: SparkSession, data_dir: str, channel: Channel) -> DataFrame:
     """One input of an export, spread over the cores because checking it is costly."""
-    return spread(read_table(spark, data_dir, channel), channel.id_column)
+    return spread(read_table(spark, data_dir, channel))
 
 
 def conform(rows: DataFrame, ddl: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The warehouse: insert-only Parquet tables in which the first write of an identity wins.
 
-An append first removes the identities that the table holds. Running a load again, after a
+An append leaves out the identities that the table holds. Running a load again, after a
 failure or by mistake, therefore adds exactly the rows that are still missing. There must be only
 one writer per table at a time.
 """

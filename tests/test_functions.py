@@ -80,6 +80,24 @@ def test_a_bag_is_exactly_one_strict_json_object(spark):
     assert evaluate(spark, bags.is_bag, good + bad) == {text: text in good for text in good + bad}
 
 
+def test_damaged_bags_are_told_from_whole_ones_like_a_json_parser_does(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    whole = '{"a":10.5, "b": "x","c":-0}'
+    damaged = {
+        whole[:place] + patch + whole[place + skip :]
+        for place in range(len(whole) + 1)
+        for patch in ["", *'{}[]",:.-0e \\\n']
+        for skip in (0, 1)
+    }
+    damaged.add(json.dumps({f"name{number}": number for number in range(20_000)}))
+    assert evaluate(spark, bags.is_bag, damaged) == {text: is_object(text) for text in damaged}
+
+
 def test_json_times(spark):
     expected = {
         '"2026-03-08"': datetime(2026, 3, 8),

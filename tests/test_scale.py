@@ -151,6 +151,16 @@ def test_position_range_join(spark, either_plan):
     ]
 
 
+def test_a_few_ranges_on_one_page_of_a_large_table_are_spread(spark):
+    ranges = spark.range(20_000).selectExpr("id", "0 as key", "0L as first_idx", "99L as last_idx")
+    rows = spark.range(2_000_000).selectExpr("cast(id % 2 as int) as key", "id div 2 as idx")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pairs = joins.position_range_join(ranges, rows, ["key"], "id")
+        per_task = dict(tuples(pairs.groupBy(F.spark_partition_id().alias("task")).count()))
+    assert sum(per_task.values()) == 2_000_000
+    assert max(per_task.values()) < 2_000_000 / 3
+
+
 def test_order_statistics_with_ties_and_a_heavy_tail(spark, either_plan):
     draw = random.Random(4)
     samples = {
