@@ -30,9 +30,19 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
 def first_absent(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The first row of each key that `stored` lacks. Few rows never shuffle a large table."""
+    """The first row of each key that `stored` lacks.
+
+    Of a large table only the files in the time span of the keys are read, and a few rows never
+    cause it to be shuffled.
+    """
     stored = stored.select(*keys)
     if not sizing.is_small(stored):
+        for name, type_name in stored.dtypes:
+            if type_name == "timestamp_ntz":
+                # As text, because Python can't hold every time that Spark can.
+                span = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+                first, last = (F.lit(text).cast(type_name) for text in span)
+                stored = stored.where(F.col(name).between(first, last))
         stored = narrowed(stored, rows, keys)
     return first_by(rows, keys, order).join(stored, list(keys), "left_anti")
 
@@ -61,7 +71,7 @@ def lookup_join(
     if not crowded.num_rows:
         return rows.join(lookup, keys, how)
     sizes = sizing.to_broadcast(rows.sparkSession, crowded)
-    most_salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_salts = _SALTS_PER_TASK * sizing.shuffle_tasks(rows.sparkSession)
     salts = F.least(F.coalesce(F.ceil(F.col("_rows") / limit), F.lit(1)), F.lit(most_salts))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

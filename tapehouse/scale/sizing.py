@@ -13,10 +13,15 @@ _BYTES_PER_CORE = 32 << 20
 
 
 def block_rows(spark: SparkSession) -> int:
-    """The number of rows above which one group is spread over several tasks."""
+    """The number of rows up to which a group is always left to one task."""
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that share the rows of a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything `rows` reads, without running a job. Unknown sizes count as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()

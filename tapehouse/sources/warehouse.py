@@ -73,8 +73,8 @@ class Warehouse:
         candidates = _with_month(table, candidates)
         stored = self.read(table)
         if table.month_of and not sizing.is_small(stored):
-            months = [row.month for row in candidates.select("month").distinct().collect()]
-            stored = stored.where(F.col("month").isin(months))
+            months = candidates.select(F.col("month").cast("string")).distinct().collect()
+            stored = stored.where(F.col("month").cast("string").isin([row[0] for row in months]))
         order = [name for name in ARRIVAL if name not in identity]
         absent = first_absent(candidates, stored, identity, order).withColumns(
             {"record_id": record_id(table), "load_id": F.lit(load_id)}

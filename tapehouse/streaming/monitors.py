@@ -90,7 +90,7 @@ class FeedSessions(StreamJob):
         )
 
     def process(self, batch: DataFrame, number: int) -> None:
-        key = ["submission_id"]
+        key = ["submission_id", "received_at"]
         unseen = first_absent(batch, self.seen.read(before=number), key, key)
         # No pause within one gap's width can end a session, so such a slot collapses to one row.
         slot = F.floor(times.unix_seconds(F.col("received_at")) / self.gap.total_seconds())

@@ -108,6 +108,13 @@ def test_the_last_undated_version_in_a_batch_is_the_latest(spark, warehouse):
     assert latest == [("Last", day(200) + timedelta(microseconds=1))]
 
 
+def test_times_at_the_ends_of_the_calendar_are_stored_once(spark, warehouse, large_plans):
+    ends = [tick(1, "9999-12-31T23:59:59-05:00"), tick(2, "0001-01-01T00:00:00+05:00")]
+    for new_points in (2, 0):
+        receipts = payloads.load_payloads(warehouse, batches(spark, {"time_series": ends}))
+        assert tuples(receipts, "new_points") == [(new_points,)]
+
+
 def test_nulls_aliases_and_repeated_names_in_a_batch(spark):
     checked = payload_format.check_payloads(
         batches(
