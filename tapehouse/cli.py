@@ -1,10 +1,12 @@
 """The command line: load a warehouse, and ask it about assets, providers and series."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tapehouse.functions import times
 from tapehouse.loading import bars, deactivations, feed, payloads, refresh
 from tapehouse.loading.bar_format import ROW_LIMIT
 from tapehouse.operators import catalog, catalog_history, series, signals
+from tapehouse.plans import audits, index
 from tapehouse.scale.scratch import short_lived_stages
 from tapehouse.schemas import (
     ASSET_RECORDS,
@@ -26,7 +29,10 @@ from tapehouse.schemas import (
 from tapehouse.sources.landing import Landing
 from tapehouse.sources.warehouse import Warehouse
 from tapehouse.streaming import runner
+from tapehouse.streaming.alerts import RiskAlerts
 from tapehouse.streaming.ingest import BarIngest, PayloadIngest, PointIngest
+from tapehouse.streaming.monitors import FeedSessions, UnlistedPoints
+from tapehouse.streaming.views import AssetAvailability, DailySummaries, RiskSignals
 
 Arguments = argparse.Namespace
 Command = Callable[[Warehouse, Arguments], DataFrame]
@@ -37,6 +43,16 @@ _LOADERS = {
     "deactivations": (DEACTIVATIONS, deactivations.deactivate_assets),
 }
 _STREAMS = {"payloads": PayloadIngest, "bars": BarIngest, "points": PointIngest}
+_LIVE_TABLES = {
+    "daily-summaries": lambda store, root: DailySummaries(store.spark, root),
+    "risk": lambda store, root: RiskSignals(store.read(OBSERVATIONS), root),
+    "alerts": lambda store, root: RiskAlerts(store.spark, root),
+    "availability": lambda store, root: AssetAvailability(store.read(ASSET_RECORDS), root),
+    "unlisted-points": lambda store, root: UnlistedPoints(
+        store.read(ASSET_RECORDS), store.read(DATA_SOURCES), root
+    ),
+    "sessions": lambda store, root: FeedSessions(store.spark, root),
+}
 _SIGNALS = {
     "summary": signals.series_summary,
     "trend": signals.series_trend,
@@ -67,6 +83,25 @@ def _stream(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return refresh.rejection_causes(warehouse)
 
 
+def _watch(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    job = _LIVE_TABLES[args.table](warehouse, f"{warehouse.root}/streams/{args.table}")
+    runner.start(job, Landing(warehouse.spark, args.landing), args.every).awaitTermination()
+    return job.read()
+
+
+def _compact(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    return audits.warehouse_integrity(warehouse.spark, warehouse.compacted_copy(args.copy).root)
+
+
+def _run(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    try:
+        return index.JOBS[args.job](warehouse.spark, warehouse.root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise ValueError(f"{args.job} needs {error.getMessageParameters()['path']}") from error
+
+
 def _refresh(warehouse: Warehouse, args: Arguments) -> DataFrame:
     refresh.refresh_warehouse(warehouse.spark, args.landing, warehouse.root)
     return refresh.rejection_causes(warehouse)
@@ -134,6 +169,7 @@ def _signal(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tapehouse", description=__doc__)
     parser.add_argument("warehouse", help="the warehouse folder")
+    parser.add_argument("-v", "--verbose", action="store_true", help="log progress and evaluations")
     commands = parser.add_subparsers(dest="name", required=True, metavar="command")
     time = {"type": datetime.fromisoformat, "metavar": "TIME"}
 
@@ -157,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("landing", help="the landing folder")
         return added
 
-    from_landing("refresh", _refresh, "load all inputs and publish; lists causes of rejection")
+    from_landing("refresh", _refresh, "load all new files and publish; lists causes of rejection")
     for name in _LOADERS:
         from_landing(f"load-{name}", _load, f"load the landed {name}; gives their receipts")
     added = from_landing("load-bars", _load_bars, "load price files; options are their defaults")
@@ -165,9 +201,14 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--asset-class", default=bars.DAILY_BARS.asset_class)
     added.add_argument("--region", default=bars.DAILY_BARS.region)
     added.add_argument("--currency", default=bars.DAILY_BARS.currency)
-    added = from_landing("stream", _stream, "load only what has landed since the last time")
-    added.add_argument("channel", choices=_STREAMS)
-    added.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
+    stream = from_landing("stream", _stream, "load one input as a stream")
+    stream.add_argument("channel", choices=_STREAMS)
+    watch = from_landing("watch", _watch, "bring a live table up to date as a stream, and show it")
+    watch.add_argument("table", choices=_LIVE_TABLES)
+    for added in (stream, watch):
+        added.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
+    added = command("compact", _compact, "copy the tables into few sorted files, and check them")
+    added.add_argument("copy", help="the new warehouse folder")
     added = command("deactivate", _deactivate, "mark an asset unavailable", writes=True)
     added.add_argument("asset_id")
     added.add_argument("valid_from", **time)
@@ -192,6 +233,11 @@ def _parser() -> argparse.ArgumentParser:
         added = on_series(command(name, _signal, f"the {name} of series"))
         added.add_argument("--indicator", default=series.CLOSE)
         added.add_argument("--max-points", type=int, help="use only this many of the oldest points")
+
+    added = command("run", _run, "run a ready-made job on the warehouse, or on an export")
+    added.add_argument("job", choices=index.JOBS, metavar="job")
+    added.formatter_class = argparse.RawDescriptionHelpFormatter
+    added.epilog = "\n".join(f"{name}: {index.purpose(job)}" for name, job in index.JOBS.items())
     return parser
 
 
@@ -205,6 +251,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if the asset or source that was asked for isn't available."""
     parser = _parser()
     args = parser.parse_args(argv)
+    if args.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("tapehouse").setLevel(logging.INFO)
     spark = session.start()
     needed = getattr(args, "landing", None) if args.writes else args.warehouse
     if needed and not files.exists(spark, needed):

@@ -21,8 +21,10 @@ _SIMPLE_STRING = r'"[ !#-\[\]-~]*+"'
 _SIMPLE_MEMBER = rf"{_SIMPLE_STRING}: ?(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?|{_SIMPLE_STRING})"
 _SIMPLE_BAG = rf"^\{{(?:{_SIMPLE_MEMBER}(?:, ?{_SIMPLE_MEMBER})*+)?\}}\z"
 
-# With more names the generated method grows past the size that the JVM is willing to compile.
-_MAX_INLINED_NAMES = 3
+_OTHER_THAN_DECIMAL = r":(?! ?-?[\d.]{1,40}+[,}])"
+
+# For more names, parsing a bag once is quicker than searching its text for each.
+_MAX_SEARCHED_NAMES = 3
 
 
 def members(bag: Column) -> Column:
@@ -58,21 +60,41 @@ def as_number(json_text: Column) -> Column:
     )
 
 
-def with_numbers(rows: DataFrame, bag: str, **names: str) -> DataFrame:
-    """For each `column=name`, add that member of a bag as a double, and the flag `has_<column>`."""
+def holds_only_decimals(bag: Column) -> Column:
+    """True for the usual stored bag, whose values are all short numbers without an exponent."""
+    return ~bag.rlike(_OTHER_THAN_DECIMAL)
 
-    def read(name: str) -> Column:
-        if len(names) <= _MAX_INLINED_NAMES:
-            return printed(F.col(bag), name)
-        parsed = let(members(F.col(bag)), lambda member: F.to_json(member[name]))
-        return _read(F.col(bag), name, _PLAIN_SCALAR, parsed)
 
-    return rows.withColumns({column: read(name) for column, name in names.items()}).withColumns(
-        {f"has_{column}": F.isnotnull(column) for column in names}
-        | {column: as_number(F.col(column)) for column in names}
+def with_number_map(rows: DataFrame, bag: str, into: str) -> DataFrame:
+    """Add all members of a stored bag as a map of doubles, with null where one isn't numeric."""
+    # Parsing straight to doubles is twice as fast as through variants. But it can't skip other
+    # values, and it keeps both values of a repeated name.
+    direct = F.when(holds_only_decimals(F.col(bag)), F.from_json(bag, "map<string,double>"))
+    names = F.map_keys("_direct")
+    is_usable = F.array_size(F.array_distinct(names)) == F.array_size(names)
+    general = F.transform_values(
+        members(F.col(bag)), lambda _, value: let(F.to_json(value), as_number)
+    )
+    return (
+        rows.withColumn("_direct", direct)
+        .withColumn(into, F.when(is_usable, F.col("_direct")).otherwise(general))
+        .drop("_direct")
     )
 
 
+def with_numbers(rows: DataFrame, bag: str, **names: str) -> DataFrame:
+    """For each `column=name`, add that member of a bag as a double, and the flag `has_<column>`."""
+    if len(names) > _MAX_SEARCHED_NAMES:
+        numbers = F.col("_numbers")
+        found = {f"has_{column}": F.map_contains_key(numbers, names[column]) for column in names}
+        values = {column: numbers[name] for column, name in names.items()}
+        return with_number_map(rows, bag, "_numbers").withColumns(found | values).drop("_numbers")
+    texts = {column: printed(F.col(bag), name) for column, name in names.items()}
+    found = {f"has_{column}": F.isnotnull(column) for column in names}
+    values = {column: as_number(F.col(column)) for column in names}
+    return rows.withColumns(texts).withColumns(found | values)
+
+
 def _read(bag: Column, name: Column | str, usual_value: str, parsed: Column) -> Column:
     """The same as `parsed`, which gets one member through the JSON parser, but mostly without it.
 

@@ -82,6 +82,11 @@ def weekdays_before(day: Column) -> Column:
     return F.floor(days / 7) * 5 + F.least(F.pmod(days, F.lit(7)), F.lit(5))
 
 
+def weekdays_between(before: Column, after: Column) -> Column:
+    """The number of Mondays to Fridays strictly between two days."""
+    return (weekdays_before(after) - weekdays_before(F.date_add(before, 1))).cast("int")
+
+
 def parse_date(text: Column) -> Column:
     """A real `yyyy-MM-dd` date as midnight UTC; null for anything else."""
     return first_match(text, rf"^({_DATE})\z").try_cast("timestamp_ntz")

@@ -1,17 +1,16 @@
-"""Derived tables that follow the feed without being computed again from scratch."""
+"""Derived tables that follow new points without being computed again from scratch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions import times
-from tapehouse.operators import summaries
+from tapehouse.operators import months, signals, summaries
+from tapehouse.operators.months import MEASURES_DDL, SERIES_MONTH
 from tapehouse.operators.series import CLOSE, with_value
-from tapehouse.scale.joins import first_absent
-from tapehouse.scale.scratch import reusable
-from tapehouse.schemas import POINT, SERIES
-from tapehouse.sources.revisions import RevisionLog, UpsertTable
-
-SERIES_DDL = "asset_id string, source_id string"
+from tapehouse.scale.joins import first_absent, in_months_of, narrowed
+from tapehouse.scale.scratch import materialize, reusable
+from tapehouse.schemas import POINT, SERIES, SERIES_DDL
+from tapehouse.sources.revisions import CompactedLog, UpsertTable
 
 
 class PointLedger:
@@ -29,7 +28,7 @@ class PointLedger:
     ):
         ddl = f"""{SERIES_DDL}, ts timestamp_ntz, value double, received_at timestamp_ntz,
             submission_id bigint"""
-        self.log = RevisionLog(spark, path, ddl)
+        self.log = CompactedLog(spark, path, ddl, sorted_by="ts")
         self.stored = stored
         self.indicator = indicator
 
@@ -80,7 +79,7 @@ class SummaryTable:
         """Merge feed rows in as the next revision, after finishing one that was interrupted."""
         self.initialize()
         number = max(self.table.log.next_number(), 1)
-        if number in self.ledger.log.folders():
+        if self.ledger.log.folder(number):
             self.apply(number, valid_rows.limit(0))
             number += 1
         self.apply(number, valid_rows)
@@ -98,3 +97,36 @@ class SummaryTable:
 
     def _summarize(self, values: DataFrame) -> DataFrame:
         return summaries.summarize(values.withColumn("day", times.day_of(F.col("ts"))), self.keys)
+
+
+class SignalTable:
+    """Every series' summary, trend, forecast and risk, kept up to date with a growing store.
+
+    The store is insert-only, so a month of a series has changed exactly if it holds more points
+    than when it was measured. That finds the work of any load, whoever ran it and however often.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, indicator: str = CLOSE):
+        self.indicator = indicator
+        self.measures = UpsertTable(spark, root, MEASURES_DDL, SERIES_MONTH)
+
+    def update(self, observations: DataFrame) -> None:
+        """Measure the months that have grown. Of the other months only row counts are read."""
+        points = months.with_month(observations)
+        number = self.measures.log.next_number()
+        if number > 0:
+            points = in_months_of(points, self._grown(points, ["month"]))
+            grown = materialize(self._grown(points, SERIES_MONTH))
+            if grown.isEmpty():
+                return
+            points = narrowed(points, grown, SERIES_MONTH)
+        self.measures.upsert(number, months.measure_months(points, self.indicator))
+
+    def read(self) -> DataFrame:
+        """The same as `signals.series_signals` of the observations last given to `update`."""
+        return signals.side_by_side(months.join_months(self.measures.read()), SERIES)
+
+    def _grown(self, points: DataFrame, keys: list[str]) -> DataFrame:
+        present = points.groupBy(*keys).agg(F.count("*").alias("points"))
+        measured = self.measures.read().groupBy(*keys).agg(F.sum("points").alias("points"))
+        return present.join(measured, [*keys, "points"], "left_anti")

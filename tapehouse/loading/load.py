@@ -1,5 +1,6 @@
 """Writing submissions to the warehouse."""
 
+import logging
 import uuid
 from collections.abc import Mapping
 from functools import reduce
@@ -12,6 +13,8 @@ from tapehouse.scale.joins import lookup_join, narrowed
 from tapehouse.schemas import RECORD_TABLES, REJECTIONS, Channel, StoredTable
 from tapehouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Candidate rows per table, each with the columns of `lineage`. Columns left out are stored as null.
 Submission = Mapping[StoredTable, DataFrame]
 
@@ -56,6 +59,7 @@ def load(warehouse: Warehouse, *submissions: Submission, load_id: str | None = N
             if parts:
                 candidates = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
                 warehouse.append_absent(table, candidates, load_id)
+                log.info("Load %s has written %s", load_id, warehouse.path(table))
 
     warehouse.create()
     run_together(warehouse.spark, lambda: append(*RECORD_TABLES), lambda: append(REJECTIONS))

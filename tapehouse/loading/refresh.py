@@ -1,5 +1,10 @@
-"""The whole warehouse in one restartable step: load everything that has landed, then publish."""
+"""The whole warehouse in one restartable step: load what has landed, then publish.
 
+A run reads only the new files and sorts only the months of series that have gained points. What it
+remembers for that lies in the warehouse's `state` folder; without it, a run just does all the work.
+"""
+
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -8,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tapehouse.loading import bars, deactivations, feed, payloads
 from tapehouse.loading.bar_format import check_downloads
+from tapehouse.loading.incremental import SignalTable
 from tapehouse.loading.load import Submission, load
 from tapehouse.loading.payload_format import check_payloads
-from tapehouse.operators import catalog, signals
+from tapehouse.operators import catalog
 from tapehouse.scale.concurrency import run_together
-from tapehouse.scale.scratch import materialize
+from tapehouse.scale.scratch import materialize, short_lived_stages
 from tapehouse.schemas import (
     ASSET_RECORDS,
     BAR_DOWNLOADS,
@@ -28,6 +34,8 @@ from tapehouse.sources.landing import Landing
 from tapehouse.sources.revisions import PublishedTable
 from tapehouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def landed_submissions(
     landing: Landing, provider: bars.Provider = bars.DAILY_BARS
@@ -53,10 +61,16 @@ def published(warehouse: Warehouse, name: str) -> PublishedTable:
 
 def publish(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the current catalogs and every series' signals, and return them by name."""
+
+    def updated_signals(observations: DataFrame) -> DataFrame:
+        table = SignalTable(warehouse.spark, f"{warehouse.root}/state/monthly_measures")
+        table.update(observations)
+        return table.read()
+
     views = {
         "current_assets": (catalog.assets_as_of, ASSET_RECORDS),
         "current_sources": (catalog.sources_as_of, DATA_SOURCES),
-        "series_signals": (signals.series_signals, OBSERVATIONS),
+        "series_signals": (updated_signals, OBSERVATIONS),
     }
 
     def replace(name: str) -> DataFrame:
@@ -67,19 +81,37 @@ def publish(warehouse: Warehouse) -> dict[str, DataFrame]:
     return dict(zip(views, written, strict=True))
 
 
+def load_new_files(
+    warehouse: Warehouse, landing_dir: str, provider: bars.Provider = bars.DAILY_BARS
+) -> None:
+    """Load the files that have landed or been replaced since this last succeeded.
+
+    The four channels are loaded together, so the earliest arrival wins across them. Reading starts
+    at the oldest new file; a known file that is younger is read again, and adds nothing.
+    """
+    spark = warehouse.spark
+    known = PublishedTable(spark, f"{warehouse.root}/state/loaded_files")
+    listing = materialize(Landing(spark, landing_dir).listing())
+    new = listing.join(known.read(), listing.columns, "left_anti") if known.exists() else listing
+    count, oldest = new.agg(F.count("*"), F.min("modified")).first()
+    log.info("%d new files in %s", count, landing_dir)
+    if count:
+        load(warehouse, *landed_submissions(Landing(spark, landing_dir, since=oldest), provider))
+        known.replace(listing)
+
+
 def refresh_warehouse(
     spark: SparkSession,
     landing_dir: str,
     warehouse_dir: str,
     provider: bars.Provider = bars.DAILY_BARS,
 ) -> dict[str, DataFrame]:
-    """Load a landing folder and publish. Safe to run again after a failure at any point.
-
-    The four channels are loaded together, so the earliest arrival wins across them.
-    """
+    """Load what is new in a landing folder and publish. Safe to run again after any failure."""
     warehouse = Warehouse(spark, warehouse_dir)
-    load(warehouse, *landed_submissions(Landing(spark, landing_dir), provider))
-    return publish(warehouse)
+    warehouse.create()
+    with short_lived_stages(spark):
+        load_new_files(warehouse, landing_dir, provider)
+        return publish(warehouse)
 
 
 def holdings(warehouse: Warehouse) -> DataFrame:

@@ -44,6 +44,14 @@ def assets_as_of(asset_records: DataFrame, as_of: times.Instant | None = None) -
     return records_in_force(asset_records, as_of).where(~is_marker())
 
 
+def available_assets(
+    asset_records: DataFrame, fields: list[str], as_of: times.Instant | None = None
+) -> DataFrame:
+    """Like `assets_as_of`, but only the id and `fields` are read and shuffled."""
+    records = asset_records.select("asset_id", "valid_from", "record_kind", *fields)
+    return assets_as_of(records, as_of).select("asset_id", *fields)
+
+
 def sources_as_of(data_sources: DataFrame, as_of: times.Instant | None = None) -> DataFrame:
     """Each provider's latest version at the cutoff."""
     known = data_sources.where(times.between(F.col("valid_from"), None, as_of))

@@ -52,6 +52,22 @@ def version_changes(asset_records: DataFrame) -> DataFrame:
 
 def snapshot_diff(asset_records: DataFrame, old: times.Instant, new: times.Instant) -> DataFrame:
     """The assets added, removed or described differently between two times, in one aggregation."""
+    since = F.col("valid_from")
+    return _diff(asset_records, since <= times.instant(old), since <= times.instant(new))
+
+
+def restated_assets(asset_records: DataFrame, cutoff: times.Instant) -> DataFrame:
+    """How backdated records have changed the catalog of a past time since that time.
+
+    The old side is what an as-of read gave at the cutoff, and the new side what it gives today.
+    """
+    holds = F.col("valid_from") <= times.instant(cutoff)
+    was_stored = F.col("ingested_at") <= times.instant(cutoff)
+    return _diff(asset_records.where(holds), was_stored, F.lit(True))
+
+
+def _diff(asset_records: DataFrame, in_old: Column, in_new: Column) -> DataFrame:
+    """The differences between the catalogs that two selections of the records make up."""
     record = F.struct(
         is_marker().alias("is_marker"),
         "record_id",
@@ -59,8 +75,7 @@ def snapshot_diff(asset_records: DataFrame, old: times.Instant, new: times.Insta
         F.struct(*DESCRIPTIVE_FIELDS).alias("description"),
     )
 
-    def in_force(cutoff: times.Instant) -> Column:
-        known = F.col("valid_from") <= times.instant(cutoff)
+    def in_force(known: Column) -> Column:
         return F.max_by(record, F.when(known, F.struct("valid_from", is_marker())))
 
     was = F.col("old.is_marker").eqNullSafe(False)
@@ -72,7 +87,7 @@ def snapshot_diff(asset_records: DataFrame, old: times.Instant, new: times.Insta
     )
     return (
         asset_records.groupBy("asset_id")
-        .agg(in_force(old).alias("old"), in_force(new).alias("new"))
+        .agg(in_force(in_old).alias("old"), in_force(in_new).alias("new"))
         .select(
             "asset_id",
             change.alias("change"),

@@ -4,6 +4,8 @@ Points are reduced to one row per series and period before any window runs, so t
 window is bounded by the calendar however dense the series is.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,6 +112,37 @@ def reconcile_sources(observations: DataFrame) -> DataFrame:
     )
 
 
+def price_panel(
+    observations: DataFrame, asset_records: DataFrame, last_day: date, max_age_days: int = 7
+) -> DataFrame:
+    """One price per asset and weekday up to `last_day`, for valuations and for joining assets.
+
+    The price is the median of the providers' closes on `price_day`, the latest day that has any.
+    It is carried over holidays and outages for at most `max_age_days`, and only to days at whose
+    start the asset was available.
+    """
+    known = observations.where(F.col("ts") < times.instant(last_day + timedelta(days=1)))
+    priced = (
+        daily_closes(known)
+        .groupBy("asset_id", F.col("day").alias("price_day"))
+        .agg(F.median("close").alias("price"), F.count("*").alias("sources"))
+    )
+    next_day = F.lead("price_day").over(Window.partitionBy("asset_id").orderBy("price_day"))
+    until = F.least(F.date_sub(next_day, 1), F.date_add("price_day", max_age_days), F.lit(last_day))
+    days = reusable(
+        priced.withColumn("max_age", F.datediff(until, "price_day"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), "max_age")))
+        .withColumn("day", F.date_add("price_day", F.col("age")))
+        .where(F.weekday("day") < 5)
+        .select(*priced.columns, "day", F.col("day").cast("timestamp_ntz").alias("midnight"))
+    )
+    return (
+        catalog.with_asset_record(days, asset_records, "midnight", ["currency"], "day")
+        .where(F.col("asset.record_kind") == VERSION)
+        .select("asset_id", "day", "price", "asset.currency", "price_day", "sources")
+    )
+
+
 def top_movers(observations: DataFrame, per_side: int = 10) -> DataFrame:
     """Each day's biggest gainers and losers across all series."""
     change = F.col("daily_return")

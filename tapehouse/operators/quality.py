@@ -3,10 +3,11 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapehouse.functions import bags, times
+from tapehouse.operators.market import daily_closes
 from tapehouse.operators.series import CLOSE, ordered_values, with_returns
 from tapehouse.scale.group_stats import GroupStats, per_group
 from tapehouse.schemas import POINT, SERIES
@@ -39,18 +40,77 @@ def price_violations(observations: DataFrame) -> DataFrame:
 def series_gaps(observations: DataFrame) -> DataFrame:
     """The runs of weekdays without any point between a series' first and last day."""
     calendar = Window.partitionBy(*SERIES).orderBy("day_after")
-    missing = times.weekdays_before(F.col("day_after")) - times.weekdays_before(
-        F.date_add("day_before", 1)
-    )
+    missing = times.weekdays_between(F.col("day_before"), F.col("day_after"))
     return (
         observations.select(*SERIES, times.day_of(F.col("ts")).alias("day_after"))
         .distinct()
         .withColumn("day_before", F.lag("day_after").over(calendar))
-        .select(*SERIES, "day_before", "day_after", missing.cast("int").alias("missing_weekdays"))
+        .select(*SERIES, "day_before", "day_after", missing.alias("missing_weekdays"))
         .where(F.col("missing_weekdays") > 0)
     )
 
 
+def stale_runs(observations: DataFrame, indicator: str = CLOSE, min_days: int = 3) -> DataFrame:
+    """The runs of at least `min_days` equal daily closes. Days without a close don't end a run.
+
+    A feed that has frozen repeats its last price, which makes the series look calm and safe.
+    `is_ongoing` tells that the series has had no other close since.
+    """
+    calendar = Window.partitionBy(*SERIES).orderBy("day")
+    return (
+        daily_closes(observations, indicator)
+        .withColumns(
+            {
+                "moved": F.col("close") != F.lag("close").over(calendar),
+                "is_last": F.lead("day").over(calendar).isNull(),
+            }
+        )
+        .withColumn("run", F.count_if("moved").over(calendar))
+        .groupBy(*SERIES, "run", "close")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").alias("days"),
+            F.max("is_last").alias("is_ongoing"),
+        )
+        .where(F.col("days") >= min_days)
+        .drop("run")
+    )
+
+
+def scale_errors(
+    observations: DataFrame, indicator: str = CLOSE, tolerance: float = 0.25
+) -> DataFrame:
+    """Single values with a misplaced decimal point, as when cents are sent for dollars.
+
+    Divided by a power of ten, such a value is within `tolerance` of both its neighbours. A lasting
+    change of scale, such as a split, isn't reported. Only positive values take part.
+    """
+
+    def with_two_before(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumns(
+            {
+                "suspect": F.lag(F.struct("ts", "value")).over(window),
+                "before": F.lag("value", 2).over(window),
+            }
+        )
+
+    positive = ordered_values(observations, indicator).transform(
+        lambda rows: rows.where(F.col("value") > 0)
+    )
+    suspect, before, after = F.col("suspect.value"), F.col("before"), F.col("value")
+    digits = F.floor(F.log10(suspect) - F.log10(before) + 0.5).cast("int")
+    corrected = F.try_divide(suspect, F.pow(F.lit(10.0), digits))
+    off_by = F.greatest(F.abs(corrected / before - 1), F.abs(corrected / after - 1))
+    return (
+        positive.trailing(2, with_two_before)
+        .rows.where((digits != 0) & (off_by <= tolerance))
+        .select(
+            *SERIES, "suspect.*", digits.alias("digits_off"), corrected.alias("corrected_value")
+        )
+    )
+
+
 def return_outliers(
     observations: DataFrame, indicator: str = CLOSE, min_score: float = 6.0, min_returns: int = 20
 ) -> DataFrame:

@@ -54,25 +54,59 @@ def rolling_risk(
     limits: RiskLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """The risk signal at each value from the third on, over it and the `lookback` before it."""
+    rated = ordered_values(observations, indicator).trailing(
+        max(lookback, MIN_RISK_VALUES),
+        lambda rows, window: _with_rolling_risk(rows, window, lookback, limits),
+    )
+    return rated.rows.where(F.isnotnull("risk")).select(
+        *POINT, "return_observations", "volatility", "last_return", "risk"
+    )
 
-    def measures(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        recent = window.rowsBetween(1 - lookback, 0)
-        change = ratings.simple_return(F.lag("value").over(window), F.col("value"))
-        changes = rows.withColumns({"change": change, "seen": F.row_number().over(window)})
-        return changes.withColumns(
-            {
-                "return_observations": F.count("change").over(recent),
-                "volatility": F.coalesce(F.stddev_pop("change").over(recent), F.lit(0.0)),
-                "last_return": F.coalesce(F.last("change", True).over(recent), F.lit(0.0)),
-            }
+
+def risk_backtest(
+    observations: DataFrame,
+    indicator: str = CLOSE,
+    lookback: int = 20,
+    limits: RiskLimits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Per provider and rolling risk level, how often the very next return was a sharp fall.
+
+    A fall reaches the limit for medium risk and a deep one that for high risk. Limits that are
+    worth having give a `fall_share` that rises with the level.
+    """
+
+    def with_risk_before(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        rated = _with_rolling_risk(rows, window, lookback, limits)
+        return rated.withColumn("risk", F.lag("risk").over(window))
+
+    depth = max(lookback, MIN_RISK_VALUES) + 1
+    return (
+        ordered_values(observations, indicator)
+        .trailing(depth, with_risk_before)
+        .rows.dropna(subset=["risk", "change"])
+        .groupBy("source_id", "risk")
+        .agg(
+            F.count("*").alias("ratings"),
+            F.count_if(F.col("change") <= limits.medium_fall).alias("falls"),
+            F.count_if(F.col("change") <= limits.high_fall).alias("deep_falls"),
         )
+        .withColumn("fall_share", F.col("falls") / F.col("ratings"))
+    )
 
-    values = ordered_values(observations, indicator)
-    rated = values.trailing(max(lookback, MIN_RISK_VALUES), measures)
-    return rated.rows.where(F.col("seen") >= MIN_RISK_VALUES).select(
-        *POINT,
-        "return_observations",
-        "volatility",
-        "last_return",
-        ratings.risk_level(F.col("volatility"), F.col("last_return"), limits).alias("risk"),
+
+def _with_rolling_risk(
+    rows: DataFrame, window: WindowSpec, lookback: int, limits: RiskLimits
+) -> DataFrame:
+    """Add each value's return as `change`, and the signal, whose `risk` is null at first."""
+    recent = window.rowsBetween(1 - lookback, 0)
+    change = ratings.simple_return(F.lag("value").over(window), F.col("value"))
+    changes = rows.withColumns({"change": change, "seen": F.row_number().over(window)})
+    measured = changes.withColumns(
+        {
+            "return_observations": F.count("change").over(recent),
+            "volatility": F.coalesce(F.stddev_pop("change").over(recent), F.lit(0.0)),
+            "last_return": F.coalesce(F.last("change", True).over(recent), F.lit(0.0)),
+        }
     )
+    risk = ratings.risk_level(F.col("volatility"), F.col("last_return"), limits)
+    return measured.withColumn("risk", F.when(F.col("seen") >= MIN_RISK_VALUES, risk))

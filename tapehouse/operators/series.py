@@ -29,18 +29,23 @@ def with_value(points: DataFrame, indicator: str = CLOSE) -> DataFrame:
 
 def only_values(points: DataFrame, indicator: Column | str = CLOSE) -> DataFrame:
     """Like `with_value`, without the points whose indicator isn't numeric."""
-    return _numeric(points.withColumn("value", bags.printed(F.col("indicators"), indicator)))
+    return (
+        points.withColumn("value", bags.printed(F.col("indicators"), indicator))
+        .drop("indicators")
+        .withColumn("value", once(bags.as_number(F.col("value"))))
+        .where(F.isnotnull("value"))
+    )
 
 
 def all_values(points: DataFrame) -> DataFrame:
     """Replace `indicators` by one row `(indicator, value)` per numeric member."""
-    members = F.explode(bags.members(F.col("indicators"))).alias("indicator", "value")
-    return _numeric(points.select("*", members).withColumn("value", F.to_json("value")))
-
-
-def _numeric(printed: DataFrame) -> DataFrame:
-    values = printed.drop("indicators").withColumn("value", once(bags.as_number(F.col("value"))))
-    return values.where(F.isnotnull("value"))
+    # For a plain `explode` Spark would add a filter on the map, and parse the bag again for it.
+    return (
+        bags.with_number_map(points, "indicators", into="indicators")
+        .select("*", F.explode_outer("indicators").alias("indicator", "value"))
+        .drop("indicators")
+        .where(F.isnotnull("value"))
+    )
 
 
 def ordered_values(observations: DataFrame, indicator: str = CLOSE) -> Ordered:

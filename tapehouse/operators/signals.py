@@ -102,7 +102,7 @@ def risk_signal(
 
 def series_signals(observations: DataFrame, indicator: str = CLOSE) -> DataFrame:
     """Summary, trend, forecast and risk of one indicator side by side, from one sort."""
-    return _side_by_side(_measured(observations, indicator, None, None), SERIES)
+    return side_by_side(_measured(observations, indicator, None, None), SERIES)
 
 
 def scorecard(observations: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
@@ -122,7 +122,7 @@ def scorecard(observations: DataFrame, wanted: DataFrame | None = None) -> DataF
         .within("indicator")
         .annotate(previous=Scan.previous(F.col("value")))
     )
-    return _side_by_side(_aggregate(values), values.keys).select(
+    return side_by_side(_aggregate(values), values.keys).select(
         *values.keys,
         "count",
         "average",
@@ -157,11 +157,14 @@ def measure(values: Ordered) -> DataFrame:
 
 
 def _aggregate(values: Ordered) -> DataFrame:
-    value, idx = F.col("value"), F.col("idx")
+    value = F.col("value")
+    idx = F.when(value.isNotNull(), F.col("idx"))
     change = ratings.simple_return(F.col("previous"), value)
     return values.rows.groupBy(*values.keys).agg(
         *summaries.partial_aggregates(),
-        F.max(F.when(value.isNotNull(), idx)).alias("last_idx"),
+        F.max(idx).alias("last_idx"),
+        F.avg(idx).alias("idx_mean"),
+        F.var_pop(idx).alias("idx_variance"),
         *(aggregate.alias(name) for name, aggregate in line_aggregates(value, idx).items()),
         F.count(change).alias("returns"),
         F.avg(change).alias("return_mean"),
@@ -222,7 +225,8 @@ def risk_columns(limits: RiskLimits = DEFAULT_LIMITS) -> list[Column]:
     ]
 
 
-def _side_by_side(measures: DataFrame, keys: Sequence[str]) -> DataFrame:
+def side_by_side(measures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Summary, trend, forecast and risk of each row of `measure`."""
     return measures.select(
         *keys, *summaries.statistics(), *trend_columns(), *forecast_columns(), *risk_columns()
     )

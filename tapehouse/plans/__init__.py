@@ -1,6 +1,7 @@
 """Ready-made jobs: functions of `(spark, data_dir)` that run on an export of the tables.
 
-A job never changes the export. One that loads or publishes works on written copies in a new
-folder under `spark.checkpoint.dir`. Each `*_sql` module states the same results in plain DuckDB
-SQL, as an independent definition for the tests.
+Those that read only stored tables run on a warehouse folder as well. A job never changes its
+input. One that loads or publishes works on written copies in a new folder under
+`spark.checkpoint.dir`. Each `*_sql` module states the same results in plain DuckDB SQL, as an
+independent definition for the tests.
 """

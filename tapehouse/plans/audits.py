@@ -1,12 +1,14 @@
 """Jobs that check, profile and archive the store."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.functions.times import Instant
-from tapehouse.loading import feed
-from tapehouse.operators import market, profiles, quality, restatements
+from tapehouse.loading import backfill, feed
+from tapehouse.operators import integrity, market, profiles, quality, restatements
 from tapehouse.scale.scratch import new_folder
-from tapehouse.schemas import OBSERVATIONS, POINT_FEED
+from tapehouse.schemas import ASSET_RECORDS, OBSERVATIONS, POINT_FEED, RECORD_TABLES
 from tapehouse.sources.archive import MonthlyArchive
 from tapehouse.sources.revisions import PublishedTable
 from tapehouse.sources.tables import read_deliveries, read_table
@@ -41,6 +43,14 @@ def archive_observations_by_month(spark: SparkSession, data_dir: str) -> DataFra
     return archive.manifest()
 
 
+def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each rule of their table, such as that identities are unique."""
+    sources, assets, points = (
+        integrity.check_table(table, read_table(spark, data_dir, table)) for table in RECORD_TABLES
+    )
+    return sources.union(assets).union(points)
+
+
 def price_sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored points whose prices can't be right, by rule."""
     return quality.price_violations(read_table(spark, data_dir, OBSERVATIONS))
@@ -51,6 +61,24 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.series_gaps(read_table(spark, data_dir, OBSERVATIONS))
 
 
+def backfill_requests(
+    spark: SparkSession, data_dir: str, today: date = date(2026, 7, 1)
+) -> DataFrame:
+    """The price files to download again, each with the number of bars that closes its gaps."""
+    records = read_table(spark, data_dir, ASSET_RECORDS)
+    return backfill.backfill_requests(read_table(spark, data_dir, OBSERVATIONS), records, today)
+
+
+def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a series repeats one daily close, as a frozen feed does."""
+    return quality.stale_runs(read_table(spark, data_dir, OBSERVATIONS))
+
+
+def price_scale_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes with a misplaced decimal point, and what they should have been."""
+    return quality.scale_errors(read_table(spark, data_dir, OBSERVATIONS))
+
+
 def return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price jumps that lie far outside their series' usual moves."""
     return quality.return_outliers(read_table(spark, data_dir, OBSERVATIONS))

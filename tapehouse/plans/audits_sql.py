@@ -1,6 +1,15 @@
 """What the jobs in `audits` return, in DuckDB SQL."""
 
-from tapehouse.plans.common_sql import DAILY_RETURNS, FEED, RETURNS, VALUES, members, text
+from tapehouse.plans.common_sql import (
+    DAILY_RETURNS,
+    FEED,
+    RETURNS,
+    VALUES,
+    members,
+    records_in_force,
+    stripped,
+    text,
+)
 
 INDICATOR_SCHEMA_PROFILE = f"""
 WITH {VALUES}
@@ -103,6 +112,73 @@ WHERE isodow(day) <= 5
 GROUP BY ALL
 """
 
+BACKFILL_REQUESTS = f"""
+WITH bars AS (
+    SELECT asset_id, ts, {text("member")} AS symbol
+    FROM observations o
+    LEFT JOIN ({members("observations", "record_id", "provenance")}) m
+        ON m.record_id = o.record_id AND m.name = 'symbol'
+    WHERE source_id = 'dailybars-public' AND ts < '2026-07-01'
+),
+downloaded AS (
+    SELECT asset_id, min(ts)::DATE AS first_day, arg_max_null(symbol, ts) AS symbol
+    FROM bars
+    GROUP BY asset_id
+),
+days AS (
+    SELECT asset_id, day, (asset_id, day) IN (SELECT (asset_id, ts::DATE) FROM bars) AS is_covered
+    FROM (
+        SELECT asset_id, unnest(range(first_day, DATE '2026-07-01', INTERVAL 1 DAY))::DATE AS day
+        FROM downloaded
+    )
+),
+missing AS (
+    SELECT asset_id, min(day) AS first_missing, count(*) AS missing_weekdays
+    FROM days
+    WHERE isodow(day) <= 5 AND NOT is_covered
+    GROUP BY asset_id
+)
+SELECT asset_id, lower({stripped("coalesce(d.symbol, r.symbol)")}) AS symbol,
+    least(count(*) FILTER (day >= first_missing AND isodow(day) <= 5), 5000)::INT AS row_limit,
+    max(day) FILTER (is_covered AND day < first_missing) AS complete_until, missing_weekdays
+FROM missing
+JOIN days USING (asset_id)
+JOIN downloaded d USING (asset_id)
+JOIN ({records_in_force("'2026-07-01'")}) r USING (asset_id)
+WHERE record_kind = 'version'
+GROUP BY ALL
+"""
+
+STALE_PRICE_RUNS = f"""
+WITH {DAILY_RETURNS},
+islands AS (
+    SELECT *, max(day) OVER (PARTITION BY asset_id, source_id) AS final_day,
+        row_number() OVER (PARTITION BY asset_id, source_id ORDER BY day)
+            - row_number() OVER (PARTITION BY asset_id, source_id, close ORDER BY day) AS island
+    FROM daily_closes
+)
+SELECT asset_id, source_id, close, min(day) AS first_day, max(day) AS last_day, count(*) AS days,
+    bool_or(day = final_day) AS is_ongoing
+FROM islands
+GROUP BY asset_id, source_id, close, island
+HAVING days >= 3
+"""
+
+PRICE_SCALE_ERRORS = f"""
+WITH {VALUES},
+neighbours AS (
+    SELECT asset_id, source_id, ts, value, lag(value) OVER w AS earlier, lead(value) OVER w AS later
+    FROM closes
+    WHERE value > 0
+    WINDOW w AS (PARTITION BY asset_id, source_id ORDER BY ts)
+)
+SELECT asset_id, source_id, ts, value, digits::INT AS digits_off,
+    value / pow(10, digits) AS corrected_value
+FROM (SELECT *, unnest(range(-15, 16)) AS digits FROM neighbours)
+WHERE digits <> 0 AND abs(corrected_value / earlier - 1) <= 0.25
+    AND abs(corrected_value / later - 1) <= 0.25
+"""
+
 RETURN_OUTLIERS = f"""
 WITH {RETURNS},
 centered AS (
@@ -160,3 +236,59 @@ JOIN valid_feed USING (submission_id)
 LEFT JOIN observations o USING (asset_id, source_id, ts)
 WHERE kept_value IS DISTINCT FROM dropped_value
 """
+
+
+def _integrity(table: str, identity: str, is_incomplete: str, bags: str, is_stamped: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, rule, count(*) AS checked_rows,
+        count(*) FILTER (is_broken) AS violations,
+        min(if(rule = 'repeated_record_id', coalesce(record_id, ''), key)) FILTER (is_broken)
+            AS example
+    FROM (
+        UNPIVOT (
+            SELECT record_id, concat_ws(' ', {identity}) AS key,
+                {" OR ".join(f"{name} IS NULL" for name in identity.split(", "))}
+                    OR record_id IS NULL OR ingested_at IS NULL OR ({is_incomplete}) IS TRUE
+                    AS missing_field,
+                len([bag FOR bag IN [{bags}] IF bag IS NOT NULL
+                    AND json_type(try_cast(bag AS JSON)) IS DISTINCT FROM 'OBJECT']) > 0
+                    AS malformed_bag,
+                ({is_stamped}) IS NOT TRUE AS wrong_kind,
+                row_number() OVER (PARTITION BY {identity}) > 1 AS repeated_identity,
+                row_number() OVER (PARTITION BY record_id) > 1 AS repeated_record_id
+            FROM {table}
+        ) ON COLUMNS(* EXCLUDE (record_id, key)) INTO NAME rule VALUE is_broken
+    )
+    GROUP BY rule"""
+
+
+_IS_VERSION = "record_kind = 'version' AND status = 'active'"
+_IS_MARKER = "record_kind = 'availability_marker' AND status = 'inactive'"
+
+WAREHOUSE_INTEGRITY = " UNION ALL ".join(
+    [
+        _integrity(
+            "data_sources",
+            identity="source_id, valid_from",
+            is_incomplete="name || vendor_type || attributes IS NULL",
+            bags="attributes",
+            is_stamped=_IS_VERSION,
+        ),
+        _integrity(
+            "asset_records",
+            identity="asset_id, valid_from, record_kind",
+            is_incomplete=f"""{_IS_MARKER} AND reason IS NULL
+                OR {_IS_VERSION} AND symbol || name || asset_class || region || attributes IS NULL
+            """,
+            bags="attributes",
+            is_stamped=f"{_IS_VERSION} OR {_IS_MARKER}",
+        ),
+        _integrity(
+            "observations",
+            identity="asset_id, source_id, ts",
+            is_incomplete="indicators || quality || provenance IS NULL",
+            bags="indicators, quality, provenance",
+            is_stamped="record_kind = 'observation'",
+        ),
+    ]
+)

@@ -82,6 +82,13 @@ def catalog_snapshot_diff(
     return catalog_history.snapshot_diff(read_table(spark, data_dir, ASSET_RECORDS), old, new)
 
 
+def restated_assets(
+    spark: SparkSession, data_dir: str, cutoff: Instant = "2026-04-01"
+) -> DataFrame:
+    """The assets whose entry in a period-end catalog has since been changed by backdated rows."""
+    return catalog_history.restated_assets(read_table(spark, data_dir, ASSET_RECORDS), cutoff)
+
+
 def active_assets_daily(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:
     """The number of available assets by class and region on every day of a year."""
     records = read_table(spark, data_dir, ASSET_RECORDS)

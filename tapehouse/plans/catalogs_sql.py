@@ -66,7 +66,7 @@ WINDOW w AS (PARTITION BY asset_id, field ORDER BY valid_from)
 QUALIFY previous_valid_from IS NOT NULL AND old_value IS DISTINCT FROM new_value
 """
 
-CATALOG_SNAPSHOT_DIFF = f"""
+_DIFFERENCES = """
 SELECT n.asset_id,
     CASE
         WHEN n.record_kind <> 'version' THEN if(o.record_id IS NULL, NULL, 'removed')
@@ -77,12 +77,20 @@ SELECT n.asset_id,
     o.record_id AS old_record_id,
     if(n.record_kind = 'version', n.record_id, NULL) AS new_record_id,
     if(n.record_kind = 'version', NULL, n.reason) AS reason
-FROM ({records_in_force("'2026-07-01'")}) n
-LEFT JOIN ({records_in_force("'2026-01-01'")}) o
-    ON o.asset_id = n.asset_id AND o.record_kind = 'version'
+FROM ({new}) n
+LEFT JOIN ({old}) o ON o.asset_id = n.asset_id AND o.record_kind = 'version'
 WHERE change IS NOT NULL
 """
 
+CATALOG_SNAPSHOT_DIFF = _DIFFERENCES.format(
+    old=records_in_force("'2026-01-01'"), new=records_in_force("'2026-07-01'")
+)
+
+RESTATED_ASSETS = _DIFFERENCES.format(
+    old=records_in_force("'2026-04-01'", stored_by="'2026-04-01'"),
+    new=records_in_force("'2026-04-01'"),
+)
+
 ACTIVE_ASSETS_DAILY = f"""
 WITH {PERIODS}
 SELECT midnight::DATE AS day, asset_class, region, count(*) AS active_assets

@@ -73,10 +73,11 @@ def signals(values: str, keys: str) -> str:
     )"""
 
 
-def records_in_force(cutoff: str = "'infinity'") -> str:
+def records_in_force(cutoff: str = "'infinity'", stored_by: str = "'infinity'") -> str:
     """A query for each asset's latest record at a cutoff."""
     return f"""
-    SELECT * FROM asset_records WHERE valid_from <= {cutoff}::TIMESTAMP
+    SELECT * FROM asset_records
+    WHERE valid_from <= {cutoff}::TIMESTAMP AND ingested_at <= {stored_by}::TIMESTAMP
     QUALIFY row_number() OVER (
         PARTITION BY asset_id ORDER BY valid_from DESC, record_kind = 'version') = 1"""
 

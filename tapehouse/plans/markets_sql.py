@@ -4,6 +4,7 @@ from tapehouse.plans.common_sql import (
     CLOSE_SIGNALS,
     DAILY_RETURNS,
     PERIODS,
+    RETURNS,
     VALUES,
     holds_at,
     records_in_force,
@@ -187,3 +188,28 @@ SELECT asset_id, source_id, t.fall AS max_drawdown,
 FROM troughs t JOIN closes c USING (asset_id, source_id)
 GROUP BY ALL
 """
+
+DAILY_PRICE_PANEL = f"""
+WITH {DAILY_RETURNS}, {PERIODS},
+prices AS (
+    SELECT asset_id, day AS price_day, median(close) AS price, count(*) AS sources
+    FROM daily_closes
+    GROUP BY ALL
+),
+offers AS (SELECT *, price_day + unnest(range(8))::INT AS day FROM prices)
+SELECT o.asset_id, day, price, currency, price_day, sources
+FROM offers o
+JOIN asset_periods p ON p.asset_id = o.asset_id AND {holds_at("p", "day::TIMESTAMP")}
+WHERE record_kind = 'version' AND isodow(day) <= 5 AND day <= '2026-06-30'
+QUALIFY price_day = max(price_day) OVER (PARTITION BY o.asset_id, day)
+"""
+
+RISK_SIGNAL_BACKTEST = f"""
+WITH {RETURNS}
+SELECT r.source_id, risk, count(*) AS ratings, count(*) FILTER (simple_return <= -0.025) AS falls,
+    count(*) FILTER (simple_return <= -0.05) AS deep_falls, falls / ratings AS fall_share
+FROM ({ROLLING_RISK}) r
+JOIN point_returns n
+    ON n.asset_id = r.asset_id AND n.source_id = r.source_id AND n.previous_ts = r.ts
+GROUP BY r.source_id, risk
+"""

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.times import Instant
 from tapehouse.loading import feed
-from tapehouse.loading.incremental import SummaryTable
+from tapehouse.loading.incremental import SignalTable, SummaryTable
+from tapehouse.loading.load import load
 from tapehouse.operators import catalog, requests, series, signals
 from tapehouse.operators.series import CLOSE
-from tapehouse.scale.scratch import new_folder
+from tapehouse.plans.workspace import working_copy
+from tapehouse.scale.scratch import materialize, new_folder
 from tapehouse.schemas import CATALOG_LOOKUPS, OBSERVATIONS, POINT_FEED, SERIES, SERIES_REQUESTS
 from tapehouse.sources.revisions import PublishedTable
 from tapehouse.sources.tables import read_deliveries, read_table
@@ -90,6 +92,17 @@ def refresh_series_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def refresh_series_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' signals after loading the feed, updated from only the months that grew."""
+    warehouse, _ = working_copy(spark, data_dir, OBSERVATIONS)
+    table = SignalTable(spark, new_folder(spark, "signals"))
+    table.update(warehouse.read(OBSERVATIONS))
+    checked = materialize(feed.check_feed(read_deliveries(spark, data_dir, POINT_FEED)))
+    load(warehouse, feed.submission(checked))
+    table.update(warehouse.read(OBSERVATIONS))
+    return table.read()
+
+
 def series_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that each logged 'points' request asks for."""
     return requests.answer_point_requests(*_requests_and_points(spark, data_dir))

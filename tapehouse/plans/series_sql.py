@@ -131,6 +131,35 @@ FROM combined
 GROUP BY asset_id, source_id
 """
 
+REFRESH_SERIES_SIGNALS = f"""
+WITH {VALUES}, {FEED},
+combined AS (
+    SELECT *, row_number() OVER (PARTITION BY asset_id, source_id ORDER BY ts) - 1 AS idx
+    FROM (
+        SELECT asset_id, source_id, ts, value
+        FROM observations LEFT JOIN closes USING (asset_id, source_id, ts)
+        UNION ALL
+        SELECT asset_id, source_id, ts, value FROM new_feed
+    )
+),
+combined_closes AS (SELECT * FROM combined WHERE value IS NOT NULL),
+combined_signals AS ({signals("combined_closes", "asset_id, source_id")}),
+errors AS (
+    SELECT asset_id, source_id, max(abs(value)) AS largest,
+        sqrt(avg((value - intercept - slope * idx) ** 2)) AS rmse
+    FROM combined_signals JOIN combined_closes USING (asset_id, source_id)
+    GROUP BY ALL
+)
+SELECT asset_id, source_id, coalesce(n, 0) AS count, min, max, average, first, last,
+    coalesce(direction, 'unknown') AS direction, if(n >= 2, last - first, NULL) AS absolute_change,
+    percent_change, forecast AS forecast_next_value, slope AS model_slope,
+    intercept AS model_intercept, if(rmse < largest * 1e-6, 0, rmse) AS training_rmse,
+    coalesce(risk, 'unknown') AS risk, volatility, last_return
+FROM (SELECT DISTINCT asset_id, source_id FROM combined)
+LEFT JOIN combined_signals USING (asset_id, source_id)
+LEFT JOIN errors USING (asset_id, source_id)
+"""
+
 SERIES_RANGE_REQUESTS = f"""
 SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY ts) - 1)::INT AS position,
     record_id, ts, indicators, quality, provenance

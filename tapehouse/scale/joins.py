@@ -27,6 +27,13 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
 
 
+def in_months_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose `month` occurs in `wanted`, by a filter that skips whole monthly folders."""
+    # As text, because Python can't hold every date that Spark can. The calendar bounds the list.
+    month = F.col("month").cast("string")
+    return rows.where(month.isin([text for (text,) in wanted.select(month).distinct().collect()]))
+
+
 def first_absent(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

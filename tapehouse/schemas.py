@@ -7,6 +7,7 @@ All times are `timestamp_ntz` and mean UTC, so no result depends on the session'
 from dataclasses import dataclass
 
 SERIES = ["asset_id", "source_id"]
+SERIES_DDL = "asset_id string, source_id string"
 POINT = [*SERIES, "ts"]
 
 # Values of the record_kind and status columns.
@@ -73,6 +74,7 @@ REJECTIONS = StoredTable(
 
 # The order in which a load writes the tables: descriptions before the points that they describe.
 RECORD_TABLES = (DATA_SOURCES, ASSET_RECORDS, OBSERVATIONS)
+WAREHOUSE_TABLES = (*RECORD_TABLES, REJECTIONS)
 
 # Every warehouse row also tells which delivery it came from, from where in it, and in which load.
 LINEAGE_DDL = "channel string, delivery_id bigint, position int, load_id string"

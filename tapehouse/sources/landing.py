@@ -22,11 +22,14 @@ from pyspark.sql.streaming import DataStreamReader
 from tapehouse import files, session
 from tapehouse.functions import times
 from tapehouse.scale.sizing import spread
-from tapehouse.schemas import BAR_DOWNLOADS, PAYLOADS, Channel
+from tapehouse.schemas import BAR_DOWNLOADS, CHANNELS, PAYLOADS, Channel
 from tapehouse.sources.tables import conform, empty_table
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# By default a stream ignores files that are a week older than the newest, as in a backfill.
+_MAX_FILE_AGE = "36500d"
+
 
 def _file_stamp(channel: Channel) -> list[Column]:
     modified = F.col("_metadata.file_modification_time")
@@ -56,11 +59,24 @@ _SINGLE_FILES = {
 
 
 class Landing:
-    """The deliveries under one root folder."""
+    """The deliveries under one root folder.
+
+    With `since`, in microseconds after 1970, files that were last modified earlier aren't opened.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, since: int | None = None):
         self.spark = session.prepare(spark)
         self.root = root.rstrip("/")
+        self.since = since
+
+    def listing(self) -> DataFrame:
+        """The `path`, `length` and time `modified` (as in `since`) of every landed file."""
+        folders = [folder for channel in CHANNELS for folder in self._folders(channel)]
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not present:
+            return empty_table(self.spark, "path string, length bigint, modified bigint")
+        found = self.spark.read.load(present, format="binaryFile", recursiveFileLookup=True)
+        return found.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
 
     def deliver(self, channel: Channel, deliveries: DataFrame) -> None:
         """Land a table of deliveries as new JSON Lines files."""
@@ -76,28 +92,39 @@ class Landing:
     def stream(self, channel: Channel, max_files_per_batch: int | None = None) -> DataFrame:
         """The deliveries of a channel as they land."""
         # A stream can only be resumed with the same sources, so all its folders must exist.
-        files.make_folder(self.spark, f"{self.root}/{channel.name}")
-        if channel in _SINGLE_FILES:
-            files.make_folder(self.spark, f"{self.root}/{_SINGLE_FILES[channel][0]}")
-        options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+        for folder in self._folders(channel):
+            files.make_folder(self.spark, folder)
+        options = {"maxFileAge": _MAX_FILE_AGE}
+        if max_files_per_batch:
+            options["maxFilesPerTrigger"] = str(max_files_per_batch)
         parts = self._parts(channel, lambda: self.spark.readStream.options(**options))
         return _unite(parts, channel)
 
+    def _folders(self, channel: Channel) -> list[str]:
+        """The channel's folder of JSON Lines, then that of single files if it has one."""
+        single = [_SINGLE_FILES[channel][0]] if channel in _SINGLE_FILES else []
+        return [f"{self.root}/{name}" for name in (channel.name, *single)]
+
     def _parts(
         self, channel: Channel, reader: Callable[[], DataFrameReader | DataStreamReader]
     ) -> list[DataFrame]:
+        lines, *single = self._folders(channel)
         parts = []
-        if files.exists(self.spark, lines := f"{self.root}/{channel.name}"):
+        if files.exists(self.spark, lines):
             # A broken line has no id to reject it under, so it stops the load instead of vanishing.
             strict = reader().schema(channel.ddl).option("mode", "FAILFAST")
-            parts.append(strict.json(lines, recursiveFileLookup=True))
-        if channel in _SINGLE_FILES:
-            name, as_deliveries = _SINGLE_FILES[channel]
-            if files.exists(self.spark, folder := f"{self.root}/{name}"):
-                texts = reader().text(folder, wholetext=True, recursiveFileLookup=True)
-                parts.append(as_deliveries(texts))
+            parts.append(self._recent(strict.json(lines, recursiveFileLookup=True)))
+        if single and files.exists(self.spark, single[0]):
+            _, as_deliveries = _SINGLE_FILES[channel]
+            texts = reader().text(single[0], wholetext=True, recursiveFileLookup=True)
+            parts.append(as_deliveries(self._recent(texts)))
         return parts
 
+    def _recent(self, rows: DataFrame) -> DataFrame:
+        if self.since is None:
+            return rows
+        return rows.where(F.unix_micros("_metadata.file_modification_time") >= self.since)
+
 
 def _unite(parts: list[DataFrame], channel: Channel) -> DataFrame:
     return reduce(lambda a, b: a.union(b), (conform(part, channel.ddl) for part in parts))

@@ -10,7 +10,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapehouse import files
 from tapehouse.scale.ranks import last_by
@@ -27,19 +26,24 @@ class RevisionLog:
         self.path = path.rstrip("/")
         self.ddl = ddl
 
-    def folders(self) -> dict[int, str]:
-        """The folder of each complete revision."""
-        markers = files.glob(self.spark, f"{self.path}/revision=*/attempt=*/_SUCCESS")
+    def folders(self, numbers: range | None = None) -> dict[int, str]:
+        """The folder of each complete revision, or of those with the given numbers."""
+        wanted = "*" if numbers is None else f"{{{','.join(map(str, numbers))}}}"
+        markers = files.glob(self.spark, f"{self.path}/revision={wanted}/attempt=*/_SUCCESS")
         matches = map(_COMPLETE.fullmatch, markers)
         return {int(match["number"]): match["folder"] for match in matches}
 
+    def folder(self, number: int) -> str | None:
+        """The folder of a revision; None unless it is complete."""
+        return self.folders(range(number, number + 1)).get(number)
+
     def next_number(self) -> int:
         """The number after that of the last complete revision."""
         return max(self.folders(), default=-1) + 1
 
     def commit(self, number: int, rows: DataFrame) -> DataFrame:
         """Store `rows` as a revision unless it exists, and return what the revision holds."""
-        folder = self.folders().get(number)
+        folder = self.folder(number)
         if folder is None:
             folder = f"{self.path}/revision={number}/attempt=a{uuid.uuid4().hex}"
             conform(rows, self.ddl).write.parquet(folder)
@@ -47,22 +51,52 @@ class RevisionLog:
                 raise RuntimeError("Revisions need the _SUCCESS markers of the output committer")
         return self.spark.read.schema(self.ddl).parquet(folder)
 
-    def revisions(self, start: int = 0, before: int | None = None) -> DataFrame:
-        """The rows of a range of revisions, with their number as `revision`."""
+    def revisions(self, numbers: range | None = None) -> DataFrame:
+        """The rows of all revisions, or of the given ones, with their number as `revision`."""
         ddl = f"{self.ddl}, revision bigint"
-        folders = [
-            folder
-            for number, folder in self.folders().items()
-            if number >= start and (before is None or number < before)
-        ]
+        folders = self.folders(numbers).values()
         if not folders:
             return empty_table(self.spark, ddl)
         reader = self.spark.read.schema(ddl).option("basePath", self.path)
         return reader.parquet(*folders).drop("attempt")
 
+    def read(self) -> DataFrame:
+        """The table as it is."""
+        return self.revisions().drop("revision")
+
+
+class CompactedLog(RevisionLog):
+    """A log for long-running streams, which would otherwise leave too many small files to read.
+
+    Every `fan_in` revisions are written again as one revision of a coarser log, in ranges of
+    `sorted_by` so that filters on it skip files. Number the revisions without gaps, from 0 or 1.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, ddl: str, sorted_by: str, fan_in: int = 32):
+        super().__init__(spark, path, ddl)
+        self.sorted_by = sorted_by
+        self.fan_in = fan_in
+
+    def commit(self, number: int, rows: DataFrame) -> DataFrame:
+        stored = super().commit(number, rows)
+        run, place = divmod(number, self.fan_in)
+        if place == self.fan_in - 1:
+            together = self.revisions(range(number - place, number + 1))
+            self._coarser().commit(run, together.orderBy(self.sorted_by))
+        return stored
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a revision."""
-        return self.revisions(before=before).drop("revision")
+        before = self.next_number() if before is None else before
+        runs = before // self.fan_in
+        if runs and not self._coarser().folder(runs - 1):
+            runs -= 1
+        rest = self.revisions(range(runs * self.fan_in, before)).drop("revision")
+        return rest.union(self._coarser().read(before=runs)) if runs else rest
+
+    def _coarser(self) -> "CompactedLog":
+        path = f"{self.path}/compacted"
+        return CompactedLog(self.spark, path, self.ddl, self.sorted_by, self.fan_in)
 
 
 class PublishedTable:
@@ -114,7 +148,7 @@ class UpsertTable:
 
     def has(self, number: int) -> bool:
         """Whether a revision is complete."""
-        return number in self.log.folders()
+        return self.log.folder(number) is not None
 
     def upsert(self, number: int, changed: DataFrame) -> None:
         """Store the changed rows as a revision, unless it exists."""
@@ -130,13 +164,12 @@ class UpsertTable:
 
         `only` limits it to the keys in that table, which may hold just some of the key columns.
         """
-        snapshots = [
-            number
-            for number in self.log.folders()
-            if number % self.snapshot_every == 0 and (before is None or number < before)
-        ]
-        rows = self.log.revisions(max(snapshots, default=0), before)
+        before = self.log.next_number() if before is None else before
+        snapshots = reversed(range(self.snapshot_every, before, self.snapshot_every))
+        numbers = range(next(filter(self.has, snapshots), 0), before)
+        rows = self.log.revisions(numbers)
         if only is not None:
             keys = [key for key in self.keys if key in only.columns]
             rows = rows.join(only.select(*keys).distinct(), keys, "left_semi")
-        return last_by(rows, self.keys, [F.col("revision")]).drop("revision")
+        latest = last_by(rows, self.keys, ["revision"]) if len(numbers) > 1 else rows
+        return latest.drop("revision")

@@ -1,18 +1,21 @@
-"""Reading an export: a folder that holds each table as `<name>.parquet`."""
+"""Reading a data folder: an export that holds each table as `<name>.parquet`, or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tapehouse import session
+from tapehouse import files, session
 from tapehouse.functions import times
 from tapehouse.scale.sizing import spread
-from tapehouse.schemas import Channel, Table
+from tapehouse.schemas import Channel, StoredTable, Table
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """One table of an export. Its schema is known, so no job runs to infer it."""
+    """One table of an export or warehouse. Its schema is known, so no job runs to infer it."""
     reader = session.prepare(spark).read.schema(table.ddl)
-    return reader.parquet(f"{data_dir}/{table.name}.parquet")
+    path = f"{data_dir}/{table.name}"
+    if isinstance(table, StoredTable) and files.exists(spark, path):
+        return reader.parquet(path).drop("month")
+    return reader.parquet(f"{path}.parquet")
 
 
 def read_deliveries(spark: SparkSession, data_dir: str, channel: Channel) -> DataFrame:

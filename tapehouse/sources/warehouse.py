@@ -14,8 +14,8 @@ from tapehouse import files, session
 from tapehouse.functions import times
 from tapehouse.functions.identity import record_id
 from tapehouse.scale import sizing
-from tapehouse.scale.joins import first_absent
-from tapehouse.schemas import LINEAGE_DDL, RECORD_TABLES, REJECTIONS, StoredTable
+from tapehouse.scale.joins import first_absent, in_months_of
+from tapehouse.schemas import LINEAGE_DDL, WAREHOUSE_TABLES, StoredTable
 from tapehouse.sources.tables import conform, empty_table
 
 # The order in which competing submissions of one identity arrived.
@@ -39,7 +39,7 @@ class Warehouse:
 
     def create(self) -> None:
         """Create the tables that don't exist yet."""
-        for table in (*RECORD_TABLES, REJECTIONS):
+        for table in WAREHOUSE_TABLES:
             files.make_folder(self.spark, self.path(table))
 
     def read(self, table: StoredTable) -> DataFrame:
@@ -67,14 +67,27 @@ class Warehouse:
         """Create a table from rows stored elsewhere, as they are. Fails if the table exists."""
         self._write(table, _with_month(table, conform(rows, _ddl(table))), "errorifexists")
 
+    def compacted_copy(self, root: str) -> "Warehouse":
+        """A new warehouse with the same rows, in few files that each cover a range of identities.
+
+        Every load adds files that span all series. After many loads, reading one series from such
+        a copy skips nearly all of them. Stop the loads first, and point them at the copy after.
+        """
+        if files.exists(self.spark, root):
+            raise ValueError(f"{root} already exists")
+        copy = Warehouse(self.spark, root)
+        for table in WAREHOUSE_TABLES:
+            ranges = self.read(table).repartitionByRange(*_partitioning(table), *table.identity)
+            copy.restore(table, ranges)
+        return copy
+
     def append_absent(self, table: StoredTable, candidates: DataFrame, load_id: str) -> None:
         """Append the first candidate, by `ARRIVAL`, of each identity that the table lacks."""
         identity = list(table.identity)
         candidates = _with_month(table, candidates)
         stored = self.read(table)
         if table.month_of and not sizing.is_small(stored):
-            months = candidates.select(F.col("month").cast("string")).distinct().collect()
-            stored = stored.where(F.col("month").cast("string").isin([row[0] for row in months]))
+            stored = in_months_of(stored, candidates)
         order = [name for name in ARRIVAL if name not in identity]
         absent = first_absent(candidates, stored, identity, order).withColumns(
             {"record_id": record_id(table), "load_id": F.lit(load_id)}

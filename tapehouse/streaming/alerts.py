@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions import ratings, times
-from tapehouse.loading.incremental import SERIES_DDL, PointLedger
+from tapehouse.loading.incremental import PointLedger
 from tapehouse.scale.concurrency import run_together
 from tapehouse.scale.joins import narrowed
 from tapehouse.scale.ordered import Ordered, Scan, Scope
 from tapehouse.scale.scratch import materialize, reusable
-from tapehouse.schemas import SERIES
-from tapehouse.sources.revisions import RevisionLog, UpsertTable
+from tapehouse.schemas import SERIES, SERIES_DDL
+from tapehouse.sources.revisions import CompactedLog, UpsertTable
 from tapehouse.streaming.views import FeedJob
 
 _ARRIVAL = ["received_at", "submission_id"]
@@ -30,11 +30,12 @@ class RiskAlerts(FeedJob):
         super().__init__(root)
         self.spark = spark
         self.ledger = PointLedger(spark, f"{root}/points")
-        self.alerts = RevisionLog(
+        self.alerts = CompactedLog(
             spark,
             f"{root}/alerts",
             f"""submission_id bigint, {SERIES_DDL}, ts timestamp_ntz, previous_risk string,
             risk string""",
+            sorted_by="ts",
         )
         self.states = UpsertTable(
             spark,

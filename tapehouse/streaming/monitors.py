@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions import times
-from tapehouse.loading.incremental import SERIES_DDL
 from tapehouse.operators import catalog
 from tapehouse.scale.joins import first_absent
 from tapehouse.scale.ordered import Scope
 from tapehouse.scale.scratch import reusable
-from tapehouse.schemas import ACTIVE, INACTIVE, POINT, POINT_FEED
-from tapehouse.sources.revisions import RevisionLog
+from tapehouse.schemas import ACTIVE, INACTIVE, POINT, POINT_FEED, SERIES_DDL
+from tapehouse.sources.revisions import CompactedLog, RevisionLog
 from tapehouse.streaming.runner import StreamJob
 from tapehouse.streaming.views import FeedJob
 
@@ -24,11 +23,12 @@ class UnlistedPoints(FeedJob):
         super().__init__(root)
         self.asset_records = asset_records
         self.data_sources = data_sources
-        self.findings = RevisionLog(
+        self.findings = CompactedLog(
             asset_records.sparkSession,
             f"{root}/findings",
             f"""submission_id bigint, {SERIES_DDL}, ts timestamp_ntz, asset_state string,
             source_known boolean, reason string""",
+            sorted_by="submission_id",
         )
 
     def process(self, batch: DataFrame, number: int) -> None:
@@ -71,10 +71,11 @@ class FeedSessions(StreamJob):
         super().__init__(root)
         self.gap = gap
         self.late_after = late_after
-        self.seen = RevisionLog(
+        self.seen = CompactedLog(
             spark,
             f"{root}/submissions",
             "submission_id bigint, source_id string, received_at timestamp_ntz, is_late boolean",
+            sorted_by="received_at",
         )
         self.sessions = RevisionLog(
             spark,
@@ -105,7 +106,7 @@ class FeedSessions(StreamJob):
             )
             .drop("slot")
         )
-        still_open = self.sessions.revisions(number - 1, number).where("is_open")
+        still_open = self.sessions.revisions(range(number - 1, number)).where("is_open")
         self.sessions.commit(number, self._merge(pieces.union(still_open.select(*pieces.columns))))
 
     def read(self) -> DataFrame:

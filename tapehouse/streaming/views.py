@@ -1,19 +1,18 @@
 """Tables that a stream keeps up to date. Each batch rewrites only the rows that it changes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.functions import ratings, times
+from tapehouse.functions import times
 from tapehouse.loading import deactivations, feed
-from tapehouse.loading.incremental import SERIES_DDL, PointLedger, SummaryTable
+from tapehouse.loading.incremental import PointLedger, SummaryTable
 from tapehouse.operators import catalog, signals
-from tapehouse.operators.risk import by_month
-from tapehouse.operators.series import in_time_order, with_value
+from tapehouse.operators.months import MEASURES_DDL, SERIES_MONTH, join_months, measure_months
+from tapehouse.operators.series import with_value
 from tapehouse.scale.joins import narrowed
-from tapehouse.scale.ordered import Scope
 from tapehouse.scale.ranks import first_by
 from tapehouse.scale.scratch import reusable
-from tapehouse.schemas import DEACTIVATIONS, POINT, POINT_FEED, SERIES
+from tapehouse.schemas import DEACTIVATIONS, POINT, POINT_FEED, SERIES, SERIES_DDL
 from tapehouse.sources.revisions import UpsertTable
 from tapehouse.streaming.runner import StreamJob
 
@@ -91,13 +90,7 @@ class RiskSignals(FeedJob):
         spark = observations.sparkSession
         self.stored = observations.select(*POINT, "indicators")
         self.ledger = PointLedger(spark, f"{root}/points")
-        self.months = UpsertTable(
-            spark,
-            f"{root}/months",
-            f"""{SERIES_DDL}, month date, count bigint, first double, last double, returns bigint,
-            return_mean double, return_variance double, latest_return double""",
-            [*SERIES, "month"],
-        )
+        self.months = UpsertTable(spark, f"{root}/months", MEASURES_DDL, SERIES_MONTH)
         self.signals = UpsertTable(
             spark,
             f"{root}/signals",
@@ -120,32 +113,8 @@ class RiskSignals(FeedJob):
         return self.signals.read()
 
     def _measure(self, number: int, values: DataFrame, only: DataFrame | None) -> None:
-        self.months.upsert(number, signals.measure(by_month(in_time_order(values))))
+        self.months.upsert(number, measure_months(values))
         series = None if only is None else only.select(*SERIES)
-        self.signals.upsert(number, _join_months(self.months.read(number + 1, only=series)))
-
-
-def _join_months(months: DataFrame) -> DataFrame:
-    """The risk signal from monthly statistics and the returns that bridge the months."""
-    previous = F.last("last", True).over(Scope.BEFORE.window(SERIES, ["month"]))
-    # A bridging return counts as a part of its own, just before the month that it leads into.
-    both_parts = """stack(2,
-        0, 1L, bridge, 0d, bridge,
-        1, returns, return_mean, return_variance, latest_return
-    ) as (part, size, mean, variance, latest)"""
-    size, mean = F.when(F.isnotnull("mean"), F.col("size")), F.col("mean")
-    series = Window.partitionBy(*SERIES)
-    squares = F.sum(size * (F.col("variance") + (mean - F.col("overall_mean")) ** 2))
-    place = F.when(size.isNotNull(), F.struct("month", "part"))
-    return (
-        months.withColumn("bridge", ratings.simple_return(previous, F.col("first")))
-        .selectExpr(*SERIES, "month", "count", both_parts)
-        .withColumn("overall_mean", F.sum(size * mean).over(series) / F.sum(size).over(series))
-        .groupBy(*SERIES)
-        .agg(
-            F.sum(F.col("count") * F.col("part")).alias("count"),
-            (squares / F.sum(size)).alias("return_variance"),
-            F.max_by("latest", place).alias("latest_return"),
-        )
-        .select(*SERIES, F.col("count").alias("value_count"), *signals.risk_columns())
-    )
+        measures = join_months(self.months.read(number + 1, only=series))
+        value_count = F.col("count").alias("value_count")
+        self.signals.upsert(number, measures.select(*SERIES, value_count, *signals.risk_columns()))

@@ -92,6 +92,11 @@ class _Draw(random.Random):
 
     def asset_records(self):
         rows = [marker("only-markers", day(3)), version("late", day(100), symbol="abc")]
+        rows += [
+            version("backdated", day(90), ingested_at=day(91)),
+            version("withdrawn", day(1), ingested_at=day(90)),
+            marker("withdrawn", day(1)) | {"ingested_at": day(95)},
+        ]
         for _ in range(150):
             asset_id = self.choice(ASSETS)
             since = day(self.randrange(200)) if asset_id == "hot" else self.catalog_time()

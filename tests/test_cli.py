@@ -49,6 +49,8 @@ def ask(folder, capsys):
         ("trend --series a feed --max-points 3", "last", [103]),
         ("forecast", "forecast_next_value", [pytest.approx(111.5)]),
         ("risk --series nothing feed", "risk", ["unknown"]),
+        ("run riskiest_assets", "symbol", ["A"]),
+        ("run max_drawdown", "max_drawdown", [pytest.approx(2 / 105)]),
     ],
 )
 def test_questions(ask, command, column, expected):
@@ -76,8 +78,27 @@ def test_price_files_can_be_loaded_with_options_or_streamed(spark, tmp_path, cap
     assert run("asset", "asset-x")[0]["region"] == "EU"
 
 
+def test_a_live_table_follows_the_landed_feed(ask, tmp_path):
+    (tmp_path / "point_feed").mkdir()
+    fed = {"submission_id": 1, "received_at": "2026-05-05T00:00:00", "ts": "2026-05-05T00:00:00"}
+    fed |= {"asset_id": "a", "source_id": "feed", "indicators": '{"close":90}'}
+    (tmp_path / "point_feed" / "points.json").write_text(json.dumps(fed))
+    assert ask(f"watch {tmp_path} risk", "last_return") == [pytest.approx(-20 / 110)]
+    assert ask(f"watch {tmp_path} risk", "value_count") == [5]
+
+
+def test_a_compacted_copy_is_checked(ask, tmp_path):
+    assert ask(f"compact {tmp_path}/copy", "violations") == [0] * 15
+
+
 def test_mistakes_are_usage_errors(folder, capsys):
     for argv in ([folder, "assets", "--limit", "0"], [f"{folder}-typo", "assets"]):
         with pytest.raises(SystemExit, match="2"):
             main(argv)
     assert "doesn't exist" in capsys.readouterr().err
+
+
+def test_a_job_names_the_table_that_it_lacks(folder, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main([folder, "run", "lookup_assets"])
+    assert "catalog_lookups.parquet" in capsys.readouterr().err

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions import bags, csv_fields, symbols, times
 from tapehouse.functions.identity import record_id
+from tapehouse.operators.profiles import indicator_schema
 from tapehouse.operators.series import all_values
 from tapehouse.schemas import OBSERVATIONS
-from tests.building import day, frame, records
+from tests.building import day, frame, point, records, tuples
 
 
 def evaluate(spark, function, texts) -> dict:
@@ -62,6 +63,17 @@ def test_texts_agree_with_a_json_parser(spark, tricky_bags):
         assert text == (value if isinstance(value, str) else None), bag
 
 
+def test_indicator_types_agree_with_a_json_parser(spark, tricky_bags):
+    names = {bool: "boolean", str: "string", list: "array", dict: "object", type(None): "null"}
+    rows = [point("a", day(0), bag, source_id=bag) for bag in tricky_bags]
+    profile = indicator_schema(frame(spark, OBSERVATIONS.ddl, rows))
+    assert sorted(tuples(profile, "source_id", "indicator", "json_type", "points")) == sorted(
+        (bag, name, names.get(type(value), "number"), 1)
+        for bag in tricky_bags
+        for name, value in json.loads(bag).items()
+    )
+
+
 def test_all_values_agree_with_a_json_parser(spark, tricky_bags):
     rows = frame(spark, "bag string, indicators string", [(bag, bag) for bag in tricky_bags])
     expected = [

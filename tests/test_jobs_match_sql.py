@@ -3,7 +3,6 @@
 The odd export runs with the plans for large tables, so its crowded groups really are split.
 """
 
-import inspect
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
@@ -11,22 +10,14 @@ from importlib import import_module
 import pyarrow as pa
 import pytest
 
+from tapehouse.plans.index import JOBS
 from tests.building import LARGE_PLANS
 from tests.comparing import assert_same_rows, run_sql
 
-AREAS = ["series", "catalogs", "loads", "audits", "markets", "models", "streams"]
-
-
-def _jobs() -> Iterator[tuple]:
-    for area in AREAS:
-        module = import_module(f"tapehouse.plans.{area}")
-        definitions = import_module(f"tapehouse.plans.{area}_sql")
-        for name, job in inspect.getmembers(module, inspect.isfunction):
-            if job.__module__ == module.__name__ and not name.startswith("_"):
-                yield job, getattr(definitions, name.upper(), None)
-
-
-SQL = dict(_jobs())
+SQL = {
+    job: getattr(import_module(f"{job.__module__}_sql"), name.upper(), None)
+    for name, job in JOBS.items()
+}
 
 
 @pytest.fixture(scope="module")

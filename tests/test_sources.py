@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapehouse.schemas import OBSERVATIONS, POINT, POINT_FEED
 from tapehouse.sources.archive import MonthlyArchive
 from tapehouse.sources.landing import Landing
-from tapehouse.sources.revisions import PublishedTable, RevisionLog, UpsertTable
+from tapehouse.sources.revisions import CompactedLog, PublishedTable, RevisionLog, UpsertTable
 from tapehouse.sources.tables import read_table
 from tests.building import closes, day, frame, tuples
 
@@ -45,6 +45,15 @@ def test_restoring_never_replaces_a_table(spark, warehouse):
         warehouse.restore(OBSERVATIONS, closes(spark, b=[2]))
 
 
+def test_a_compacted_copy_has_the_same_rows_in_fewer_files(spark, warehouse, tmp_path):
+    warehouse.restore(OBSERVATIONS, closes(spark, a=range(40), b=range(40)).repartition(8))
+    copy = warehouse.compacted_copy(f"{tmp_path}/copy")
+    assert tuples(copy.read(OBSERVATIONS)) == tuples(warehouse.read(OBSERVATIONS))
+    assert len(copy.read(OBSERVATIONS).inputFiles()) == 2
+    with pytest.raises(ValueError, match="already exists"):
+        copy.compacted_copy(warehouse.root)
+
+
 def test_a_revision_counts_once_and_only_when_complete(spark, tmp_path):
     log = RevisionLog(spark, str(tmp_path), PAIRS)
     unfinished = frame(spark, PAIRS, [("half", 0)]).write
@@ -56,6 +65,26 @@ def test_a_revision_counts_once_and_only_when_complete(spark, tmp_path):
     assert tuples(log.read()) == [("first", 1)]
 
 
+def test_a_long_log_is_read_from_few_folders(spark, tmp_path):
+    def expected(count):
+        return [("k", number) for number in range(1, count + 1)]
+
+    log = CompactedLog(spark, str(tmp_path), PAIRS, sorted_by="value", fan_in=3)
+    for number in range(1, 14):
+        log.commit(number, frame(spark, PAIRS, [("k", number)]))
+    assert tuples(log.read()) == expected(13)
+    assert len({Path(path).parent for path in log.read().inputFiles()}) == 4
+    for before in (0, 3, 8, 9):
+        assert tuples(log.read(before)) == expected(before - 1)
+
+    # A stop between writing a revision and compacting its run, and then the replay.
+    RevisionLog(spark, str(tmp_path), PAIRS).commit(14, frame(spark, PAIRS, [("k", 14)]))
+    assert tuples(log.read()) == expected(14)
+    log.commit(14, frame(spark, PAIRS, [("replay", 0)]))
+    assert tuples(log.read()) == expected(14)
+    assert all("compacted" in path for path in log.read().inputFiles())
+
+
 def test_publishing_replaces_the_table(spark, tmp_path):
     for value in (1, 2):
         PublishedTable(spark, str(tmp_path)).replace(frame(spark, PAIRS, [(f"k{value}", value)]))
