@@ -94,8 +94,9 @@ def _compact(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 def _run(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    job = index.configured(args.job, dict(option.partition("=")[::2] for option in args.set))
     try:
-        return index.JOBS[args.job](warehouse.spark, warehouse.root)
+        return job(warehouse.spark, warehouse.root)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -236,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
 
     added = command("run", _run, "run a ready-made job on the warehouse, or on an export")
     added.add_argument("job", choices=index.JOBS, metavar="job")
+    added.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
     added.formatter_class = argparse.RawDescriptionHelpFormatter
     added.epilog = "\n".join(f"{name}: {index.purpose(job)}" for name, job in index.JOBS.items())
     return parser

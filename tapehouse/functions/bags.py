@@ -4,6 +4,7 @@ Only top-level names count, a dot is an ordinary character, and of a repeated na
 counts. A value is numeric if it is a finite JSON number or true/false (1/0); "12.5" is not.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from tapehouse.functions.evaluation import first_match, let
 
 EMPTY = "{}"
 
-_PLAIN_NAME = r"^[A-Za-z][A-Za-z0-9_. ]*\z"
+_PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_. ]*")
 _PLAIN_SCALAR = r'(-?\d{1,30}(?:\.\d+)?|"[^"]*")'
 
 # Most submitted bags hold only decimals and simple strings, which is quicker to see than to parse.
@@ -32,7 +33,7 @@ def members(bag: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(bag), "$", "map<string,variant>")
 
 
-def printed(bag: Column, name: Column | str) -> Column:
+def printed(bag: Column, name: str) -> Column:
     """The member `name` of a stored bag as JSON text; null if it is absent."""
     return _read(bag, name, _PLAIN_SCALAR, F.to_json(members(bag)[name]))
 
@@ -60,16 +61,11 @@ def as_number(json_text: Column) -> Column:
     )
 
 
-def holds_only_decimals(bag: Column) -> Column:
-    """True for the usual stored bag, whose values are all short numbers without an exponent."""
-    return ~bag.rlike(_OTHER_THAN_DECIMAL)
-
-
 def with_number_map(rows: DataFrame, bag: str, into: str) -> DataFrame:
     """Add all members of a stored bag as a map of doubles, with null where one isn't numeric."""
-    # Parsing straight to doubles is twice as fast as through variants. But it can't skip other
-    # values, and it keeps both values of a repeated name.
-    direct = F.when(holds_only_decimals(F.col(bag)), F.from_json(bag, "map<string,double>"))
+    # Parsing straight to doubles is faster than through variants. But it can't skip other values,
+    # and it keeps both values of a repeated name.
+    direct = F.when(~F.col(bag).rlike(_OTHER_THAN_DECIMAL), F.from_json(bag, "map<string,double>"))
     names = F.map_keys("_direct")
     is_usable = F.array_size(F.array_distinct(names)) == F.array_size(names)
     general = F.transform_values(
@@ -95,21 +91,32 @@ def with_numbers(rows: DataFrame, bag: str, **names: str) -> DataFrame:
     return rows.withColumns(texts).withColumns(found | values)
 
 
-def _read(bag: Column, name: Column | str, usual_value: str, parsed: Column) -> Column:
+def _read(bag: Column, name: str, usual_value: str, parsed: Column) -> Column:
     """The same as `parsed`, which gets one member through the JSON parser, but mostly without it.
 
     Parsing is the main cost of every series job, and reading a usual value straight from the
     text is several times faster. That is safe in a bag without escapes or nested objects, where a
     quoted name that a colon follows can only be a top-level name.
     """
-    quoted, has_escapes = F.concat(F.lit('"'), F.lit(name), F.lit('"')), bag.contains("\\")
+    if not _PLAIN_NAME.fullmatch(name):
+        return parsed
+    quoted, has_escapes = f'"{name}"', bag.contains("\\")
     is_flat = ~F.substr(bag, F.lit(2)).contains("{")
-    after_last_mention = F.call_function("substring_index", bag, quoted, F.lit(-1))
+    after_last_mention = F.substring_index(bag, quoted, -1)
     usual = first_match(after_last_mention, rf"^: ?{usual_value}[,}}]")
-    is_usual = F.lit(name).rlike(_PLAIN_NAME) & ~has_escapes & is_flat
+    is_usual = ~has_escapes & is_flat
     return F.when(bag.contains(quoted) | has_escapes, F.coalesce(F.when(is_usual, usual), parsed))
 
 
+def shape(bag: Column) -> Column:
+    """A stored bag with the same names and types, in which the usual numbers are all 0.
+
+    Most points of a series have the same shape, so grouping by it leaves few bags to parse.
+    """
+    # A quote after a letter or digit can only end a string, so the match is never inside one.
+    return F.regexp_replace(bag, r'":(?<=\w":) ?-?[\d.]++', '":0')
+
+
 def json_type(type_name: Column) -> Column:
     """The JSON type behind a result of `schema_of_variant`."""
     return (

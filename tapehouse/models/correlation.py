@@ -63,8 +63,12 @@ def correlated_series(
     finding a pair that only just qualifies; closer pairs are found almost surely.
     """
     content = F.struct("days", "returns").cast("string")
+    # Constant returns correlate with nothing, and would all hash to one bucket.
+    varying = return_vectors(observations, min_days).where(
+        F.array_min("returns") < F.array_max("returns")
+    )
     vectors = reusable(
-        return_vectors(observations, min_days).select(
+        varying.select(
             F.struct(*SERIES).alias("series"),
             F.xxhash64(*SERIES).alias("tie"),
             F.unhex(F.substring(F.sha2(content, 256), 1, 32)).alias("shape"),

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SKETCH_WORDS = 4
+SKETCH_WORDS = 8
 SKETCH_BITS = 64 * SKETCH_WORDS
 
 # The GARCH search, in (persistence, alpha's share of it).

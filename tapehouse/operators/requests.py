@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions import bags, ratings, times
 from tapehouse.functions.evaluation import once
 from tapehouse.operators import signals, summaries
-from tapehouse.operators.series import CLOSE, MAX_POINT_LIMIT, POINT_LIMIT, only_values
+from tapehouse.operators.series import CLOSE, MAX_POINT_LIMIT, POINT_LIMIT, all_values
 from tapehouse.scale.joins import as_of_join, lookup_join, narrowed, position_range_join
 from tapehouse.scale.ordered import Ordered, Scan, Scope
 from tapehouse.scale.scratch import materialize, reusable
@@ -82,10 +82,9 @@ def answer_summary_requests(requests: DataFrame, observations: DataFrame) -> Dat
     adds up at most two runs of each length.
     """
     asked = _of_operations(requests, "summary")
-    questions = asked.select(*_QUESTION).distinct()
-    points = observations.select(*POINT, "indicators")
-    points = lookup_join(points, questions, SERIES, spread_by="ts", how="inner")
-    values = reusable(only_values(points, F.col("indicator")))
+    # Listing a point's own values costs the same however many names its series is asked for.
+    points = narrowed(observations.select(*POINT, "indicators"), asked, SERIES)
+    values = reusable(narrowed(all_values(points), asked, _QUESTION))
     segments = materialize(_segments(values, asked))
     parts = lookup_join(
         _runs_needed(segments), _runs(segments), [*_QUESTION, "level", "run"], "request_id"

@@ -4,7 +4,7 @@ A point's position `idx` counts all points of its series. Points whose indicator
 are skipped afterwards, so they leave gaps in the positions; calendar gaps don't.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions import bags, ratings, times
@@ -27,7 +27,7 @@ def with_value(points: DataFrame, indicator: str = CLOSE) -> DataFrame:
     return bags.with_numbers(points, "indicators", value=indicator).drop("indicators", "has_value")
 
 
-def only_values(points: DataFrame, indicator: Column | str = CLOSE) -> DataFrame:
+def only_values(points: DataFrame, indicator: str = CLOSE) -> DataFrame:
     """Like `with_value`, without the points whose indicator isn't numeric."""
     return (
         points.withColumn("value", bags.printed(F.col("indicators"), indicator))
@@ -115,27 +115,29 @@ def one_series(observations: DataFrame, asset_id: str, source_id: str) -> DataFr
     return observations.where((F.col("asset_id") == asset_id) & (F.col("source_id") == source_id))
 
 
+def indicator_shapes(observations: DataFrame) -> DataFrame:
+    """Per series and `shape` of its indicators, the number of `points` and their time span."""
+    return observations.groupBy(*SERIES, bags.shape(F.col("indicators")).alias("shape")).agg(
+        F.count("*").alias("points"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+
+
 def series_details(observations: DataFrame, also: DataFrame | None = None) -> DataFrame:
     """Each series' point count, time span and sorted array of indicator names, numeric or not.
 
     The series in `also` get a row even if they have no points.
     """
-    # Most points of a series have the same names, so collapse them before listing the names.
-    shapes = observations.groupBy(*SERIES, F.json_object_keys("indicators").alias("names")).agg(
-        F.count("*").alias("count"),
-        F.min("ts").alias("first_timestamp"),
-        F.max("ts").alias("last_timestamp"),
-    )
+    shapes = indicator_shapes(observations)
     if also is not None:
         shapes = shapes.unionByName(also.select(*SERIES), allowMissingColumns=True)
-    counted_once = F.when(F.col("place") > 0, 0).otherwise(F.coalesce("count", F.lit(0)))
+    counted_once = F.when(F.col("place") > 0, 0).otherwise(F.zeroifnull("points"))
     return (
-        shapes.select("*", F.posexplode_outer("names").alias("place", "name"))
+        shapes.select("*", F.posexplode_outer(F.json_object_keys("shape")).alias("place", "name"))
         .groupBy(*SERIES)
         .agg(
             F.sum(counted_once).alias("count"),
-            F.min("first_timestamp").alias("first_timestamp"),
-            F.max("last_timestamp").alias("last_timestamp"),
+            F.min("first_ts").alias("first_timestamp"),
+            F.max("last_ts").alias("last_timestamp"),
             F.sort_array(F.collect_set("name")).alias("indicator_fields"),
         )
     )

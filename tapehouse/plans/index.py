@@ -1,7 +1,9 @@
 """The ready-made jobs by name, for the command line and for schedulers."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +18,30 @@ JOBS: dict[str, Job] = {
     if job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_PARSERS = {
+    int: int,
+    date: date.fromisoformat,
+    tuple[str, str] | None: lambda ids: tuple(ids.partition(",")[::2]),
+}
+
+
+def configured(name: str, options: Mapping[str, str]) -> Job:
+    """A job with some of its parameters, such as `indicator` or `as_of`, given as text."""
+    job = JOBS[name]
+    parameters = _parameters(job)
+    if unknown := sorted(set(options) - set(parameters)):
+        raise ValueError(f"{name} has no option {unknown[0]}; it has {list(parameters)}")
+    values = {key: _PARSERS.get(parameters[key], str)(text) for key, text in options.items()}
+    return partial(job, **values)
+
+
+def _parameters(job: Job) -> dict[str, object]:
+    """The type of each parameter after the session and the data folder."""
+    _, _, *options = inspect.signature(job).parameters.values()
+    return {option.name: option.annotation for option in options}
+
 
 def purpose(job: Job) -> str:
-    """What a job gives, in one line."""
-    return inspect.getdoc(job).splitlines()[0]
+    """What a job gives and which options it has, in one line."""
+    options = "".join(f" [{name}]" for name in _parameters(job))
+    return inspect.getdoc(job).splitlines()[0] + options

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import DoubleType, TimestampNTZType
 
 from tapehouse.functions import times
 from tapehouse.scale import sizing
@@ -23,11 +23,14 @@ _MIN_SLICES = 64
 
 def with_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, list[str]]:
-    """The rows with their block columns, which are 0 in groups left whole, and those columns."""
-    blocks: list[str] = []
+) -> tuple[DataFrame, tuple[str, ...], tuple]:
+    """The rows with their block columns, which are 0 in groups left whole, and those columns.
+
+    Third comes every value that the first key has in a group that was cut.
+    """
+    blocks, cut_keys = [], set()
     if sizing.is_small(rows):
-        return rows, blocks
+        return rows, (), ()
     limit = sizing.block_rows(rows.sparkSession)
     census = Census.of(rows.select(*keys, *order), limit).stored()
     while (crowded := _crowded(census, [*keys, *blocks], order, limit).toArrow()).num_rows:
@@ -40,12 +43,19 @@ def with_blocks(
         just_cut = _sliced(census.rows, spans, partition, order, block).where(F.col(block) > 0)
         census = Census(just_cut, census.share)
         blocks.append(block)
-    return rows, blocks
+        cut_keys.update(crowded[keys[0]].to_pylist())
+    return rows, tuple(blocks), tuple(sorted(cut_keys))
 
 
 def _coordinate(rows: DataFrame, name: str, value: Column) -> Column:
-    is_time = isinstance(rows.schema[name].dataType, TimestampNTZType)
-    return times.unix_seconds(value) if is_time else value.cast("double")
+    """A double that never falls as `value` rises."""
+    data_type = rows.schema[name].dataType
+    if isinstance(data_type, TimestampNTZType):
+        return times.unix_seconds(value)
+    if isinstance(data_type, DoubleType):
+        # Returns and delays have far outliers, which would leave all else in one linear slice.
+        return F.signum(value) * F.log1p(F.least(F.abs(value), F.lit(1e290)) * 1e9)
+    return value.cast("double")
 
 
 def _crowded(census: Census, partition: list[str], order: Sequence[str], limit: int) -> DataFrame:

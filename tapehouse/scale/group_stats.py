@@ -77,5 +77,5 @@ def per_group(
     ordinary = compute(ordered.frame.where(~ordered.is_split), _Windowed(ordered.partition))
     if not ordered.blocks:
         return ordinary
-    crowded = materialize(ordered.frame.where(ordered.is_split))
+    crowded = materialize(ordered.split_rows)
     return ordinary.unionByName(compute(crowded, _Broadcast(ordered.keys))).drop(*ordered.blocks)

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tapehouse.scale.blocks import with_blocks
 from tapehouse.scale.scratch import materialize
 
+_MAX_LISTED_KEYS = 100
+
 
 class Scope(Enum):
     """Which rows of its group a row's aggregate covers."""
@@ -112,13 +114,15 @@ class Ordered:
     """Rows grouped by `keys` and sorted by `order`, with crowded groups cut into blocks.
 
     `blocks` names the columns that number a row's block. They sort like the rows, and are 0 in
-    groups that were left whole. `regrouped` tells that keys were added after the cut.
+    groups that were left whole. `cut_keys` holds the values of the first key in the other groups.
+    `regrouped` tells that keys were added after the cut.
     """
 
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     blocks: tuple[str, ...] = ()
+    cut_keys: tuple = ()
     regrouped: bool = False
 
     @classmethod
@@ -128,8 +132,8 @@ class Ordered:
         That takes one pass over the key and order columns, so call this on stored rows and do
         any costly work afterwards, with `transform`.
         """
-        frame, blocks = with_blocks(rows, keys, order)
-        return cls(frame, tuple(keys), tuple(order), tuple(blocks))
+        frame, blocks, cut_keys = with_blocks(rows, keys, order)
+        return cls(frame, tuple(keys), tuple(order), blocks, cut_keys)
 
     @property
     def rows(self) -> DataFrame:
@@ -146,6 +150,14 @@ class Ordered:
         """Whether a row's group was cut into blocks."""
         return F.col(self.blocks[0]) > 0 if self.blocks else F.lit(False)
 
+    @property
+    def split_rows(self) -> DataFrame:
+        """The rows of the groups that were cut. For a few groups the scan can skip other files."""
+        rows = self.frame.where(self.is_split)
+        if len(self.cut_keys) > _MAX_LISTED_KEYS:
+            return rows
+        return rows.where(F.col(self.keys[0]).isin(list(self.cut_keys)))
+
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Ordered:
         """Add columns, drop rows or explode them. `step` must keep the columns it doesn't know."""
         return replace(self, frame=step(self.frame))
@@ -173,10 +185,8 @@ class Ordered:
 
     def carries(self, **scans: Scan) -> DataFrame:
         """One row per block of a split group, with what each scan has seen in other blocks."""
-        summaries = (
-            self.frame.where(self.is_split)
-            .groupBy(*self.partition)
-            .agg(*(scan.of_block(self.order).alias(name) for name, scan in scans.items()))
+        summaries = self.split_rows.groupBy(*self.partition).agg(
+            *(scan.of_block(self.order).alias(name) for name, scan in scans.items())
         )
         columns = {}
         for name, scan in scans.items():
@@ -201,8 +211,7 @@ class Ordered:
         others = [c for c in self.frame.columns if c not in (*self.partition, *self.order)]
         backwards = Window.partitionBy(*self.partition).orderBy(*map(F.desc, self.order))
         tails = (
-            self.frame.where(self.is_split)
-            .withColumn("_from_end", F.row_number().over(backwards))
+            self.split_rows.withColumn("_from_end", F.row_number().over(backwards))
             .where(F.col("_from_end") <= depth)
             .groupBy(*self.partition)
             .agg(F.collect_list(F.struct(*self.order, *others)).alias("_tail"))

@@ -36,14 +36,12 @@ def decayed_sums(
     reach = math.ceil(_UNDERFLOW_DIGITS / -math.log10(max(decays.values())) / size)
 
     step = F.col(place) % size
-    terms = rows.withColumns(
-        {"_chunk": F.expr(f"{place} div {size}")}
-        | {name: F.col(value) * F.pow(F.lit(decay), -step) for name, decay in decays.items()}
-    )
+    rows = rows.withColumn("_chunk", F.expr(f"{place} div {size}"))
+    terms = {name: F.col(value) * F.pow(F.lit(decay), -step) for name, decay in decays.items()}
     distance = F.col("_distance")
     passed_on = (
-        terms.groupBy(*keys, "_chunk")
-        .agg(F.count("*").alias("_rows"), *(F.sum(name).alias(name) for name in decays))
+        rows.groupBy(*keys, "_chunk")
+        .agg(F.count("*").alias("_rows"), *(F.sum(terms[name]).alias(name) for name in decays))
         .where(F.col("_rows") == size)
         .withColumn("_distance", F.explode(F.sequence(F.lit(1), F.lit(reach))))
         .select(
@@ -58,11 +56,13 @@ def decayed_sums(
     )
     running = Scope.THROUGH.window([*keys, "_chunk"], [place])
     sums = {
-        name: F.sum(name).over(running) * F.pow(F.lit(decay), step)
+        name: F.sum(F.coalesce(name, terms[name])).over(running) * F.pow(F.lit(decay), step)
         for name, decay in decays.items()
     }
     return (
-        terms.unionByName(passed_on, allowMissingColumns=True)
+        rows.unionByName(passed_on, allowMissingColumns=True)
+        # The window would shuffle by the same columns, but only after computing all the terms.
+        .repartition(*keys, "_chunk")
         .withColumns(sums)
         .where(F.col(place) >= 0)
         .drop("_chunk")

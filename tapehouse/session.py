@@ -2,6 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+# Settings that can only be made when a session starts. They affect speed, never a result.
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A load runs more than the default 100 generated classes, so each batch would compile again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the one setting the library depends on. Every reader in `sources` calls this.
@@ -12,7 +21,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def start(app_name: str = "tapehouse") -> SparkSession:
-    """A prepared session. Master and sizing are left to `spark-submit` or the Spark defaults."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+def start(app_name: str = "tapehouse", settings: dict[str, str] | None = None) -> SparkSession:
+    """A prepared session. Master and sizing come from `settings`, `spark-submit` or Spark."""
+    builder = SparkSession.builder.appName(app_name).config(map=_START_SETTINGS | (settings or {}))
     return prepare(builder.getOrCreate())

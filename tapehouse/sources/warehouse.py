@@ -92,8 +92,10 @@ class Warehouse:
         absent = first_absent(candidates, stored, identity, order).withColumns(
             {"record_id": record_id(table), "load_id": F.lit(load_id)}
         )
-        # Rebalancing gives files of even size however the new rows are spread over the months.
-        self._write(table, absent.hint("rebalance", *_partitioning(table)), "append")
+        if table.month_of:
+            # This gives files of even size however the new rows are spread over the months.
+            absent = absent.hint("rebalance", "month")
+        self._write(table, absent, "append")
 
     def _write(self, table: StoredTable, rows: DataFrame, mode: str) -> None:
         (

@@ -14,17 +14,16 @@ from tests.building import LARGE_PLANS, settings
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    builder = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
+    local = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
         # A zone with daylight saving time shows up anything that depends on the session's zone.
-        .config("spark.sql.session.timeZone", "America/New_York")
-    )
-    spark = session.prepare(builder.getOrCreate())
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    spark = session.start(settings=local)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

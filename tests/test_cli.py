@@ -50,6 +50,8 @@ def ask(folder, capsys):
         ("forecast", "forecast_next_value", [pytest.approx(111.5)]),
         ("risk --series nothing feed", "risk", ["unknown"]),
         ("run riskiest_assets", "symbol", ["A"]),
+        ("run series_summary --set end=2026-05-02 --set indicator=close", "count", [2]),
+        ("run daily_price_panel --set last_day=2026-05-05", "price", [100, 110, 110]),
         ("run max_drawdown", "max_drawdown", [pytest.approx(2 / 105)]),
     ],
 )
@@ -92,7 +94,8 @@ def test_a_compacted_copy_is_checked(ask, tmp_path):
 
 
 def test_mistakes_are_usage_errors(folder, capsys):
-    for argv in ([folder, "assets", "--limit", "0"], [f"{folder}-typo", "assets"]):
+    unknown_option = [folder, "run", "risk_signal", "--set", "colour=red"]
+    for argv in ([folder, "assets", "--limit", "0"], [f"{folder}-typo", "assets"], unknown_option):
         with pytest.raises(SystemExit, match="2"):
             main(argv)
     assert "doesn't exist" in capsys.readouterr().err
