@@ -20,6 +20,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move_folder(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder that this run has made a new, unused path in the same file system."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"Could not move {path} to {target}")
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder with its content. Only for folders that this run has made."""
     file_system, location = _resolve(spark, path)

@@ -1,6 +1,6 @@
 """Soft deletes: a dated marker makes an asset unavailable until its next version."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.loading.load import Submission, lineage, load, outcomes, rejection
@@ -10,9 +10,13 @@ from tapehouse.sources.warehouse import Warehouse
 DEFAULT_REASON = "not available anymore"
 
 
+def _missing_field() -> Column:
+    return F.coalesce(*(F.when(F.isnull(name), name) for name in ("asset_id", "valid_from")))
+
+
 def markers(requests: DataFrame) -> DataFrame:
-    """The dated requests as markers. The asset needn't be known, nor active."""
-    return requests.where(F.isnotnull("valid_from")).select(
+    """The complete requests as markers. The asset needn't be known, nor active."""
+    return requests.where(_missing_field().isNull()).select(
         "asset_id",
         "valid_from",
         F.coalesce("reason", F.lit(DEFAULT_REASON)).alias("reason"),
@@ -23,11 +27,11 @@ def markers(requests: DataFrame) -> DataFrame:
 
 
 def submission(requests: DataFrame) -> Submission:
-    """The markers, and a rejection for each request without a date."""
-    undated = requests.where(F.isnull("valid_from"))
+    """The markers, and a rejection for each request without an asset or a date."""
+    incomplete = requests.where(_missing_field().isNotNull())
     return {
         ASSET_RECORDS: markers(requests),
-        REJECTIONS: undated.select(rejection(DEACTIVATIONS, F.lit("valid_from"), F.lit("missing"))),
+        REJECTIONS: incomplete.select(rejection(DEACTIVATIONS, _missing_field(), F.lit("missing"))),
     }
 
 
@@ -45,7 +49,7 @@ def deactivate_assets(
         "outcome",
         *(f"stored.{name}" for name in fields),
     )
-    rejected = requests.where(F.isnull("valid_from")).select(
-        "request_id", "asset_id", F.lit("rejected").alias("outcome")
+    rejected = requests.where(_missing_field().isNotNull()).select(
+        "request_id", "asset_id", "valid_from", F.lit("rejected").alias("outcome")
     )
     return answers.unionByName(rejected, allowMissingColumns=True)

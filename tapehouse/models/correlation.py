@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.models import kernels
-from tapehouse.operators.market import return_vectors
+from tapehouse.operators.market import return_calendar, return_vectors
 from tapehouse.scale.joins import lookup_join, position_range_join
 from tapehouse.scale.ordered import Ordered, Scan
 from tapehouse.scale.scratch import materialize, reusable
@@ -79,8 +79,7 @@ def correlated_series(
     by_shape = Ordered.of(vectors, ["shape"], ["tie"])
     members = materialize(by_shape.annotate(idx=Scan.position(), copies=Scan.size()).rows)
     shapes = members.where(F.col("idx") == 0).select("shape", "copies", "days", "returns")
-    days = shapes.select(F.explode("days").alias("day")).distinct().collect()
-    calendar = np.array(sorted(row.day for row in days))
+    calendar = np.array(return_calendar(shapes))
 
     # Days that only one of two series has dilute the cosine of their whole vectors.
     similarity = min_correlation * min_overlap

@@ -4,16 +4,20 @@ from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapehouse.operators.market import MIN_RETURN_DAYS, daily_returns
-from tapehouse.scale.scratch import materialize, reusable
-from tapehouse.scale.sizing import to_broadcast
+from tapehouse.models import kernels
+from tapehouse.operators.market import (
+    MIN_RETURN_DAYS,
+    daily_returns,
+    return_calendar,
+    return_vectors,
+)
+from tapehouse.scale.scratch import materialize
 from tapehouse.schemas import SERIES
 
 
@@ -23,57 +27,41 @@ def market_factor(observations: DataFrame, min_days: int = MIN_RETURN_DAYS) -> D
     The factor is the first right singular vector of the uncentered series-by-day matrix, with 0
     for missing returns. Only a day-by-day matrix is ever gathered in one place.
     """
-    returns = materialize(
-        daily_returns(observations)
-        .withColumn("days", F.count("*").over(Window.partitionBy(*SERIES)))
-        .where(F.col("days") >= min_days)
-        .drop("close")
-    )
-    calendar = sorted(row.day for row in returns.select("day").distinct().collect())
-    if not calendar:
-        return returns.selectExpr(*SERIES, "days", "0d as loading", "0d as explained_share")
-    slots = pa.table({"day": calendar, "slot": pa.array(range(len(calendar)), pa.int32())})
-    vectors = materialize(
-        returns.join(to_broadcast(returns.sparkSession, slots), "day")
-        .groupBy(*SERIES, "days")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("slot", "daily_return"))).alias("entries"),
-            F.sum(F.col("daily_return") ** 2).alias("squares"),
-        )
-        .withColumn("entries", _dense(F.col("entries"), len(calendar)))
-    )
+    vectors = materialize(return_vectors(observations, min_days))
+    calendar = np.array(return_calendar(vectors))
+    factor, share = _leading_factor(vectors, calendar) if len(calendar) else (calendar, 0.0)
+
+    @F.pandas_udf("double")
+    def loading(days: pd.Series, returns: pd.Series) -> pd.Series:
+        return pd.Series(np.nan_to_num(kernels.on_calendar(days, returns, calendar)) @ factor)
 
-    # PCA subtracts the mean. Adding every vector's opposite makes that mean zero.
-    both_signs = F.explode(F.array("entries", F.transform("entries", lambda entry: -entry)))
-    mirrored = vectors.select(both_signs.alias("entries"))
-    features = array_to_vector(F.col("entries"))
-    pca = PCA(k=1, inputCol="features", outputCol="score")
-    factor = pca.fit(mirrored.withColumn("features", features))
-    scored = factor.transform(vectors.withColumn("features", features))
-    loading = vector_to_array(F.col("score"))[0]
-
-    sums = scored.agg(F.sum(loading), F.sum(loading**2), F.sum("squares"))
-    total, explained, squares = sums.first()
-    return scored.select(
+    return vectors.select(
         *SERIES,
-        "days",
-        (-loading if total < 0 else loading).alias("loading"),
-        F.lit(explained / squares if squares else 0.0).alias("explained_share"),
+        F.size("days").cast("long").alias("days"),
+        loading("days", "returns").alias("loading"),
+        F.lit(share).alias("explained_share"),
     )
 
 
-def _dense(entries: Column, width: int) -> Column:
-    """Sorted `(slot, daily_return)` entries as an array with 0 in the other slots."""
+def _leading_factor(vectors: DataFrame, calendar: np.ndarray) -> tuple[np.ndarray, float]:
+    """The factor, signed so that the loadings don't sum below 0, and the share that it explains."""
+    ddl = "line bigint, sums array<double>"
 
-    def zeros(count: Column) -> Column:
-        return F.array_repeat(F.lit(0.0), count)
+    def add_up(parts: pd.DataFrame) -> pd.DataFrame:
+        return parts.head(1).assign(sums=[np.stack(parts["sums"]).sum(axis=0)])
 
-    def with_gap(entry: Column, index: Column) -> Column:
-        gap = entry["slot"] - F.coalesce(F.get(entries, index - 1)["slot"] + 1, F.lit(0))
-        return F.array_append(zeros(gap), entry["daily_return"])
-
-    rest = width - 1 - F.element_at(entries, -1)["slot"]
-    return F.concat(F.flatten(F.transform(entries, with_gap)), zeros(rest))
+    lines = (
+        vectors.select("days", "returns")
+        .mapInPandas(lambda batches: kernels.day_products(batches, calendar), ddl)
+        .groupBy("line")
+        .applyInPandas(add_up, ddl)
+        .toArrow()
+        .sort_by("line")
+    )
+    *products, totals = lines["sums"].to_numpy()
+    variances, directions = np.linalg.eigh(np.stack(products))
+    factor = directions[:, -1] if totals @ directions[:, -1] >= 0 else -directions[:, -1]
+    return factor, float(variances[-1] / variances.sum()) if variances[-1] > 0 else 0.0
 
 
 def series_clusters(
@@ -131,7 +119,7 @@ def train_pooled_model(observations: DataFrame, first_test_day: date, lags: int
     """
     calendar = Window.partitionBy(*SERIES).orderBy("day")
     features = [f"lag{lag}" for lag in range(1, lags + 1)]
-    examples = reusable(
+    examples = materialize(
         daily_returns(observations)
         .select(
             *SERIES,

@@ -5,6 +5,7 @@ This module is sent to the executors with the tasks, so it must not import the r
 
 import itertools
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,19 @@ def centered(matrix: np.ndarray) -> np.ndarray:
     return np.where(present, matrix - mean, 0.0)
 
 
+def day_products(batches: Iterator[pd.DataFrame], calendar: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Over a task's series, one `line` per day with the `sums` of its returns times each day's.
+
+    A last line holds the plain sums of each day's returns.
+    """
+    sums = np.zeros((len(calendar) + 1, len(calendar)))
+    for batch in batches:
+        matrix = np.nan_to_num(on_calendar(batch["days"], batch["returns"], calendar))
+        sums[:-1] += matrix.T @ matrix
+        sums[-1] += matrix.sum(axis=0)
+    yield pd.DataFrame({"line": range(len(sums)), "sums": list(sums)})
+
+
 def correlations(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
     """Row by row, the number of common days and the correlation over them (0 if constant)."""
     common = ~np.isnan(a) & ~np.isnan(b)

@@ -52,6 +52,11 @@ def return_vectors(observations: DataFrame, min_days: int = MIN_RETURN_DAYS) ->
     )
 
 
+def return_calendar(vectors: DataFrame) -> list[int]:
+    """All days that occur in `return_vectors`, in order."""
+    return sorted(day for (day,) in vectors.select(F.explode("days")).distinct().collect())
+
+
 def weekly_bars(observations: DataFrame) -> DataFrame:
     """Open, high, low, close, volume and volume-weighted close of every week with a close."""
     names = {name: name for name in ("open", "high", "low", "close", "volume")}

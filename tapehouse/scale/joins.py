@@ -12,6 +12,7 @@ from tapehouse.scale.ordered import Ordered, Scan, Scope
 from tapehouse.scale.ranks import first_by
 
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_TEXT_BYTES = 64 << 20
 MAX_BROADCAST_HISTORY = 64
 PAGE_ROWS = 128
 _SALTS_PER_TASK = 4
@@ -22,9 +23,14 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
 
     With too many keys to broadcast all rows stay, so use this only to save work.
     """
-    if not sizing.is_small(wanted) and wanted.count() > MAX_BROADCAST_KEYS:
-        return rows
-    return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+    wanted = wanted.select(*keys)
+    if not sizing.is_small(wanted):
+        texts = [name for name, type_name in wanted.dtypes if type_name == "string"]
+        length = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(0))
+        count, text_bytes = wanted.agg(F.count("*"), F.zeroifnull(F.sum(length))).first()
+        if count > MAX_BROADCAST_KEYS or text_bytes > MAX_BROADCAST_TEXT_BYTES:
+            return rows
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi")
 
 
 def in_months_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The landing folder, where inputs wait to be loaded.
 
     payloads/, bar_downloads/, point_feed/, deactivations/
-        JSON Lines files, one delivery per line, with the columns given in `schemas`.
+        JSON Lines files, one delivery per line, with the columns given in `schemas`. A line
+        without an id or arrival time gets them from its file.
     payload_files/
         One JSON batch per file, in any layout.
     price_files/
@@ -9,6 +10,8 @@
 
 Subfolders are read too. A single file arrives at its modification time, and its id is a hash of
 that time and its path. At high volume prefer JSON Lines: millions of small files are slow to list.
+Files of zero bytes, and names that start with `.` or `_`, are ignored. Write a file under such a
+name and rename it when it is complete.
 """
 
 import uuid
@@ -25,6 +28,7 @@ from tapehouse.scale.sizing import spread
 from tapehouse.schemas import BAR_DOWNLOADS, CHANNELS, PAYLOADS, Channel
 from tapehouse.sources.tables import conform, empty_table
 
+_HELD = "_held"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # By default a stream ignores files that are a week older than the newest, as in a backfill.
@@ -39,6 +43,17 @@ def _file_stamp(channel: Channel) -> list[Column]:
     ]
 
 
+def _stamped_lines(lines: DataFrame, channel: Channel) -> DataFrame:
+    """Lines without an id or arrival time get them from their file, and so keep them on a retry."""
+    file_id, modified = _file_stamp(channel)
+    return lines.withColumns(
+        {
+            channel.id_column: F.coalesce(channel.id_column, F.xxhash64(file_id, *lines.columns)),
+            channel.time_column: F.coalesce(channel.time_column, modified),
+        }
+    )
+
+
 def _payload_files(texts: DataFrame) -> DataFrame:
     return texts.select(*_file_stamp(PAYLOADS), F.col("value").alias("body"))
 
@@ -79,10 +94,25 @@ class Landing:
         return found.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
 
     def deliver(self, channel: Channel, deliveries: DataFrame) -> None:
-        """Land a table of deliveries as new JSON Lines files."""
-        folder = f"{self.root}/{channel.name}/{uuid.uuid4().hex}"
+        """Land a table of deliveries as new JSON Lines files.
+
+        Where renaming a folder is atomic, a running stream sees all of them or none, so their
+        order of arrival decides between them and not the order in which the files appear.
+        """
+        self.release(channel, self.hold(channel, deliveries))
+
+    def hold(self, channel: Channel, deliveries: DataFrame) -> str:
+        """Write deliveries where no load looks, and return the name to `release` them by."""
+        name = uuid.uuid4().hex
         writer = spread(conform(deliveries, channel.ddl)).write
-        writer.option("timestampNTZFormat", _TIME_FORMAT).json(folder)
+        writer.option("timestampNTZFormat", _TIME_FORMAT).json(f"{self.root}/{_HELD}/{name}")
+        return name
+
+    def release(self, channel: Channel, name: str) -> None:
+        """Land the deliveries that `hold` has written."""
+        folder = f"{self.root}/{channel.name}"
+        files.make_folder(self.spark, folder)
+        files.move_folder(self.spark, f"{self.root}/{_HELD}/{name}", f"{folder}/{name}")
 
     def read(self, channel: Channel) -> DataFrame:
         """All landed deliveries of a channel."""
@@ -113,7 +143,8 @@ class Landing:
         if files.exists(self.spark, lines):
             # A broken line has no id to reject it under, so it stops the load instead of vanishing.
             strict = reader().schema(channel.ddl).option("mode", "FAILFAST")
-            parts.append(self._recent(strict.json(lines, recursiveFileLookup=True)))
+            recent = self._recent(strict.json(lines, recursiveFileLookup=True))
+            parts.append(_stamped_lines(recent, channel))
         if single and files.exists(self.spark, single[0]):
             _, as_deliveries = _SINGLE_FILES[channel]
             texts = reader().text(single[0], wholetext=True, recursiveFileLookup=True)

@@ -3,7 +3,9 @@
 The price files here are made up.
 """
 
+import json
 import os
+from datetime import UTC
 from pathlib import Path
 
 import pandas as pd
@@ -12,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tapehouse.loading import refresh
 from tapehouse.loading.incremental import SignalTable
+from tapehouse.loading.load import load
 from tapehouse.operators import signals
-from tapehouse.schemas import OBSERVATIONS, REJECTIONS
+from tapehouse.schemas import ASSET_RECORDS, DATA_SOURCES, OBSERVATIONS, REJECTIONS
+from tapehouse.sources.landing import Landing
 from tapehouse.sources.tables import read_table
 from tests.building import closes, day, tuples
 from tests.comparing import assert_same_rows
@@ -22,7 +26,7 @@ from tests.comparing import assert_same_rows
 def land(path: Path, text: str, modified: float) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text(text)
-    os.utime(path, (day(modified).timestamp(),) * 2)
+    os.utime(path, (day(modified).replace(tzinfo=UTC).timestamp(),) * 2)
 
 
 def price_file(*days: int) -> str:
@@ -50,6 +54,19 @@ def test_only_new_and_replaced_files_are_read(spark, warehouse, tmp_path):
     assert tuples(warehouse.read(REJECTIONS), "field") == [("valid_from",)]
 
 
+def test_lines_without_id_or_arrival_are_stamped_the_same_on_a_retry(spark, warehouse, tmp_path):
+    undated_source = json.dumps({"sources": [{"source_id": "feed", "name": "Feed"}]})
+    land(tmp_path / "payloads" / "a.json", json.dumps({"body": undated_source}), modified=100)
+    requests = ['{"valid_from":"2026-02-01T00:00:00"}', '{"asset_id":"a"}', '{"asset_id":"b"}']
+    land(tmp_path / "deactivations" / "a.json", "\n".join(requests), modified=100)
+    for _ in range(2):
+        load(warehouse, *refresh.landed_submissions(Landing(spark, str(tmp_path))))
+    assert tuples(warehouse.read(DATA_SOURCES), "valid_from") == [(day(100),)]
+    assert warehouse.read(ASSET_RECORDS).isEmpty()
+    causes = tuples(refresh.rejection_causes(warehouse), "field", "deliveries")
+    assert causes == [("asset_id", 1), ("valid_from", 2)]
+
+
 def test_an_empty_landing_folder_gives_empty_tables(spark, warehouse, tmp_path):
     published = refresh.refresh_warehouse(spark, str(tmp_path), warehouse.root)
     assert all(table.isEmpty() for table in published.values())

@@ -137,6 +137,8 @@ def test_too_many_keys_are_not_broadcast(spark, large_plans):
     rows, wanted = spark.range(10), spark.range(5, joins.MAX_BROADCAST_KEYS + 6)
     assert joins.narrowed(rows, wanted, ["id"]) is rows
     assert joins.narrowed(rows, spark.range(5, 100), ["id"]).count() == 5
+    long_keys = spark.range(100).selectExpr("repeat(cast(id as string), 1000000) as key")
+    assert joins.narrowed(long_keys, long_keys, ["key"]) is long_keys
 
 
 def test_position_range_join(spark, either_plan):
