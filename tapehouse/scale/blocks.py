@@ -23,10 +23,10 @@ _MIN_SLICES = 64
 
 def with_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, tuple[str, ...], tuple]:
+) -> tuple[DataFrame, tuple[str, ...], tuple[str, ...]]:
     """The rows with their block columns, which are 0 in groups left whole, and those columns.
 
-    Third comes every value that the first key has in a group that was cut.
+    Third comes every text that the first key has in a group that was cut.
     """
     blocks, cut_keys = [], set()
     if sizing.is_small(rows):
@@ -43,7 +43,7 @@ def with_blocks(
         just_cut = _sliced(census.rows, spans, partition, order, block).where(F.col(block) > 0)
         census = Census(just_cut, census.share)
         blocks.append(block)
-        cut_keys.update(crowded[keys[0]].to_pylist())
+        cut_keys.update(key for key in crowded[keys[0]].to_pylist() if isinstance(key, str))
     return rows, tuple(blocks), tuple(sorted(cut_keys))
 
 

@@ -114,15 +114,15 @@ class Ordered:
     """Rows grouped by `keys` and sorted by `order`, with crowded groups cut into blocks.
 
     `blocks` names the columns that number a row's block. They sort like the rows, and are 0 in
-    groups that were left whole. `cut_keys` holds the values of the first key in the other groups.
-    `regrouped` tells that keys were added after the cut.
+    groups that were left whole. If the first key is text, `cut_keys` holds its values in the other
+    groups. `regrouped` tells that keys were added after the cut.
     """
 
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     blocks: tuple[str, ...] = ()
-    cut_keys: tuple = ()
+    cut_keys: tuple[str, ...] = ()
     regrouped: bool = False
 
     @classmethod
@@ -154,7 +154,7 @@ class Ordered:
     def split_rows(self) -> DataFrame:
         """The rows of the groups that were cut. For a few groups the scan can skip other files."""
         rows = self.frame.where(self.is_split)
-        if len(self.cut_keys) > _MAX_LISTED_KEYS:
+        if not 0 < len(self.cut_keys) <= _MAX_LISTED_KEYS:
             return rows
         return rows.where(F.col(self.keys[0]).isin(list(self.cut_keys)))
 
