@@ -20,6 +20,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file and its folder. Fails if the file exists."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 def move_folder(spark: SparkSession, path: str, target: str) -> None:
     """Give a folder that this run has made a new, unused path in the same file system."""
     file_system, location = _resolve(spark, path)

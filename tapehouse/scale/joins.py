@@ -1,6 +1,7 @@
 """Joins whose cost follows their input and output, however the keys are distributed."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,26 +12,41 @@ from tapehouse.scale.census import Census
 from tapehouse.scale.ordered import Ordered, Scan, Scope
 from tapehouse.scale.ranks import first_by
 
-MAX_BROADCAST_KEYS = 1_000_000
-MAX_BROADCAST_TEXT_BYTES = 64 << 20
 MAX_BROADCAST_HISTORY = 64
 PAGE_ROWS = 128
 _SALTS_PER_TASK = 4
 
+# A Bloom filter of 32 MB. With 30 million keys it lets about 3 percent of the other rows through.
+_FILTER_WORDS = 1 << 22
+_BITS_PER_KEY = 3
+
 
 def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows whose key isn't wanted, if that is possible without shuffling `rows`.
+    """Drop rows whose key isn't wanted, without shuffling `rows`.
 
-    With too many keys to broadcast all rows stay, so use this only to save work.
+    Keys that are too many to broadcast are sent as a Bloom filter of fixed size. Some unwanted
+    rows then stay, so use this only to save work.
     """
     wanted = wanted.select(*keys)
-    if not sizing.is_small(wanted):
-        texts = [name for name, type_name in wanted.dtypes if type_name == "string"]
-        length = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(0))
-        count, text_bytes = wanted.agg(F.count("*"), F.zeroifnull(F.sum(length))).first()
-        if count > MAX_BROADCAST_KEYS or text_bytes > MAX_BROADCAST_TEXT_BYTES:
-            return rows
-    return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    distinct = wanted.distinct()
+    if sizing.is_small(rows):
+        return rows.join(distinct, list(keys), "left_semi")
+    if sizing.fits_broadcast(distinct):
+        return rows.join(F.broadcast(distinct), list(keys), "left_semi")
+    return _bloom_filtered(rows, wanted)
+
+
+def _bloom_filtered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All bits of a key lie in one word, so the filter is a table with at most one row per word."""
+    digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in wanted.columns))
+    word = F.pmod(F.shiftright(digest, 32), F.lit(_FILTER_WORDS))
+    places = [F.pmod(F.shiftright(digest, 6 * n), F.lit(64)) for n in range(_BITS_PER_KEY)]
+    one = F.lit(1).cast("long")
+    bits = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), passes, "left_semi")
 
 
 def in_months_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -77,7 +93,7 @@ def lookup_join(
     small_lookup = sizing.is_small(lookup)
     if sizing.is_small(rows) and (small_lookup or rows_per_key == 1):
         return rows.join(lookup, keys, how)
-    if small_lookup:
+    if small_lookup and sizing.fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     limit = max(sizing.block_rows(rows.sparkSession) // rows_per_key, 1)
     crowded = Census.of(rows.select(*keys), limit).crowded(keys, limit).toArrow()
@@ -149,7 +165,8 @@ def as_of_join(
 def _is_worth_broadcasting(records: DataFrame, probes: DataFrame, keys: list[str]) -> bool:
     if not sizing.is_small(records) or sizing.input_bytes(probes) <= sizing.input_bytes(records):
         return False
-    return records.groupBy(*keys).count().where(F.col("count") > MAX_BROADCAST_HISTORY).isEmpty()
+    long_histories = records.groupBy(*keys).count().where(F.col("count") > MAX_BROADCAST_HISTORY)
+    return long_histories.isEmpty() and sizing.fits_broadcast(records)
 
 
 def _join_periods(

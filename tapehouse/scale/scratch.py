@@ -6,9 +6,9 @@ A written table outlives any executor, so work built on it survives their loss.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +65,13 @@ def short_lived_stages(spark: SparkSession) -> Iterator[None]:
             files.remove_folder(spark, path)
 
 
+def written_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Write what `build` returns, and remove the stages that it wrote on the way."""
+    outside = copy_context()
+    with short_lived_stages(spark):
+        return outside.run(materialize, build())
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """`rows` for several readers: written once, unless recomputing them is cheaper."""
     return rows if is_small(rows) else materialize(rows)

@@ -9,6 +9,8 @@ DEFAULT_BLOCK_ROWS = 100_000
 
 MAX_SMALL_BYTES = 10 << 20
 MAX_COLLECTED_ROWS = 50_000
+MAX_BROADCAST_BYTES = 64 << 20
+_BROADCAST_BLOCKS = 10
 _BYTES_PER_CORE = 32 << 20
 
 
@@ -31,12 +33,21 @@ def input_bytes(rows: DataFrame) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether all that `rows` reads is within Spark's broadcast threshold, and 10 MB at most.
 
-    Such an input fits any one task, so it needs no search for crowded groups.
+    Such an input needs no search for crowded groups. Files are compressed, though, so only
+    `fits_broadcast` can tell that rows fit in memory.
     """
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return input_bytes(rows) <= min(threshold, MAX_SMALL_BYTES)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows`, counted and measured, are at most ten blocks of rows and 64 MB as JSON."""
+    most = _BROADCAST_BLOCKS * block_rows(rows.sparkSession)
+    printed = F.octet_length(F.to_json(F.struct("*")))
+    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(printed))).first()
+    return count <= most and size <= MAX_BROADCAST_BYTES
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that is costly per row but has too few file splits."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
