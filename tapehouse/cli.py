@@ -12,20 +12,12 @@ from pyspark.sql import functions as F
 
 from tapehouse import files, session
 from tapehouse.functions import times
-from tapehouse.loading import bars, deactivations, feed, payloads, refresh
+from tapehouse.loading import bars, deactivations, feed, payloads, refresh, restore, spools
 from tapehouse.loading.bar_format import ROW_LIMIT
 from tapehouse.operators import catalog, catalog_history, series, signals
 from tapehouse.plans import audits, index
 from tapehouse.scale.scratch import short_lived_stages
-from tapehouse.schemas import (
-    ASSET_RECORDS,
-    BAR_DOWNLOADS,
-    DATA_SOURCES,
-    DEACTIVATIONS,
-    OBSERVATIONS,
-    PAYLOADS,
-    POINT_FEED,
-)
+from tapehouse.schemas import ASSET_RECORDS, DATA_SOURCES, DEACTIVATIONS, OBSERVATIONS, POINT_FEED
 from tapehouse.sources.landing import Landing
 from tapehouse.sources.warehouse import Warehouse
 from tapehouse.streaming import runner
@@ -37,8 +29,8 @@ from tapehouse.streaming.views import AssetAvailability, DailySummaries, RiskSig
 Arguments = argparse.Namespace
 Command = Callable[[Warehouse, Arguments], DataFrame]
 
+_FILE_LOADS = {"payloads": payloads.ingest_payloads, "spools": spools.ingest_spools}
 _LOADERS = {
-    "payloads": (PAYLOADS, payloads.load_payloads),
     "points": (POINT_FEED, feed.append_points),
     "deactivations": (DEACTIVATIONS, deactivations.deactivate_assets),
 }
@@ -70,11 +62,20 @@ def _load(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return loader(warehouse, Landing(warehouse.spark, args.landing).read(channel))
 
 
+def _load_files(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    ingest = _FILE_LOADS[args.name.removeprefix("load-")]
+    return ingest(warehouse.spark, args.landing, warehouse.root)
+
+
 def _load_bars(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    downloads = Landing(warehouse.spark, args.landing).read(BAR_DOWNLOADS)
     defaults = {name: getattr(args, name) for name in ("asset_class", "region", "currency")}
-    limited = downloads.fillna({"row_limit": args.limit})
-    return bars.load_downloads(warehouse, limited, bars.Provider(**defaults))
+    folders = args.landing, warehouse.root
+    return bars.ingest_daily_bars(warehouse.spark, *folders, bars.Provider(**defaults), args.limit)
+
+
+def _restore(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    account = restore.restore_warehouse(warehouse.spark, args.landing, warehouse.root)
+    return account.groupBy("table_name", "outcome", "cause").count()
 
 
 def _stream(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -170,7 +171,7 @@ def _signal(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tapehouse", description=__doc__)
     parser.add_argument("warehouse", help="the warehouse folder")
-    parser.add_argument("-v", "--verbose", action="store_true", help="log progress and evaluations")
+    parser.add_argument("-v", "--verbose", action="store_true", help="log progress")
     commands = parser.add_subparsers(dest="name", required=True, metavar="command")
     time = {"type": datetime.fromisoformat, "metavar": "TIME"}
 
@@ -195,9 +196,11 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     from_landing("refresh", _refresh, "load all new files and publish; lists causes of rejection")
+    for name in _FILE_LOADS:
+        from_landing(f"load-{name}", _load_files, f"load new files of {name}; gives all receipts")
     for name in _LOADERS:
-        from_landing(f"load-{name}", _load, f"load the landed {name}; gives their receipts")
-    added = from_landing("load-bars", _load_bars, "load price files; options are their defaults")
+        from_landing(f"load-{name}", _load, f"load and answer all landed {name}")
+    added = from_landing("load-bars", _load_bars, "load new price files, with these defaults")
     added.add_argument("--limit", type=int, default=ROW_LIMIT, help="how many last bars to load")
     added.add_argument("--asset-class", default=bars.DAILY_BARS.asset_class)
     added.add_argument("--region", default=bars.DAILY_BARS.region)
@@ -210,6 +213,8 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     added = command("compact", _compact, "copy the tables into few sorted files, and check them")
     added.add_argument("copy", help="the new warehouse folder")
+    added = command("restore", _restore, "fill a new warehouse from backups", writes=True)
+    added.add_argument("landing", metavar="backups", help="the folder with the backup tables")
     added = command("deactivate", _deactivate, "mark an asset unavailable", writes=True)
     added.add_argument("asset_id")
     added.add_argument("valid_from", **time)

@@ -14,6 +14,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def modified_micros(spark: SparkSession, path: str) -> int:
+    """When a file was last modified, in microseconds after 1970."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getModificationTime() * 1000
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, location = _resolve(spark, path)
@@ -31,7 +43,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def move_folder(spark: SparkSession, path: str, target: str) -> None:
-    """Give a folder that this run has made a new, unused path in the same file system."""
+    """Give a folder a new, unused path in the same file system."""
     file_system, location = _resolve(spark, path)
     if not file_system.rename(location, _resolve(spark, target)[1]):
         raise OSError(f"Could not move {path} to {target}")

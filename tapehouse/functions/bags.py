@@ -4,6 +4,7 @@ Only top-level names count, a dot is an ordinary character, and of a repeated na
 counts. A value is numeric if it is a finite JSON number or true/false (1/0); "12.5" is not.
 """
 
+import math
 import re
 from collections.abc import Callable
 
@@ -24,6 +25,17 @@ _SIMPLE_BAG = rf"^\{{(?:{_SIMPLE_MEMBER}(?:, ?{_SIMPLE_MEMBER})*+)?\}}\z"
 
 _OTHER_THAN_DECIMAL = r":(?! ?-?[\d.]{1,40}+[,}])"
 
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
+# Cuts any text into JSON strings, things that begin like numbers, and what lies between.
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[\d-][\d.eE+-]*+|[^"\d-]++'
+_MAY_OVERFLOW = r"\d(?:[eE]\+?\d{3,}+\s*+[,}\]]|\d{199})"
+
+# Spark prints a number that is too large for a double as the string "Infinity". This number, which
+# it prints digit for digit, stands in for those between parsing and printing.
+_STAND_IN = "9418273650192837465564738291056473821"
+_TOO_LARGE = "1e999"
+
 # For more names, parsing a bag once is quicker than searching its text for each.
 _MAX_SEARCHED_NAMES = 3
 
@@ -129,6 +141,48 @@ def json_type(type_name: Column) -> Column:
     )
 
 
+def number_count(bag: Column) -> Column:
+    """How many members of a stored bag are JSON numbers, finite or not."""
+    types = F.transform(F.map_values(members(bag)), lambda value: F.schema_of_variant(value))
+    return F.size(F.filter(types, lambda type_name: json_type(type_name) == "number"))
+
+
+def with_finite_numbers(submitted: Column) -> Column:
+    """Untrusted JSON text, made ready for parts of it to be printed by `as_submitted`."""
+
+    def finite(number: Column) -> Column:
+        value = number.cast("double")
+        overflow = F.when(value == math.inf, _STAND_IN).when(value == -math.inf, f"-{_STAND_IN}")
+        return overflow.otherwise(number)
+
+    replaced = _map_numbers(submitted, finite)
+    return F.when(submitted.rlike(_MAY_OVERFLOW), replaced).otherwise(submitted)
+
+
+def as_submitted(value: Column) -> Column:
+    """A variant from `with_finite_numbers` as JSON text. A number beyond any double is 1e999."""
+    return F.replace(F.to_json(value), F.lit(_STAND_IN), F.lit(_TOO_LARGE))
+
+
+def by_value(submitted: Column) -> Column:
+    """A key that is equal for well-formed bags of one value, and else only for equal texts.
+
+    Layout, escapes and the order of names don't count at any depth, and numbers count as doubles.
+    """
+    ordered = as_submitted(F.try_parse_json(with_finite_numbers(submitted)))
+    canonical = _map_numbers(ordered, lambda number: (number.cast("double") + 0.0).cast("string"))
+    return F.when(is_bag(submitted), F.concat(F.lit("="), canonical)).otherwise(
+        F.concat(F.lit("?"), submitted)
+    )
+
+
+def _map_numbers(json_text: Column, change: Callable[[Column], Column]) -> Column:
+    def changed(token: Column) -> Column:
+        return F.when(token.rlike(rf"^{_NUMBER}\z"), change(token)).otherwise(token)
+
+    return F.array_join(F.transform(F.regexp_extract_all(json_text, F.lit(_TOKEN), 0), changed), "")
+
+
 MemberGetter = Callable[[str, str], Column]
 
 

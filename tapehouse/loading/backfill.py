@@ -1,6 +1,6 @@
 """Working out which price files to download again, from what the store is missing."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from tapehouse.functions import bags, symbols, times
 from tapehouse.loading.bar_format import MAX_ROW_LIMIT
 from tapehouse.loading.bars import DAILY_BARS, Provider
 from tapehouse.operators import catalog, quality
+from tapehouse.scale.scratch import reusable
 from tapehouse.schemas import POINT, SERIES
 
 
@@ -18,33 +19,42 @@ def backfill_requests(
     """One download per available asset that lacks a weekday between its first bar and `today`.
 
     `symbol`, `asset_id` and `row_limit` are the fields of a download. The limit reaches back to the
-    first missing day, as far as one load can. The symbol is that of the asset's latest bar, or else
-    the catalog's. There is no holiday calendar, so a closed market counts as missing too.
+    first missing day, as far as one load can; `unreachable_weekdays` counts the missing days that
+    lie further back. An asset of the provider without any bar lacks every weekday since the
+    provider's catalog date, and has no `complete_until`. The symbol is that of the asset's latest
+    bar, or else the catalog's. There is no holiday calendar, so a closed market counts as missing.
     """
     midnight = times.instant(today)
     bars = observations.where((F.col("source_id") == provider.source_id) & (F.col("ts") < midnight))
-    latest = bars.groupBy(*SERIES).agg(F.max_by("provenance", "ts").alias("provenance"))
-    # With a point added for today, the days since the last bar are a gap like any other.
-    until_today = bars.select(*POINT).union(latest.select(*SERIES, midnight))
+    latest = bars.groupBy("asset_id").agg(F.max_by(F.struct("provenance"), "ts").alias("latest"))
+    has_bars = F.isnotnull("latest")
+    assets = reusable(
+        catalog.available_assets(asset_records, ["symbol", "attributes"], today)
+        .join(latest, "asset_id", "left")
+        .where(has_bars | (bags.text(F.col("attributes"), "provider") == provider.short_name))
+        .withColumn("source_id", F.lit(provider.source_id))
+    )
+    # With a point for today, and one before the start, the ends are gaps like any other.
+    eve = times.instant(min(provider.valid_from.date() - timedelta(days=1), today))
+    ends = assets.select(*SERIES, midnight).union(assets.where(~has_bars).select(*SERIES, eve))
+    to_today = times.weekdays_between(F.col("day_before"), F.lit(today))
+    too_old = F.least(F.greatest(to_today - MAX_ROW_LIMIT, F.lit(0)), "missing_weekdays")
     missing = (
-        quality.series_gaps(until_today)
-        .groupBy(*SERIES)
+        quality.series_gaps(bars.select(*POINT).union(ends))
+        .groupBy("asset_id")
         .agg(
+            F.least(F.max(to_today), F.lit(MAX_ROW_LIMIT)).alias("row_limit"),
             F.min("day_before").alias("complete_until"),
             F.sum("missing_weekdays").alias("missing_weekdays"),
+            F.sum(too_old).alias("unreachable_weekdays"),
         )
     )
-    available = catalog.available_assets(asset_records, ["symbol"], today)
-    symbol = F.coalesce(bags.text(F.col("provenance"), "symbol"), F.col("symbol"))
-    weekdays = times.weekdays_between(F.col("complete_until"), F.lit(today))
-    return (
-        missing.join(latest, SERIES)
-        .join(available, "asset_id")
-        .select(
-            "asset_id",
-            symbols.provider_symbol(symbol).alias("symbol"),
-            F.least(weekdays, F.lit(MAX_ROW_LIMIT)).alias("row_limit"),
-            "complete_until",
-            "missing_weekdays",
-        )
+    symbol = F.coalesce(bags.text(F.col("latest.provenance"), "symbol"), F.col("symbol"))
+    return missing.join(assets, "asset_id").select(
+        "asset_id",
+        symbols.provider_symbol(symbol).alias("symbol"),
+        "row_limit",
+        F.when(has_bars, F.col("complete_until")).alias("complete_until"),
+        "missing_weekdays",
+        "unreachable_weekdays",
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.loading.ledger import Loader
 from tapehouse.loading.load import Submission, lineage, load, outcomes, rejection
 from tapehouse.schemas import ASSET_RECORDS, DEACTIVATIONS, INACTIVE, MARKER, REJECTIONS
 from tapehouse.sources.warehouse import Warehouse
@@ -35,6 +36,9 @@ def submission(requests: DataFrame) -> Submission:
     }
 
 
+LOADER = Loader(DEACTIVATIONS, lambda requests: requests, submission)
+
+
 def deactivate_assets(
     warehouse: Warehouse, requests: DataFrame, load_id: str | None = None
 ) -> DataFrame:

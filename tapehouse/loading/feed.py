@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions import bags
 from tapehouse.functions.evaluation import once
+from tapehouse.loading.ledger import Loader
 from tapehouse.loading.load import Submission, lineage, load, outcomes, rejection
-from tapehouse.scale.scratch import materialize
+from tapehouse.scale.scratch import materialize, written_result
 from tapehouse.schemas import OBSERVATION, OBSERVATIONS, POINT, POINT_FEED, REJECTIONS
 from tapehouse.sources.warehouse import Warehouse
 
@@ -51,12 +52,19 @@ def submission(checked: DataFrame) -> Submission:
     }
 
 
+LOADER = Loader(POINT_FEED, check_feed, submission)
+
+
 def append_points(warehouse: Warehouse, feed: DataFrame, load_id: str | None = None) -> DataFrame:
     """Store the new points of a feed, and answer each submission with its outcome and record id.
 
     `first_submission_id` names the submission that this load stored for the identity, and
     `stored_record_id` is set instead if the point was there before.
     """
+    return written_result(warehouse.spark, lambda: _answered(warehouse, feed, load_id))
+
+
+def _answered(warehouse: Warehouse, feed: DataFrame, load_id: str | None) -> DataFrame:
     submitted = submission(materialize(check_feed(feed)))
     load_id = load(warehouse, submitted, load_id=load_id)
     existing = F.col("outcome") == "existing"

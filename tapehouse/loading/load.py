@@ -1,5 +1,6 @@
 """Writing submissions to the warehouse."""
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Mapping
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.scale.concurrency import run_together
 from tapehouse.scale.joins import lookup_join, narrowed
-from tapehouse.schemas import RECORD_TABLES, REJECTIONS, Channel, StoredTable
+from tapehouse.schemas import PAYLOAD_SPOOLS, RECORD_TABLES, REJECTIONS, Channel, StoredTable
 from tapehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,7 @@ def lineage(channel: Channel, position: Column | None = None) -> list[Column]:
         F.col(channel.time_column).alias("ingested_at"),
         F.lit(channel.name).alias("channel"),
         F.col(channel.id_column).alias("delivery_id"),
+        (F.col("line") if channel == PAYLOAD_SPOOLS else F.lit(0)).alias("line"),
         (F.lit(0) if position is None else position).alias("position"),
     ]
 
@@ -44,6 +46,11 @@ def rejection(
     ]
 
 
+def repeatable_load_id(folder: str, number: int) -> str:
+    """The id of a job's numbered load. Every attempt has it, so the receipts cover all of them."""
+    return f"{hashlib.sha256(folder.encode()).hexdigest()[:16]}-{number}"
+
+
 def load(warehouse: Warehouse, *submissions: Submission, load_id: str | None = None) -> str:
     """Append what is new in the submissions, and return the id that the new rows carry.
 
@@ -66,6 +73,24 @@ def load(warehouse: Warehouse, *submissions: Submission, load_id: str | None = N
     return load_id
 
 
+def stored_counts(
+    warehouse: Warehouse,
+    submitted: Submission,
+    channel: Channel,
+    load_id: str,
+    counts: Mapping[str, tuple[StoredTable, Column]],
+) -> DataFrame:
+    """Per delivery, each named sum over the rows that a load has stored for it in a table."""
+    is_own = (F.col("load_id") == load_id) & (F.col("channel") == channel.name)
+    parts = []
+    for table in dict.fromkeys(table for table, _ in counts.values()):
+        values = [value.alias(name) for name, (of, value) in counts.items() if of == table]
+        stored = warehouse.read_around(table, submitted[table]).where(is_own)
+        parts.append(stored.select(F.col("delivery_id").alias(channel.id_column), *values))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.groupBy(channel.id_column).agg(*(F.sum(name).alias(name) for name in counts))
+
+
 def outcomes(
     warehouse: Warehouse, table: StoredTable, candidates: DataFrame, load_id: str, *fields: str
 ) -> DataFrame:
@@ -76,7 +101,7 @@ def outcomes(
     """
     identity = list(table.identity)
     record = F.struct("load_id", "channel", "delivery_id", *fields)
-    stored = narrowed(warehouse.read(table), candidates, identity)
+    stored = narrowed(warehouse.read_around(table, candidates), candidates, identity)
     answered = lookup_join(
         candidates.select("channel", "delivery_id", *identity).distinct(),
         stored.select(*identity, record.alias("stored")),

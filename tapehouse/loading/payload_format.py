@@ -17,7 +17,7 @@ from tapehouse.loading.load import NO_POSITION
 
 
 def _as_bag(value: Column) -> Column:
-    return let(F.to_json(value), lambda text: F.when(text.startswith("{"), text))
+    return let(bags.as_submitted(value), lambda text: F.when(text.startswith("{"), text))
 
 
 @dataclass(frozen=True)
@@ -101,10 +101,11 @@ def split_records(payloads: DataFrame) -> DataFrame:
     is_point = F.col("section") == "time_series"
     sections = F.explode(bags.read_untrusted(F.col("body"), lists))
     return (
-        payloads.select("payload_id", sections.alias("section", "elements"))
+        _with_printable_numbers(payloads)
+        .select("payload_id", sections.alias("section", "elements"))
         .select("*", F.posexplode("elements").alias("position", "element"))
         .withColumn("time", F.when(is_point, member("timestamp")).otherwise(member("valid_from")))
-        .withColumn("record", F.to_json("element"))
+        .withColumn("record", bags.as_submitted(F.col("element")))
         .select(
             "payload_id",
             "section",
@@ -125,7 +126,8 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     """
     document, problems, sections = _checks()
     return (
-        payloads.withColumn("document", once(document))
+        _with_printable_numbers(payloads)
+        .withColumn("document", once(document))
         .withColumn("violations", once(problems))
         .withColumns(sections)
         .drop("body", "document")
@@ -134,7 +136,11 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
 
 def violations(checked: DataFrame) -> DataFrame:
     """One row per violation of the checked batches: `section`, `position`, `field`, `problem`."""
-    return checked.select("payload_id", "received_at", F.inline("violations"))
+    return checked.select(*checked.drop("violations", *SECTIONS).columns, F.inline("violations"))
+
+
+def _with_printable_numbers(payloads: DataFrame) -> DataFrame:
+    return payloads.withColumn("body", once(bags.with_finite_numbers(F.col("body"))))
 
 
 @cache

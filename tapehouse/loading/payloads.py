@@ -1,11 +1,12 @@
 """Loading JSON batches. A batch with any violation stores nothing and doesn't stop the others."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapehouse.loading.load import Submission, lineage, load
+from tapehouse.loading.ledger import FileLedger, Loader
+from tapehouse.loading.load import Submission, lineage, load, stored_counts
 from tapehouse.loading.payload_format import SECTIONS, check_payloads, violations
-from tapehouse.scale.scratch import materialize
+from tapehouse.scale.scratch import materialize, written_result
 from tapehouse.schemas import (
     ACTIVE,
     ASSET_RECORDS,
@@ -16,26 +17,26 @@ from tapehouse.schemas import (
     REJECTIONS,
     SERIES,
     VERSION,
+    Channel,
     StoredTable,
 )
-from tapehouse.sources.landing import Landing
 from tapehouse.sources.warehouse import Warehouse
 
 
-def _records(checked: DataFrame, section: str) -> DataFrame:
+def _records(checked: DataFrame, channel: Channel, section: str) -> DataFrame:
     listed = checked.select("*", F.posexplode(section).alias("position", "record"))
-    return listed.select("record.*", *lineage(PAYLOADS, F.col("position")))
+    return listed.select("record.*", *lineage(channel, F.col("position")))
 
 
-def _versions(checked: DataFrame, section: str, id_column: str) -> DataFrame:
+def _versions(checked: DataFrame, channel: Channel, section: str, id_column: str) -> DataFrame:
     """Catalog candidates. An undated one holds from its batch's arrival.
 
     Several undated records of one id are a microsecond apart, so the last is still the latest.
     """
-    same_id = Window.partitionBy("delivery_id", id_column).orderBy("position")
+    same_id = Window.partitionBy("delivery_id", "line", id_column).orderBy("position")
     undated_before = F.count_if(F.isnull("valid_from")).over(same_id) - 1
     arrival = F.timestamp_add("MICROSECOND", undated_before, F.col("ingested_at"))
-    return _records(checked, section).withColumns(
+    return _records(checked, channel, section).withColumns(
         {
             "valid_from": F.coalesce("valid_from", arrival),
             "status": F.lit(ACTIVE),
@@ -44,15 +45,15 @@ def _versions(checked: DataFrame, section: str, id_column: str) -> DataFrame:
     )
 
 
-def submission(checked: DataFrame) -> Submission:
+def submission(checked: DataFrame, channel: Channel = PAYLOADS) -> Submission:
     """The records of the accepted batches and the violations of the others."""
-    points = _records(checked, "time_series")
+    points = _records(checked, channel, "time_series")
     return {
-        DATA_SOURCES: _versions(checked, "sources", "source_id"),
-        ASSET_RECORDS: _versions(checked, "assets", "asset_id"),
+        DATA_SOURCES: _versions(checked, channel, "sources", "source_id"),
+        ASSET_RECORDS: _versions(checked, channel, "assets", "asset_id"),
         OBSERVATIONS: points.withColumn("record_kind", F.lit(OBSERVATION)),
         REJECTIONS: violations(checked).select(
-            "section", "field", "problem", *lineage(PAYLOADS, F.col("position"))
+            "section", "field", "problem", *lineage(channel, F.col("position"))
         ),
     }
 
@@ -79,32 +80,46 @@ def stored_records(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def new_record_counts() -> dict[str, tuple[StoredTable, Column]]:
+    """The columns in which a receipt counts the rows stored in each table."""
+    tables = {"new_sources": DATA_SOURCES, "new_assets": ASSET_RECORDS, "new_points": OBSERVATIONS}
+    return {name: (table, F.lit(1)) for name, table in tables.items()}
+
+
 def receipts(checked: DataFrame, warehouse: Warehouse, load_id: str) -> DataFrame:
     """Per batch, whether it was accepted and how many records it submitted and got stored."""
-    new_counts = {"sources": "new_sources", "assets": "new_assets", "time_series": "new_points"}
-    stored = (
-        stored_records(warehouse)
-        .where(F.col("load_id") == load_id)
-        .groupBy("payload_id")
-        .agg(*(F.count_if(F.col("section") == s).alias(name) for s, name in new_counts.items()))
-    )
+    counts = new_record_counts()
+    stored = stored_counts(warehouse, submission(checked), PAYLOADS, load_id, counts)
     submitted = checked.select(
         "payload_id",
         (F.size("violations") == 0).alias("accepted"),
         *(F.size(section).cast("long").alias(section) for section in SECTIONS),
     )
-    return submitted.join(stored, "payload_id", "left").fillna(0, list(new_counts.values()))
+    return submitted.join(stored, "payload_id", "left").fillna(0, list(counts))
+
+
+LOADER = Loader(
+    PAYLOADS,
+    check_payloads,
+    submission,
+    receipts,
+    """payload_id bigint, accepted boolean, sources bigint, assets bigint, time_series bigint,
+    new_sources bigint, new_assets bigint, new_points bigint""",
+)
 
 
 def load_payloads(
     warehouse: Warehouse, payloads: DataFrame, load_id: str | None = None
 ) -> DataFrame:
     """Load a table of batches and return their receipts."""
-    checked = materialize(check_payloads(payloads))
-    return receipts(checked, warehouse, load(warehouse, submission(checked), load_id=load_id))
+
+    def loaded() -> DataFrame:
+        checked = materialize(check_payloads(payloads))
+        return receipts(checked, warehouse, load(warehouse, submission(checked), load_id=load_id))
+
+    return written_result(warehouse.spark, loaded)
 
 
 def ingest_payloads(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> DataFrame:
-    """Load the batches in a landing folder and return their receipts."""
-    payloads = Landing(spark, landing_dir).read(PAYLOADS)
-    return load_payloads(Warehouse(spark, warehouse_dir), payloads)
+    """Load the new files of batches in a landing folder, and return a receipt for every batch."""
+    return FileLedger(Warehouse(spark, warehouse_dir)).ingest(landing_dir, LOADER)

@@ -4,37 +4,27 @@ A run reads only the new files and sorts only the months of series that have gai
 remembers for that lies in the warehouse's `state` folder; without it, a run just does all the work.
 """
 
-import logging
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.loading import bars, deactivations, feed, payloads
-from tapehouse.loading.bar_format import check_downloads
+from tapehouse.loading import bars, deactivations, feed, payloads, spools
 from tapehouse.loading.incremental import SignalTable
-from tapehouse.loading.load import Submission, load
-from tapehouse.loading.payload_format import check_payloads
+from tapehouse.loading.ledger import FileLedger, Loader
+from tapehouse.loading.load import Submission
 from tapehouse.operators import catalog
 from tapehouse.scale.concurrency import run_together
 from tapehouse.scale.scratch import materialize, short_lived_stages
-from tapehouse.schemas import (
-    ASSET_RECORDS,
-    BAR_DOWNLOADS,
-    DATA_SOURCES,
-    DEACTIVATIONS,
-    OBSERVATIONS,
-    PAYLOADS,
-    POINT_FEED,
-    REJECTIONS,
-    Channel,
-)
+from tapehouse.schemas import ASSET_RECORDS, DATA_SOURCES, OBSERVATIONS, REJECTIONS
 from tapehouse.sources.landing import Landing
 from tapehouse.sources.revisions import PublishedTable
 from tapehouse.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
+
+def _loaders(provider: bars.Provider) -> list[Loader]:
+    batches = [payloads.LOADER, spools.LOADER]
+    return [*batches, bars.loader(provider), feed.LOADER, deactivations.LOADER]
 
 
 def landed_submissions(
@@ -42,16 +32,10 @@ def landed_submissions(
 ) -> list[Submission]:
     """Check everything that has landed, and return one submission per channel."""
 
-    def checked(channel: Channel, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return materialize(check(landing.read(channel)))
+    def submitted(loader: Loader) -> Submission:
+        return loader.submission(materialize(loader.check(landing.read(loader.channel))))
 
-    return run_together(
-        landing.spark,
-        lambda: payloads.submission(checked(PAYLOADS, check_payloads)),
-        lambda: bars.submission(checked(BAR_DOWNLOADS, check_downloads), provider),
-        lambda: feed.submission(checked(POINT_FEED, feed.check_feed)),
-        lambda: deactivations.submission(landing.read(DEACTIVATIONS)),
-    )
+    return run_together(landing.spark, *(partial(submitted, each) for each in _loaders(provider)))
 
 
 def published(warehouse: Warehouse, name: str) -> PublishedTable:
@@ -81,25 +65,6 @@ def publish(warehouse: Warehouse) -> dict[str, DataFrame]:
     return dict(zip(views, written, strict=True))
 
 
-def load_new_files(
-    warehouse: Warehouse, landing_dir: str, provider: bars.Provider = bars.DAILY_BARS
-) -> None:
-    """Load the files that have landed or been replaced since this last succeeded.
-
-    The four channels are loaded together, so the earliest arrival wins across them. Reading starts
-    at the oldest new file; a known file that is younger is read again, and adds nothing.
-    """
-    spark = warehouse.spark
-    known = PublishedTable(spark, f"{warehouse.root}/state/loaded_files")
-    listing = materialize(Landing(spark, landing_dir).listing())
-    new = listing.join(known.read(), listing.columns, "left_anti") if known.exists() else listing
-    count, oldest = new.agg(F.count("*"), F.min("modified")).first()
-    log.info("%d new files in %s", count, landing_dir)
-    if count:
-        load(warehouse, *landed_submissions(Landing(spark, landing_dir, since=oldest), provider))
-        known.replace(listing)
-
-
 def refresh_warehouse(
     spark: SparkSession,
     landing_dir: str,
@@ -108,9 +73,8 @@ def refresh_warehouse(
 ) -> dict[str, DataFrame]:
     """Load what is new in a landing folder and publish. Safe to run again after any failure."""
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.create()
+    FileLedger(warehouse).load_new(landing_dir, *_loaders(provider))
     with short_lived_stages(spark):
-        load_new_files(warehouse, landing_dir, provider)
         return publish(warehouse)
 
 

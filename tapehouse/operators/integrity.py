@@ -15,6 +15,7 @@ from tapehouse.functions import bags
 from tapehouse.schemas import (
     ACTIVE,
     ASSET_RECORDS,
+    BAG_COLUMNS,
     DATA_SOURCES,
     INACTIVE,
     MARKER,
@@ -24,14 +25,23 @@ from tapehouse.schemas import (
     StoredTable,
 )
 
+# Per table and kind of record, its status and the fields that it needs besides its identity.
+_KINDS = {
+    DATA_SOURCES: {VERSION: (ACTIVE, ["name", "vendor_type", "attributes"])},
+    ASSET_RECORDS: {
+        VERSION: (ACTIVE, ["symbol", "name", "asset_class", "region", "attributes"]),
+        MARKER: (INACTIVE, ["reason"]),
+    },
+    OBSERVATIONS: {OBSERVATION: (None, ["indicators", "quality", "provenance"])},
+}
+
 
 def check_table(table: StoredTable, rows: DataFrame) -> DataFrame:
     """Per `rule`, the number of `violations` and the least offending key as an `example`.
 
     Of rows that repeat a key, all but one count. An empty table gives no rows.
     """
-    rules = _ROW_RULES[table]()
-    rules["missing_field"] |= _lacks("record_id", "ingested_at", *table.identity)
+    rules = _row_rules(table)
     flags = {rule: is_broken.cast("int") for rule, is_broken in rules.items()}
     parts = [_tally(rows.withColumns(flags | {"count": F.lit(1)}), table.identity, list(rules))]
     unique_keys = {"repeated_identity": table.identity, "repeated_record_id": ["record_id"]}
@@ -43,6 +53,16 @@ def check_table(table: StoredTable, rows: DataFrame) -> DataFrame:
     )
 
 
+def first_broken_rule(table: StoredTable) -> Column:
+    """The name of the first rule that a row breaks by itself; null for a sound row."""
+    return F.coalesce(*(F.when(is_broken, rule) for rule, is_broken in _row_rules(table).items()))
+
+
+def lacks(*names: str) -> Column:
+    """Whether any of these columns is null."""
+    return reduce(or_, map(F.isnull, names))
+
+
 def _tally(rows: DataFrame, keys: Sequence[str], rules: Sequence[str]) -> DataFrame:
     """Add up rows that stand for `count` stored ones and have their violations under each rule."""
     key = F.concat_ws(" ", *(F.col(name).cast("string") for name in keys))
@@ -58,46 +78,21 @@ def _tally(rows: DataFrame, keys: Sequence[str], rules: Sequence[str]) -> DataFr
     return totals.where(F.col("checked_rows") > 0).select("checked_rows", F.inline("results"))
 
 
-def _lacks(*names: str) -> Column:
-    return reduce(or_, map(F.isnull, names))
-
-
-def _has_malformed(*names: str) -> Column:
-    return reduce(or_, (F.isnotnull(name) & ~bags.is_bag(F.col(name)) for name in names))
-
+def _row_rules(table: StoredTable) -> dict[str, Column]:
+    """Whether a row breaks each rule. Only `missing_field` is broken by a null."""
+    kinds = _KINDS[table]
 
-def _is_stamped(kind: str, status: str) -> Column:
-    return F.col("record_kind").eqNullSafe(kind) & F.col("status").eqNullSafe(status)
+    def is_kind(kind: str) -> Column:
+        return F.col("record_kind").eqNullSafe(kind) if len(kinds) > 1 else F.lit(True)
 
-
-def _source_rules() -> dict[str, Column]:
-    return {
-        "missing_field": _lacks("name", "vendor_type", "attributes"),
-        "malformed_bag": _has_malformed("attributes"),
-        "wrong_kind": ~_is_stamped(VERSION, ACTIVE),
-    }
-
-
-def _asset_rules() -> dict[str, Column]:
-    is_version, is_marker = _is_stamped(VERSION, ACTIVE), _is_stamped(MARKER, INACTIVE)
-    is_undescribed = _lacks("symbol", "name", "asset_class", "region", "attributes")
-    return {
-        "missing_field": (is_version & is_undescribed) | (is_marker & _lacks("reason")),
-        "malformed_bag": _has_malformed("attributes"),
-        "wrong_kind": ~is_version & ~is_marker,
-    }
-
-
-def _observation_rules() -> dict[str, Column]:
-    return {
-        "missing_field": _lacks("indicators", "quality", "provenance"),
-        "malformed_bag": _has_malformed("indicators", "quality", "provenance"),
-        "wrong_kind": ~F.col("record_kind").eqNullSafe(OBSERVATION),
+    always = ["record_id", "ingested_at", "record_kind", *table.identity]
+    statuses = {kind: status for kind, (status, _) in kinds.items() if status}
+    incomplete = [is_kind(kind) & lacks(*needed) for kind, (_, needed) in kinds.items()]
+    own_bags = {name for _, needed in kinds.values() for name in needed if name in BAG_COLUMNS}
+    faults = {
+        "missing_field": [lacks(*always, *(["status"] if statuses else [])), *incomplete],
+        "malformed_bag": [F.isnotnull(n) & ~bags.is_bag(F.col(n)) for n in sorted(own_bags)],
+        "wrong_kind": [~F.col("record_kind").isin(*kinds)],
+        "wrong_status": [is_kind(kind) & (F.col("status") != statuses[kind]) for kind in statuses],
     }
-
-
-_ROW_RULES = {
-    DATA_SOURCES: _source_rules,
-    ASSET_RECORDS: _asset_rules,
-    OBSERVATIONS: _observation_rules,
-}
+    return {rule: reduce(or_, ways).eqNullSafe(True) for rule, ways in faults.items() if ways}

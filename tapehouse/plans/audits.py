@@ -1,14 +1,23 @@
 """Jobs that check, profile and archive the store."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.functions.times import Instant
 from tapehouse.loading import backfill, feed
-from tapehouse.operators import integrity, market, profiles, quality, restatements
+from tapehouse.operators import backups, integrity, market, profiles, quality, restatements
+from tapehouse.scale.concurrency import run_together
 from tapehouse.scale.scratch import new_folder
-from tapehouse.schemas import ASSET_RECORDS, OBSERVATIONS, POINT_FEED, RECORD_TABLES
+from tapehouse.schemas import (
+    ASSET_RECORDS,
+    BACKUPS,
+    OBSERVATIONS,
+    POINT_FEED,
+    RECORD_TABLES,
+    Backup,
+)
 from tapehouse.sources.archive import MonthlyArchive
 from tapehouse.sources.revisions import PublishedTable
 from tapehouse.sources.tables import read_deliveries, read_table
@@ -51,6 +60,28 @@ def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.union(assets).union(points)
 
 
+def backup_reconciliation(
+    spark: SparkSession,
+    data_dir: str,
+    taken_at: Instant = "2026-04-01",
+    report_dir: str | None = None,
+) -> DataFrame:
+    """Every record that the backups have lost, added, altered or doubled.
+
+    Backup rows without a complete identity are published under `report_dir`, one table per backup.
+    """
+    report_dir = report_dir or new_folder(spark, "unidentified")
+
+    def compare(backup: Backup) -> DataFrame:
+        rows, stored = (read_table(spark, data_dir, table) for table in (backup, backup.original))
+        report = PublishedTable(spark, f"{report_dir}/{backup.name}")
+        report.replace(backups.unidentified(backup, rows))
+        return backups.differences(backup, rows, stored, taken_at)
+
+    sources, assets, points = run_together(spark, *(partial(compare, each) for each in BACKUPS))
+    return sources.union(assets).union(points)
+
+
 def price_sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored points whose prices can't be right, by rule."""
     return quality.price_violations(read_table(spark, data_dir, OBSERVATIONS))

@@ -3,7 +3,9 @@
 from tapehouse.plans.common_sql import (
     DAILY_RETURNS,
     FEED,
+    IDENTITIES,
     RETURNS,
+    ROW_RULES,
     VALUES,
     members,
     records_in_force,
@@ -124,23 +126,30 @@ downloaded AS (
     SELECT asset_id, min(ts)::DATE AS first_day, arg_max_null(symbol, ts) AS symbol
     FROM bars
     GROUP BY asset_id
+    UNION ALL
+    SELECT asset_id, DATE '2026-01-01', NULL
+    FROM ({records_in_force("'2026-07-01'")}) ANTI JOIN bars USING (asset_id)
+    WHERE (attributes ->> 'provider') = 'dailybars'
 ),
 days AS (
-    SELECT asset_id, day, (asset_id, day) IN (SELECT (asset_id, ts::DATE) FROM bars) AS is_covered
+    SELECT asset_id, day, (asset_id, day) IN (SELECT (asset_id, ts::DATE) FROM bars) AS is_covered,
+        count(*) FILTER (isodow(day) <= 5) OVER (PARTITION BY asset_id ORDER BY day DESC) AS age
     FROM (
         SELECT asset_id, unnest(range(first_day, DATE '2026-07-01', INTERVAL 1 DAY))::DATE AS day
         FROM downloaded
     )
 ),
 missing AS (
-    SELECT asset_id, min(day) AS first_missing, count(*) AS missing_weekdays
+    SELECT asset_id, min(day) AS first_missing, count(*) AS missing_weekdays,
+        count(*) FILTER (age > 5000) AS unreachable_weekdays
     FROM days
     WHERE isodow(day) <= 5 AND NOT is_covered
     GROUP BY asset_id
 )
 SELECT asset_id, lower({stripped("coalesce(d.symbol, r.symbol)")}) AS symbol,
     least(count(*) FILTER (day >= first_missing AND isodow(day) <= 5), 5000)::INT AS row_limit,
-    max(day) FILTER (is_covered AND day < first_missing) AS complete_until, missing_weekdays
+    max(day) FILTER (is_covered AND day < first_missing) AS complete_until, missing_weekdays,
+    unreachable_weekdays
 FROM missing
 JOIN days USING (asset_id)
 JOIN downloaded d USING (asset_id)
@@ -238,7 +247,9 @@ WHERE kept_value IS DISTINCT FROM dropped_value
 """
 
 
-def _integrity(table: str, identity: str, is_incomplete: str, bags: str, is_stamped: str) -> str:
+def _integrity(table: str) -> str:
+    identity, rules = IDENTITIES[table], ROW_RULES[table]
+    flags = ", ".join(f"({is_broken}) IS TRUE AS {rule}" for rule, is_broken in rules.items())
     return f"""
     SELECT '{table}' AS table_name, rule, count(*) AS checked_rows,
         count(*) FILTER (is_broken) AS violations,
@@ -247,13 +258,7 @@ def _integrity(table: str, identity: str, is_incomplete: str, bags: str, is_stam
     FROM (
         UNPIVOT (
             SELECT record_id, concat_ws(' ', {identity}) AS key,
-                {" OR ".join(f"{name} IS NULL" for name in identity.split(", "))}
-                    OR record_id IS NULL OR ingested_at IS NULL OR ({is_incomplete}) IS TRUE
-                    AS missing_field,
-                len([bag FOR bag IN [{bags}] IF bag IS NOT NULL
-                    AND json_type(try_cast(bag AS JSON)) IS DISTINCT FROM 'OBJECT']) > 0
-                    AS malformed_bag,
-                ({is_stamped}) IS NOT TRUE AS wrong_kind,
+                {flags},
                 row_number() OVER (PARTITION BY {identity}) > 1 AS repeated_identity,
                 row_number() OVER (PARTITION BY record_id) > 1 AS repeated_record_id
             FROM {table}
@@ -262,33 +267,4 @@ def _integrity(table: str, identity: str, is_incomplete: str, bags: str, is_stam
     GROUP BY rule"""
 
 
-_IS_VERSION = "record_kind = 'version' AND status = 'active'"
-_IS_MARKER = "record_kind = 'availability_marker' AND status = 'inactive'"
-
-WAREHOUSE_INTEGRITY = " UNION ALL ".join(
-    [
-        _integrity(
-            "data_sources",
-            identity="source_id, valid_from",
-            is_incomplete="name || vendor_type || attributes IS NULL",
-            bags="attributes",
-            is_stamped=_IS_VERSION,
-        ),
-        _integrity(
-            "asset_records",
-            identity="asset_id, valid_from, record_kind",
-            is_incomplete=f"""{_IS_MARKER} AND reason IS NULL
-                OR {_IS_VERSION} AND symbol || name || asset_class || region || attributes IS NULL
-            """,
-            bags="attributes",
-            is_stamped=f"{_IS_VERSION} OR {_IS_MARKER}",
-        ),
-        _integrity(
-            "observations",
-            identity="asset_id, source_id, ts",
-            is_incomplete="indicators || quality || provenance IS NULL",
-            bags="indicators, quality, provenance",
-            is_stamped="record_kind = 'observation'",
-        ),
-    ]
-)
+WAREHOUSE_INTEGRITY = " UNION ALL ".join(map(_integrity, IDENTITIES))

@@ -94,6 +94,51 @@ def record_id(table: str, *identity: str) -> str:
     return f"sha256(concat_ws(':', '{table}', {parts}))[:32]"
 
 
+def _lacks(names: str) -> str:
+    return " OR ".join(f"{name} IS NULL" for name in names.split())
+
+
+def _has_malformed(bags: str) -> str:
+    return " OR ".join(
+        f"{bag} IS NOT NULL AND json_type(try_cast({bag} AS JSON)) IS DISTINCT FROM 'OBJECT'"
+        for bag in bags.split()
+    )
+
+
+IDENTITIES = {
+    "data_sources": "source_id, valid_from",
+    "asset_records": "asset_id, valid_from, record_kind",
+    "observations": "asset_id, source_id, ts",
+}
+
+_STAMPS = "record_id ingested_at record_kind"
+
+# Per stored table, when a row breaks each rule.
+ROW_RULES = {
+    "data_sources": {
+        "missing_field": _lacks(
+            f"{_STAMPS} status source_id valid_from name vendor_type attributes"
+        ),
+        "malformed_bag": _has_malformed("attributes"),
+        "wrong_kind": "record_kind <> 'version'",
+        "wrong_status": "status <> 'active'",
+    },
+    "asset_records": {
+        "missing_field": f"""{_lacks(f"{_STAMPS} status asset_id valid_from")}
+            OR record_kind = 'version' AND ({_lacks("symbol name asset_class region attributes")})
+            OR record_kind = 'availability_marker' AND reason IS NULL""",
+        "malformed_bag": _has_malformed("attributes"),
+        "wrong_kind": "record_kind NOT IN ('version', 'availability_marker')",
+        "wrong_status": """record_kind = 'version' AND status <> 'active'
+            OR record_kind = 'availability_marker' AND status <> 'inactive'""",
+    },
+    "observations": {
+        "missing_field": _lacks(f"{_STAMPS} asset_id source_id ts indicators quality provenance"),
+        "malformed_bag": _has_malformed("indicators quality provenance"),
+        "wrong_kind": "record_kind <> 'observation'",
+    },
+}
+
 PERIODS = """
 asset_periods AS (
     SELECT *, lead(valid_from) OVER w AS valid_to, row_number() OVER w - 1 AS position

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.functions import bags
+from tapehouse.functions import bags, times
 from tapehouse.functions.identity import record_id
 from tapehouse.loading import (
     bar_format,
@@ -13,12 +13,14 @@ from tapehouse.loading import (
     payload_format,
     payloads,
     refresh,
+    restore,
+    spools,
 )
 from tapehouse.loading.load import load
 from tapehouse.operators import signals
 from tapehouse.operators.series import CLOSE
 from tapehouse.plans.workspace import working_copy
-from tapehouse.scale.scratch import materialize
+from tapehouse.scale.scratch import materialize, new_folder
 from tapehouse.schemas import (
     ASSET_RECORDS,
     BAR_DOWNLOADS,
@@ -26,6 +28,7 @@ from tapehouse.schemas import (
     DATA_SOURCES,
     DEACTIVATIONS,
     OBSERVATIONS,
+    PAYLOAD_SPOOLS,
     PAYLOADS,
     POINT,
     POINT_FEED,
@@ -71,6 +74,22 @@ def ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.ingest_payloads(spark, landing.root, warehouse.root)
 
 
+def load_new_files(
+    spark: SparkSession, data_dir: str, first_run_at: times.Instant = "2026-07-16"
+) -> DataFrame:
+    """Load a growing folder of raw batch files in two runs, and return the ledger of files.
+
+    The first run finds the files received before `first_run_at`, and the second reads the rest.
+    """
+    warehouse, landing = working_copy(spark, data_dir, *RECORD_TABLES)
+    files = read_table(spark, data_dir, PAYLOAD_SPOOLS)
+    is_early = F.col("received_at") < times.instant(first_run_at)
+    landing.deliver_spools(files.where(is_early))
+    spools.ingest_spools(spark, landing.root, warehouse.root)
+    landing.deliver_spools(files.where(~is_early))
+    return spools.ingest_spools(spark, landing.root, warehouse.root)
+
+
 def append_source_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source catalog after adding the provider versions of the valid batches."""
     return _table_after_payloads(spark, data_dir, DATA_SOURCES).select(
@@ -223,6 +242,11 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts(DATA_SOURCES).union(counts(ASSET_RECORDS)).union(counts(OBSERVATIONS))
 
 
+def restore_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore a sound warehouse from damaged backups, and tell what became of each backup row."""
+    return restore.restore_warehouse(spark, data_dir, new_folder(spark, "warehouse"))
+
+
 def delivery_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record why deliveries on any channel are turned away, and count them by cause."""
     warehouse, landing = working_copy(spark, data_dir, *CHANNELS)

@@ -3,7 +3,16 @@
 Columns that hold submitted JSON agree with the jobs in value, not in layout.
 """
 
-from tapehouse.plans.common_sql import FEED, number, record_id, signals, stripped, text
+from tapehouse.plans.common_sql import (
+    FEED,
+    IDENTITIES,
+    ROW_RULES,
+    number,
+    record_id,
+    signals,
+    stripped,
+    text,
+)
 
 _TIME_FORM = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?"
 _NUMBER_FORM = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
@@ -433,3 +442,38 @@ SELECT channel, section, field, problem, count(DISTINCT id) AS deliveries,
 FROM causes
 GROUP BY ALL
 """
+
+
+def _restored(backup: str, table: str) -> str:
+    identity = IDENTITIES[table]
+    causes = " ".join(f"WHEN {broken} THEN '{rule}'" for rule, broken in ROW_RULES[table].items())
+    return f"""(
+    WITH judged AS (SELECT *, CASE {causes} END AS cause FROM {backup}),
+    sound AS (
+        SELECT *, first(row_id) OVER (
+            PARTITION BY {identity} ORDER BY ingested_at, row_id) AS kept_row_id
+        FROM judged
+        WHERE cause IS NULL
+    ),
+    kept AS (
+        SELECT kept_row_id, record_id, {record_id(table, *identity.split(", "))} AS own_id,
+            row_number() OVER (PARTITION BY record_id ORDER BY ingested_at, row_id) > 1 AS renamed
+        FROM sound
+        WHERE row_id = kept_row_id
+    )
+    SELECT '{backup}' AS table_name, row_id,
+        CASE WHEN judged.cause IS NOT NULL THEN 'quarantined'
+            WHEN row_id = kept_row_id THEN 'restored' ELSE 'duplicate' END AS outcome,
+        judged.cause, kept_row_id, outcome = 'restored' AND renamed AS new_id,
+        if(renamed, 'restored-' || own_id, kept.record_id) AS record_id
+    FROM judged LEFT JOIN sound USING (row_id) LEFT JOIN kept USING (kept_row_id)
+)"""
+
+
+RESTORE_WAREHOUSE = " UNION ALL ".join(
+    [
+        _restored("backup_sources", "data_sources"),
+        _restored("backup_assets", "asset_records"),
+        _restored("backup_observations", "observations"),
+    ]
+)

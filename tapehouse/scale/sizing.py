@@ -3,6 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 BLOCK_ROWS_SETTING = "spark.tapehouse.blockRows"
 DEFAULT_BLOCK_ROWS = 100_000
@@ -60,4 +61,5 @@ def to_broadcast(spark: SparkSession, bounded: pa.Table) -> DataFrame:
     """A collected table of at most `MAX_COLLECTED_ROWS` rows as the broadcast side of a join."""
     if bounded.num_rows > MAX_COLLECTED_ROWS:
         raise ValueError(f"{bounded.num_rows} rows are too many to broadcast")
-    return F.broadcast(spark.createDataFrame(bounded))
+    schema = from_arrow_schema(bounded.schema, prefer_timestamp_ntz=True)
+    return F.broadcast(spark.createDataFrame(bounded, schema))

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 SERIES = ["asset_id", "source_id"]
 SERIES_DDL = "asset_id string, source_id string"
 POINT = [*SERIES, "ts"]
+BAG_COLUMNS = ("attributes", "indicators", "quality", "provenance")
 
 # Values of the record_kind and status columns.
 VERSION = "version"
@@ -45,6 +46,23 @@ class Channel(Table):
     time_column: str
 
 
+@dataclass(frozen=True)
+class Backup(Table):
+    """A copy of a stored table with a unique `row_id`. Any other value may be damaged."""
+
+    original: StoredTable
+
+    @classmethod
+    def of(cls, original: StoredTable, name: str) -> "Backup":
+        """The backup of a table."""
+        return cls(name, f"row_id bigint, {original.ddl}", original)
+
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The original's identity and the kind, which in a backup may vary in every table."""
+        return tuple(dict.fromkeys([*self.original.identity, "record_kind"]))
+
+
 DATA_SOURCES = StoredTable(
     "data_sources",
     """record_id string, source_id string, name string, vendor_type string, api_url string,
@@ -69,15 +87,22 @@ OBSERVATIONS = StoredTable(
 REJECTIONS = StoredTable(
     "rejections",
     "record_id string, section string, field string, problem string, ingested_at timestamp_ntz",
-    identity=("channel", "delivery_id", "section", "position", "field"),
+    identity=("channel", "delivery_id", "line", "section", "position", "field"),
 )
 
 # The order in which a load writes the tables: descriptions before the points that they describe.
 RECORD_TABLES = (DATA_SOURCES, ASSET_RECORDS, OBSERVATIONS)
 WAREHOUSE_TABLES = (*RECORD_TABLES, REJECTIONS)
 
+BACKUPS = (
+    Backup.of(DATA_SOURCES, "backup_sources"),
+    Backup.of(ASSET_RECORDS, "backup_assets"),
+    Backup.of(OBSERVATIONS, "backup_observations"),
+)
+
 # Every warehouse row also tells which delivery it came from, from where in it, and in which load.
-LINEAGE_DDL = "channel string, delivery_id bigint, position int, load_id string"
+# `line` is the batch's line in a spool, and 0 on the other channels.
+LINEAGE_DDL = "channel string, delivery_id bigint, line int, position int, load_id string"
 
 PAYLOADS = Channel(
     "payloads",
@@ -108,6 +133,14 @@ DEACTIVATIONS = Channel(
 )
 CHANNELS = (PAYLOADS, BAR_DOWNLOADS, POINT_FEED, DEACTIVATIONS)
 
+# Another way for JSON batches to arrive: as raw files with one batch per line.
+PAYLOAD_SPOOLS = Channel(
+    "payload_spools",
+    "spool_id bigint, received_at timestamp_ntz, content string",
+    id_column="spool_id",
+    time_column="received_at",
+)
+
 CATALOG_LOOKUPS = Table(
     "catalog_lookups",
     """lookup_id bigint, requested_at timestamp_ntz, entity string, entity_id string,

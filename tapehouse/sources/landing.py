@@ -1,97 +1,71 @@
 """The landing folder, where inputs wait to be loaded.
 
-    payloads/, bar_downloads/, point_feed/, deactivations/
+    payloads/, payload_spools/, bar_downloads/, point_feed/, deactivations/
         JSON Lines files, one delivery per line, with the columns given in `schemas`. A line
-        without an id or arrival time gets them from its file.
+        without an id or arrival time gets them from its file. A broken line is a delivery without
+        content, which its load rejects like any other incomplete one.
     payload_files/
         One JSON batch per file, in any layout.
+    spool_files/
+        One JSON batch per line.
     price_files/
         One `<symbol>.csv` per file, loaded with the default limit and catalog values.
 
 Subfolders are read too. A single file arrives at its modification time, and its id is a hash of
-that time and its path. At high volume prefer JSON Lines: millions of small files are slow to list.
-Files of zero bytes, and names that start with `.` or `_`, are ignored. Write a file under such a
-name and rename it when it is complete.
+that time and its path, unless it lies in a folder `id=<number>/arrival=<microseconds after 1970>`.
+A single file of zero bytes is a delivery with empty text. At high volume prefer JSON Lines:
+millions of small files are slow to list. Names that start with `.` or `_` are ignored. Write a file
+under such a name and rename it when it is complete.
 """
 
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tapehouse import files, session
 from tapehouse.functions import times
+from tapehouse.functions.evaluation import first_match
 from tapehouse.scale.sizing import spread
-from tapehouse.schemas import BAR_DOWNLOADS, CHANNELS, PAYLOADS, Channel
+from tapehouse.schemas import BAR_DOWNLOADS, PAYLOAD_SPOOLS, PAYLOADS, Channel
 from tapehouse.sources.tables import conform, empty_table
 
+# A landed file: its percent-encoded path, and when it was last modified in microseconds after 1970.
+FILE_DDL = "path string, length bigint, modified bigint"
+FILE_COLUMNS = ["path", "length", "modified"]
+
 _HELD = "_held"
+_BROKEN = "_broken_line"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# By default the JSON reader fails on a string of over 20 million characters.
+_LINE_OPTIONS = {"columnNameOfCorruptRecord": _BROKEN, "maxStringLen": str(2**31 - 1)}
+
 # By default a stream ignores files that are a week older than the newest, as in a backfill.
 _MAX_FILE_AGE = "36500d"
 
-
-def _file_stamp(channel: Channel) -> list[Column]:
-    modified = F.col("_metadata.file_modification_time")
-    return [
-        F.xxhash64("_metadata.file_path", modified).alias(channel.id_column),
-        times.from_zoned(modified).alias(channel.time_column),
-    ]
-
-
-def _stamped_lines(lines: DataFrame, channel: Channel) -> DataFrame:
-    """Lines without an id or arrival time get them from their file, and so keep them on a retry."""
-    file_id, modified = _file_stamp(channel)
-    return lines.withColumns(
-        {
-            channel.id_column: F.coalesce(channel.id_column, F.xxhash64(file_id, *lines.columns)),
-            channel.time_column: F.coalesce(channel.time_column, modified),
-        }
-    )
-
-
-def _payload_files(texts: DataFrame) -> DataFrame:
-    return texts.select(*_file_stamp(PAYLOADS), F.col("value").alias("body"))
-
-
-def _price_files(texts: DataFrame) -> DataFrame:
-    # File names come percent-encoded, except that a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    symbol = F.regexp_replace(name, r"(?i)\.csv\z", "")
-    return texts.select(
-        *_file_stamp(BAR_DOWNLOADS), symbol.alias("symbol"), F.col("value").alias("csv_text")
-    )
-
-
+# The channels that also take single files: their folder, and the column for a file's text.
 _SINGLE_FILES = {
-    PAYLOADS: ("payload_files", _payload_files),
-    BAR_DOWNLOADS: ("price_files", _price_files),
+    PAYLOADS: ("payload_files", "body"),
+    PAYLOAD_SPOOLS: ("spool_files", "content"),
+    BAR_DOWNLOADS: ("price_files", "csv_text"),
 }
 
+_Reader = Callable[[], DataFrameReader | DataStreamReader]
 
-class Landing:
-    """The deliveries under one root folder.
 
-    With `since`, in microseconds after 1970, files that were last modified earlier aren't opened.
-    """
+class Landing:
+    """The deliveries under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, since: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = session.prepare(spark)
         self.root = root.rstrip("/")
-        self.since = since
-
-    def listing(self) -> DataFrame:
-        """The `path`, `length` and time `modified` (as in `since`) of every landed file."""
-        folders = [folder for channel in CHANNELS for folder in self._folders(channel)]
-        present = [folder for folder in folders if files.exists(self.spark, folder)]
-        if not present:
-            return empty_table(self.spark, "path string, length bigint, modified bigint")
-        found = self.spark.read.load(present, format="binaryFile", recursiveFileLookup=True)
-        return found.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
 
     def deliver(self, channel: Channel, deliveries: DataFrame) -> None:
         """Land a table of deliveries as new JSON Lines files.
@@ -105,57 +79,158 @@ class Landing:
         """Write deliveries where no load looks, and return the name to `release` them by."""
         name = uuid.uuid4().hex
         writer = spread(conform(deliveries, channel.ddl)).write
-        writer.option("timestampNTZFormat", _TIME_FORMAT).json(f"{self.root}/{_HELD}/{name}")
+        writer.option("timestampNTZFormat", _TIME_FORMAT).json(self._held(name))
         return name
 
     def release(self, channel: Channel, name: str) -> None:
         """Land the deliveries that `hold` has written."""
-        folder = f"{self.root}/{channel.name}"
-        files.make_folder(self.spark, folder)
-        files.move_folder(self.spark, f"{self.root}/{_HELD}/{name}", f"{folder}/{name}")
+        self._release(name, self._folders(channel)[0])
 
-    def read(self, channel: Channel) -> DataFrame:
-        """All landed deliveries of a channel."""
-        parts = self._parts(channel, lambda: self.spark.read)
-        return _unite(parts, channel) if parts else empty_table(self.spark, channel.ddl)
+    def deliver_spools(self, spools: DataFrame) -> None:
+        """Land a table of spools as one raw file each. A non-empty one gains a final line end."""
+        name = uuid.uuid4().hex
+        arrival = F.timestamp_diff("MICROSECOND", times.instant("1970-01-01"), "received_at")
+        texts = spools.select(F.col("spool_id").alias("id"), arrival.alias("arrival"), "content")
+        writer = spread(texts.where(F.col("content") != "")).write.partitionBy("id", "arrival")
+        writer.text(self._held(name), lineSep="\r\n")
+        # Spark's writers can't make a file of zero bytes.
+        for row in texts.where(F.col("content") == "").toLocalIterator():
+            path = f"{self._held(name)}/id={row.id}/arrival={row.arrival}/empty.txt"
+            files.write_bytes(self.spark, path, b"")
+        self._release(name, self._folders(PAYLOAD_SPOOLS)[1])
+
+    def listing(self, channel: Channel) -> DataFrame:
+        """Every landed file with deliveries of the channel, in the columns of `FILE_DDL`."""
+        return self._listing(self._folders(channel)).union(self.empty_files(channel))
+
+    def empty_files(self, channel: Channel) -> DataFrame:
+        """The channel's single files of zero bytes. Spark lists these, but its scans skip them."""
+        scanned = self._listing(self._folders(channel)[1:])
+        skipped = set(map(_plain, scanned.inputFiles()))
+        if skipped:
+            skipped -= set(map(_plain, scanned.select("path").toArrow()["path"].to_pylist()))
+        if not skipped:
+            return empty_table(self.spark, FILE_DDL)
+        modified = [files.modified_micros(self.spark, unquote(path)) for path in skipped]
+        table = pa.table([list(skipped), [0] * len(skipped), modified], FILE_COLUMNS)
+        return self.spark.createDataFrame(table)
+
+    def read(self, channel: Channel, only: DataFrame | None = None) -> DataFrame:
+        """The deliveries of a channel: all, or `only` those in some files of its `listing`."""
+        folders = self._folders(channel)
+        if only is None:
+            sources = [[folder] if files.exists(self.spark, folder) else [] for folder in folders]
+            empty = self.empty_files(channel)
+        else:
+            listed = only.where(F.col("length") > 0).select("path").toArrow()["path"].to_pylist()
+            sources = [self._paths_under(folder, listed) for folder in folders]
+            empty = only.where(F.col("length") == 0)
+        parts = _parts(channel, lambda: self.spark.read, sources)
+        return reduce(lambda a, b: a.union(b), [*parts, empty_deliveries(channel, empty)])
 
     def stream(self, channel: Channel, max_files_per_batch: int | None = None) -> DataFrame:
-        """The deliveries of a channel as they land."""
+        """The deliveries of a channel as they land, without those of its `empty_files`."""
         # A stream can only be resumed with the same sources, so all its folders must exist.
-        for folder in self._folders(channel):
+        folders = self._folders(channel)
+        for folder in folders:
             files.make_folder(self.spark, folder)
         options = {"maxFileAge": _MAX_FILE_AGE}
         if max_files_per_batch:
             options["maxFilesPerTrigger"] = str(max_files_per_batch)
-        parts = self._parts(channel, lambda: self.spark.readStream.options(**options))
-        return _unite(parts, channel)
+        parts = _parts(channel, lambda: self.spark.readStream.options(**options), folders)
+        return reduce(lambda a, b: a.union(b), parts)
+
+    def _held(self, name: str) -> str:
+        return f"{self.root}/{_HELD}/{name}"
+
+    def _release(self, name: str, folder: str) -> None:
+        files.make_folder(self.spark, folder)
+        files.move_folder(self.spark, self._held(name), f"{folder}/{name}")
 
     def _folders(self, channel: Channel) -> list[str]:
         """The channel's folder of JSON Lines, then that of single files if it has one."""
         single = [_SINGLE_FILES[channel][0]] if channel in _SINGLE_FILES else []
         return [f"{self.root}/{name}" for name in (channel.name, *single)]
 
-    def _parts(
-        self, channel: Channel, reader: Callable[[], DataFrameReader | DataStreamReader]
-    ) -> list[DataFrame]:
-        lines, *single = self._folders(channel)
-        parts = []
-        if files.exists(self.spark, lines):
-            # A broken line has no id to reject it under, so it stops the load instead of vanishing.
-            strict = reader().schema(channel.ddl).option("mode", "FAILFAST")
-            recent = self._recent(strict.json(lines, recursiveFileLookup=True))
-            parts.append(_stamped_lines(recent, channel))
-        if single and files.exists(self.spark, single[0]):
-            _, as_deliveries = _SINGLE_FILES[channel]
-            texts = reader().text(single[0], wholetext=True, recursiveFileLookup=True)
-            parts.append(as_deliveries(self._recent(texts)))
-        return parts
-
-    def _recent(self, rows: DataFrame) -> DataFrame:
-        if self.since is None:
-            return rows
-        return rows.where(F.unix_micros("_metadata.file_modification_time") >= self.since)
-
-
-def _unite(parts: list[DataFrame], channel: Channel) -> DataFrame:
-    return reduce(lambda a, b: a.union(b), (conform(part, channel.ddl) for part in parts))
+    def _listing(self, folders: Sequence[str]) -> DataFrame:
+        """The non-empty files in some folders. None of them is opened."""
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not present:
+            return empty_table(self.spark, FILE_DDL)
+        found = self.spark.read.load(present, format="binaryFile", recursiveFileLookup=True)
+        return found.select(*_file_columns())
+
+    def _paths_under(self, folder: str, listed: list[str]) -> list[str]:
+        """Those of some listed paths that lie in a folder, in the form that readers take."""
+        prefix = f"{files.qualified(self.spark, folder)}/"
+        paths = (path for path in map(unquote, listed) if _plain(path).startswith(prefix))
+        return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+
+
+def empty_deliveries(channel: Channel, empty_files: DataFrame) -> DataFrame:
+    """The deliveries that files of zero bytes stand for."""
+    if channel not in _SINGLE_FILES:
+        return empty_table(empty_files.sparkSession, channel.ddl)
+    return _single_deliveries(channel, empty_files.withColumn("value", F.lit("")))
+
+
+def _plain(path: str) -> str:
+    """Spark spells a path without a host in two ways; this is Hadoop's."""
+    return path.replace(":///", ":/", 1)
+
+
+def _file_columns() -> list[Column]:
+    return [
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("length"),
+        F.unix_micros("_metadata.file_modification_time").alias("modified"),
+    ]
+
+
+def _file_id() -> Column:
+    return F.xxhash64("path", "modified")
+
+
+def _file_time(micros: Column) -> Column:
+    return times.from_zoned(F.timestamp_micros(micros))
+
+
+def _parts(
+    channel: Channel, reader: _Reader, sources: Sequence[str | list[str]]
+) -> list[DataFrame]:
+    """The deliveries in a channel's JSON Lines and in its single files, where there are any."""
+    lines, *single = sources
+    parts = []
+    if lines:
+        typed = reader().schema(f"{channel.ddl}, {_BROKEN} string").options(**_LINE_OPTIONS)
+        parts.append(_line_deliveries(channel, typed.json(lines, recursiveFileLookup=True)))
+    if single and single[0]:
+        texts = reader().text(single[0], wholetext=True, recursiveFileLookup=True)
+        parts.append(_single_deliveries(channel, texts.select(*_file_columns(), "value")))
+    return parts
+
+
+def _line_deliveries(channel: Channel, lines: DataFrame) -> DataFrame:
+    """A line's own id and time come from its file and text, so it keeps them on a retry."""
+    columns = {name: F.when(F.isnull(_BROKEN), F.col(name)) for name in lines.columns} | {
+        channel.id_column: F.coalesce(channel.id_column, F.xxhash64(_file_id(), *lines.columns)),
+        channel.time_column: F.coalesce(channel.time_column, _file_time(F.col("modified"))),
+    }
+    return conform(lines.select("*", *_file_columns()).withColumns(columns), channel.ddl)
+
+
+def _single_deliveries(channel: Channel, texts: DataFrame) -> DataFrame:
+    def given(pattern: str) -> Column:
+        return first_match(F.col("path"), pattern).try_cast("long")
+
+    arrival = F.coalesce(given(r"/id=-?\d+/arrival=(-?\d+)/"), "modified")
+    columns = {
+        channel.id_column: F.coalesce(given(r"/id=(-?\d+)/arrival="), _file_id()),
+        channel.time_column: _file_time(arrival),
+        _SINGLE_FILES[channel][1]: F.col("value"),
+    }
+    if channel == BAR_DOWNLOADS:
+        # File names come percent-encoded, except that a plus sign stands for itself.
+        name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
+        columns["symbol"] = F.regexp_replace(F.url_decode(name), r"(?i)\.csv\z", "")
+    return conform(texts.withColumns(columns), channel.ddl)

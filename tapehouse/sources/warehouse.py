@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from tapehouse import files, session
 from tapehouse.functions import times
 from tapehouse.functions.identity import record_id
-from tapehouse.scale import sizing
 from tapehouse.scale.joins import first_absent, in_months_of
 from tapehouse.schemas import LINEAGE_DDL, WAREHOUSE_TABLES, StoredTable
 from tapehouse.sources.tables import conform, empty_table
 
 # The order in which competing submissions of one identity arrived.
-ARRIVAL = ["ingested_at", "channel", "delivery_id", "position"]
+ARRIVAL = ["ingested_at", "channel", "delivery_id", "line", "position"]
 
 # Hadoop's committer publishes everything in the pending folder with this number. If all writes
 # shared the default one, a load would also publish the files that a killed load left there.
@@ -59,9 +58,10 @@ class Warehouse:
             rows = rows.where(F.col("month") <= times.month_of(times.instant(end)))
         return rows
 
-    def loaded_by(self, table: StoredTable, load_id: str) -> DataFrame:
-        """The rows that one load stored."""
-        return self.read(table).where(F.col("load_id") == load_id)
+    def read_around(self, table: StoredTable, candidates: DataFrame) -> DataFrame:
+        """The rows that may share an identity with the candidates. Other months aren't opened."""
+        rows = self.read(table)
+        return in_months_of(rows, _with_month(table, candidates)) if table.month_of else rows
 
     def restore(self, table: StoredTable, rows: DataFrame) -> None:
         """Create a table from rows stored elsewhere, as they are. Fails if the table exists."""
@@ -85,17 +85,23 @@ class Warehouse:
         """Append the first candidate, by `ARRIVAL`, of each identity that the table lacks."""
         identity = list(table.identity)
         candidates = _with_month(table, candidates)
-        stored = self.read(table)
-        if table.month_of and not sizing.is_small(stored):
-            stored = in_months_of(stored, candidates)
+        stored = self.read_around(table, candidates)
         order = [name for name in ARRIVAL if name not in identity]
         absent = first_absent(candidates, stored, identity, order).withColumns(
             {"record_id": record_id(table), "load_id": F.lit(load_id)}
         )
+        self._append(table, absent)
+
+    def append_as_they_are(self, table: StoredTable, rows: DataFrame) -> None:
+        """Append those rows, stored elsewhere with distinct identities, that the table lacks."""
+        stored = self.read(table).select(*table.identity)
+        self._append(table, _with_month(table, rows.join(stored, stored.columns, "left_anti")))
+
+    def _append(self, table: StoredTable, rows: DataFrame) -> None:
         if table.month_of:
             # This gives files of even size however the new rows are spread over the months.
-            absent = absent.hint("rebalance", "month")
-        self._write(table, absent, "append")
+            rows = rows.hint("rebalance", "month")
+        self._write(table, rows, "append")
 
     def _write(self, table: StoredTable, rows: DataFrame, mode: str) -> None:
         (

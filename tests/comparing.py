@@ -12,6 +12,8 @@ from tapehouse import schemas
 TABLES = (
     *schemas.RECORD_TABLES,
     *schemas.CHANNELS,
+    *schemas.BACKUPS,
+    schemas.PAYLOAD_SPOOLS,
     schemas.CATALOG_LOOKUPS,
     schemas.SERIES_REQUESTS,
 )
@@ -22,10 +24,8 @@ _JSON_COLUMNS = {"attributes", "indicators", "quality", "provenance", "record"}
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB query over the tables of an export."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table.name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path)).create_view(table.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -49,6 +49,8 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """An export with about 17,000 points."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the sample exports")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -44,6 +44,9 @@ def tables(seed: int) -> dict[schemas.Table, list]:
     }
     for rows in made.values():
         draw.shuffle(rows)
+    made[schemas.PAYLOAD_SPOOLS] = [draw.spool(number) for number in range(30, 0, -1)]
+    for backup in schemas.BACKUPS:
+        made[backup] = draw.backup(backup, made[backup.original])
     return made
 
 
@@ -187,6 +190,35 @@ class _Draw(random.Random):
         text = json.dumps(document | self.choice([{}] * 20 + flaws), indent=self.maybe(1, 0.3))
         return self.choice([text] * 30 + [None, "", text[:-3], f"[{text}]", text + "}"])
 
+    def spool(self, number):
+        def line():
+            text = (self.body() or " ").replace("\n", "")
+            return text.replace('"volume": ', '"volume": 1, "big": 1e999, "volume": ', 1)
+
+        ends = ["\n", "\n", "\r\n", "\n\n"]
+        content = "".join(line() + self.choice(ends) for _ in range(self.randrange(5)))
+        content = self.choice([content] * 6 + [content[:-1], content[:-9], "\r\n"])
+        return number, day(self.choice([190, 196, 196, 200 + 1e-9])), content
+
+    def backup(self, backup, stored):
+        def damaged(row):
+            bag = "indicators" if "indicators" in row else "attributes"
+            respelled = json.dumps(json.loads(row[bag] or "{}"), sort_keys=True, indent=1)
+            faults = [
+                {self.choice(list(row)): None},
+                {"record_id": self.choice(stored)["record_id"]},
+                {"record_kind": self.choice(["version", "Version", "availability_marker"])},
+                {"status": "inactive"},
+                {"ingested_at": day(self.randrange(3))},
+                {bag: self.choice([respelled, respelled, respelled + "}", "[]", '{"x":1e999}'])},
+            ]
+            return row | self.choice([{}] * 12 + faults)
+
+        rows = arrow_table(backup.original.ddl, stored).to_pylist()
+        chances = [0.9 if row["ingested_at"] < day(90) else 0.1 for row in rows]
+        taken = [row for row, chance in zip(rows, chances) if self.maybe(True, chance)]
+        return [damaged(row) | {"row_id": -n} for n, row in enumerate(self.with_copies(taken))]
+
     def download(self, number):
         layouts = ["Date,Open,High,Low,Close,Volume"] * 6
         layouts += ["Note,Volume,Close,Low,High,Open,Date"] * 3

@@ -29,7 +29,7 @@ def test_integrity_finds_each_kind_of_damage(spark, tmp_path):
     report = audits.warehouse_integrity(spark, export)
     assert tuples(report.where("violations > 0").drop("checked_rows")) == [
         ("asset_records", "missing_field", 1, "a 2026-01-01 00:00:00 availability_marker"),
-        ("asset_records", "wrong_kind", 1, "b 2026-01-01 00:00:00 version"),
+        ("asset_records", "wrong_status", 1, "b 2026-01-01 00:00:00 version"),
         ("observations", "malformed_bag", 1, "a feed 2026-01-02 00:00:00"),
         ("observations", "missing_field", 1, "a feed 2026-01-03 00:00:00"),
         ("observations", "repeated_identity", 2, "a feed 2026-01-01 00:00:00"),
@@ -78,6 +78,25 @@ def test_backfills_reach_the_first_missing_weekday(spark):
     ]
 
 
+def test_backfills_tell_what_one_load_cannot_reach_and_include_assets_without_bars(spark, tmp_path):
+    provided = '{"provider":"dailybars"}'
+    tables = {
+        OBSERVATIONS: [point("old", day(n), {}, source_id="dailybars-public") for n in (-9000, 0)],
+        ASSET_RECORDS: [
+            version("old", day(0)),
+            version("bare", day(0), attributes=provided),
+            version("foreign", day(0)),
+        ],
+    }
+    export = odd_export.write(tmp_path, tables)
+    requests = audits.backfill_requests(spark, export)
+    assert tuples(requests.drop("asset_id")) == [
+        ("bare", 129, None, 129, 0),
+        ("old", 5000, day(-9000).date(), 6556, 1557),
+    ]
+    assert_same_rows(requests.toArrow(), run_sql(export, audits_sql.BACKFILL_REQUESTS))
+
+
 def test_panel_prices_are_carried_only_while_fresh_and_listed(spark):
     quotes = {"x": 10, "y": 11, "z": 500}
     rows = [point("a", day(1), {"close": quotes[name]}, source_id=name) for name in quotes]

@@ -90,7 +90,7 @@ def test_a_live_table_follows_the_landed_feed(ask, tmp_path):
 
 
 def test_a_compacted_copy_is_checked(ask, tmp_path):
-    assert ask(f"compact {tmp_path}/copy", "violations") == [0] * 15
+    assert ask(f"compact {tmp_path}/copy", "violations") == [0] * 17
 
 
 def test_mistakes_are_usage_errors(folder, capsys):

@@ -45,7 +45,7 @@ def test_only_new_and_replaced_files_are_read(spark, warehouse, tmp_path):
     land(landing / "price_files" / "x.csv", price_file(0, 1), modified=110)
     assert refreshed() == [("asset-x", 2)]
 
-    # Deliberately corrupted, keeping its size and time: reading it again would stop the load.
+    # Deliberately corrupted, keeping its size and time: reading it again would add a rejection.
     land(landing / "deactivations" / "first.json", "?" * len(undated), modified=100)
     assert refreshed() == [("asset-x", 2)]
     land(landing / "price_files" / "x.csv", price_file(1, 40), modified=120)
