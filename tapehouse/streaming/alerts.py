@@ -4,9 +4,15 @@ Rating a series again for each arrival would take quadratic time in one task. In
 is seen as a change to the series' returns: it adds those to and from its neighbours in market
 time, and removes the one that joined these neighbours. Running sums of the changes, in arrival
 order, then give the rating after every arrival.
+
+The sums are fixed-point decimals, so removing a return takes away just what it added, however large
+it was. To fit, returns are clipped at `_CLIP`. That only lowers the volatility, and leaves it high
+unless all of a series' returns are huge. Such a series is short, and is rated from its points.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions import ratings, times
@@ -20,7 +26,9 @@ from tapehouse.sources.revisions import CompactedLog, UpsertTable
 from tapehouse.streaming.views import FeedJob
 
 _ARRIVAL = ["received_at", "submission_id"]
-_SUMS = ["value_count", "return_count", "return_sum", "return_squares"]
+_SUMS = ["value_count", "return_count", "clipped_count", "return_sum", "return_squares"]
+_CLIP = 1e4
+_FIXED_POINT = "decimal(38, 18)"
 
 
 class RiskAlerts(FeedJob):
@@ -40,8 +48,9 @@ class RiskAlerts(FeedJob):
         self.states = UpsertTable(
             spark,
             f"{root}/states",
-            f"""{SERIES_DDL}, value_count bigint, return_count bigint, return_sum double,
-            return_squares double, newest struct<ts timestamp_ntz, value double>,
+            f"""{SERIES_DDL}, value_count bigint, return_count bigint, clipped_count bigint,
+            return_sum {_FIXED_POINT}, return_squares {_FIXED_POINT},
+            newest struct<ts timestamp_ntz, value double>,
             last_link struct<start timestamp_ntz, closeness double, change double>""",
             SERIES,
         )
@@ -50,10 +59,11 @@ class RiskAlerts(FeedJob):
         arrivals = _as_points(self.ledger.admit(number, batch))
         history = _as_points(self.ledger.log.read(before=number))
         # A series' state enters as a row that arrives before all others and has no point.
-        states = self.states.read(before=number, only=arrivals).withColumns(
-            {"received_at": times.earliest(), "submission_id": F.lit(0)}
-        )
+        first = {"received_at": times.earliest(), "submission_id": F.lit(0)}
+        states = self.states.read(before=number, only=arrivals).withColumns(first)
         steps = materialize(_rate(_with_neighbours(arrivals, states, history)))
+        if not steps.where("is_doubtful").isEmpty():
+            steps = materialize(_rated_from_points(steps, history.withColumns(first), arrivals))
         changes = steps.where(F.isnotnull("ts") & (F.col("risk") != F.col("previous_risk")))
         run_together(
             self.spark,
@@ -130,6 +140,10 @@ def _link(start: str, end: str) -> Column:
     return F.when(change.isNotNull(), link)
 
 
+def _clipped(link: str) -> Column:
+    return F.greatest(F.least(F.col(link)["change"], F.lit(_CLIP)), F.lit(-_CLIP))
+
+
 def _rate(rows: DataFrame) -> DataFrame:
     """Each row with its series' state and `risk` after it, and the `previous_risk`."""
     links = {
@@ -138,13 +152,20 @@ def _rate(rows: DataFrame) -> DataFrame:
         "removed": _link("before", "after"),
     }
 
-    def net(power: int) -> Column:
+    def net(term: Callable[[Column], Column], type_name: str) -> Column:
         leading, following, removed = (
-            F.coalesce(F.col(name)["change"] ** power, F.lit(0.0)) for name in links
+            F.zeroifnull(F.when(F.isnotnull(name), term(_clipped(name))).cast(type_name))
+            for name in links
         )
         return leading + following - removed
 
-    changes = dict(zip(_SUMS, [F.lit(1), net(0).cast("long"), net(1), net(2)], strict=True))
+    changes = {
+        "value_count": F.lit(1),
+        "return_count": net(lambda _: F.lit(1), "long"),
+        "clipped_count": net(lambda change: F.abs(change) == _CLIP, "long"),
+        "return_sum": net(lambda change: change, _FIXED_POINT),
+        "return_squares": net(lambda change: change * change, _FIXED_POINT),
+    }
     last_link = F.coalesce("last_link", F.greatest("leading", "following"))
     states = Ordered.of(reusable(rows.withColumns(links)), SERIES, _ARRIVAL).annotate(
         **{name: Scan.total(F.coalesce(name, changes[name]), Scope.THROUGH) for name in _SUMS},
@@ -154,8 +175,11 @@ def _rate(rows: DataFrame) -> DataFrame:
         size=Scan.size(),
     )
 
-    mean = F.try_divide("return_sum", "return_count")
-    variance = F.greatest(F.try_divide("return_squares", "return_count") - mean**2, F.lit(0.0))
+    mean, mean_square = (
+        F.try_divide(F.col(name).cast("double"), "return_count")
+        for name in ("return_sum", "return_squares")
+    )
+    variance = F.greatest(mean_square - mean**2, F.lit(0.0))
     risk = ratings.risk_level(
         ratings.when_rated(F.col("value_count"), F.sqrt(variance)),
         ratings.when_rated(F.col("value_count"), F.col("last_link.change")),
@@ -166,9 +190,37 @@ def _rate(rows: DataFrame) -> DataFrame:
         *_SUMS,
         "newest",
         "last_link",
-        "submission_id",
+        *_ARRIVAL,
         "point.ts",
         F.coalesce("previous_risk", F.lit(ratings.UNKNOWN)).alias("previous_risk"),
         "risk",
         (F.col("place") == F.col("size") - 1).alias("is_last"),
+        ((F.col("clipped_count") > 0) & F.col("risk").isin("low", "medium")).alias("is_doubtful"),
+    )
+
+
+def _rated_from_points(steps: DataFrame, history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The steps, with the doubtful ones rated from their unclipped returns.
+
+    At such a step every return multiplies the value by thousands. So zeros can only lead, and
+    fewer than two hundred other values fit between the least double and the greatest.
+    """
+    arrival, step = F.struct(*_ARRIVAL), [*SERIES, "step"]
+    steps = steps.withColumn("step", arrival)
+    doubtful = steps.where("is_doubtful").select(*step)
+    in_time = Window.partitionBy(*step).orderBy("ts")
+    exact = (
+        history.unionByName(arrivals)
+        .select(*SERIES, arrival.alias("arrival"), "point.*")
+        .join(doubtful.groupBy(*SERIES).agg(F.max("step").alias("last_step")), SERIES)
+        .where("value != 0 and arrival <= last_step")
+        .join(doubtful, SERIES)
+        .where("arrival <= step")
+        .withColumn("change", ratings.simple_return(F.lag("value").over(in_time), F.col("value")))
+        .groupBy(*step)
+        .agg(ratings.risk_level(F.stddev_pop("change"), F.max_by("change", "ts")).alias("exact"))
     )
+    rated = steps.join(exact, step, "left").withColumn("risk", F.coalesce("exact", "risk"))
+    ordered = Ordered.of(materialize(rated), SERIES, _ARRIVAL)
+    followed = ordered.annotate(previous_risk=Scan.previous(F.col("risk"))).rows
+    return followed.fillna({"previous_risk": ratings.UNKNOWN})
