@@ -1,7 +1,8 @@
 """A compacted copy of the observations in monthly folders, sorted for fast range reads.
 
-Each write puts new files under the months it covers and then publishes a manifest. The manifest
-names the files in force, so rewriting a month is atomic and leaves the others untouched.
+A month is written aside and then moved into place, so its folder holds each point once for any
+Parquet reader. The folder that it replaces moves to `superseded`, and is left to the storage's
+retention policy. If a write stops part-way, run it again.
 """
 
 import uuid
@@ -11,12 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse import files
 from tapehouse.functions import times
 from tapehouse.schemas import OBSERVATIONS, POINT
 from tapehouse.sources.revisions import PublishedTable
-from tapehouse.sources.tables import empty_table
+from tapehouse.sources.tables import conform
 
-_DDL = f"{OBSERVATIONS.ddl}, month date, write_id string"
+_DDL = f"{OBSERVATIONS.ddl}, month date"
 
 
 class MonthlyArchive:
@@ -24,54 +26,52 @@ class MonthlyArchive:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.data_path = f"{root}/observations"
-        self._manifest = PublishedTable(spark, f"{root}/manifest")
+        self.root = root.rstrip("/")
+        self.data_path = f"{self.root}/observations"
+        self._manifest = PublishedTable(spark, f"{self.root}/manifest")
 
     def write(self, observations: DataFrame, months: Sequence[date] | None = None) -> None:
         """Replace the given months (by first day), or else every month that has observations."""
-        write_id = f"w{uuid.uuid4().hex}"
-        rows = observations.select(
-            *empty_table(self.spark, OBSERVATIONS.ddl).columns,
-            times.month_of(F.col("ts")).alias("month"),
-            F.lit(write_id).alias("write_id"),
-        )
+        rows = conform(observations.withColumn("month", times.month_of(F.col("ts"))), _DDL)
         if months is not None:
             rows = rows.where(F.col("month").isin(list(months)))
-        (
-            rows.repartitionByRange("month", *POINT)
-            .sortWithinPartitions("month", "write_id", *POINT)
-            .write.mode("append")
-            .partitionBy("month", "write_id")
-            .parquet(self.data_path)
-        )
-        entries = _describe(self._all_files().where(F.col("write_id") == write_id))
+        write_id = uuid.uuid4().hex
+        incoming = f"{self.root}/_incoming/{write_id}"
+        ordered = rows.repartitionByRange("month", *POINT).sortWithinPartitions("month", *POINT)
+        ordered.write.partitionBy("month").parquet(incoming)
+
+        folders = files.glob(self.spark, f"{incoming}/month=*")
+        written = [folder.rpartition("=")[2] for folder in folders]
+        replaced = written if months is None else list(map(str, months))
+        files.make_folder(self.spark, self.data_path)
+        for month in replaced:
+            self._move(month, self.data_path, f"{self.root}/superseded/{write_id}")
+            self._move(month, incoming, self.data_path)
+        files.remove_folder(self.spark, incoming)
+
+        is_replaced = F.col("month").cast("string").isin(replaced)
+        entries = _describe(self.read().where(is_replaced))
         if self._manifest.exists():
-            earlier = self._manifest.read()
-            if months is None:
-                kept = earlier.join(entries, "month", "left_anti")
-            else:
-                kept = earlier.where(~F.col("month").isin(list(months)))
-            entries = entries.unionByName(kept)
+            entries = entries.unionByName(self.manifest().where(~is_replaced))
         self._manifest.replace(entries)
 
     def manifest(self) -> DataFrame:
-        """One row per month and source, describing the files in force."""
-        return self._manifest.read().drop("write_id")
+        """One row per month and source, describing the written files."""
+        return self._manifest.read()
 
     def read(self) -> DataFrame:
         """The archived observations with their `month`; a filter on it skips whole folders."""
-        in_force = self._manifest.read().select("month", "write_id").distinct().collect()
-        folders = [f"{row.month}/{row.write_id}" for row in in_force]
-        folder = F.concat_ws("/", F.col("month").cast("string"), "write_id")
-        return self._all_files().where(folder.isin(folders)).drop("write_id")
-
-    def _all_files(self) -> DataFrame:
         return self.spark.read.schema(_DDL).parquet(self.data_path)
 
+    def _move(self, month: str, source: str, target: str) -> None:
+        if files.exists(self.spark, f"{source}/month={month}"):
+            files.make_folder(self.spark, target)
+            files.move_folder(self.spark, f"{source}/month={month}", f"{target}/month={month}")
+
 
 def _describe(written: DataFrame) -> DataFrame:
     sizes = [F.octet_length(bag).cast("long") for bag in ("indicators", "quality", "provenance")]
-    return written.groupBy("month", "source_id", "write_id").agg(
+    return written.groupBy("month", "source_id").agg(
         F.count("*").alias("points"),
         F.count_distinct("asset_id").alias("assets"),
         F.min("ts").alias("first_ts"),

@@ -102,7 +102,7 @@ def test_upserts_are_read_from_the_last_snapshot_on(spark, tmp_path):
 
 def test_archive_files_are_sorted_and_one_month_can_be_rewritten(spark, odd_dir, tmp_path):
     def files():
-        return {path: path.read_bytes() for path in tmp_path.glob("observations/*/*/*.parquet")}
+        return {path: path.read_bytes() for path in tmp_path.glob("observations/*/*.parquet")}
 
     observations = read_table(spark, odd_dir, OBSERVATIONS)
     archive = MonthlyArchive(spark, str(tmp_path))
@@ -113,9 +113,11 @@ def test_archive_files_are_sorted_and_one_month_can_be_rewritten(spark, odd_dir,
         assert keys == sorted(keys)
 
     archive.write(observations, months=[date(2026, 2, 1)])
-    assert {path.parts[-3] for path, _ in files().items() ^ before.items()} == {"month=2026-02-01"}
+    assert {path.parts[-2] for path, _ in files().items() ^ before.items()} == {"month=2026-02-01"}
     assert tuples(archive.manifest()) == manifest
     assert tuples(archive.read().drop("month")) == tuples(observations)
+    february = pq.read_table(tmp_path / "observations" / "month=2026-02-01")
+    assert len(february) == observations.where("month(ts) = 2").count()
 
     archive.write(closes(spark, only=[1]))
     assert tuples(archive.read().where("month = '2026-01-01'"), "asset_id") == [("only",)]
