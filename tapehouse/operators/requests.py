@@ -11,9 +11,16 @@ from tapehouse.functions import bags, ratings, times
 from tapehouse.functions.evaluation import once
 from tapehouse.operators import signals, summaries
 from tapehouse.operators.series import CLOSE, MAX_POINT_LIMIT, POINT_LIMIT, all_values
-from tapehouse.scale.joins import as_of_join, lookup_join, narrowed, position_range_join
+from tapehouse.scale.joins import (
+    as_of_join,
+    lookup_join,
+    narrowed,
+    position_range_join,
+    within_span,
+)
 from tapehouse.scale.ordered import Ordered, Scan, Scope
 from tapehouse.scale.scratch import materialize, reusable
+from tapehouse.scale.sizing import is_small
 from tapehouse.schemas import POINT, SERIES
 
 _QUESTION = [*SERIES, "indicator"]
@@ -27,11 +34,16 @@ def _of_operations(requests: DataFrame, *operations: str) -> DataFrame:
     return chosen.withColumn("indicator", F.coalesce("indicator", F.lit(CLOSE)))
 
 
+def _bounds() -> tuple[Column, Column]:
+    return F.coalesce("start_ts", times.earliest()), F.coalesce("end_ts", times.latest())
+
+
 def _with_bounds(points: DataFrame, requests: DataFrame, keys: list[str]) -> Ordered:
     """The points of each key in time order, with two rows per request where its bounds fall."""
+    start, end = _bounds()
     bounds = F.array(
-        F.struct(F.coalesce("start_ts", times.earliest()).alias("ts"), F.lit(_START).alias("kind")),
-        F.struct(F.coalesce("end_ts", times.latest()).alias("ts"), F.lit(_END).alias("kind")),
+        F.struct(start.alias("ts"), F.lit(_START).alias("kind")),
+        F.struct(end.alias("ts"), F.lit(_END).alias("kind")),
     )
     events = points.withColumns({"kind": F.lit(_POINT), "request_id": F.lit(0)}).unionByName(
         requests.select(*keys, "request_id", "row_limit", F.inline(bounds)),
@@ -48,7 +60,7 @@ def answer_point_requests(requests: DataFrame, observations: DataFrame) -> DataF
     """For each 'points' request, the oldest `row_limit` points within its inclusive bounds.
 
     A limit out of range rejects the request. Bounds and limit are first turned into a range of
-    positions, so only the points that are returned get copied.
+    positions from the key columns alone, so only the bags of returned points are shuffled.
     """
     asked = (
         _of_operations(requests, "points")
@@ -56,7 +68,11 @@ def answer_point_requests(requests: DataFrame, observations: DataFrame) -> DataF
         .where(F.col("row_limit").between(1, MAX_POINT_LIMIT))
     )
     content = ["record_id", "ts", "indicators", "quality", "provenance"]
-    points = narrowed(observations.select(*SERIES, *content), asked, SERIES)
+    start, end = _bounds()
+    stored = observations.select(*SERIES, *content)
+    if not is_small(stored):
+        stored = within_span(stored, "ts", asked.select(F.explode(F.array(start, end)).alias("ts")))
+    points = narrowed(stored.select(*POINT), asked, SERIES)
     is_point = F.col("kind") == _POINT
     points_before = Scan.total(is_point.cast("int"), Scope.BEFORE)
     placed = _with_bounds(points, asked, SERIES).annotate(idx=points_before).rows
@@ -68,10 +84,16 @@ def answer_point_requests(requests: DataFrame, observations: DataFrame) -> DataF
         .groupBy(*SERIES, "request_id")
         .agg(first.alias("first_idx"), last.alias("last_idx"))
     )
-    numbered = placed.where(is_point).select(*SERIES, "idx", *content)
-    return position_range_join(ranges, numbered, SERIES, spread_by="request_id").select(
-        "request_id", (F.col("idx") - F.col("first_idx")).cast("int").alias("position"), *content
-    )
+    numbered = placed.where(is_point).select(*POINT, "idx")
+    position = (F.col("idx") - F.col("first_idx")).cast("int").alias("position")
+    hits = position_range_join(ranges, numbered, SERIES, spread_by="request_id")
+    hits = hits.select("request_id", position, *POINT)
+    if is_small(stored):
+        answers = hits.join(stored, POINT)
+    else:
+        hits = materialize(hits)
+        answers = lookup_join(hits, narrowed(stored, hits, POINT), POINT, "request_id", "inner")
+    return answers.select("request_id", "position", *content)
 
 
 def answer_summary_requests(requests: DataFrame, observations: DataFrame) -> DataFrame:

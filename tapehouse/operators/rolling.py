@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions import ratings
 from tapehouse.functions.ratings import DEFAULT_LIMITS, MIN_RISK_VALUES, RiskLimits
-from tapehouse.operators.series import CLOSE, ordered_values
+from tapehouse.operators.series import CLOSE, in_time_order, only_values, ordered_values
 from tapehouse.scale.ordered import Scan
 from tapehouse.scale.recurrence import decayed_sums
+from tapehouse.scale.scratch import reusable
 from tapehouse.schemas import POINT, SERIES
 
 
@@ -37,8 +38,9 @@ def moving_averages(
         )
 
     weight, ema = 2 / (ema_span + 1), f"ema_{ema_span}"
+    values = reusable(only_values(observations.select(*POINT, "indicators"), indicator))
     weighted = (
-        ordered_values(observations, indicator)
+        in_time_order(values)
         .trailing(max(sma_lengths), simple_averages)
         .annotate(place=Scan.position())
         .rows.withColumn("term", F.col("value") * F.when(F.col("place") > 0, weight).otherwise(1))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions import bags, ratings, times
 from tapehouse.functions.evaluation import once
 from tapehouse.scale.ordered import Ordered, Scan
+from tapehouse.scale.ranks import head
 from tapehouse.schemas import POINT, SERIES
 
 CLOSE = "close"
@@ -90,9 +91,8 @@ def series_head(
     """Every series' earliest `limit` points within inclusive bounds, with their `position`."""
     if not 1 <= limit <= MAX_POINT_LIMIT:
         raise ValueError(f"limit must be from 1 to {MAX_POINT_LIMIT}")
-    placed = series_positions(observations.where(times.between(F.col("ts"), start, end)))
-    kept = placed.where(F.col("idx") < limit)
-    return kept.withColumn("position", F.col("idx").cast("int")).drop("idx")
+    kept = head(observations.where(times.between(F.col("ts"), start, end)), SERIES, "ts", limit)
+    return kept.withColumn("position", F.col("rank") - 1).drop("rank")
 
 
 def series_range(

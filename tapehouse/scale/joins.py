@@ -56,6 +56,13 @@ def in_months_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.where(month.isin([text for (text,) in wanted.select(month).distinct().collect()]))
 
 
+def within_span(rows: DataFrame, time: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose `time` lies within the span of those in `wanted`, as a filter on the scan."""
+    # As text, because Python can't hold every time that Spark can.
+    span = wanted.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    return rows.where(F.col(time).between(*(F.lit(text).cast("timestamp_ntz") for text in span)))
+
+
 def first_absent(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
@@ -68,10 +75,7 @@ def first_absent(
     if not sizing.is_small(stored):
         for name, type_name in stored.dtypes:
             if type_name == "timestamp_ntz":
-                # As text, because Python can't hold every time that Spark can.
-                span = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
-                first, last = (F.lit(text).cast(type_name) for text in span)
-                stored = stored.where(F.col(name).between(first, last))
+                stored = within_span(stored, name, rows)
         stored = narrowed(stored, rows, keys)
     return first_by(rows, keys, order).join(stored, list(keys), "left_anti")
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tapehouse.scale.ordered import Ordered, Scan, Scope
 from tapehouse.scale.scratch import materialize
 
+# Up to this rank Spark applies a limit per group before it shuffles.
+_MAX_PUSHED_LIMIT = 1_000
+
 
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The least row of each key. Rows are combined before the shuffle, so copies cost nothing."""
@@ -41,6 +44,18 @@ def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k:
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def head(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame:
+    """Like `top` by a number or time, for any `k`. Most of a crowded key is never shuffled."""
+    if k > _MAX_PUSHED_LIMIT and (ordered := Ordered.of(rows, keys, [order])).blocks:
+        block = F.struct(*ordered.blocks)
+        needed = ordered.carries(_before=Scan.position()).where(F.col("_before") < k)
+        # One row per split group, and the number of those is bounded.
+        last = F.broadcast(needed.groupBy(*keys).agg(F.max(block).alias("_last")))
+        joined = ordered.frame.join(last, list(keys), "left")
+        rows = joined.where(F.isnull("_last") | (block <= F.col("_last"))).select(*rows.columns)
+    return top(rows, keys, [order], k)
+
+
 def numbered(rows: DataFrame, order: Sequence[Column | str], into: str) -> DataFrame:
     """Number all rows from 0 in a total order, which may include text.
 

@@ -1,6 +1,6 @@
 """The recurrence `s[i] = x[i] + decay * s[i-1]` as a parallel job.
 
-Within a chunk of consecutive rows it is a running sum: `s[i] = decay^i * sum(x[j] / decay^j)`.
+Within a chunk of `n` rows it is a running sum: `s[i] = sum(x[j] * decay^(n-j)) / decay^(n-i)`.
 Chunks are as long as that scaling allows, and each passes its sum on to the following chunks for
 as long as its weight is still above zero in double precision.
 """
@@ -24,7 +24,8 @@ def decayed_sums(
 ) -> DataFrame:
     """Add the recurrence over `value` for each named decay in [0, 1).
 
-    `place` numbers each key's rows from 0 without gaps. Values must be below 1e200.
+    `place` numbers each key's rows from 0 without gaps. Terms are only ever scaled down, so
+    nothing overflows that the plain recurrence can hold. Terms below 1e-200 lose digits.
     """
     if not all(0 <= decay < 1 for decay in decays.values()):
         raise ValueError("decays must be at least 0 and below 1")
@@ -35,9 +36,9 @@ def decayed_sums(
     size = min(math.ceil(_SCALE_DIGITS / -math.log10(min(decays.values()))), _MAX_CHUNK_ROWS)
     reach = math.ceil(_UNDERFLOW_DIGITS / -math.log10(max(decays.values())) / size)
 
-    step = F.col(place) % size
+    left = size - F.col(place) % size
     rows = rows.withColumn("_chunk", F.expr(f"{place} div {size}"))
-    terms = {name: F.col(value) * F.pow(F.lit(decay), -step) for name, decay in decays.items()}
+    terms = {name: F.col(value) * F.pow(F.lit(decay), left) for name, decay in decays.items()}
     distance = F.col("_distance")
     passed_on = (
         rows.groupBy(*keys, "_chunk")
@@ -49,14 +50,14 @@ def decayed_sums(
             (F.col("_chunk") + distance).alias("_chunk"),
             (-distance).alias(place),
             *(
-                (F.col(name) * F.pow(F.lit(decay), distance * size)).alias(name)
+                (F.col(name) * decay**size * F.pow(F.lit(decay), (distance - 1) * size)).alias(name)
                 for name, decay in decays.items()
             ),
         )
     )
     running = Scope.THROUGH.window([*keys, "_chunk"], [place])
     sums = {
-        name: F.sum(F.coalesce(name, terms[name])).over(running) * F.pow(F.lit(decay), step)
+        name: F.sum(F.coalesce(name, terms[name])).over(running) * F.pow(F.lit(decay), -left)
         for name, decay in decays.items()
     }
     return (

@@ -104,9 +104,10 @@ class RiskSignals(FeedJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         month = times.month_of(F.col("ts")).alias("month")
-        touched = self.ledger.admit(number, batch).select(*SERIES, month)
+        touched = self.ledger.admit(number, batch).select(*SERIES, month).distinct()
         values = self.ledger.log.read(before=number + 1).select(*POINT, "value", month)
-        self._measure(number, reusable(narrowed(values, touched, touched.columns)), touched)
+        values = narrowed(values, touched, SERIES_MONTH).join(touched, SERIES_MONTH, "left_semi")
+        self._measure(number, reusable(values), touched)
 
     def read(self) -> DataFrame:
         """One row per series."""

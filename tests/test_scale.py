@@ -133,12 +133,36 @@ def test_lookup_join_spreads_a_crowded_key(spark, large_plans):
     assert len({row["task"] for row in joined if row["key"] == 0}) == 8
 
 
-def test_too_many_keys_are_not_broadcast(spark, large_plans):
-    rows, wanted = spark.range(10), spark.range(5, joins.MAX_BROADCAST_KEYS + 6)
-    assert joins.narrowed(rows, wanted, ["id"]) is rows
-    assert joins.narrowed(rows, spark.range(5, 100), ["id"]).count() == 5
+def optimized(rows) -> str:
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_too_many_or_too_long_keys_are_sent_as_a_bloom_filter(spark, large_plans):
+    kept = joins.narrowed(spark.range(20_000), spark.range(5, 10_005), ["id"])
+    assert kept.where("id between 5 and 10004").count() == 10_000 and kept.count() < 10_050
+    assert "bit_or" in optimized(kept)
+    few = joins.narrowed(spark.range(10), spark.range(5, 100), ["id"])
+    assert few.count() == 5 and "bit_or" not in optimized(few)
     long_keys = spark.range(100).selectExpr("repeat(cast(id as string), 1000000) as key")
-    assert joins.narrowed(long_keys, long_keys, ["key"]) is long_keys
+    assert "bit_or" in optimized(joins.narrowed(long_keys, long_keys, ["key"]))
+
+
+def test_millions_of_copies_in_a_tiny_file_are_not_broadcast(spark):
+    copies = scratch.materialize(spark.range(3_000_000).selectExpr("7L as id"))
+    rows = spark.range(2_000_000)
+    assert sizing.is_small(copies) and not sizing.fits_broadcast(copies)
+    kept = joins.narrowed(rows, copies, ["id"])
+    assert tuples(kept) == [(7,)] and "Aggregate [id" in optimized(kept)
+    assert "broadcast" not in optimized(joins.lookup_join(rows, copies, ["id"], "id"))
+
+
+def test_a_head_beyond_the_pushed_limit_drops_later_blocks_before_the_shuffle(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 100 = 0, 'few', 'hot') as key", "-id as turn")
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", sizing.BLOCK_ROWS_SETTING: "1000"}
+    with settings(spark, limits):
+        first = ranks.head(rows, ["key"], "turn", 1500)
+        assert "_last" in optimized(first)
+        assert tuples(first) == tuples(ranks.top(rows, ["key"], ["turn"], 1500))
 
 
 def test_position_range_join(spark, either_plan):
@@ -191,6 +215,7 @@ def test_numbering_by_text(spark, either_plan):
 def test_decayed_sums_carry_a_huge_value_over_many_chunks(spark):
     draw = random.Random(6)
     values = [1e150] + [draw.uniform(0, 1) for _ in range(4_000)]
+    values[3_090] = 1e300
     rows = frame(spark, "key int, place bigint, x double", [(0, *row) for row in enumerate(values)])
     decays = {"none": 0.0, "fast": 0.1, "slow": 0.9}
     summed = by_key(decayed_sums(rows, ["key"], "place", "x", decays), "place")
