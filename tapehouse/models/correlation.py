@@ -2,7 +2,8 @@
 
 1. Series with identical returns are collapsed into one shape.
 2. Cross-polytope hashing (Andoni et al., NeurIPS 2015) puts each shape into one bucket per band.
-   The number of buckets grows with the number of shapes, so buckets stay small.
+   The number of buckets grows with the number of shapes, so buckets stay small. The market's
+   common move, which would crowd the buckets in its direction, is subtracted first.
 3. Shapes that share a bucket are screened by a short sign sketch, and then checked exactly.
 4. Matching shapes are expanded to their series.
 
@@ -11,6 +12,7 @@ Every reported pair is exact. Only step 2 and the screen can miss a pair.
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -25,9 +27,12 @@ from tapehouse.scale.scratch import materialize, reusable
 from tapehouse.schemas import SERIES
 
 _SHAPES_PER_BUCKET = 16
-_MAX_BITS_PER_HASH = 9
+_MAX_BITS_PER_HASH = 11
 _TRIALS = 4_000
 
+# Subtracting the market lowers the cosine of a qualifying pair, but never below this.
+_LEAST_HASHED_SIMILARITY = 0.45
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -49,6 +54,17 @@ class Banding:
         return cls(math.ceil(-math.log(1 - recall) / agree**hashes), hashes, directions)
 
 
+def damped(market: np.ndarray, similarity: float) -> tuple[np.ndarray, float]:
+    """How much of the mean unit vector to subtract, and the cosine that `similarity` then becomes.
+
+    A shift keeps all distances, and shortens the vectors by what they have in common.
+    """
+    common = float(market @ market)
+    removed = min(common, max(1 - (1 - similarity) / (1 - _LEAST_HASHED_SIMILARITY), 0))
+    share = 1 - math.sqrt(1 - removed / common) if common else 0.0
+    return share * market, 1 - (1 - similarity) / (1 - removed) if removed < 1 else similarity
+
+
 def correlated_series(
     observations: DataFrame,
     min_correlation: float = 0.9,
@@ -83,9 +99,11 @@ def correlated_series(
 
     # Days that only one of two series has dilute the cosine of their whole vectors.
     similarity = min_correlation * min_overlap
-    banding = Banding.for_recall(shapes.count(), similarity, recall)
+    count = shapes.count()
+    shift, hashed_similarity = damped(_unit_sum(shapes, calendar) / max(count, 1), similarity)
+    banding = Banding.for_recall(count, hashed_similarity, recall)
     with_itself = shapes.where(F.col("copies") > 1).selectExpr("shape as a", "shape as b")
-    candidates = _candidates(shapes, calendar, banding, similarity, seed).union(with_itself)
+    candidates = _candidates(shapes, calendar, shift, banding, similarity, seed).union(with_itself)
     matches = _measured(reusable(candidates), shapes, calendar).where(
         (F.col("common_days") >= min_days)
         & (F.col("common_days") / F.col("most_days") >= min_overlap)
@@ -94,16 +112,30 @@ def correlated_series(
     return _series_pairs(reusable(matches), members)
 
 
+def _unit_sum(shapes: DataFrame, calendar: np.ndarray) -> np.ndarray:
+    """Per calendar day, the sum of all shapes' centred unit vectors."""
+    of_tasks = shapes.select("days", "returns").mapInPandas(
+        partial(kernels.unit_sums, calendar=calendar), "place bigint, total double"
+    )
+    sums = sorted(of_tasks.groupBy("place").sum("total").collect())
+    return np.array([total for _, total in sums])
+
+
 def _candidates(
-    shapes: DataFrame, calendar: np.ndarray, banding: Banding, similarity: float, seed: int
+    shapes: DataFrame,
+    calendar: np.ndarray,
+    shift: np.ndarray,
+    banding: Banding,
+    similarity: float,
+    seed: int,
 ) -> DataFrame:
     """The distinct pairs `(a, b)` of shapes that share a bucket and have similar sketches."""
     layout = (banding.bands, banding.hashes, banding.directions)
 
     @F.pandas_udf("buckets array<bigint>, sketch array<bigint>")
     def signature(days: pd.Series, returns: pd.Series) -> pd.DataFrame:
-        vectors = kernels.centered(kernels.on_calendar(days, returns, calendar))
-        return kernels.signatures(vectors, *layout, seed)
+        vectors = kernels.unit_vectors(kernels.on_calendar(days, returns, calendar))
+        return kernels.signatures(vectors, shift, *layout, seed)
 
     signed = materialize(shapes.select("shape", signature("days", "returns").alias("signature")))
     entries = signed.select(

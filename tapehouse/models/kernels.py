@@ -39,6 +39,21 @@ def centered(matrix: np.ndarray) -> np.ndarray:
     return np.where(present, matrix - mean, 0.0)
 
 
+def unit_vectors(matrix: np.ndarray) -> np.ndarray:
+    """Each row centered and scaled to length 1, unless it is constant."""
+    vectors = centered(matrix)
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1.0)
+
+
+def unit_sums(batches: Iterator[pd.DataFrame], calendar: np.ndarray) -> Iterator[pd.DataFrame]:
+    """The sum of a task's series as unit vectors, with one row per `place` in the calendar."""
+    total = np.zeros(len(calendar))
+    for batch in batches:
+        total += unit_vectors(on_calendar(batch["days"], batch["returns"], calendar)).sum(axis=0)
+    yield pd.DataFrame({"place": np.arange(len(total)), "total": total})
+
+
 def day_products(batches: Iterator[pd.DataFrame], calendar: np.ndarray) -> Iterator[pd.DataFrame]:
     """Over a task's series, one `line` per day with the `sums` of its returns times each day's.
 
@@ -71,17 +86,20 @@ def strongest_direction(projections: np.ndarray) -> np.ndarray:
 
 
 def signatures(
-    vectors: np.ndarray, bands: int, hashes: int, directions: int, seed: int
+    vectors: np.ndarray, shift: np.ndarray, bands: int, hashes: int, directions: int, seed: int
 ) -> pd.DataFrame:
-    """Per row, its bucket in every band and a sketch of the signs of further projections."""
+    """Per row, a sketch of the signs of projections, and its bucket in every band after `shift`."""
     random = np.random.default_rng(seed)
     days = vectors.shape[1]
     signs = vectors @ random.standard_normal((days, SKETCH_BITS)) > 0
     sketches = np.packbits(signs, axis=1).view(np.int64)
     digits = (2 * directions) ** np.arange(hashes)
     buckets = np.empty((len(vectors), bands), dtype=np.int64)
+    shifted = vectors - shift
     for band in range(bands):
-        projections = vectors @ random.standard_normal((days, hashes * directions))
+        axes = random.standard_normal((days, hashes * directions))
+        # A direction that is even a little longer than the others would win far more often.
+        projections = shifted @ (axes / np.linalg.norm(axes, axis=0))
         buckets[:, band] = strongest_direction(projections.reshape(-1, hashes, directions)) @ digits
     return pd.DataFrame({"buckets": list(buckets), "sketch": list(sketches)})
 

@@ -12,7 +12,7 @@ from tapehouse.operators.risk import monthly_risk
 from tapehouse.scale.scratch import materialize
 from tapehouse.schemas import SERIES
 
-MIN_EXAMPLES = 30
+_LEAF_EXAMPLES = 5
 
 
 def _features() -> Column:
@@ -35,7 +35,8 @@ def predict_risk(observations: DataFrame, month: date, seed: int = 1) -> DataFra
 
     `actual_risk` is the month's own rating, null while there is none. Neither the features nor
     the training labels use a point from `month` on. Each level weighs the same in training, so
-    rare ones aren't ignored. With too little history the last rating is simply carried forward.
+    rare ones aren't ignored. Only if history shows fewer than two levels is there nothing to fit;
+    the last rating is then carried forward, and `method` says so.
     """
     months = Window.partitionBy(*SERIES).orderBy("month")
     target_month = F.add_months("month", 1)
@@ -54,24 +55,29 @@ def predict_risk(observations: DataFrame, month: date, seed: int = 1) -> DataFra
     upcoming = history.where(F.col("target_month") == first_day)
 
     examples = dict(training.groupBy("actual_risk").count().collect())
-    if sum(examples.values()) < MIN_EXAMPLES or len(examples) < 2:
-        return upcoming.select(*SERIES, "actual_risk", F.col("risk").alias("predicted_risk"))
+    if len(examples) < 2:
+        carried = [F.col("risk").alias("predicted_risk"), F.lit("last_rating").alias("method")]
+        return upcoming.select(*SERIES, "actual_risk", *carried)
 
+    total = sum(examples.values())
     levels = F.lit(list(RISK_LEVELS))
     label = (F.array_position(levels, F.col("actual_risk")) - 1).cast("int")
-    weights = F.lit([sum(examples.values()) / examples.get(level, 1) for level in RISK_LEVELS])
+    weights = F.lit([total / examples.get(level, 1) for level in RISK_LEVELS])
+    # Leaves shrink with a short history, so that its trees can still split.
+    leaf = max(min(_LEAF_EXAMPLES, total // 10), 1)
     forest = RandomForestClassifier(
-        numTrees=40, maxDepth=4, minInstancesPerNode=5, weightCol="weight", seed=seed
+        numTrees=40, maxDepth=4, minInstancesPerNode=leaf, weightCol="weight", seed=seed
     ).fit(training.withColumns({"label": label, "weight": F.get(weights, label)}))
     predicted = F.get(levels, F.col("prediction").cast("int")).alias("predicted_risk")
-    return forest.transform(upcoming).select(*SERIES, "actual_risk", predicted)
+    method = F.lit("random_forest").alias("method")
+    return forest.transform(upcoming).select(*SERIES, "actual_risk", predicted, method)
 
 
-def accuracy_by_level(predictions: DataFrame) -> DataFrame:
+def accuracy_by_level(predictions: DataFrame, *also_by: str) -> DataFrame:
     """Per actual risk level, the number of series and how many of them were predicted right."""
     return (
         predictions.dropna(subset=["actual_risk"])
-        .groupBy("actual_risk")
+        .groupBy(*also_by, "actual_risk")
         .agg(
             F.count("*").alias("series"),
             F.count_if(F.col("predicted_risk") == F.col("actual_risk")).alias("right"),

@@ -1,4 +1,8 @@
-"""Jobs that fit models to the series. Their evaluations are logged at INFO level."""
+"""Jobs that fit models to the series.
+
+A job with an evaluation publishes it as a table in `report_dir`, by default a new folder under the
+checkpoint folder. `PublishedTable(spark, report_dir).read()` gives the latest one.
+"""
 
 import logging
 from datetime import date
@@ -7,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.models import correlation, cross_section, line, risk_outlook, smoothing, volatility
 from tapehouse.operators.series import CLOSE
+from tapehouse.scale.scratch import new_folder
 from tapehouse.schemas import OBSERVATIONS
+from tapehouse.sources.revisions import PublishedTable
 from tapehouse.sources.tables import empty_table, read_table
 
 log = logging.getLogger(__name__)
@@ -63,22 +69,35 @@ def series_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_section.series_clusters(read_table(spark, data_dir, OBSERVATIONS))
 
 
+def _publish(report: DataFrame, report_dir: str | None) -> None:
+    report_dir = report_dir or new_folder(report.sparkSession, "report")
+    PublishedTable(report.sparkSession, report_dir).replace(report)
+    log.info("The evaluation is in %s", report_dir)
+
+
 def pooled_return_model(
-    spark: SparkSession, data_dir: str, first_test_day: date = HELD_OUT_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    first_test_day: date = HELD_OUT_MONTH,
+    report_dir: str | None = None,
 ) -> DataFrame:
-    """Train one model of the next daily return on earlier days, and score the later ones."""
+    """Train one model of the next daily return on earlier days, and score the later ones.
+
+    The report gives the root mean squared error of both periods.
+    """
     observations = read_table(spark, data_dir, OBSERVATIONS)
     model = cross_section.train_pooled_model(observations, first_test_day)
-    for period, examples, rmse in model.errors().collect():
-        log.info("Pooled return model, %s period: RMSE %.6g on %d examples", period, rmse, examples)
+    _publish(model.errors(), report_dir)
     return model.held_out()
 
 
 def next_month_risk_model(
-    spark: SparkSession, data_dir: str, month: date = HELD_OUT_MONTH
+    spark: SparkSession, data_dir: str, month: date = HELD_OUT_MONTH, report_dir: str | None = None
 ) -> DataFrame:
-    """Predict each series' risk level in a past month from before it, beside what it was."""
+    """Predict each series' risk level in a past month from before it, beside what it was.
+
+    The report gives the method, and the right predictions per level.
+    """
     predictions = risk_outlook.predict_risk(read_table(spark, data_dir, OBSERVATIONS), month)
-    for level, series, right in risk_outlook.accuracy_by_level(predictions).collect():
-        log.info("Risk outlook, actual level %s: %d of %d right", level, right, series)
-    return predictions.dropna(subset=["actual_risk"])
+    _publish(risk_outlook.accuracy_by_level(predictions, "method"), report_dir)
+    return predictions.dropna(subset=["actual_risk"]).drop("method")

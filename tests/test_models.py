@@ -7,9 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tapehouse.models import correlation, cross_section, line, risk_outlook, volatility
+from tapehouse.models import correlation, cross_section, kernels, line, risk_outlook, volatility
 from tapehouse.plans import audits, audits_sql, markets, markets_sql, models, models_sql, series_sql
 from tapehouse.schemas import OBSERVATIONS, SERIES
+from tapehouse.sources.revisions import PublishedTable
 from tapehouse.sources.tables import read_table
 from tests.building import by_key, closes, records, tuples
 from tests.comparing import run_sql
@@ -117,6 +118,49 @@ def test_risk_outlook_does_not_see_the_month_it_predicts(spark, sample_dir):
     assert with_june == without
 
 
+def test_risk_outlook_trains_on_ten_examples(spark):
+    draw = np.random.default_rng(3)
+
+    def swinging(*volatilities):
+        months = [draw.normal(0, size, 30) for size in volatilities]
+        return [...] * 90 + prices(np.concatenate(months))[1:]
+
+    series = {f"calming{n}": swinging(0.1, 0.001) for n in range(5)}
+    series |= {f"rising{n}": swinging(0.001, 0.1) for n in range(5)}
+    predicted = risk_outlook.predict_risk(closes(spark, **series), JUNE)
+    assert tuples(predicted, "asset_id", "predicted_risk", "method") == [
+        (name, "high" if name.startswith("calming") else "low", "random_forest") for name in series
+    ]
+
+
+def test_evaluations_are_published_as_tables(spark, sample_dir, tmp_path):
+    models.pooled_return_model(spark, sample_dir, report_dir=f"{tmp_path}/errors")
+    errors = PublishedTable(spark, f"{tmp_path}/errors").read()
+    assert tuples(errors, "period") == [("test",), ("train",)]
+    rows = models.next_month_risk_model(spark, sample_dir, report_dir=f"{tmp_path}/levels").count()
+    levels = records(PublishedTable(spark, f"{tmp_path}/levels").read())
+    assert sum(level["series"] for level in levels) == rows
+
+
+def test_a_market_factor_does_not_crowd_the_buckets():
+    def search(count: int) -> tuple[int, float]:
+        """The comparisons, and the share found of pairs that only just qualify."""
+        draw = np.random.default_rng(count)
+        own = draw.normal(size=(count, 128))
+        own[1:400:2] = 0.6 * own[:400:2] + 0.8 * own[1:400:2]
+        vectors = kernels.unit_vectors(0.3**0.5 * draw.choice([-1, 1], 128) + 0.7**0.5 * own)
+        shift, similarity = correlation.damped(vectors.mean(axis=0), 0.72)
+        layout = vars(correlation.Banding.for_recall(count, similarity, 0.97)).values()
+        buckets = np.stack(kernels.signatures(vectors, shift, *layout, seed=1)["buckets"])
+        sizes = np.concatenate([np.bincount(band) for band in buckets.T])
+        found = (buckets[:400:2] == buckets[1:400:2]).any(axis=1)
+        return (sizes * (sizes - 1) // 2).sum(), found.mean()
+
+    (few, few_found), (many, many_found) = search(2_000), search(20_000)
+    assert many < 22 * few and many < 10_000_000
+    assert min(few_found, many_found) >= 0.9
+
+
 def test_correlated_pairs_are_exact_and_nearly_complete(spark, sample_dir):
     expected = run_sql(sample_dir, models_sql.ALL_CORRELATED_PAIRS).to_pandas().set_index(PAIR)
     found = result_of(models.correlated_series, spark, sample_dir, PAIR)
