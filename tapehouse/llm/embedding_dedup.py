@@ -107,7 +107,7 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
 
 
 def _rescaled(matrix: np.ndarray) -> np.ndarray:
-    """Each row times a power of two, which is exact, so that squares neither overflow nor vanish."""
+    """Each row times a power of two, which is exact, so that no square overflows or vanishes."""
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 

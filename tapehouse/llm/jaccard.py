@@ -232,7 +232,8 @@ def _signatures(prefixes: DataFrame, boundary: int, similarity: Fraction) -> Dat
     subsets = F.when(is_light, F.flatten(F.transform(shingles, subsets_from)))
     postings = F.when(may_meet_heavy, F.transform(posted, lambda one: entry(one, ~is_light)))
     both = F.concat(subsets.otherwise(F.array()), postings.otherwise(F.array()))
-    return prefixes.withColumn("shingles", F.col("prefix.shingle")).select("id", size, F.inline(both))
+    listed = prefixes.withColumn("shingles", F.col("prefix.shingle"))
+    return listed.select("id", size, F.inline(both))
 
 
 def _in_tiles(signatures: DataFrame, tile_sets: int) -> DataFrame:

@@ -4,8 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.evaluation import once
-from tapehouse.llm import embedding_dedup, jaccard, language, licenses, line_dedup
-from tapehouse.llm import mixing, neighbours, pieces, pii, quality
+from tapehouse.llm import (
+    embedding_dedup,
+    jaccard,
+    language,
+    licenses,
+    line_dedup,
+    mixing,
+    neighbours,
+    pieces,
+    pii,
+    quality,
+)
 
 QUALITY_THRESHOLD = 0.7
 
@@ -130,7 +140,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every twentieth vector, the 20 others of largest inner product, and the measured recall."""
+    """For every twentieth vector, the 20 others of largest inner product, and the recall."""
     embeddings = read(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % 20 == 0)
     index = neighbours.build_index(embeddings)

@@ -41,14 +41,14 @@ _RESULT = """lang_pred string, score double,
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, most written first: log frequencies of n-grams, and the scripts that it uses."""
+    """Per language, most written first: log frequencies of n-grams, and its scripts."""
 
     languages: list[str]
     log_frequencies: np.ndarray
     uses_script: np.ndarray
 
     def identify(self, docs: DataFrame, switch_penalty: float = 12.0) -> DataFrame:
-        """`docs` with `lang_pred`, `score` and `lang_spans (lang, start, end)`, from the text alone.
+        """`docs` with `lang_pred`, `score` and `lang_spans (lang, start, end)`, from `text` alone.
 
         Offsets count code points, `end` is exclusive, and `switch_penalty` is in nats. `lang_pred`
         is the language whose spans hold the most letters; ties go to the most written language.

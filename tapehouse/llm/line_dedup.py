@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.functions.evaluation import once
 from tapehouse.llm import staging
 from tapehouse.llm.staging import TEXT_KEY
 from tapehouse.llm.suffix_array import earlier_matches
@@ -42,7 +43,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
         return pa.array(results, pa.struct([("text", pa.string()), ("removed_runs", _RUNS)]))
 
     def cleaned(finding: Column) -> Column:
-        return delete("text", finding["matches"]["line"], finding["matches"]["length"])
+        return once(delete("text", finding["matches"]["line"], finding["matches"]["length"]))
 
     found = staging.staged(docs.sparkSession, find)
     return staging.with_findings(docs, found, staging.text_key(), cleaned)
@@ -50,7 +51,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
 
 def _numbered_lines(docs: DataFrame) -> DataFrame:
     """Each line's id `symbol`, its number `line` in the text, and its place `pos` in the corpus."""
-    ids = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(F.btrim(line, F.lit(_PADDING))))
+    padding = F.lit(_PADDING)
+    ids = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(F.btrim(line, padding)))
     return (
         staging.keyed_texts(docs)
         .select(*TEXT_KEY, ids.alias("ids"))

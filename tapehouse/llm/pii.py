@@ -130,7 +130,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
     @F.arrow_udf(from_arrow_type(listed))
     def mentions(texts: pa.Array) -> pa.Array:
         searched = pc.if_else(pc.match_substring_regex(texts, "[0-9@]"), texts, None)
-        return pa.array([text and pii_mentions.mentions(text) for text in searched.to_pylist()], listed)
+        found = [text and pii_mentions.mentions(text) for text in searched.to_pylist()]
+        return pa.array(found, listed)
 
     return staging.keyed_texts(docs).select(*TEXT_KEY, F.inline(mentions("text")))
 

@@ -60,7 +60,7 @@ class QualityModel:
 
     def probability(self, statistics: Column) -> Column:
         """The model compiled to an expression over a struct of statistics."""
-        terms = [weight * rule.holds(statistics).cast("int") for rule, weight in self.weights.items()]
+        terms = [self.weights[rule] * rule.holds(statistics).cast("int") for rule in self.weights]
         return 1 / (1 + F.exp(-_balanced_sum([F.lit(self.intercept), *terms])))
 
     def score(self, docs: DataFrame) -> DataFrame:

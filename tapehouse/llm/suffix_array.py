@@ -188,7 +188,7 @@ def _scan_intervals(block: pa.Table) -> pa.Table:
 
 
 def _nearest_earlier(pos: np.ndarray, lcp: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What each suffix shares with the nearest one before it of lesser `pos`, and if it has none."""
+    """What each suffix shares with the last one before it of lesser `pos`, and if it has none."""
     positions, shared, nearest = pos.tolist(), lcp.tolist(), []
     for place, position in enumerate(positions):
         other = place - 1

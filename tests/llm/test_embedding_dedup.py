@@ -15,7 +15,8 @@ def test_links_equal_brute_force(spark, large_plans, width, threshold, tile_rows
     rng = np.random.default_rng(width)
     centres = rng.normal(size=(40, width)) * np.linspace(2, 0.3, width)
     near = centres[rng.integers(0, 40, 200)] + 0.4 * rng.normal(size=(200, width))
-    vectors = dict(enumerate(rng.permutation([*near * rng.uniform(0.1, 9, (200, 1)), *[near[0]] * 99])))
+    scaled = near * rng.uniform(0.1, 9, (200, 1))
+    vectors = dict(enumerate(rng.permutation([*scaled, *[near[0]] * 99])))
     expected = links_and_components(
         vectors, lambda a, b: a @ b / (math.hypot(*a) * math.hypot(*b)) >= threshold
     )
@@ -26,8 +27,8 @@ def test_links_equal_brute_force(spark, large_plans, width, threshold, tile_rows
 
 def test_odd_vectors_and_a_cosine_exactly_at_the_threshold(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
-    rows = [*enumerate(unusable), (None, [1.0, 0.0]), (10, [4.0, 3.0]), (10, [4.0, 3.0]), (10, None)]
-    rows += [(11, [2.0**1000]), (12, [2.0**-1000, 0.0]), (13, [4.0, -3.0000001])]
+    rows = [*enumerate(unusable), (None, [1.0, 0.0]), (10, [4.0, 3.0]), (10, [4.0, 3.0])]
+    rows += [(10, None), (11, [2.0**1000]), (12, [2.0**-1000, 0.0]), (13, [4.0, -3.0000001])]
     found = embedding_dedup.similar_vectors(with_clashing_columns(embeddings(spark, rows)), 0.8)
     assert tuples(found, "vec_id", "n_links", "component_id") == [
         *((number, 0, number) for number in range(len(unusable))),

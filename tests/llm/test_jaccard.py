@@ -24,7 +24,8 @@ LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def brute_force(texts, width, threshold) -> list[tuple]:
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
-        return {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
+        starts = range(max(len(words) - width + 1, bool(words)))
+        return {tuple(words[start : start + width]) for start in starts}
 
     sets = dict(enumerate(map(shingles, texts)))
     least = Fraction(str(threshold))

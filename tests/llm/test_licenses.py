@@ -31,7 +31,8 @@ def brute_force(text: str, threshold: float) -> dict[str, float]:
     ends = [r"(?<=[.!?])\s", r"\n", r"\n[ \t\r]*\n"]
     best = {}
     for own in map(bigrams, [text, *(part for end in ends for part in re.split(end, text))]):
-        rank, name = min((-2 * len(own & its) / (len(own) + len(its)), name) for name, its in WANTED)
+        ranked = [(-2 * len(own & its) / (len(own) + len(its)), name) for name, its in WANTED]
+        rank, name = min(ranked)
         if -rank >= threshold:
             best[name] = max(best.get(name, 0), -rank)
     return best

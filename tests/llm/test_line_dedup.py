@@ -35,7 +35,8 @@ def test_ranks_and_common_prefixes_are_those_of_the_sorted_suffixes(spark):
     suffixes = {pos: tuple(sequences[n][pos % 100 :]) for n, pos, _ in rows}
     ordered, distinct = sorted(suffixes.values()), sorted(set(suffixes.values()))
 
-    found = suffix_array.sort_suffixes(frame(spark, "sequence int, pos bigint, symbol bigint", rows))
+    symbols = frame(spark, "sequence int, pos bigint, symbol bigint", rows)
+    found = suffix_array.sort_suffixes(symbols)
     assert dict(tuples(found, "pos", "rank")) == {p: ordered.index(s) for p, s in suffixes.items()}
     assert tuples(suffix_array.common_prefixes(found), "rank", "lcp") == [
         (ordered.index(suffix), len(commonprefix([suffix, lesser])))

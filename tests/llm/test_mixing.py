@@ -23,7 +23,8 @@ def reshared_targets(sizes: dict, weights: dict, total: float, most: int) -> dic
     while sharing:
         level = (total - sum(targets.values())) / sum(weights[name] for name in sharing)
         full = {name for name in sharing if level * weights[name] > most * sizes[name]}
-        targets |= {name: min(level * weights[name], most * sizes[name]) for name in full or sharing}
+        for name in full or sharing:
+            targets[name] = min(level * weights[name], most * sizes[name])
         sharing -= set(targets)
     return targets
 

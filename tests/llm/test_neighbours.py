@@ -27,7 +27,8 @@ def recall(found: list[tuple], truth: list[tuple]) -> float:
 
 def test_calibrated_visits_reach_their_recall_on_other_queries(spark):
     rng = np.random.default_rng(0)
-    clustered = rng.normal(size=(30, 16))[rng.integers(0, 30, 4000)] + rng.normal(size=(4000, 16)) / 2
+    centres = rng.normal(size=(30, 16))
+    clustered = centres[rng.integers(0, 30, 4000)] + rng.normal(size=(4000, 16)) / 2
     vectors = dict(enumerate(clustered * rng.uniform(0.5, 2, (4000, 1))))
     rows = embeddings(spark, list(vectors.items()))
     index = neighbours.build_index(rows, max_sample_values=16 * 1500, leaf_rows=16, shard_rows=500)
@@ -40,7 +41,8 @@ def test_calibrated_visits_reach_their_recall_on_other_queries(spark):
 
 def test_a_crowded_leaf_is_split_and_ties_go_to_the_lesser_id(spark, large_plans):
     rng = np.random.default_rng(1)
-    vectors = dict(enumerate(rng.permutation([*rng.normal(size=(200, 5)), *[np.full(5, 0.7)] * 100])))
+    copies = [np.full(5, 0.7)] * 100
+    vectors = dict(enumerate(rng.permutation([*rng.normal(size=(200, 5)), *copies])))
     rows = embeddings(spark, list(vectors.items()))
     index = neighbours.build_index(rows, leaf_rows=8, shard_rows=16)
     assert max(count for _, count in index.entries.groupBy("shard").count().collect()) <= 48
@@ -50,7 +52,7 @@ def test_a_crowded_leaf_is_split_and_ties_go_to_the_lesser_id(spark, large_plans
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
-    usable = [(10, [1.0, 2.0]), (10, [1.0, 2.0]), (11, [-3.0]), (12, [0.0, 5.0]), (None, [9.0, 9.0])]
+    usable = [(10, [1.0, 2.0]), (10, [1.0, 2.0]), (11, [-3.0]), (12, [0.0, 5.0]), (None, [9.0])]
     rows = with_clashing_columns(embeddings(spark, [*enumerate(unusable), *usable]), "vector")
     found = neighbours.build_index(rows, leaf_rows=1).search(rows.where("vec_id <= 10"), 20, 1)
     assert tuples(found) == [(10, 1, 12, 10.0), (10, 2, 11, -3.0)]

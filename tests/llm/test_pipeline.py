@@ -33,7 +33,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     }
     blank = {number: [None, ""][number % 2] for number in range(300, 312)}
     texts = clean | junk | planted | blank
-    rows = [(key, t, None, rng.choice(["a", "b", None]), t and len(t) or 0) for key, t in texts.items()]
+    sources = ["a", "b", None]
+    rows = [(key, text, None, rng.choice(sources), len(text or "")) for key, text in texts.items()]
     labels = [(key, int(key not in junk)) for key in texts]
     folder = write_export(tmp_path, [*rows, rows[5]], labels)
 
