@@ -18,6 +18,7 @@ from tapehouse.scale.scratch import materialize, short_lived_stages
 from tapehouse.schemas import Channel
 from tapehouse.sources.landing import FILE_COLUMNS, FILE_DDL, Landing
 from tapehouse.sources.revisions import CompactedLog
+from tapehouse.sources.tables import empty_table
 from tapehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -61,14 +62,15 @@ class FileLedger:
     def load_new(self, landing_dir: str, *loaders: Loader) -> int | None:
         """Load the new files of some channels together, so the earliest arrival wins across them.
 
-        Returns the number of the run, or None if no file was new and nothing has changed.
+        Returns the number of the run, or None if no file was new. Such a run changes nothing and
+        isn't counted, unless it is the first and so starts the ledger.
         """
         warehouse, spark = self.warehouse, self.warehouse.spark
         landing, run = Landing(spark, landing_dir), max(self._log.next_number(), 1)
 
         def pending(loader: Loader) -> tuple[Loader, DataFrame, DataFrame] | None:
             listing, known = landing.listing(loader.channel), self.files(loader.channel)
-            # The driver lists the files in any case, as it does for every scan.
+            # These are only names of files, which Spark holds in this process for any scan.
             found = listing.join(known, FILE_COLUMNS, "left_anti").toArrow()
             log.info("%d new files of %s in %s", len(found), loader.channel.name, landing_dir)
             if not len(found):
@@ -80,6 +82,7 @@ class FileLedger:
         with short_lived_stages(spark):
             work = list(filter(None, run_together(spark, *(partial(pending, x) for x in loaders))))
             if not work:
+                self._log.commit(1, empty_table(spark, self._log.ddl))
                 return None
             submissions = [loader.submission(checked) for loader, _, checked in work]
             load_id = load(warehouse, *submissions, load_id=repeatable_load_id(self._log.path, run))
