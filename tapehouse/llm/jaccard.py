@@ -83,7 +83,7 @@ def similar_documents(
         sets = materialize(_with_shingles(chosen, shingle_words).drop("text_hash", "digest"))
 
         prefixes = materialize(_prefixes(sets, similarity))
-        first_heavy = cheapest_boundary(prefixes) if boundary is None else boundary
+        first_heavy = cheapest_boundary(prefixes, threshold) if boundary is None else boundary
         log.info("Sets of fewer than %d shingles enumerate subsets", first_heavy)
         entries = materialize(_in_tiles(_signatures(prefixes, first_heavy, similarity), tile_sets))
         linked = with_links(
@@ -195,21 +195,36 @@ def _prefixes(sets: DataFrame, similarity: Fraction) -> DataFrame:
     )
 
 
-def cheapest_boundary(prefixes: DataFrame) -> int:
+def cheapest_boundary(prefixes: DataFrame, threshold: float) -> int:
     """The size below which sets should enumerate subsets, for the least cost of the whole join.
 
-    A light set costs its subsets. A heavy one costs its postings and the lists that it scans.
-    Costs are summed by quarter octave of size, which gives at most 128 rows.
+    A light set costs its subsets. A heavy one costs its postings and the sets that it meets in its
+    lists, which are at most those of a near size. Costs are summed by quarter octave of size, which
+    gives at most 128 rows.
     """
     length = F.size("prefix").cast("double")
     scanned = F.aggregate("prefix.count", F.lit(0.0), lambda total, count: total + count)
-    saving = scanned + _SIGNATURE_COST * (length - length * (length - 1) / 2)
-    by_size = prefixes.groupBy(F.floor(4 * F.log2("size"))).agg(F.max("size"), F.sum(saving))
+    classes = sorted(
+        prefixes.groupBy(F.floor(4 * F.log2("size")))
+        .agg(
+            F.min("size").alias("smallest"),
+            F.max("size").alias("largest"),
+            F.count("*").alias("sets"),
+            F.sum(scanned).alias("scanned"),
+            F.sum(length * (length - 1) / 2 - length).alias("more_signatures"),
+        )
+        .collect()
+    )
     boundary, saved, most_saved = 0, 0.0, 0.0
-    for _, largest, saved_here in sorted(by_size.collect()):
-        saved += saved_here
+    for own in classes:
+        near = sum(
+            other.sets
+            for other in classes
+            if min(own.largest, other.largest) >= threshold * max(own.smallest, other.smallest)
+        )
+        saved += min(own.scanned, own.sets * near) - _SIGNATURE_COST * own.more_signatures
         if saved > most_saved:
-            boundary, most_saved = largest + 1, saved
+            boundary, most_saved = own.largest + 1, saved
     return boundary
 
 

@@ -6,6 +6,7 @@ import string
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapehouse.llm import jaccard
 from tests.building import frame, records, tuples
@@ -77,15 +78,15 @@ def test_a_large_group_of_near_copies_and_a_very_long_text(spark):
 
 
 def test_subsets_are_chosen_where_lists_are_long_and_prefixes_short(spark):
-    def prefixes(list_length: int):
-        return spark.range(10, 2000, 10).selectExpr(
-            "id as size",
-            f"array_repeat(named_struct('count', {list_length}L), int(id / 10) + 3) as prefix",
-        )
-
-    short, long = (jaccard.cheapest_boundary(prefixes(length)) for length in (2, 5000))
-    assert short == 0
-    assert 200 < long < 600
+    def boundary(list_length: int, sets_per_size: int) -> int:
+        sizes = spark.range(70 * sets_per_size).selectExpr("10 + id % 70 * 10 as size")
+        prefix = f"array_repeat(named_struct('count', {list_length}L), int(size / 10) + 3)"
+        return jaccard.cheapest_boundary(sizes.withColumn("prefix", F.expr(prefix)), 0.9)
+
+    assert boundary(list_length=2, sets_per_size=5000) == 0
+    assert 200 < boundary(list_length=5000, sets_per_size=15_000) < 600
+    # However long its lists are, a set meets no more sets than there are of its size.
+    assert boundary(list_length=5000, sets_per_size=10) == 0
 
 
 def test_dropping_keeps_the_first_of_a_group_and_all_columns(spark):
