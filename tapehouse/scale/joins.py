@@ -169,8 +169,7 @@ def as_of_join(
 def _is_worth_broadcasting(records: DataFrame, probes: DataFrame, keys: list[str]) -> bool:
     if not sizing.is_small(records) or sizing.input_bytes(probes) <= sizing.input_bytes(records):
         return False
-    long_histories = records.groupBy(*keys).count().where(F.col("count") > MAX_BROADCAST_HISTORY)
-    return long_histories.isEmpty() and sizing.fits_broadcast(records)
+    return sizing.fits_broadcast(records, keys, MAX_BROADCAST_HISTORY)
 
 
 def _join_periods(

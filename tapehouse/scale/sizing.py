@@ -1,5 +1,8 @@
 """Size checks that choose between plans. They affect speed and balance, never a result."""
 
+import math
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +44,17 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= min(threshold, MAX_SMALL_BYTES)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows`, counted and measured, are at most ten blocks of rows and 64 MB as JSON."""
+def fits_broadcast(rows: DataFrame, keys: Sequence[str] = (), per_key: float = math.inf) -> bool:
+    """Whether `rows`, counted and measured, are at most ten blocks of rows and 64 MB as JSON.
+
+    In the same pass it can check that no key has more than `per_key` rows.
+    """
+    printed = F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("rows"), printed)
+    totals = map(F.zeroifnull, [F.sum("rows"), F.sum("bytes"), F.max("rows")])
+    count, size, largest = groups.agg(*totals).first()
     most = _BROADCAST_BLOCKS * block_rows(rows.sparkSession)
-    printed = F.octet_length(F.to_json(F.struct("*")))
-    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(printed))).first()
-    return count <= most and size <= MAX_BROADCAST_BYTES
+    return count <= most and size <= MAX_BROADCAST_BYTES and largest <= per_key
 
 
 def spread(rows: DataFrame) -> DataFrame:
