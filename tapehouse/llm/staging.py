@@ -4,8 +4,10 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Mapping, Sequence
+from importlib.util import find_spec
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,17 +30,29 @@ def prepare_workers(spark: SparkSession) -> None:
     """Keep the batches sent to Python small, and let the executors import this library."""
     spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
     application = spark.sparkContext.applicationId
-    package = Path(tapehouse.__file__).parent
-    if application in _supplied_applications or not package.is_dir():
-        return
-    content = io.BytesIO()
+    if application not in _supplied_applications and not _workers_have_library(spark):
+        _ship_library(spark)
+    _supplied_applications.add(application)
+
+
+def _workers_have_library(spark: SparkSession) -> bool:
+    name = tapehouse.__name__
+
+    @F.arrow_udf("boolean")
+    def is_installed(_: pa.Array) -> pa.Array:
+        return pa.array([find_spec(name) is not None])
+
+    return spark.range(0, 1, 1, 1).select(is_installed("id")).first()[0]
+
+
+def _ship_library(spark: SparkSession) -> None:
+    package, content = Path(tapehouse.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
     path = f"{scratch.new_folder(spark, 'library')}.zip"
     files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
-    _supplied_applications.add(application)
 
 
 def staged(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
