@@ -2,7 +2,7 @@
 
 Bootstrapping follows Agichtein and Gravano, "Snowball" (2000). A pattern is the wording around an
 identifier together with its rough shape, such as `call me on <number>`. Patterns and distinct
-identifiers form a bipartite graph. In each round, a pattern's confidence is the summed confidence
+identifiers form a bipartite graph. In each pass, a pattern's confidence is the summed confidence
 of its identifiers of one kind over the number of all its identifiers, and an unknown identifier
 takes the confidence of its best pattern. Copies of a text add no edge, and so prove nothing.
 """
@@ -27,7 +27,7 @@ def find_pii(
     docs: DataFrame,
     seeds: DataFrame | None = None,
     *,
-    rounds: int = 3,
+    passes: int = 3,
     min_support: int = 3,
     min_confidence: float = 0.6,
 ) -> DataFrame:
@@ -53,7 +53,7 @@ def find_pii(
         known = bootstrap(
             mentions.select("value", F.explode("patterns").alias("pattern")),
             certain,
-            rounds,
+            passes,
             min_support,
             min_confidence,
         )
@@ -68,18 +68,18 @@ def find_pii(
 
 
 def bootstrap(
-    edges: DataFrame, seeds: DataFrame, rounds: int, min_support: int, min_confidence: float
+    edges: DataFrame, seeds: DataFrame, passes: int, min_support: int, min_confidence: float
 ) -> DataFrame:
     """From `edges (value, pattern)` and `seeds (value, kind)`, each known value's kind.
 
-    The result has `value`, `kind` and `confidence`. The rounds end early if one finds nothing new.
+    The result has `value`, `kind` and `confidence`. A pass that finds nothing new is the last.
     """
     edges = materialize(edges.distinct())
     reach = edges.groupBy("pattern").agg(F.count("*").alias("reach"))
     seeds = seeds.groupBy("value").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence"))
     known = materialize(seeds)
     count = known.count()
-    for _ in range(rounds):
+    for _ in range(passes):
         trusted = materialize(
             lookup_join(edges, known, ["value"], spread_by="pattern", how="inner")
             .groupBy("pattern", "kind")

@@ -98,8 +98,11 @@ def with_findings(
     tag = _unused_name()
     others = F.struct(*(name for name in findings.columns if name not in on))
     tagged = findings.select(*(F.col(name).alias(tag + name) for name in on), others.alias(tag))
-    matches = [value.eqNullSafe(F.col(tag + name)) for name, value in on.items()]
-    return with_fields(rows.join(tagged, matches, how), derive(F.col(tag))).drop(*tagged.columns)
+    # As columns of their own, the keys don't drag what they are computed from through the shuffle.
+    keys = {f"{tag}_{name}": value for name, value in on.items()}
+    matches = [F.col(f"{tag}_{name}").eqNullSafe(F.col(tag + name)) for name in on]
+    joined = rows.withColumns(keys).join(tagged, matches, how)
+    return with_fields(joined, derive(F.col(tag))).drop(*keys, *tagged.columns)
 
 
 def with_offset(

@@ -12,7 +12,13 @@ from hypothesis import strategies as st
 
 from tapehouse.llm import jobs, pii, pii_mentions
 from tests.building import by_key, frame, records, tuples
-from tests.llm.building import DOCUMENTS, documents, keeps_clashing_columns, with_clashing_columns
+from tests.llm.building import (
+    DOCUMENTS,
+    documents,
+    executed_plan,
+    keeps_clashing_columns,
+    with_clashing_columns,
+)
 
 CARD = "4111 1111-1111 1111"
 
@@ -76,7 +82,7 @@ def test_patterns_find_unseen_identifiers_that_teach_further_patterns(spark, lar
     texts += [f"Order no. 88100{number} has shipped" for number in range(20)]
     texts += ["Order no. +1 202 555 0100 has shipped"] * 50
     docs = documents(spark, texts)
-    assert learned(pii.find_pii(docs, rounds=1)) == {("phone", number) for number in local}
+    assert learned(pii.find_pii(docs, passes=1)) == {("phone", number) for number in local}
     assert learned(pii.find_pii(docs)) == {("phone", number) for number in [*local, "555 0199"]}
 
 
@@ -112,6 +118,12 @@ def test_odd_rows_and_overlapping_spans(spark):
     assert all(map(keeps_clashing_columns, found.values()))
 
 
+def test_texts_are_not_shuffled_for_a_result_without_them(spark, large_plans):
+    docs = spark.range(3).selectExpr("id as doc_id", "string(id) as text")
+    plan = executed_plan(pii.find_pii(docs, passes=0).drop("text"))
+    assert "SortMergeJoin" in plan and "text#" not in plan
+
+
 def test_the_job_digests_the_fixed_format_spans_of_the_sample(spark, sample_dir):
     texts = dict(tuples(jobs.read(spark, sample_dir, "documents"), "doc_id", "text"))
     for row in records(jobs.personal_data(spark, sample_dir)):
