@@ -110,7 +110,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the probability that it is of good quality, and the verdict at 0.7."""
+    """Per document, the probability that it is of good quality, and its label at 0.7."""
     docs = read(spark, data_dir, "documents")
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     scored = quality_model(spark, docs, data_dir).score(docs)
@@ -146,3 +146,20 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     index = neighbours.build_index(embeddings)
     visits, recall = index.calibrate(queries, 20)
     return index.search(queries, 20, visits).withColumn("calibrated_recall", F.lit(recall))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        license_scan,
+        personal_data,
+        document_languages,
+        quality_scores,
+        deduplicated_lines,
+        near_duplicate_groups,
+        embedding_duplicates,
+        nearest_neighbours,
+        source_mix,
+        piece_encoding,
+    )
+}

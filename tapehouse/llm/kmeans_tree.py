@@ -11,7 +11,7 @@ from itertools import count
 
 import numpy as np
 
-_LLOYD_ROUNDS = 12
+_LLOYD_STEPS = 12
 _MAX_DEPTH = 12
 
 
@@ -80,7 +80,7 @@ def _nearest(rows: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 def _kmeans(rows: np.ndarray, clusters: int, random: np.random.Generator) -> list[np.ndarray]:
     """The non-empty clusters that Lloyd's algorithm finds."""
     centroids = rows[random.permutation(len(rows))[:clusters]]
-    for _ in range(_LLOYD_ROUNDS):
+    for _ in range(_LLOYD_STEPS):
         nearest = _nearest(rows, centroids)
         groups = [rows[nearest == place] for place in np.unique(nearest)]
         centroids = np.stack([group.mean(axis=0) for group in groups])

@@ -1,6 +1,5 @@
 """The corpus jobs against their SQL definitions, and on empty tables."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -8,14 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tapehouse.llm import jobs, jobs_sql
+from tapehouse.llm.__main__ import main
+from tapehouse.llm.jobs import JOBS
 from tests.comparing import assert_same_rows, run_sql
 
-JOBS = [
-    job
-    for _, job in inspect.getmembers(jobs, inspect.isfunction)
-    if list(inspect.signature(job).parameters) == ["spark", "data_dir"]
-]
-
 
 @pytest.mark.parametrize("job", [jobs.embedding_duplicates, jobs.near_duplicate_groups])
 def test_job_matches_its_definition(spark, sample_dir, job):
@@ -27,5 +22,12 @@ def test_every_job_accepts_empty_tables(spark, sample_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet", "embeddings.parquet"):
         pq.write_table(pq.read_schema(Path(sample_dir, name)).empty_table(), tmp_path / name)
     with ThreadPoolExecutor(5) as pool:
-        results = pool.map(lambda job: job(spark.newSession(), str(tmp_path)).collect(), JOBS)
-    assert list(results) == [[]] * 10
+        results = pool.map(lambda job: job(spark.newSession(), str(tmp_path)), JOBS.values())
+        assert list(pool.map(lambda rows: rows.collect(), results)) == [[]] * 10
+
+
+def test_the_command_line_writes_the_licences_of_the_sample(spark, sample_dir, tmp_path):
+    main(["license_scan", sample_dir, f"{tmp_path}/found"])
+    licensed = spark.read.parquet(f"{tmp_path}/found").where("dice = 1").select("doc_id")
+    worded = "SELECT doc_id FROM documents WHERE regexp_matches(text, '(?i)licen[cs]e|rights')"
+    assert_same_rows(licensed.toArrow(), run_sql(sample_dir, worded))

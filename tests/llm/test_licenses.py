@@ -66,7 +66,7 @@ def test_notices_headers_and_whole_licence_texts(spark):
         f"/*\n{header}\n */\n\nint main() {{}}\n" + "call();\n" * 300: ["BSD-3-Clause"],
         f"MIT License\n\nCopyright 2026 Made Up\n\n{longest['MIT']}": ["MIT"],
         "Released under the MIT License.\n# SPDX-License-Identifier: GPL-2.0": ["GPL-2.0", "MIT"],
-        "The driver lost the license under the seat.": [],
+        "The pilot lost the license under the seat.": [],
         "Licensed under the Imaginary License.": [],
     }
     assert [list(found) for found in scanned(spark, list(cases))] == list(cases.values())
