@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from tapehouse.llm import arrays, staging
 from tapehouse.llm.tiles import Tile, with_links
 from tapehouse.scale.joins import lookup_join, narrowed
-from tapehouse.scale.ranks import first_by
 from tapehouse.scale.scratch import materialize
+from tapehouse.scale.sizing import fits_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def similar_documents(
     def build() -> DataFrame:
         screened_share = min(float(_SCREEN_MARGIN * (1 - similarity)), 1.0)
         profiles = materialize(_with_shingles(texts, shingle_words, screened_share))
-        documents = materialize(first_by(profiles.drop("shingles"), ["id"], ["text_hash"]))
+        documents = materialize(_documents(profiles))
         classes = materialize(_equal_sets(documents))
         viable = materialize(_viable(classes, profiles, similarity))
         chosen = narrowed(texts, viable, ["id"]).join(viable, ["id", "text_hash"])
@@ -108,7 +108,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of `docs`, without those that `similar_documents` connects to a lesser id."""
     found = similar_documents(docs, shingle_words, threshold)
-    later = found.where(F.col("doc_id") != F.col("component_id"))
+    later = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    if fits_broadcast(later):
+        later = F.broadcast(later)
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
@@ -140,8 +142,15 @@ def _with_shingles(texts: DataFrame, width: int, share: float = 1.0) -> DataFram
     return staging.with_fields(texts, shingle_set("text")).drop("text")
 
 
+def _documents(profiles: DataFrame) -> DataFrame:
+    """Per id, its text of least hash and the number of its `rows`."""
+    chosen = F.min(F.struct("text_hash", "size", "digest")).alias("chosen")
+    per_id = profiles.groupBy("id").agg(chosen, F.count("*").alias("rows"))
+    return per_id.select("id", "rows", "chosen.*")
+
+
 def _equal_sets(documents: DataFrame) -> DataFrame:
-    """Per non-empty set, its first document and the number of `copies`."""
+    """Per non-empty set, its first document and the number of documents, `copies`."""
     return (
         documents.where(F.col("size") > 0)
         .groupBy("digest", "size")
@@ -149,6 +158,7 @@ def _equal_sets(documents: DataFrame) -> DataFrame:
             F.min("id").alias("id"),
             F.min_by("text_hash", "id").alias("text_hash"),
             F.count("*").alias("copies"),
+            F.sum("rows").alias("rows"),
         )
     )
 
@@ -163,20 +173,21 @@ def _viable(classes: DataFrame, profiles: DataFrame, similarity: Fraction) -> Da
     """The classes, without those proven to have too many shingles of their own for any link.
 
     Unshared shingles in a part of the hash range are a lower bound on all unshared ones. That is
-    proof enough for most documents, whose other shingles then never have to be shuffled.
+    proof enough for most documents, whose other shingles then never have to be shuffled. It is no
+    proof for a class of several rows, where one id may have several texts.
     """
     unshared = (
-        profiles.join(classes, ["id", "text_hash"], "left_semi")
-        .select("id", F.explode("shingles").alias("shingle"))
+        profiles.select("id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("id").alias("id"), F.count("*").alias("frequency"))
         .where(F.col("frequency") == 1)
         .groupBy("id")
         .agg(F.count("*").alias("unshared"))
     )
+    may_overlap = F.col("size") - F.zeroifnull("unshared") >= _least_overlap(similarity)
     return (
         classes.join(unshared, "id", "left")
-        .where(F.col("size") - F.zeroifnull("unshared") >= _least_overlap(similarity))
+        .where(may_overlap | (F.col("rows") > 1))
         .select("id", "text_hash", "copies")
     )
 

@@ -89,6 +89,13 @@ def test_subsets_are_chosen_where_lists_are_long_and_prefixes_short(spark):
     assert boundary(list_length=5000, sets_per_size=10) == 0
 
 
+def test_the_other_texts_of_a_repeated_id_hide_no_link(spark):
+    texts = [prose(random.Random(seed), 200) for seed in range(4)]
+    rows = [*((9, text) for text in texts), *((n, f"{text} end") for n, text in enumerate(texts))]
+    found = jaccard.similar_documents(frame(spark, DOCUMENTS, rows))
+    assert tuples(found, "n_links") == [(0,), (0,), (0,), (1,), (1,)]
+
+
 def test_dropping_keeps_the_first_of_a_group_and_all_columns(spark):
     rows = [(2, "a b c"), (1, "A b  c"), (1, "A b  c"), (None, "a b c"), (3, None), (4, None)]
     kept = jaccard.drop_near_duplicates(with_clashing_columns(frame(spark, DOCUMENTS, rows)))
