@@ -89,6 +89,12 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets(lengths), pa.int32()), values)
 
 
+def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of `values` between consecutive bounds, without copying them."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """One struct column from equally long fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

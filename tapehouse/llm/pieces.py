@@ -12,12 +12,13 @@ are treated as ordinary pieces.
 
 import math
 import os
-import re
 from array import array
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Hashable
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
+from sys import getsizeof
+from weakref import WeakMethod
 
 import ahocorasick
 import numpy as np
@@ -34,9 +35,10 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE = "▁"
 _ID_BYTES = 4
-_CACHED_STEPS = 1 << 17
-_CACHE_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 160
+_PAIR_BITS = 22
+_WORD_CACHE_BYTES = 64 << 20
+_STEP_CACHE_BYTES = 32 << 20
+_DICT_ENTRY_BYTES = 48
 
 
 def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -95,22 +97,27 @@ class PieceModel:
         self._scores = {piece: model.get_score(n) for piece, n in self._ids.items()}
         self._byte_ids = [n for n in range(len(model)) if model.is_byte(n)]
         self._is_unigram = _has_lattice(model)
-        self._may_follow = lru_cache(_CACHED_STEPS)(self._stay_apart)
-        self._encoded_words = _WordCache(self._encode_word)
+        self._spelled = ["", *map(model.id_to_piece, range(len(model)))]
+        self._allowed_steps = _Cache(self._is_allowed, _STEP_CACHE_BYTES)
+        self._encoded_words = _Cache(self._encode_word, _WORD_CACHE_BYTES)
 
     def __reduce__(self) -> tuple:
         return PieceModel, (self._content,)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        cut, ids_of = self._word_pattern.findall, self._encoded_words.__getitem__
-        packed = [
-            b"".join(map(ids_of, cut(self._model.normalize(text)))) if text else b""
-            for text in texts.to_pylist()
-        ]
-        bounds = pa.array(arrays.offsets([len(ids) // _ID_BYTES for ids in packed]), pa.int32())
-        values = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(bounds, values, mask=texts.is_null())
+        """The ids of each text. Each distinct word is encoded once."""
+        normalised = [self._model.normalize(text or "") for text in texts.to_pylist()]
+        points = _code_points("".join(normalised))
+        text_bounds = arrays.offsets(list(map(len, normalised)))
+        word_bounds = self._word_bounds(points, text_bounds)
+        words = arrays.as_binaries(points, word_bounds).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        packed = list(map(self._encoded_words.__getitem__, distinct))
+        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // _ID_BYTES
+        of_distinct = arrays.as_lists(np.frombuffer(b"".join(packed), np.int32), lengths)
+        ids = of_distinct.take(words.indices)
+        bounds = ids.offsets.take(np.searchsorted(word_bounds, text_bounds))
+        return pa.ListArray.from_arrays(bounds, ids.values, mask=texts.is_null())
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -124,32 +131,44 @@ class PieceModel:
         ]
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
-    def _encode_word(self, word: str) -> bytes:
+    def _word_bounds(self, points: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """Cut wherever no piece holds the two characters. A run of unknown ones is one word."""
+        is_known, is_in_a_piece = self._character_tables
+        known = is_known[points]
+        is_bound = np.ones(len(points) + 1, bool)
+        is_bound[1:-1] = (known[1:] != known[:-1]) | (known[1:] & ~is_in_a_piece[_pairs(points)])
+        is_bound[text_bounds] = True
+        return np.flatnonzero(is_bound)
+
+    def _encode_word(self, points: bytes) -> bytes:
+        word = points.decode("utf-32-le")
         if word[0] in self._ids:
-            ids = [self._ids[piece] for piece in self._best_path(word)]
+            ids = self._best_path(word)
         elif self._byte_ids:
             ids = [self._byte_ids[byte] for byte in word.encode()]
         else:
             ids = [self._model.unk_id()]
         return array("i", ids).tobytes()
 
-    def _best_path(self, word: str) -> list[str]:
-        best = [0.0] + [-math.inf] * len(word)
-        last = [""] * len(best)
-        for index, (piece, score) in self._automaton.iter(word):
-            end = index + 1
-            start = end - len(piece)
-            total = best[start] + score
-            if total > best[end] and (self._is_unigram or self._may_follow(last[start], piece)):
+    def _best_path(self, word: str) -> list[int]:
+        """Viterbi. Pieces are numbered by their id plus one here, and 0 is the word's start."""
+        is_free, allowed, count = self._is_unigram, self._allowed_steps, len(self._spelled)
+        # The entry after the last character, at index -1, stands for the place before the first.
+        best = [-math.inf] * len(word) + [0.0]
+        last = [0] * len(best)
+        for end, (piece, length, score) in self._automaton.iter(word):
+            total = best[end - length] + score
+            if total > best[end] and (is_free or allowed[last[end - length] * count + piece]):
                 best[end], last[end] = total, piece
-        path, end = [], len(word)
-        while last[end]:
-            path.append(last[end])
-            end -= len(last[end])
+        path, end = [], len(word) - 1
+        while piece := last[end]:
+            path.append(piece - 1)
+            end -= len(self._spelled[piece])
         return path[::-1]
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether BPE turns the text of two pieces into these two. `left` is empty at the start."""
+    def _is_allowed(self, step: int) -> bool:
+        """Whether BPE turns the text of a step's two pieces into just these two."""
+        left, right = (self._spelled[piece] for piece in divmod(step, len(self._spelled)))
         symbols = list(left + right)
         while scores := [self._scores.get(a + b, -math.inf) for a, b in pairwise(symbols)]:
             if (highest := max(scores)) == -math.inf:
@@ -162,17 +181,20 @@ class PieceModel:
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
         for piece, score in self._scores.items():
-            automaton.add_word(piece, (piece, score if self._is_unigram else 0.0))
+            output = self._ids[piece] + 1, len(piece), score if self._is_unigram else 0.0
+            automaton.add_word(piece, output)
         automaton.make_automaton()
         return automaton
 
     @cached_property
-    def _word_pattern(self) -> re.Pattern:
-        """Cuts a text where no piece can cross: at unknown characters, and mostly before spaces."""
-        letters = re.escape("".join(p for p in self._ids if len(p) == 1 and p != _SPACE))
-        if any(_SPACE in piece.lstrip(_SPACE) for piece in self._ids):
-            return re.compile(f"[{_SPACE}{letters}]+|[^{_SPACE}{letters}]+")
-        return re.compile(f"{_SPACE}+[{letters}]*|[{letters}]+|[^{_SPACE}{letters}]+")
+    def _character_tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """Which characters are pieces, and which pairs may lie in one. A collision loses a cut."""
+        is_known = np.zeros(arrays.UNICODE_SIZE, bool)
+        is_known[[ord(piece) for piece in self._ids if len(piece) == 1]] = True
+        inner = {a + b for piece in self._ids for a, b in pairwise(piece)}
+        is_in_a_piece = np.zeros(1 << _PAIR_BITS, bool)
+        is_in_a_piece[_pairs(_code_points("".join(inner)))[::2]] = True
+        return is_known, is_in_a_piece
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -185,6 +207,15 @@ class PieceModel:
         return pa.array(spellings, pa.binary())
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _pairs(points: np.ndarray) -> np.ndarray:
+    """A slot for each two neighbouring characters. Pairs below U+0800 have one of their own."""
+    return ((points[:-1] << _PAIR_BITS // 2) + points[1:]) & (1 << _PAIR_BITS) - 1
+
+
 def _has_lattice(model: SentencePieceProcessor) -> bool:
     """Whether this is a unigram model. Only those can list alternative encodings."""
     try:
@@ -194,17 +225,17 @@ def _has_lattice(model: SentencePieceProcessor) -> bool:
     return True
 
 
-class _WordCache(dict):
-    """Encoded words. It starts afresh when it holds `_CACHE_BYTES`, however long the words are."""
+class _Cache(dict):
+    """The results of a method. It starts afresh at a size in bytes, whatever its keys are."""
 
-    def __init__(self, encode_word: Callable[[str], bytes]):
-        self._encode_word = encode_word
-        self._bytes = 0
+    def __init__(self, compute: Callable, max_bytes: int):
+        # Without a cycle to its owner, a worker frees the cache as soon as it drops the model.
+        self._compute, self._max_bytes, self._bytes = WeakMethod(compute), max_bytes, 0
 
-    def __missing__(self, word: str) -> bytes:
-        if self._bytes > _CACHE_BYTES:
+    def __missing__(self, key: Hashable):
+        if self._bytes > self._max_bytes:
             self.clear()
             self._bytes = 0
-        ids = self[word] = self._encode_word(word)
-        self._bytes += _BYTES_PER_ENTRY + 2 * len(word) + len(ids)
-        return ids
+        value = self[key] = self._compute()(key)
+        self._bytes += _DICT_ENTRY_BYTES + getsizeof(key) + getsizeof(value)
+        return value

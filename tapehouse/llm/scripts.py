@@ -62,12 +62,11 @@ class Words(NamedTuple):
         edges = np.flatnonzero(arrays.run_starts(scripts))
         is_word = scripts[edges] > 0
         starts, lengths = edges[is_word], np.diff(edges, append=len(points))[is_word]
-        content = [None, *map(pa.py_buffer, (4 * arrays.offsets(lengths), points[scripts > 0]))]
-        coded = pa.Array.from_buffers(pa.large_binary(), len(starts), content).dictionary_encode()
+        coded = arrays.as_binaries(points[scripts > 0], arrays.offsets(lengths)).dictionary_encode()
         per_text = np.diff(np.searchsorted(starts, text_starts), append=len(starts))
         rows = np.repeat(np.arange(len(texts)), per_text)
-        within = starts - text_starts[rows]
-        return cls(rows, within, lengths, scripts[starts], coded.indices.to_numpy(), coded.dictionary)
+        within, spellings = starts - text_starts[rows], coded.indices.to_numpy()
+        return cls(rows, within, lengths, scripts[starts], spellings, coded.dictionary)
 
     def ngrams(self) -> tuple[np.ndarray, np.ndarray]:
         """The hashed n-grams of the vocabulary, lowered and with a blank at both ends of a word.
