@@ -25,7 +25,7 @@ from tapehouse.scale.scratch import materialize
 _SUFFIX = ["pos", "end", "head", "rank", "size", "parted_at"]
 _PAST_THE_END = -1
 
-# A group is never worth splitting up to this size, or up to twice the share of one task.
+# A group is never worth splitting up to this size, or up to the share of one task.
 _SMALL_GROUP = 256
 
 
@@ -44,10 +44,11 @@ def sort_suffixes(symbols: DataFrame) -> DataFrame:
         count, largest, last = tied.agg(F.count("*"), F.max("size"), F.max("next")).first()
         if not count:
             return reduce(lambda a, b: a.union(b), finished)
-        if largest > max(_SMALL_GROUP, 2 * count / sizing.shuffle_tasks(symbols.sparkSession)):
-            parted = _part_crowded_groups(tied, math.isqrt(last + 2))
-        else:
-            parted = _part_groups(tied)
+        limit = max(_SMALL_GROUP, count // sizing.shuffle_tasks(symbols.sparkSession))
+        parted = _part_groups(tied.where(F.col("size") <= limit))
+        if largest > limit:
+            crowded = tied.where(F.col("size") > limit)
+            parted = parted.unionByName(_part_crowded_groups(crowded, math.isqrt(last + 2)))
         depth *= 2
         moved = {
             "rank": F.col("rank") + F.col("offset"),
