@@ -87,9 +87,11 @@ def plan_mix(
     shuffled = Window.partitionBy("shard").orderBy(
         F.xxhash64("turn", "shard"), "number", "doc_id", "epoch"
     )
+    # All blocks unfold from one row, so Spark would take them for small enough to broadcast.
+    blocks = _dealt_blocks(sources, shard_blocks, seed).hint("merge")
     draws = (
         _blocked(documents, block_words, seed)
-        .join(_dealt_blocks(sources, shard_blocks, seed), ["number", "block"])
+        .join(blocks, ["number", "block"])
         .withColumn("position", F.row_number().over(shuffled) - 1)
     )
     return Mix(

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from statistics import pvariance
 
@@ -53,7 +54,8 @@ def test_sources_reach_their_capped_targets_and_reruns_agree(spark, either_plan)
     assert sorted(positions) == list(range(math.ceil(sum(targets.values()) / 1200)))
     assert all(sorted(places) == list(range(len(places))) for places in positions.values())
     assert tuples(mixing.plan_mix(docs.repartition(3), [5, 2, 1], **options).draws) == draws
-    assert not any(name in executed_plan(mix.draws) for name in ("Python", "Arrow", "Cartesian"))
+    unwanted = "Python|Arrow|Cartesian|BroadcastHashJoin.* block#"
+    assert not re.search(unwanted, executed_plan(mix.draws))
 
 
 def test_the_tree_deals_every_block_once_to_equal_and_well_mixed_shards(spark):
