@@ -24,6 +24,7 @@ from tapehouse.llm.vectors import as_matrix, checked_vectors, row_products, wide
 from tapehouse.scale.joins import lookup_join
 from tapehouse.scale.ranks import top
 from tapehouse.scale.scratch import materialize, short_lived_stages
+from tapehouse.scale.sizing import spread
 
 _BLOCK_QUERIES = 2048
 _MATRIX_CELLS = 1 << 20
@@ -113,7 +114,7 @@ class Index:
         def score(asked: pa.Table, stored: pa.Table) -> pa.Table:
             return _best_in_shard(asked, stored, k, width)
 
-        probes = materialize(queries.select("id", "vector", F.inline(route("vector"))))
+        probes = materialize(spread(queries).select("id", "vector", F.inline(route("vector"))))
         blocks = F.ceil(F.count("*") / _BLOCK_QUERIES).alias("blocks")
         demand = materialize(probes.groupBy("shard").agg(blocks))
         asked = lookup_join(probes, demand, ["shard"], spread_by="id", how="inner")
