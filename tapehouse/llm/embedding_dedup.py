@@ -3,7 +3,8 @@
 Unit vectors are turned onto their principal axes, so that the leading dimensions carry the most of
 any cosine. Two tiles are multiplied a few dimensions at a time. What the remaining dimensions can
 add is at most the product of the two suffix norms, and a pair is dropped as soon as that can't
-lift it to the threshold. The pairs that are left get their cosine from the original vectors.
+lift it to the threshold. Of the pairs that are left, those within rounding of the threshold get
+their cosine from the original vectors.
 
 Tiles are ranges of the angle to the first axis, and tiles too far apart in it never meet. Beyond
 that no pair is skipped, so on evenly spread vectors the work grows with the square of their number.
@@ -160,16 +161,18 @@ def _compare(
     first_norms, second_norms = (np.sqrt(np.cumsum(m * m, axis=1)[:, -1]) for m in (first, second))
     for start in range(0, len(first), _BLOCK_ROWS):
         skipped = start if a is b else 0
-        rows, columns = open_pairs(
+        rows, columns, rough = open_pairs(
             [part[start : start + _BLOCK_ROWS] for part in first_parts],
             [part[skipped:] for part in second_parts],
             threshold - _SLACK,
         )
-        if len(rows):
-            rows, columns = rows + start, columns + skipped
-            products = row_products(first, second, rows, columns)
-            linked = products / (first_norms[rows] * second_norms[columns]) >= threshold
-            yield rows[linked], columns[linked]
+        rows, columns = rows + start, columns + skipped
+        linked = rough >= threshold + _SLACK
+        if len(close := np.flatnonzero(~linked)):
+            products = row_products(first, second, rows[close], columns[close])
+            norms = first_norms[rows[close]] * second_norms[columns[close]]
+            linked[close] = products / norms >= threshold
+        yield rows[linked], columns[linked]
 
 
 def _bounded_parts(turned: np.ndarray) -> list[np.ndarray]:
@@ -185,8 +188,11 @@ def _bounded_parts(turned: np.ndarray) -> list[np.ndarray]:
 
 def open_pairs(
     first: list[np.ndarray], second: list[np.ndarray], least: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows whose upper bound on the cosine stays at `least` through all the parts."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of rows whose upper bound on the cosine stays at `least` through all the parts.
+
+    Returns their places in `first` and in `second`, and their cosines in single precision.
+    """
     parts = zip(first, second, strict=True)
     sums = np.float32(0)
     for a, b in parts:
@@ -202,4 +208,4 @@ def open_pairs(
         sums = sums + np.einsum("ij,ij->i", a[rows, :-1], b[columns, :-1])
         is_open = sums + a[rows, -1] * b[columns, -1] >= least
         rows, columns, sums = rows[is_open], columns[is_open], sums[is_open]
-    return rows, columns
+    return rows, columns, sums

@@ -37,6 +37,16 @@ def test_odd_vectors_and_a_cosine_exactly_at_the_threshold(spark):
     ]
 
 
+def test_cosines_that_single_precision_cannot_tell_from_the_threshold(spark):
+    rng = np.random.default_rng(0)
+    centre, *sideways = np.linalg.qr(rng.normal(size=(11, 11)))[0]
+    cosines = [0.9 + sign * gap for gap in (1e-12, 1e-9, 1e-6, 1e-3, 1e-2) for sign in (1, -1)]
+    around = [c * centre + math.sqrt(1 - c * c) * s for c, s in zip(cosines, sideways, strict=True)]
+    found = embedding_dedup.similar_vectors(embeddings(spark, list(enumerate([centre, *around]))))
+    expected = [5, *(int(cosine > 0.9) for cosine in cosines)]
+    assert tuples(found, "vec_id", "n_links") == list(enumerate(expected))
+
+
 def test_the_first_axis_is_the_strongest_and_the_axes_are_a_rotation(spark):
     staging.prepare_workers(spark)
     stretched = np.random.default_rng(0).normal(size=(300, 4)) * [1, 1, 9, 1]
