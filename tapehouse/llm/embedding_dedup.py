@@ -8,6 +8,7 @@ their cosine from the original vectors.
 
 Tiles are ranges of the angle to the first axis, and tiles too far apart in it never meet. Beyond
 that no pair is skipped, so on evenly spread vectors the work grows with the square of their number.
+A tile is shuffled once for each tile that it meets, so tiles are as few as keep all tasks busy.
 """
 
 import math
@@ -26,8 +27,12 @@ from tapehouse.llm.vectors import as_matrix, checked_vectors, row_products, wide
 from tapehouse.scale.joins import lookup_join
 from tapehouse.scale.ranks import numbered
 from tapehouse.scale.scratch import materialize
+from tapehouse.scale.sizing import shuffle_tasks
 
-_TILE_VALUES = 1 << 18
+_MIN_TILE_VALUES = 1 << 18
+_MAX_TILE_VALUES = 1 << 21
+_MAX_TILE_ROWS = 1 << 15
+_PAIRS_PER_TASK = 2
 _BLOCK_ROWS = 64
 _BOUND_CHECKS = 4
 
@@ -48,12 +53,14 @@ def similar_vectors(
     non-finite component, links with nothing. Shorter vectors count as filled up with zeros. Rows
     without an id are left out, and rows that share an id are one vector, the least usable one.
 
-    `tile_rows` doesn't change the result. By default a tile holds 2 MB.
+    `tile_rows` doesn't change the result. By default it is chosen by `rows_per_tile`.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be in (0, 1]")
     spark = embeddings.sparkSession
     staging.prepare_workers(spark)
+    [(_, given_type)] = embeddings.select("embedding").dtypes
+    number = "float" if given_type == "array<float>" else "double"
 
     def build() -> DataFrame:
         digest = F.when(F.isnotnull("vector"), F.array(F.xxhash64("vector"), F.hash("vector")))
@@ -65,10 +72,11 @@ def similar_vectors(
         )
         width = widest(distinct)
         axes = spark.sparkContext.broadcast(principal_axes(distinct, width))
-        tiled = materialize(_in_tiles(distinct, axes, tile_rows or max(_TILE_VALUES // width, 1)))
+        rows = tile_rows or rows_per_tile(distinct.count(), width, shuffle_tasks(spark))
+        tiled = materialize(_in_tiles(distinct, axes, rows))
         linked = with_links(
             distinct.drop("vector"),
-            _packed(tiled, width),
+            _packed(tiled, width, number),
             _tile_pairs(tiled, math.acos(threshold) + _SLACK),
             partial(_compare, axes=axes, threshold=threshold),
         )
@@ -86,6 +94,13 @@ def similar_vectors(
     return staging.staged(spark, build)
 
 
+def rows_per_tile(count: int, width: int, tasks: int) -> int:
+    """The tile size that gives each of the `tasks` two pairs of tiles, within 16 MB of doubles."""
+    tiles = math.ceil(math.sqrt(2 * _PAIRS_PER_TASK * tasks))
+    rows = max(math.ceil(count / tiles), _MIN_TILE_VALUES // width)
+    return max(min(rows, _MAX_TILE_VALUES // width, _MAX_TILE_ROWS), 1)
+
+
 def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     """The principal axes of all unit vectors as columns, strongest first.
 
@@ -139,24 +154,28 @@ def _tile_pairs(tiled: DataFrame, reach: float) -> DataFrame:
     return reached.select("left", F.explode(F.sequence("left", "last")).alias("right"))
 
 
-def _packed(tiled: DataFrame, width: int) -> DataFrame:
+def _packed(tiled: DataFrame, width: int, number: str) -> DataFrame:
+    """One row per tile, with its vectors end to end in the `number` type that they came in."""
+
     def pack(members: pa.Table) -> pa.Table:
         content = {
             "ids": members["id"].to_numpy(),
             "copies": members["copies"].to_numpy(),
-            "values": _rescaled(as_matrix(members["vector"], width)).reshape(-1),
+            "values": pa.array(as_matrix(members["vector"], width).reshape(-1)).cast(number),
         }
         lists = {name: arrays.as_lists(values, [len(values)]) for name, values in content.items()}
         return pa.table({"tile": members["tile"][:1], **lists})
 
-    ddl = "tile long, ids array<long>, copies array<long>, values array<double>"
+    ddl = f"tile long, ids array<long>, copies array<long>, values array<{number}>"
     return tiled.groupBy("tile").applyInArrow(pack, ddl)
 
 
 def _compare(
     a: Tile, b: Tile, axes: Broadcast, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    first, second = (tile["values"].reshape(len(tile["ids"]), -1) for tile in (a, b))
+    first, second = (
+        _rescaled(tile["values"].reshape(len(tile["ids"]), -1).astype(float)) for tile in (a, b)
+    )
     first_parts, second_parts = (_bounded_parts(_units(m) @ axes.value) for m in (first, second))
     first_norms, second_norms = (np.sqrt(np.cumsum(m * m, axis=1)[:, -1]) for m in (first, second))
     for start in range(0, len(first), _BLOCK_ROWS):

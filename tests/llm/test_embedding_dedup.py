@@ -47,6 +47,18 @@ def test_cosines_that_single_precision_cannot_tell_from_the_threshold(spark):
     assert tuples(found, "vec_id", "n_links") == list(enumerate(expected))
 
 
+@pytest.mark.parametrize("width", [1, 64, 4096])
+def test_tiles_grow_with_the_table_up_to_a_bound(width):
+    sizes = [embedding_dedup.rows_per_tile(10**power, width, tasks=16) for power in range(13)]
+    assert sizes == sorted(sizes) and sizes[0] >= 1
+    assert sizes[-1] * width * 8 <= 16 << 20
+
+
+def test_twice_the_vectors_make_no_more_tiles_until_these_are_full():
+    sizes = [embedding_dedup.rows_per_tile(count, 64, tasks=16) for count in (80_000, 160_000)]
+    assert sizes == [10_000, 20_000]
+
+
 def test_the_first_axis_is_the_strongest_and_the_axes_are_a_rotation(spark):
     staging.prepare_workers(spark)
     stretched = np.random.default_rng(0).normal(size=(300, 4)) * [1, 1, 9, 1]
