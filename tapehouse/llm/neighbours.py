@@ -3,6 +3,7 @@
 The tree is fitted on a bounded sample, and every row is then filed under a leaf. Neighbouring
 leaves share a shard of bounded size, and a crowded leaf is spread over several. A query's traversal
 names the leaves to visit; each task scores one block of queries against one shard.
+A query is shuffled once per shard and a shard once per block, so both grow with the table.
 """
 
 import math
@@ -24,9 +25,12 @@ from tapehouse.llm.vectors import as_matrix, checked_vectors, row_products, wide
 from tapehouse.scale.joins import lookup_join
 from tapehouse.scale.ranks import top
 from tapehouse.scale.scratch import materialize, short_lived_stages
-from tapehouse.scale.sizing import spread
+from tapehouse.scale.sizing import shuffle_tasks, spread
 
-_BLOCK_QUERIES = 2048
+_PAGE_ROWS = 1 << 13
+_MAX_SHARD_ROWS = 1 << 16
+_MAX_SHARD_VALUES = 1 << 22
+_SHARD_ROWS_PER_QUERY = 4
 _MATRIX_CELLS = 1 << 20
 _WIDENING = 1.1
 
@@ -70,6 +74,7 @@ class Index:
     entries: DataFrame
     layout: Broadcast
     width: int
+    block_queries: int
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """For `queries (vec_id, embedding)`, the best `k` rows in their first `visits` leaves.
@@ -115,7 +120,7 @@ class Index:
             return _best_in_shard(asked, stored, k, width)
 
         probes = materialize(spread(queries).select("id", "vector", F.inline(route("vector"))))
-        blocks = F.ceil(F.count("*") / _BLOCK_QUERIES).alias("blocks")
+        blocks = F.ceil(F.count("*") / self.block_queries).alias("blocks")
         demand = materialize(probes.groupBy("shard").agg(blocks))
         asked = lookup_join(probes, demand, ["shard"], spread_by="id", how="inner")
         asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
@@ -134,7 +139,7 @@ def build_index(
     max_sample_values: int = 1 << 22,
     branching: int = 16,
     leaf_rows: int = 32,
-    shard_rows: int = 8192,
+    shard_rows: int | None = None,
     seed: int = 0,
 ) -> Index:
     """Index every usable row of `embeddings (vec_id, embedding)`.
@@ -143,6 +148,8 @@ def build_index(
     64), with at most `leaf_rows` of them in a leaf. A vector that is null, empty or zero, or has a
     null or non-finite component, takes no part. Shorter vectors count as filled up with zeros. Rows
     without an id are left out, and rows that share an id are one vector, the least usable one.
+
+    `shard_rows` doesn't change any result. By default it is chosen by `rows_per_shard`.
     """
     spark = embeddings.sparkSession
     staging.prepare_workers(spark)
@@ -160,6 +167,7 @@ def build_index(
     sizes = np.zeros(tree.value.leaf_count(), np.int64)
     leaves, counts = filed.groupBy("leaf").count().toArrow().columns
     sizes[leaves.to_numpy()] = counts.to_numpy()
+    shard_rows = shard_rows or rows_per_shard(int(sizes.sum()), width, shuffle_tasks(spark))
     firsts, spans = arrays.offsets(sizes)[:-1] // shard_rows, np.maximum(sizes // shard_rows, 1)
     places = pa.table({"leaf": np.arange(len(sizes), dtype=np.int32), "first": firsts, "n": spans})
     shard = F.col("first") + F.pmod(F.xxhash64("id"), "n")
@@ -170,16 +178,38 @@ def build_index(
         entries.select("id", "vector", "leaf", shard.alias("shard")),
         spark.sparkContext.broadcast(layout),
         width,
+        math.ceil(shard_rows / _SHARD_ROWS_PER_QUERY),
     )
 
 
+def rows_per_shard(count: int, width: int, tasks: int) -> int:
+    """The shard size that gives each of the `tasks` one shard, within 32 MB of doubles."""
+    rows = max(count // tasks, _PAGE_ROWS)
+    return max(min(rows, _MAX_SHARD_VALUES // width, _MAX_SHARD_ROWS), 1)
+
+
 def _sample(vectors: DataFrame, most: int) -> DataFrame:
     return vectors.orderBy(F.xxhash64("id"), "id").limit(most)
 
 
 def _best_in_shard(asked: pa.Table, stored: pa.Table, k: int, width: int) -> pa.Table:
-    """Each query's best `k` rows among the leaves that it visits in one shard."""
+    """Each query's best `k` rows in each page of a shard in which it visits a leaf."""
     stored = stored.sort_by("leaf")
+    visits = pc.list_flatten(asked["leaves"]).to_numpy()
+    visitors = np.repeat(np.arange(len(asked)), arrays.list_lengths(asked["leaves"]))
+    parts = []
+    for start in range(0, max(len(stored), 1), _PAGE_ROWS):
+        page = stored.slice(start, _PAGE_ROWS)
+        is_here = np.isin(visits, page["leaf"].to_numpy())
+        who, counts = np.unique(visitors[is_here], return_counts=True)
+        leaves = arrays.as_lists(visits[is_here], counts)
+        present = asked.select(["id", "vector"]).take(who).append_column("leaves", leaves)
+        parts.append(_best_in_page(present, page, k, width))
+    return pa.concat_tables(parts)
+
+
+def _best_in_page(asked: pa.Table, stored: pa.Table, k: int, width: int) -> pa.Table:
+    """Each query's best `k` among the rows, sorted by leaf, of the leaves that it visits."""
     ids, leaves = stored["id"].to_numpy(), stored["leaf"].to_numpy()
     rows = as_matrix(stored["vector"], width)
     longest = np.linalg.norm(rows, axis=1).max(initial=0)

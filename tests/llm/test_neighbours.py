@@ -50,6 +50,23 @@ def test_a_crowded_leaf_is_split_and_ties_go_to_the_lesser_id(spark, large_plans
     assert tuples(found) == brute_force(vectors, range(40), 7)
 
 
+@pytest.mark.parametrize("width", [1, 64, 4096])
+def test_shards_grow_with_the_table_and_fit_in_memory_at_any_width(width):
+    sizes = [neighbours.rows_per_shard(10**power, width, tasks=16) for power in range(13)]
+    assert sizes == sorted(sizes) and sizes[0] >= 1
+    assert sizes[-1] * width * 8 <= 32 << 20
+
+
+def test_a_shard_of_several_pages_gives_what_small_shards_give(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(20_000, 3))))
+    rows = embeddings(spark, list(vectors.items()))
+    small, large = (neighbours.build_index(rows, shard_rows=size) for size in (1000, 30_000))
+    one = rows.where("vec_id = 0")
+    assert tuples(large.search(one, 5, visits=1)) == tuples(small.search(one, 5, visits=1))
+    found = large.search(rows.where("vec_id < 9"), 5, visits=10**6)
+    assert tuples(found) == brute_force(vectors, range(9), 5)
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [(10, [1.0, 2.0]), (10, [1.0, 2.0]), (11, [-3.0]), (12, [0.0, 5.0]), (None, [9.0])]
