@@ -1,15 +1,16 @@
 """What the plans for large tables read and shuffle."""
 
 import re
+from collections import Counter
 
 import pytest
 
-from tapehouse.operators import requests, rolling, series
+from tapehouse.operators import requests, rolling, series, signals
 from tapehouse.scale import scratch
 from tapehouse.schemas import OBSERVATIONS, POINT_FEED, SERIES_REQUESTS
 from tapehouse.sources.tables import read_table
 from tapehouse.streaming.views import RiskSignals
-from tests.building import closes, day, frame, tuples
+from tests.building import closes, day, frame, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("large_plans")
 
@@ -57,6 +58,31 @@ def test_moving_averages_scan_the_observations_once(observations, staged_plans):
     assert len(re.findall("ReadSchema: .*indicators", "".join(staged_plans))) == 1
 
 
+@pytest.mark.parametrize(("growth", "partitions"), [(2, "8"), (6, "8"), (6, "200")])
+def test_a_task_sorts_no_more_points_as_the_table_grows(spark, request, growth, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.shuffle.partitions", before))
+    assets = growth * spark.sparkContext.defaultParallelism
+    points = closes(spark, **{f"asset{n}": range(100) for n in range(assets)})
+    sizes = {"spark.tapehouse.sortRows": "100", "spark.sql.shuffle.partitions": partitions}
+    with settings(spark, sizes):
+        placed = series.series_positions(points).selectExpr("spark_partition_id() as task", "idx")
+        tasks, positions = map(Counter, zip(*tuples(placed)))
+    assert positions == dict.fromkeys(range(100), assets)
+    assert max(tasks.values()) < 200
+
+
+@pytest.mark.parametrize(("block_rows", "shuffles"), [(1000, 1), (50, 1), (4, 2)])
+def test_a_scorecard_sorts_in_tasks_sized_by_its_points(spark, block_rows, shuffles):
+    points = closes(spark, long=range(1, 201), short=[3, 1, 2, 5])
+    expected = tuples(signals.scorecard(points))
+    sizes = {"spark.tapehouse.sortRows": "12", "spark.tapehouse.blockRows": str(block_rows)}
+    with settings(spark, sizes):
+        scorecard = signals.scorecard(points)
+        assert plan_of(scorecard).count(", 17), REPARTITION_BY_NUM") == shuffles
+        assert tuples(scorecard) == [pytest.approx(row) for row in expected]
+
+
 def test_many_ticks_of_one_series_measure_only_its_month_again(spark, tmp_path):
     job = RiskSignals(closes(spark, a=range(1, 70), b=range(1, 70)), str(tmp_path))
     ticks = [(n, day(200), "a", "feed", day(40 + n / 1000), '{"close":5}') for n in range(1, 500)]
