@@ -26,7 +26,7 @@ from tapehouse.sources.warehouse import Warehouse
 from tapehouse.streaming import runner
 from tapehouse.streaming.ingest import BarIngest, PayloadIngest
 from tests import odd_export
-from tests.building import closes, day, frame, tuples
+from tests.building import closes, day, frame, settings, tuples
 from tests.comparing import run_sql
 
 
@@ -127,6 +127,34 @@ def test_spool_lines_fail_alone_and_an_idle_run_changes_nothing(spark, warehouse
     assert set(Path(warehouse.root).rglob("*")) == written
 
 
+def test_small_files_are_listed_and_read_in_fewer_tasks_than_files(spark, tmp_path):
+    texts = {f"spool_files/id={n}/arrival=7/lines": batch("a") * (n > 0) for n in range(600)}
+    landing, context = Landing(spark, land(tmp_path, texts)), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+            listed = spark.createDataFrame(landing.listing(PAYLOAD_SPOOLS).toArrow())
+            read = tuples(landing.read(PAYLOAD_SPOOLS, listed), "spool_id", "content")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert read == list(enumerate(texts.values()))
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small files"))
+    tasks = sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
+    assert 0 < tasks < len(texts)
+
+
+@pytest.mark.parametrize("contents", [["", "{}", ""], [""], ["{}"], []])
+def test_empty_spools_land_as_files_of_zero_bytes(spark, tmp_path, contents):
+    rows = [(n, day(200 + n), content) for n, content in enumerate(contents)]
+    landing = Landing(spark, str(tmp_path))
+    landing.deliver_spools(frame(spark, PAYLOAD_SPOOLS.ddl, rows))
+    landed = [(n, time, content and f"{content}\r\n") for n, time, content in rows]
+    lengths = sorted((len(content),) for _, _, content in landed)
+    assert tuples(landing.listing(PAYLOAD_SPOOLS), "length") == lengths
+    assert tuples(landing.read(PAYLOAD_SPOOLS)) == landed
+
+
 def test_spools_load_like_their_lines_as_single_batches(spark, large_plans, odd_dir, tmp_path):
     tables, places = odd_export.tables(seed=7) | {PAYLOADS: []}, []
     for spool_id, received_at, content in sorted(tables[PAYLOAD_SPOOLS]):
